@@ -40,7 +40,7 @@ def with_neighbour_distance(df: DataFrame, features: Sequence[str], k: int) -> D
         raise ValueError(f"k must be at least 1, not {k}")
     space = Space(features)
     rows = complete_rows(df, features)
-    tiles, n_tiles = _tiles(rows, space)
+    tiles, n_tiles = _tiles(rows, space, size=max(4 * k, min(_TILE_POINTS, limits.task_rows(df))))
 
     unbounded = "array_repeat(double('inf'), size(weights)) AS bounds"
     own = checkpointed(_search(tiles.selectExpr("*", "points AS probes", unbounded), len(features), k))
@@ -65,7 +65,7 @@ def with_neighbour_distance(df: DataFrame, features: Sequence[str], k: int) -> D
     return attach(rows.selectExpr("*", f"{space.point} AS _point"), distances, ["_point"]).drop("_point")
 
 
-def _tiles(rows: DataFrame, space: Space) -> tuple[DataFrame, int]:
+def _tiles(rows: DataFrame, space: Space, size: int) -> tuple[DataFrame, int]:
     """Each ``tile`` with its flattened ``points``, their ``weights`` and its ``box``; and their number."""
     distinct = rows.groupBy(*space.features).agg(F.expr("count(*) AS _weight"))
     scaled = scaled_names(space.features)
@@ -81,7 +81,6 @@ def _tiles(rows: DataFrame, space: Space) -> tuple[DataFrame, int]:
     }
     ordered, n_points = with_position(points.withColumns(words).select(*words, "point", "weight"), [*words, "point"])
 
-    size = min(_TILE_POINTS, limits.task_rows(rows))
     tiles = (
         ordered.groupBy(F.expr(f"(position - 1) DIV {size} AS tile"))
         .agg(F.expr("collect_list(struct(point, weight)) AS members"), space.box())

@@ -147,7 +147,8 @@ def _block_links(within: DataFrame, weights: _Weights) -> DataFrame:
 
 def _with_idle_steps(stretches: DataFrame, weights: _Weights) -> DataFrame:
     """Extend each stretch by 0, 1, ... idle steps, up to the next observed one."""
-    w_old = f"{weights.decay('idle')} * mass / {weights.mass('last + idle - first + 1')}"
+    share = f"mass / {weights.mass('last + idle - first + 1')}"
+    pooled = f"(squares + mean * mean * {share} * {weights.mass('idle')})"
     return (
         stretches.selectExpr("*", "value - deviation AS mean", f"{weights.mass('last - first + 1')} AS mass")
         # Two levels keep the arrays short, however long a silence is.
@@ -158,8 +159,7 @@ def _with_idle_steps(stretches: DataFrame, weights: _Weights) -> DataFrame:
             "first",
             "last + idle AS last",
             "if(idle = 0, value, 0) AS value",
-            f"if(idle = 0, deviation, 0 - mean * {w_old}) AS deviation",
-            f"""{weights.decayed_squares("squares", "idle")}
-                + mean * mean * {w_old} * {weights.mass("idle")} AS squares""",
+            f"if(idle = 0, deviation, 0 - mean * {share} * {weights.decay('idle')}) AS deviation",
+            f"{weights.decayed_squares(pooled, 'idle')} AS squares",
         )
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from outskirts.functions.sql import quoted
 from outskirts.operators.columnwise import per_column
 
-_DIALECT = {"header": True, "escape": '"'}
+# A quote inside a field is doubled, and no other character is special.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Null is an empty field and empty text is "". Nothing is trimmed, and times keep their microseconds.
 WRITE_OPTIONS = {
