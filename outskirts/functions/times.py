@@ -8,11 +8,11 @@ from outskirts.functions.text import if_matches
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # Spark's parsers accept many spellings, so the exact form is checked first. There is no year 0.
-_YEAR = "(?!0000)[0-9]{4}"
-_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
-_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_YEAR = r"(?!0000)\d\d\d\d"
+_DATE = _YEAR + r"-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
-_LOG_TIME = f"[0-9]{{2}}/{_MONTH}/{_YEAR}:{_CLOCK} ?[+-][0-9]{{4}}"
+_LOG_TIME = rf"\d\d/{_MONTH}/{_YEAR}:{_CLOCK} ?[+-]\d\d\d\d"
 
 
 def parse_date(value: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.sql import double, quoted
+from outskirts.operators.columnwise import with_costly_column
 from outskirts.operators.ewm import weighted_moments
 
 SPAN, WEIGHT = 30, 1.5
@@ -45,9 +46,10 @@ class Series:
 
 def count_per_period(df: DataFrame, series: Series, time: str, counted: str | None = None) -> DataFrame:
     """Count the rows, or the non-null values of ``counted``, in each period of ``time`` that has rows."""
-    start = series.grain.from_step.format(f"bigint({series.grain.to_step.format(quoted(time))})")
+    start = series.grain.from_step.format(f"bigint({series.grain.to_step.format('_time')})")
     return (
-        df.dropna(subset=[*series.by, time])
+        with_costly_column(df, "_time", F.col(time))
+        .dropna(subset=[*series.by, "_time"])
         .groupBy(*series.by, F.expr(start).alias(series.period))
         .agg(F.count(counted or "*").alias(series.value))
     )

@@ -1,13 +1,22 @@
-"""Treating many columns alike."""
+"""Adding costly columns, and treating many columns alike."""
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.sql import finite, quoted, text
 
 
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is computed once per row however many filters use it.
+
+    Spark gives each filter on a projected column its own copy of the expression. A filter on a generated
+    column stays above the generator.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def finite_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make the columns doubles in which NaN and the infinities are null."""
     return df.withColumns({name: F.expr(finite(name)) for name in columns})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outskirts import limits
 from outskirts.operators.joins import attach
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -17,12 +17,10 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     removes a constant share of the nodes even from a long chain (Lacki, Mirrokni and Wlodarczyk, 2018). Only a
     graph that is measured to be within the task limit is finished in memory.
     """
-    limit = limits.task_rows(edges)
-    few = edges.select("a", "b").limit(limit + 1).toArrow()
-    if few.num_rows <= limit:
-        return edges.sparkSession.createDataFrame(_components_of(few))
+    edges, n_edges = checkpointed_with_totals(edges.selectExpr("a", "b"))
+    if n_edges <= limits.task_rows(edges):
+        return edges.sparkSession.createDataFrame(_components_of(edges.toArrow()))
 
-    edges = checkpointed(edges)
     merges = checkpointed(
         edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         .groupBy("node")

@@ -20,7 +20,7 @@ from outskirts.operators.density.space import Space
 from outskirts.operators.density.touching import touching_pairs
 from outskirts.operators.joins import attach
 from outskirts.operators.ordering import with_position
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 
 RADIUS, MIN_SAMPLES = 0.1, 20
 NOISE = -1
@@ -84,7 +84,7 @@ def dbscan(
     )
     lowest = grid.attach_cells(sources, labels, "cell").groupBy("unit").agg(F.expr("min(label) AS label"))
     labelled = attach(units, lowest, ["unit"], "left", grid.most_units).fillna(NOISE, ["label"])
-    return Clustering(points, checkpointed(labelled), grid.most_units)
+    return Clustering(points, labelled, grid.most_units)
 
 
 def snap_to_grid(df: DataFrame, features: Sequence[str], slack: float) -> DataFrame:
@@ -112,7 +112,7 @@ class _Grid:
         self.points = points
         self.space = space
         self.min_samples = min_samples
-        self.cells = checkpointed(
+        self.cells, self.n_cells, self.most_units = checkpointed_with_totals(
             points.groupBy("group", "grid")
             .agg(F.expr("count(*) AS weight"), F.expr("min(first) AS first"), space.box())
             .selectExpr(
@@ -120,10 +120,9 @@ class _Grid:
                 "monotonically_increasing_id() AS cell",
                 f"weight >= {min_samples} AS is_dense",
                 f"{radius} * {radius} AS reach",
-            )
+            ),
+            "if(is_dense, 1, weight)",
         )
-        sizes = self.cells.selectExpr("count(*)", "coalesce(sum(if(is_dense, 1, weight)), 0)")
-        self.n_cells, self.most_units = sizes.first()
         places = self.cells.drop("weight", "first")
         self.links = checkpointed(
             space.nearby_cells(places, places, self.n_cells)
@@ -188,10 +187,10 @@ class _Grid:
         doubtful = dense_links.where("NOT is_sure")
         for end in ("a", "b"):
             doubtful = self.attach_cells(doubtful, components.toDF(end, f"{end}_component"), end)
-        doubtful = checkpointed(doubtful.where("a_component != b_component"))
-        if not doubtful.isEmpty():
-            ends = doubtful.selectExpr("explode(array(a, b)) AS cell").distinct()
-            cells = self.attach_cells(self.cells.selectExpr("group", "grid", "cell"), ends, "cell")
+        doubtful, n_doubtful = checkpointed_with_totals(doubtful.where("a_component != b_component"))
+        if n_doubtful:
+            ends = doubtful.selectExpr("explode(array(a, b)) AS cell")
+            cells = attach(self.cells.selectExpr("group", "grid", "cell"), ends, ["cell"], "left_semi", 2 * n_doubtful)
             points = self.distinct_points(cells).selectExpr("cell AS set", "point")
             components = connected_components(edges.union(touching_pairs(doubtful, points, self.space)))
         return components.toDF("cell", "component")

@@ -13,7 +13,7 @@ from outskirts.operators.density.space import Space
 from outskirts.operators.density.touching import touching_pairs
 from outskirts.operators.joins import attach
 from outskirts.operators.scaling import apply_ranges, fit_ranges, scaled_names
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 from outskirts.sources.store import Store
 
 
@@ -84,17 +84,16 @@ def _label_points(rows: DataFrame, core: DataFrame, space: Space, radius: str) -
     """Label whole cells of rows where one core point reaches all of a cell, and single points elsewhere."""
     placed = "*", "0 AS group", f"{radius} * {radius} AS reach"
     # The core points of one cell are neighbours, and so have one label.
-    core_cells = checkpointed(
+    core_cells, n_core_cells = checkpointed_with_totals(
         core.groupBy("grid", "label").agg(space.box()).selectExpr(*placed, "monotonically_increasing_id() AS cell")
     )
-    row_cells = checkpointed(rows.groupBy("grid").agg(space.box()).selectExpr(*placed))
+    row_cells = rows.groupBy("grid").agg(space.box()).selectExpr(*placed)
     covers = f"{space.farthest('b.box.member', 'a.box')} <= a.reach"
-    links = checkpointed(
-        space.nearby_cells(row_cells, core_cells, core_cells.count()).selectExpr(
+    links, n_links = checkpointed_with_totals(
+        space.nearby_cells(row_cells, core_cells, n_core_cells).selectExpr(
             "a.grid", "b", f"min(if({covers}, b.label, NULL)) OVER (PARTITION BY a.grid) AS cell_label"
         )
     )
-    n_links = links.count()
 
     could_lower = links.where("cell_label IS NULL OR b.label < cell_label")
     probes = checkpointed(

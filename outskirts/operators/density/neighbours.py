@@ -1,18 +1,24 @@
 """The exact distance from every row to its k-th nearest row.
 
 Distinct points are sorted along a Z-order curve and cut into tiles of equal size, so crowded regions get
-more tiles instead of larger ones. A search within its own tile bounds each point's answer. The point then
-descends a tree of the tiles' boxes, and visits only the tiles that could hold something nearer.
+more tiles instead of larger ones. A search within its own tile bounds each point's answer. The points then
+descend a tree of the tiles' boxes, and visit only the tiles that could hold something nearer.
+
+Points travel in batches, as flat arrays of ``probes`` with their ``bounds``. A batch only ever splits, so it
+stays small even for a tile that every point visits.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from outskirts import limits
 from outskirts.functions.sql import quoted
@@ -21,14 +27,16 @@ from outskirts.operators.density.space import Space
 from outskirts.operators.joins import attach
 from outskirts.operators.ordering import with_position
 from outskirts.operators.scaling import apply_ranges, fit_ranges, scaled_names
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 
 # Tasks receive this module's functions themselves, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TILE_POINTS = 512
-_FAN_OUT = 16
-_CURVE_BITS = 30
+_FAN_OUT = 64
+_BITS_PER_AXIS = 30
+# Probes are searched in blocks, whose distances fit the processor's cache.
+_BLOCK_PROBES = 32
 
 
 def with_neighbour_distance(df: DataFrame, features: Sequence[str], k: int) -> DataFrame:
@@ -38,25 +46,27 @@ def with_neighbour_distance(df: DataFrame, features: Sequence[str], k: int) -> D
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    space = Space(features)
-    rows = complete_rows(df, features)
+    space, rows = Space(features), complete_rows(df, features)
     tiles, n_tiles = _tiles(rows, space, size=max(4 * k, min(_TILE_POINTS, limits.task_rows(df))))
 
+    def search(batches: DataFrame) -> DataFrame:
+        found = "found array<struct<point: array<double>, nearest: array<double>>>"
+        columns = batches.select("home", "probes", "bounds", "points", "weights")
+        return _map_rows(columns, partial(_search_tile, k), f"home bigint, {found}")
+
     unbounded = "array_repeat(double('inf'), size(weights)) AS bounds"
-    own = checkpointed(_search(tiles.selectExpr("*", "points AS probes", unbounded), len(features), k))
-    probes = own.selectExpr("tile AS home", "point", f"coalesce(get(nearest, {k - 1}), double('inf')) AS bound")
-    # Batches are formed per home tile, so they stay small even for a tile that every point visits.
-    batches = (
-        _tiles_to_visit(probes.where("bound > 0"), tiles, n_tiles, space)
-        .groupBy("home", "tile")
-        .agg(F.expr("collect_list(struct(point, bound)) AS visitors"))
-        .selectExpr("tile", "flatten(visitors.point) AS probes", "visitors.bound AS bounds")
+    own = checkpointed(search(tiles.selectExpr("*", "tile AS home", "points AS probes", unbounded)))
+    bounded = own.selectExpr(
+        "home",
+        "flatten(found.point) AS probes",
+        f"transform(found, probe -> coalesce(get(probe.nearest, {k - 1}), double('inf'))) AS bounds",
     )
-    elsewhere = _search(batches.join(tiles.hint("merge"), "tile"), len(features), k).where("size(nearest) > 0")
+    elsewhere = search(_descend(bounded, tiles, n_tiles, space).join(tiles.hint("merge"), "tile"))
 
     # Only the k tiles with the nearest points can hold any of the k nearest.
     distances = (
         own.union(elsewhere)
+        .selectExpr("inline(found)")
         .selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY nearest[0]) AS place")
         .where(f"place <= {k}")
         .groupBy(F.col("point").alias("_point"))
@@ -66,81 +76,113 @@ def with_neighbour_distance(df: DataFrame, features: Sequence[str], k: int) -> D
 
 
 def _tiles(rows: DataFrame, space: Space, size: int) -> tuple[DataFrame, int]:
-    """Each ``tile`` with its flattened ``points``, their ``weights`` and its ``box``; and their number."""
+    """Each ``tile`` with its flat ``points``, their ``weights`` and its ``box``; and the number of tiles."""
     distinct = rows.groupBy(*space.features).agg(F.expr("count(*) AS _weight"))
     scaled = scaled_names(space.features)
     points = apply_ranges(distinct, space.features, fit_ranges(rows, space.features)).selectExpr(
         f"{space.point} AS point",
         "_weight AS weight",
-        *(f"bigint({quoted(name)} * {2**_CURVE_BITS - 1}) AS axis{i}" for i, name in enumerate(scaled)),
+        *(f"bigint({quoted(name)} * {2**_BITS_PER_AXIS - 1}) AS axis{i}" for i, name in enumerate(scaled)),
     )
-    bits = [f"(axis{i} >> {bit} & 1)" for bit in reversed(range(_CURVE_BITS)) for i in range(len(scaled))]
-    words = {
-        f"curve{start}": F.expr(" | ".join(f"({b} << {44 - i})" for i, b in enumerate(bits[start : start + 45])))
-        for start in range(0, len(bits), 45)
-    }
-    ordered, n_points = with_position(points.withColumns(words).select(*words, "point", "weight"), [*words, "point"])
-
-    tiles = (
+    curve = _z_order([f"axis{i}" for i in range(len(scaled))])
+    ordered, _ = with_position(points.withColumns(curve).select(*curve, "point", "weight"), [*curve, "point"])
+    return checkpointed_with_totals(
         ordered.groupBy(F.expr(f"(position - 1) DIV {size} AS tile"))
         .agg(F.expr("collect_list(struct(point, weight)) AS members"), space.box())
         .selectExpr("tile", "flatten(members.point) AS points", "members.weight AS weights", "box")
     )
-    return checkpointed(tiles), -(-n_points // size)
 
 
-def _tiles_to_visit(probes: DataFrame, tiles: DataFrame, n_tiles: int, space: Space) -> DataFrame:
-    """Each probe with every other ``tile`` whose box is nearer than its bound."""
+def _z_order(axes: Sequence[str]) -> dict[str, Column]:
+    """Sort keys that interleave the bits of whole-number coordinates, from the highest down."""
+    width = max(1, min(10, 62 // len(axes)))
+    spread = (sum((value >> bit & 1) << bit * len(axes) for bit in range(width)) for value in range(2**width))
+    table = f"cast(split('{' '.join(map(str, spread))}', ' ') AS array<bigint>)"
+    keys = {}
+    for shift in reversed(range(0, _BITS_PER_AXIS, width)):
+        parts = (f"({table}[int({axis} >> {shift} & {2**width - 1})] << {i})" for i, axis in enumerate(axes))
+        keys[f"curve{shift}"] = F.expr(" | ".join(parts))
+    return keys
+
+
+def _descend(batches: DataFrame, tiles: DataFrame, n_tiles: int, space: Space) -> DataFrame:
+    """Split the batches level by level, until each names one other ``tile`` that its probes must visit."""
     spans = [1]
     while spans[-1] * _FAN_OUT < n_tiles:
         spans.append(spans[-1] * _FAN_OUT)
     corners = tiles.selectExpr("tile", "explode(array(box.low, box.high)) AS point")
 
-    probes = probes.selectExpr("*", f"home DIV {spans[-1] * _FAN_OUT} AS parent")
+    batches = batches.selectExpr(f"home DIV {spans[-1] * _FAN_OUT} AS node", "home", "probes", "bounds")
     for span in reversed(spans):
-        nodes = corners.groupBy(F.expr(f"tile DIV {span} AS node")).agg(space.box())
-        children = nodes.selectExpr("*", f"node DIV {_FAN_OUT} AS parent")
-        probes = (
-            attach(probes, children, ["parent"], at_most=n_tiles // span + 1)
-            .where(f"{space.nearest('point', 'box')} < bound")
-            .selectExpr("home", "point", "bound", "node AS parent")
+        nodes = (
+            corners.groupBy(F.expr(f"tile DIV {span} AS child"))
+            .agg(space.box())
+            .groupBy(F.expr(f"child DIV {_FAN_OUT} AS node"))
+            .agg(F.expr("collect_list(struct(child, box.low, box.high)) AS children"))
         )
-    return probes.where("parent != home").withColumnRenamed("parent", "tile")
+        arrived = attach(batches, nodes, ["node"], at_most=n_tiles // span + 1).selectExpr(
+            "home", "probes", "bounds", "children.child", "flatten(children.low)", "flatten(children.high)"
+        )
+        schema = "node bigint, home bigint, probes array<double>, bounds array<double>"
+        batches = _map_rows(arrived, _split_batch, schema)
+    return batches.where("node != home").withColumnRenamed("node", "tile")
+
+
+def _map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Replace each row by the rows that ``function`` makes of its fields, with NumPy arrays for arrays."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
+    def unpack(value: pa.Scalar) -> object:
+        return value.values.to_numpy() if isinstance(value, pa.ListScalar) else value.as_py()
 
-def _search(work: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """For each of a row's ``probes``, the squared distances to its ``nearest`` rows in that row's tile."""
+    def pack(values: Sequence, field: pa.Field) -> pa.Array:
+        if not pa.types.is_list(field.type):
+            return pa.array(values, field.type)
+        return _lists(pa.concat_arrays(list(map(pa.array, values))), list(map(len, values)))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tile, *lists in zip(*batch.columns):
-                probes, bounds, points, weights = (entry.values.to_numpy() for entry in lists)
-                nearest, counts = _nearest(
-                    probes.reshape(-1, dimensions), bounds, points.reshape(-1, dimensions), weights, k
-                )
-                yield pa.record_batch(
-                    {
-                        "tile": pa.repeat(tile, len(bounds)),
-                        "point": _lists(probes, np.full(len(bounds), dimensions)),
-                        "nearest": _lists(nearest, counts),
-                    }
-                )
-
-    columns = work.select("tile", "probes", "bounds", "points", "weights")
-    return columns.mapInArrow(search, "tile bigint, point array<double>, nearest array<double>")
-
-
-def _nearest(
-    probes: np.ndarray, bounds: np.ndarray, points: np.ndarray, weights: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each probe's up to k smallest squared distances below its bound, end to end, and how many they are."""
-    squared = sum(np.square(probes[:, [axis]] - points[:, axis]) for axis in range(points.shape[1]))
-    chosen = np.argpartition(squared, min(k, len(points)) - 1, axis=1)[:, :k]
-    chosen = np.take_along_axis(chosen, np.take_along_axis(squared, chosen, 1).argsort(axis=1), 1)
-    nearest, copies = np.take_along_axis(squared, chosen, 1), weights[chosen]
-    copies = np.clip(k - (copies.cumsum(axis=1) - copies), 0, copies) * (nearest < bounds[:, None])
-    return np.repeat(nearest.ravel(), copies.ravel()), copies.sum(axis=1)
-
-
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], lengths.cumsum()]).astype(np.int32), values)
+            if rows := [made for row in zip(*batch.columns) for made in function(*map(unpack, row))]:
+                yield pa.record_batch(list(map(pack, zip(*rows), layout)), layout.names)
+
+    return df.toDF(*(f"field{i}" for i in range(len(df.columns)))).mapInArrow(apply, schema)
+
+
+def _split_batch(
+    home: int, probes: np.ndarray, bounds: np.ndarray, children: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> Iterator[tuple]:
+    """For each child, the probes to which its box is nearer than their bound."""
+    probes = probes.reshape(len(bounds), -1)
+    low, high = low.reshape(len(children), -1), high.reshape(len(children), -1)
+    gaps = sum(np.square(x - x.clip(low[:, [axis]], high[:, [axis]])) for axis, x in enumerate(probes.T))
+    for child, visits in zip(children, gaps < bounds):
+        if visits.any():
+            yield child, home, probes[visits].ravel(), bounds[visits]
+
+
+def _search_tile(
+    k: int, home: int, probes: np.ndarray, bounds: np.ndarray, points: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple]:
+    """The probes that find anything below their bound, with up to k smallest squared distances."""
+    probes = probes.reshape(len(bounds), -1)
+    axes = points.reshape(len(weights), -1).T.repeat(weights.clip(max=k), axis=1)
+    reach = 1.001 * np.sqrt(bounds)[:, None]
+    nearest = np.full((len(probes), k), np.inf)
+    for start in range(0, len(probes), _BLOCK_PROBES):
+        block = slice(start, start + _BLOCK_PROBES)
+        low, high = (probes[block] - reach[block]).min(axis=0), (probes[block] + reach[block]).max(axis=0)
+        near = axes[:, ((axes >= low[:, None]) & (axes <= high[:, None])).all(axis=0)]
+        squared = sum(np.square(probes[block, axis, None] - x) for axis, x in enumerate(near))
+        if near.shape[1] > k:
+            squared = np.partition(squared, k - 1)[:, :k]
+        nearest[block, : squared.shape[1]] = np.sort(squared)
+
+    below = nearest < bounds[:, None]
+    finds = below[:, 0]
+    found_points = _lists(probes[finds].ravel(), np.full(finds.sum(), len(axes)))
+    found_nearest = _lists(nearest[below], below.sum(axis=1)[finds])
+    yield home, pa.StructArray.from_arrays([found_points, found_nearest], ["point", "nearest"])
+
+
+def _lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)

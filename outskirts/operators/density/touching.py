@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from outskirts import limits
 from outskirts.operators.density.space import Space
 from outskirts.operators.joins import attach
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 
 # Two parts are compared point by point once that takes at most this many distances.
 _DIRECT_COMPARISONS = 65_536
+_NEEDS_REFINING = "NOT is_small AND NOT is_sure"
 
 
 def touching_pairs(pairs: DataFrame, points: DataFrame, space: Space) -> DataFrame:
@@ -26,29 +27,31 @@ def touching_pairs(pairs: DataFrame, points: DataFrame, space: Space) -> DataFra
     members = points.selectExpr("string(set) AS parent", "string(set) AS part", "point")
     found = []
     while True:
-        members = checkpointed(members)
-        parts = checkpointed(members.groupBy("parent", "part").agg(F.expr("count(*) AS size"), space.box()))
-        n_parts, n_members = parts.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-
-        close = checkpointed(
+        members, n_members = checkpointed_with_totals(members)
+        parts, n_parts = checkpointed_with_totals(
+            members.groupBy("parent", "part").agg(F.expr("count(*) AS size"), space.box())
+        )
+        close, n_close, n_large = checkpointed_with_totals(
             _attach_both(undecided, parts, "parent", n_parts)
             .where(f"{space.gap('a_box', 'b_box')} <= reach")
             .selectExpr(
                 "* EXCEPT (a_parent, b_parent, a_box, b_box)",
                 f"{space.distance('a_box.member', 'b_box.member')} <= reach AS is_sure",
                 f"double(a_size) * b_size <= {direct_limit} AS is_small",
-            )
+            ),
+            _NEEDS_REFINING,
         )
         compared = _attach_both(close.where("is_small AND NOT is_sure"), members.drop("parent"), "part", n_members)
         hits = compared.where(f"{space.distance('a_point', 'b_point')} <= reach").select("a", "b")
         found.append(checkpointed(hits.union(close.where("is_sure").select("a", "b")).distinct()))
 
-        large = close.where("NOT is_small AND NOT is_sure")
-        if large.isEmpty():
+        if n_large:
+            large = attach(close.where(_NEEDS_REFINING), found[-1], ["a", "b"], "left_anti", n_close)
+            undecided, n_large = checkpointed_with_totals(
+                large.selectExpr("a", "b", "reach", "a_part AS a_parent", "b_part AS b_parent")
+            )
+        if not n_large:
             return reduce(DataFrame.union, found)
-        undecided = attach(large, found[-1], ["a", "b"], "left_anti").selectExpr(
-            "a", "b", "reach", "a_part AS a_parent", "b_part AS b_parent"
-        )
         needed = undecided.selectExpr("explode(array(a_parent, b_parent)) AS part").distinct()
         boxes = parts.join(needed, "part", "left_semi").select("part", "box")
         halves = space.vector(lambda i: f"if(point[{i}] - box.low[{i}] > box.high[{i}] - point[{i}], '1', '0')")

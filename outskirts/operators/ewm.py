@@ -54,21 +54,23 @@ class _Weights:
 
     def joined(self, old: str, new: str) -> str:
         """The stretch made of ``old``, which may be null, the idle steps after it, and ``new``."""
-        age = f"{new}.last - {old}.last"
-        w_old = f"{self.decay(age)} * {self.mass(f'{old}.last - {old}.first + 1')}"
-        w_new = self.mass(f"{new}.last - {new}.first + 1")
-        w_idle = f"{self.decay(f'{new}.last - {new}.first + 1')} * {self.mass(f'{new}.first - {old}.last - 1')}"
+        age, length = f"{new}.last - {old}.last", f"{new}.last - {new}.first + 1"
+        w_old, w_new = self.mass(f"{old}.last - {old}.first + 1"), self.mass(length)
+        w_idle = f"{self.decay(length)} * {self.mass(f'{new}.first - {old}.last - 1')}"
         w_all = self.mass(f"{new}.last - {old}.first + 1")
         above_old = f"({new}.value - {old}.value + {old}.deviation)"
-        deviation = f"({w_old} * {above_old} + {w_idle} * {new}.value + {w_new} * {new}.deviation) / {w_all}"
-        between = f"""(
-            {w_old} * {w_idle} * pow({old}.value - {old}.deviation, 2)
-            + {w_old} * {w_new} * pow({above_old} - {new}.deviation, 2)
-            + {w_idle} * {w_new} * pow({new}.value - {new}.deviation, 2)) / {w_all}"""
+        deviation = f"""(
+            {self.decay(age)} * {w_old} * {above_old} + {w_idle} * {new}.value + {w_new} * {new}.deviation
+        ) / {w_all}"""
+        # Pooling adds, for each two of the three parts, the weighted square of the distance of their means.
+        from_old = f"""({old}.squares + {w_old} / {w_all} * (
+            {w_idle} * pow({old}.value - {old}.deviation, 2)
+            + {w_new} * pow({above_old} - {new}.deviation, 2)))"""
+        from_idle = f"{w_idle} * {w_new} * pow({new}.value - {new}.deviation, 2) / {w_all}"
         return f"""named_struct(
             'first', coalesce({old}.first, {new}.first), 'last', {new}.last, 'value', {new}.value,
             'deviation', coalesce({deviation}, {new}.deviation),
-            'squares', {new}.squares + coalesce({self.decayed_squares(f"{old}.squares", age)} + {between}, 0))"""
+            'squares', {new}.squares + coalesce({self.decayed_squares(from_old, age)} + {from_idle}, 0))"""
 
 
 def weighted_moments(observed: DataFrame, span: float, idle_rows: bool = True) -> DataFrame:

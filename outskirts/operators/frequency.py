@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.functions.sql import quoted, text
-from outskirts.operators.joins import attach, with_statistics
-from outskirts.scratch import checkpointed
-
+from outskirts.operators.joins import attach
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 
 # A value seen at most this often is rare.
 RARE_AT_MOST = 2
@@ -36,9 +35,8 @@ def value_counts(df: DataFrame, columns: Sequence[str], name: str = "n_rows") ->
 
 def with_share(counts: DataFrame, count: str) -> DataFrame:
     """Add ``share``, each count divided by the sum of all."""
-    counts = checkpointed(counts)
-    with_total = with_statistics(counts, counts.agg(F.sum(count).alias("_total")))
-    return with_total.withColumn("share", F.try_divide(count, "_total")).drop("_total")
+    counts, _, total = checkpointed_with_totals(counts, quoted(count))
+    return counts.withColumn("share", F.try_divide(count, F.lit(total)))
 
 
 def with_rank(counts: DataFrame, count: str, by: Sequence[str], name: str = "rank") -> DataFrame:
@@ -71,11 +69,11 @@ def count_matrix(df: DataFrame, rows: str, columns: str) -> DataFrame:
 
 def conditional_probabilities(df: DataFrame, event: str, given: str, name: str = "n_rows") -> DataFrame:
     """For each pair that occurs: its count, ``p_<event>_given_<given>``, ``p_<event>`` and their ``lift``."""
-    pairs = checkpointed(group_counts(df, [given, event], name=name, dropna=True))
-    totals = with_statistics(pairs, pairs.agg(F.sum(name).alias("_all")))
+    pairs, _, n_rows = checkpointed_with_totals(group_counts(df, [given, event], name=name, dropna=True), name)
+    totals = pairs
     for key, total in ((event, "_event"), (given, "_given")):
         totals = attach(totals, pairs.groupBy(key).agg(F.sum(name).alias(total)), [key])
-    conditional, overall = F.try_divide(name, "_given"), F.try_divide("_event", "_all")
+    conditional, overall = F.try_divide(name, "_given"), F.try_divide("_event", F.lit(n_rows))
     return totals.select(
         *pairs.columns,
         conditional.alias(f"p_{event}_given_{given}"),

@@ -19,7 +19,7 @@ from outskirts.operators.density.space import Space
 from outskirts.operators.joins import with_statistics
 from outskirts.operators.profile import first_rows
 from outskirts.operators.quantiles import order_statistics
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 
 # Tasks receive this module's functions themselves, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,8 +60,7 @@ def _grow(rows: DataFrame, features: Sequence[str], key: Sequence[str], trees: i
     """One row per tree, in order: its number, the cuts' axes and thresholds, and the leaves' path lengths."""
     ids = ", ".join(map(quoted, key))
     shuffled = rows.selectExpr(f"xxhash64({seed}, {ids}) AS draw", f"{Space(features).point} AS point")
-    pool = checkpointed(first_rows(shuffled, ["draw", "point"], trees * size))
-    n_pool = pool.count()
+    pool, n_pool = checkpointed_with_totals(first_rows(shuffled, ["draw", "point"], trees * size))
     if n_pool == 0:
         return []
     size = min(size, n_pool)

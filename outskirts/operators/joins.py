@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from outskirts import limits
 from outskirts.functions.sql import quoted
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 
 _NUMERIC_ROW_BYTES = 128
 _SAMPLED_PER_TASK = 1000
@@ -29,8 +29,9 @@ def attach(
     keys = list(keys)
     limit = limits.broadcast_bytes(rows)
     if at_most is None or at_most * _NUMERIC_ROW_BYTES > limit:
-        lookup = checkpointed(lookup)
-        if _measured_bytes(lookup) > limit:
+        row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in lookup.schema)
+        lookup, _, size = checkpointed_with_totals(lookup, row_bytes)
+        if size > limit:
             return _salted_join(rows, lookup, keys, how)
     return rows.join(F.broadcast(lookup), keys, how)
 
@@ -47,11 +48,6 @@ def with_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] =
     return rows.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in fields})
 
 
-def _measured_bytes(df: DataFrame) -> int:
-    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in df.schema)
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-
-
 def _bytes_of(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
         return f"16L + coalesce(octet_length({value}), 0)"

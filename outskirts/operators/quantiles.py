@@ -16,7 +16,7 @@ from outskirts import limits
 from outskirts.functions.sql import double, quoted
 from outskirts.operators.columnwise import long_values
 from outskirts.operators.joins import attach
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed_with_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -60,8 +60,7 @@ def order_statistics(
     """
     values = values.selectExpr(*map(quoted, by), "value", f"{weight} AS _weight")
     extents = values.groupBy(*by).agg(*_extent(limits.task_rows(values)))
-    large = checkpointed(extents.where("NOT _sortable"))
-    n_large = large.count()
+    large, n_large = checkpointed_with_totals(extents.where("NOT _sortable"))
     if n_large:
         most_slices = n_large * len(ranks)
         slices = _narrow(values, large, by, ranks, most_slices)
@@ -107,15 +106,17 @@ def _narrow(
 
     sortable = []
     wide = large.selectExpr(*map(quoted, by), "_size AS n", "0L AS _before", "_low", "_high")
-    while not wide.isEmpty():
-        slices = checkpointed(
+    while True:
+        slices, _, n_wide = checkpointed_with_totals(
             attach(values, wide, by, at_most=most_slices)
             .where("value BETWEEN _low AND _high")
             .groupBy(*by, "n", "_before", bucket)
             .agg(*_extent(limits.task_rows(values)))
             .withColumn("_before", F.col("_before") + earlier)
-            .where(holds_a_rank)
+            .where(holds_a_rank),
+            "NOT _sortable",
         )
         sortable.append(slices.where("_sortable").select(*wide.columns))
+        if not n_wide:
+            return reduce(DataFrame.unionByName, sortable)
         wide = slices.where("NOT _sortable").select(*wide.columns)
-    return reduce(DataFrame.unionByName, sortable)

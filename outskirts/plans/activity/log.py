@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.text import contains_any
 from outskirts.functions.times import calendar_fields, parse_local_time
+from outskirts.operators.columnwise import with_costly_column
 from outskirts.sources.keyed_table import KeyedTable
 from outskirts.sources.store import named_store
-from outskirts.sources.tables import read_table
+from outskirts.sources.tables import on_all_cores, read_table
 
 # A cohort studies data science if its name holds one of these, in this case.
 DATA_SCIENCE_NAMES = ("Ada", "Bayes", "Curie", "Darden", "Easley", "florence")
@@ -25,10 +26,15 @@ def with_cohorts(hits: DataFrame, cohorts: DataFrame) -> DataFrame:
     return hits.join(cohorts, F.expr("cohort_id = id"), "left")
 
 
-def with_time(hits: DataFrame) -> DataFrame:
-    """Add ``datetime`` and its calendar fields; they are null where the date or time is unreadable."""
-    moment = parse_local_time(F.col("hit_date"), F.col("hit_time"))
-    return hits.withColumn("datetime", moment).withColumns(calendar_fields("datetime"))
+def hit_time() -> Column:
+    """When a hit was made; null where its date or time is unreadable."""
+    return parse_local_time(F.col("hit_date"), F.col("hit_time"))
+
+
+def timed_hits(hits: DataFrame) -> DataFrame:
+    """The hits that have a readable time, with ``datetime`` and its calendar fields."""
+    timed = with_costly_column(hits, "datetime", hit_time()).where("datetime IS NOT NULL")
+    return timed.withColumns(calendar_fields("datetime"))
 
 
 def is_data_science(names: Sequence[str] = DATA_SCIENCE_NAMES) -> Column:
@@ -38,14 +44,18 @@ def is_data_science(names: Sequence[str] = DATA_SCIENCE_NAMES) -> Column:
 
 def clean_hits(extract: DataFrame, data_science_names: Sequence[str] = DATA_SCIENCE_NAMES) -> DataFrame:
     """Turn hits with cohort attributes into rows of the clean log."""
-    named = extract.selectExpr(*_HIT_COLUMNS, "id", "name AS cohort")
-    return with_time(named).withColumn("is_data_science", is_data_science(data_science_names))
+    named = extract.selectExpr(*_HIT_COLUMNS, "id", "name AS cohort").withColumn("datetime", hit_time())
+    return named.withColumns({**calendar_fields("datetime"), "is_data_science": is_data_science(data_science_names)})
 
 
 def activity_log_extract(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
     """All hits with their cohort's attributes, from a CSV copy that the first run saves."""
-    copy = named_store(spark, cache_dir, "activity_log_extract", "csv")
-    return copy.read_or_build(lambda: _extract(spark, data_dir))
+
+    def extract() -> DataFrame:
+        hits = on_all_cores(read_table(spark, data_dir, "page_hits"))
+        return with_cohorts(hits, read_table(spark, data_dir, "cohorts"))
+
+    return named_store(spark, cache_dir, "activity_log_extract", "csv").read_or_build(extract)
 
 
 def clean_activity_log(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
@@ -55,7 +65,8 @@ def clean_activity_log(spark: SparkSession, data_dir: str, cache_dir: str | None
 
 def live_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log straight from the raw tables, so that a report reads only the columns it needs."""
-    return clean_hits(_extract(spark, data_dir))
+    hits, cohorts = read_table(spark, data_dir, "page_hits"), read_table(spark, data_dir, "cohorts")
+    return clean_hits(with_cohorts(hits, cohorts))
 
 
 def merge_activity_delivery(
@@ -69,7 +80,3 @@ def merge_activity_delivery(
     log = KeyedTable(spark, f"{output_dir}/activity_log", _STORED_LOG, ["row_id"])
     log.merge(cleaned.withColumn("delivery", F.lit(delivery)), str(delivery))
     return log.read()
-
-
-def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_cohorts(read_table(spark, data_dir, "page_hits"), read_table(spark, data_dir, "cohorts"))

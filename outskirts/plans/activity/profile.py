@@ -7,16 +7,18 @@ from outskirts.functions.times import WEEKDAYS
 from outskirts.operators.bands import SPAN, WEIGHT, Series, bollinger_bands, count_per_period
 from outskirts.operators.profile import describe_categories, first_rows, schema_profile
 from outskirts.operators.sketches import approx_distinct, heavy_hitters
-from outskirts.plans.activity.log import live_activity_log, with_cohorts, with_time
+from outskirts.plans.activity.log import clean_hits, live_activity_log, timed_hits, with_cohorts
 from outskirts.scratch import checkpointed
 from outskirts.sources.store import named_store
 from outskirts.sources.tables import read_table
 
 
 def activity_log_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """The first rows of the clean log."""
+    """The first rows of the clean log. Only they are cleaned."""
     shown = "row_id", "datetime", "endpoint", "user_id", "cohort", "ip", "is_data_science"
-    return first_rows(live_activity_log(spark, data_dir).select(*shown), ["row_id"], rows)
+    first = read_table(spark, data_dir, "page_hits").orderBy("row_id").limit(rows)
+    cleaned = clean_hits(with_cohorts(first, read_table(spark, data_dir, "cohorts")))
+    return first_rows(cleaned.select(*shown), ["row_id"], rows)
 
 
 def activity_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +36,7 @@ def weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and filled values per weekday in alphabetical order, with the sum of user ids as a control."""
     filled = ("endpoint", "user_id", "cohort_id", "cohort", "ip")
     days = (
-        live_activity_log(spark, data_dir)
-        .where("datetime IS NOT NULL")
+        timed_hits(live_activity_log(spark, data_dir))
         .groupBy("weekday")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -48,7 +49,7 @@ def weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits with an address for each weekday and hour that occurs."""
-    timed = with_time(read_table(spark, data_dir, "page_hits")).where("datetime IS NOT NULL")
+    timed = timed_hits(read_table(spark, data_dir, "page_hits"))
     return timed.groupBy("weekday", "hour").agg(F.count("ip").alias("hits"))
 
 
@@ -92,7 +93,7 @@ def cohort_activity_bands(
 ) -> DataFrame:
     """Daily Bollinger bands of each cohort's page views, to find days when a whole class was unusual."""
     series = Series(by=["cohort_id"], period="date", value="pages")
-    hits = with_time(read_table(spark, data_dir, "page_hits"))
+    hits = timed_hits(read_table(spark, data_dir, "page_hits"))
     bands = bollinger_bands(count_per_period(hits, series, "datetime", "endpoint"), series, span, weight)
     return with_cohorts(bands, read_table(spark, data_dir, "cohorts")).selectExpr(
         "cohort_id", "date", "name AS cohort", "pages", "midband", "ub", "lb", "pct_b"
@@ -102,8 +103,7 @@ def cohort_activity_bands(
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's hits, with estimates of its distinct users, addresses and pages."""
     return (
-        with_time(read_table(spark, data_dir, "page_hits"))
-        .where("datetime IS NOT NULL")
+        timed_hits(read_table(spark, data_dir, "page_hits"))
         .groupBy(F.expr("date(datetime) AS date"))
         .agg(
             F.count("*").alias("hits"),

@@ -11,10 +11,10 @@ from outskirts.operators.charts import box_stats
 from outskirts.operators.density.dbscan import MIN_SAMPLES, RADIUS
 from outskirts.operators.density.reports import scale_and_cluster
 from outskirts.operators.frequency import value_counts, with_rank
-from outskirts.operators.joins import attach, with_statistics
+from outskirts.operators.joins import attach
 from outskirts.operators.ordering import ordered_split
-from outskirts.plans.activity.log import live_activity_log
-from outskirts.scratch import checkpointed
+from outskirts.plans.activity.log import live_activity_log, timed_hits
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 from outskirts.sources.store import named_store
 from outskirts.sources.tables import literal_rows
 
@@ -24,8 +24,7 @@ TRAIN_SHARE = 0.7
 def segment_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits with an address per hour of the day, for all users and for the data science cohorts."""
     return (
-        live_activity_log(spark, data_dir)
-        .where("hour IS NOT NULL")
+        timed_hits(live_activity_log(spark, data_dir))
         .groupBy("hour")
         .agg(F.expr("count(ip) AS all_hits"), F.expr("count(ip) FILTER (WHERE is_data_science) AS segment_hits"))
     )
@@ -40,7 +39,7 @@ def segment_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_hour_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the hour at which each data science cohort uses the site on each weekday."""
-    boxes = box_stats(_segment(spark, data_dir), "hour", ["weekday", "cohort"])
+    boxes = box_stats(timed_hits(_segment(spark, data_dir)), "hour", ["weekday", "cohort"])
     return boxes.withColumns({name: F.expr(f"int({name})") for name in ("whisker_low", "whisker_high")})
 
 
@@ -76,12 +75,8 @@ def hour_rarity_model(
     counts = hits.groupBy(*slots.columns).agg(
         F.expr("count_if(split_name = 'train') AS train_hits"), F.expr("count_if(split_name = 'test') AS test_hits")
     )
-    counts = checkpointed(slots.join(counts, slots.columns, "left").fillna(0))
-    model = (
-        with_statistics(counts, counts.selectExpr("sum(train_hits + 1) AS total"))
-        .selectExpr(*counts.columns, "(train_hits + 1) / total AS probability")
-        .selectExpr("*", "-ln(probability) AS surprise")
-    )
+    counts, _, total = checkpointed_with_totals(slots.join(counts, slots.columns, "left").fillna(0), "train_hits + 1")
+    model = counts.selectExpr("*", f"(train_hits + 1) / {total} AS probability", "-ln(probability) AS surprise")
 
     scored = attach(hits.where("split_name = 'test'"), model, slots.columns, at_most=len(week))
     kept = "row_id", "datetime", "user_id", "ip", "weekday", "hour", "surprise"

@@ -7,7 +7,7 @@ from outskirts.operators.density.dbscan import MIN_SAMPLES, RADIUS
 from outskirts.operators.density.reports import scale_and_cluster
 from outskirts.operators.frequency import RARE_AT_MOST, group_counts
 from outskirts.operators.ordering import concat_in_order, concat_pieces
-from outskirts.plans.activity.log import live_activity_log, with_time
+from outskirts.plans.activity.log import hit_time, live_activity_log, timed_hits
 from outskirts.scratch import checkpointed
 from outskirts.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def weekday_ip_trail(
 
     A weekday holds a seventh of the log, which no single value could.
     """
-    hits = with_time(read_table(spark, data_dir, "page_hits")).where("datetime IS NOT NULL")
+    hits = timed_hits(read_table(spark, data_dir, "page_hits"))
     pieces = concat_pieces(hits, "ip", "row_id", ["weekday"], ids_per_piece, separator)
     return pieces.withColumnRenamed("text", "ip_trail")
 
@@ -66,13 +66,13 @@ def user_density_outliers(
 ) -> DataFrame:
     """Cluster users by active days, distinct pages and distinct addresses; -1 marks one like no group."""
     users = checkpointed(
-        with_time(read_table(spark, data_dir, "page_hits"))
+        read_table(spark, data_dir, "page_hits")
         .where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(
-            F.expr("count(DISTINCT date(datetime)) AS active_days"),
-            F.expr("count(DISTINCT endpoint) AS distinct_endpoints"),
-            F.expr("count(DISTINCT ip) AS distinct_ips"),
+            F.count_distinct(hit_time().cast("date")).alias("active_days"),
+            F.count_distinct("endpoint").alias("distinct_endpoints"),
+            F.count_distinct("ip").alias("distinct_ips"),
         )
     )
     clustering = scale_and_cluster(users, users.columns[1:], ["user_id"], radius, min_samples)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from outskirts.operators.columnwise import finite_columns
 from outskirts.operators.missing import prune_missing
+from outskirts.scratch import checkpointed
 from outskirts.sources.store import named_store
 from outskirts.sources.tables import read_table
 
@@ -81,14 +82,14 @@ def extract_sales(parcels: DataFrame, transactions: DataFrame, codes: DataFrame)
 def complete_homes(sales: DataFrame, max_square_feet: float | None = None) -> DataFrame:
     """The plausible single-unit homes that have, or can be given, a value in every column that matters.
 
-    Which columns matter depends on the data, so this scans ``sales`` once. Extremely valuable homes take
+    Which columns matter depends on the data, so this computes ``sales`` now. Extremely valuable homes take
     part in that decision, and are left out after it.
     """
     homes = sales.where(F.col("propertylandusetypeid").isin(*SINGLE_UNIT_LAND_USES)).where(
         f"""bedroomcnt > 0 AND bathroomcnt > 0 AND (unitcnt IS NULL OR unitcnt <= 1)
             AND calculatedfinishedsquarefeet >= {MIN_SQUARE_FEET}"""
     )
-    homes = prune_missing(homes)
+    homes = prune_missing(checkpointed(homes))
     if lost := sorted(_NEEDED.difference(homes.columns)):
         raise ValueError(f"Too many homes lack {', '.join(lost)}, which the property features need")
     if max_square_feet is not None:

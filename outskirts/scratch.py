@@ -1,10 +1,13 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import posixpath
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -14,11 +17,12 @@ def shared_folder(spark: SparkSession) -> str:
     because a folder on one machine is invisible to the others.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="outskirts-"))
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if in_use and (not configured or posixpath.normpath(urlparse(configured).path or "/") in in_use):
+        return in_use
+    if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="outskirts-"))
     return context.getCheckpointDir()
 
 
@@ -31,3 +35,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and continue from its copy in the shared folder."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def checkpointed_with_totals(df: DataFrame, *terms: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """The checkpointed ``df``, its row count, and the sum of each whole-number SQL term, from one pass."""
+    sums = {f"total{index}": f"coalesce(sum(bigint({term})), 0)" for index, term in enumerate(("1", *terms))}
+    observation = Observation()
+    copy = checkpointed(df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in sums.items())))
+    totals = observation.get
+    return copy, *(totals[name] for name in sums)

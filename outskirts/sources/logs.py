@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.text import parse_id
 from outskirts.functions.times import parse_date, parse_log_time
-from outskirts.sources.tables import read_table
+from outskirts.operators.columnwise import with_costly_column
+from outskirts.sources.tables import on_all_cores, read_table
 
 # The combined log format: address, two unused fields, [time], "request", status, size, "referrer", "agent".
 _ACCESS_LINE = (
@@ -20,12 +21,12 @@ _ACCESS_LINE = (
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file or folder, compressed or not."""
-    return _on_all_cores(spark.read.text(path).toDF("line"))
+    return on_all_cores(spark.read.text(path).toDF("line"))
 
 
 def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table of ``line_id`` and ``line``."""
-    return _on_all_cores(read_table(spark, data_dir, name))
+    return on_all_cores(read_table(spark, data_dir, name))
 
 
 def parse_page_log(lines: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def parse_page_log(lines: DataFrame) -> DataFrame:
         "source_ip": field(5),
     }
     return (
-        _with_fields(lines, F.split("line", r"\s"))
+        with_costly_column(lines, "_fields", F.split("line", r"\s"))
         .withColumns(fields)
         .withColumn("is_malformed", F.expr("size(_fields) != 6 OR date IS NULL OR user_id IS NULL"))
         .drop("_fields")
@@ -70,16 +71,4 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         "request_agent": F.expr("nullif(get(_fields, 6), '-')"),
         "is_malformed": F.expr("size(_fields) != 7"),
     }
-    return _with_fields(lines, F.split(groups, "\n")).withColumns(fields).drop("_fields")
-
-
-def _with_fields(lines: DataFrame, fields: Column) -> DataFrame:
-    # Filters on a generated column stay above the generator. On a projected column each of them would
-    # get its own copy of the split.
-    return lines.select("*", F.explode(F.array(fields)).alias("_fields"))
-
-
-def _on_all_cores(lines: DataFrame) -> DataFrame:
-    # Parsing costs far more than moving a line, so an input of very few splits is spread out first.
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() < cores else lines
+    return with_costly_column(lines, "_fields", F.split(groups, "\n")).withColumns(fields).drop("_fields")

@@ -47,6 +47,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of very few splits before work that costs far more than moving a row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of rows given by the caller. They become part of the plan, so no Python worker starts."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.plans.activity.log import is_data_science, with_cohorts, with_time
+from outskirts.plans.activity.log import is_data_science, timed_hits, with_cohorts
 from outskirts.sources.keyed_table import KeyedTable
 from outskirts.sources.tables import read_table
 from outskirts.streaming.inbox import Inbox
@@ -12,8 +12,7 @@ from outskirts.streaming.inbox import Inbox
 def stream_cohort_hourly_hits(spark: SparkSession, inbox: Inbox, data_dir: str, output_dir: str) -> DataFrame:
     """Keep the stored hits per cohort and clock hour current. ``data_dir`` supplies the cohorts."""
     hourly = (
-        with_time(inbox.rows(spark, "page_hits"))
-        .where("datetime IS NOT NULL")
+        timed_hits(inbox.rows(spark, "page_hits"))
         # date_trunc would pass through the session's time zone, where some hours do not exist.
         .groupBy("cohort_id", F.expr("make_timestamp_ntz(year, month, day, hour, 0, 0) AS hour_start"))
         .agg(F.count("ip").alias("hits"))
