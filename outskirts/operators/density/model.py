@@ -76,45 +76,49 @@ class DensityModel:
             .selectExpr(f"struct({', '.join(map(quoted, df.columns))}) AS row", f"{clamped} AS point")
             .selectExpr("*", grid)
         )
-        labelled = _label_points(rows, self.core_points.selectExpr("*", grid), space, radius)
+        labelled = _label_rows(rows, self.core_points.selectExpr("*", grid), space, radius)
         return labelled.selectExpr("row.*", "label")
 
 
-def _label_points(rows: DataFrame, core: DataFrame, space: Space, radius: str) -> DataFrame:
-    """Label whole cells of rows where one core point reaches all of a cell, and single points elsewhere."""
+def _label_rows(rows: DataFrame, core: DataFrame, space: Space, radius: str) -> DataFrame:
+    """Label a whole cell of rows where one core point reaches all of it, and single points elsewhere."""
     placed = "*", "0 AS group", f"{radius} * {radius} AS reach"
+    row_cells = rows.groupBy("grid").agg(space.box()).selectExpr(*placed)
     # The core points of one cell are neighbours, and so have one label.
     core_cells, n_core_cells = checkpointed_with_totals(
         core.groupBy("grid", "label").agg(space.box()).selectExpr(*placed, "monotonically_increasing_id() AS cell")
     )
-    row_cells = rows.groupBy("grid").agg(space.box()).selectExpr(*placed)
     covers = f"{space.farthest('b.box.member', 'a.box')} <= a.reach"
     links, n_links = checkpointed_with_totals(
         space.nearby_cells(row_cells, core_cells, n_core_cells).selectExpr(
             "a.grid", "b", f"min(if({covers}, b.label, NULL)) OVER (PARTITION BY a.grid) AS cell_label"
         )
     )
-
     could_lower = links.where("cell_label IS NULL OR b.label < cell_label")
+    point_labels = _point_labels(rows, core, could_lower, n_links, space)
+
+    rows = attach(rows, links.selectExpr("grid", "cell_label").distinct(), ["grid"], "left", n_links)
+    rows = attach(rows, point_labels, ["point"], "left")
+    return rows.withColumn("label", F.expr(f"coalesce(point_label, cell_label, {NOISE})"))
+
+
+def _point_labels(rows: DataFrame, core: DataFrame, links: DataFrame, most_links: int, space: Space) -> DataFrame:
+    """For each distinct ``point``, the lowest label among the linked cells ``b`` that really reach it."""
     probes = checkpointed(
-        attach(rows, could_lower.select("grid"), ["grid"], "left_semi", n_links)
-        .select("grid", "point")
+        attach(rows, links.selectExpr("grid"), ["grid"], "left_semi", most_links)
+        .selectExpr("grid", "point")
         .distinct()
         .selectExpr("*", "-1 - monotonically_increasing_id() AS a")
     )
-    pairs = checkpointed(
-        attach(probes, could_lower, ["grid"], at_most=n_links)
+    reaches = f"{space.distance('point', 'b.box.member')} <= b.reach"
+    visits = checkpointed(
+        attach(probes, links, ["grid"], at_most=most_links)
         .where(f"{space.nearest('point', 'b.box')} <= b.reach")
-        .selectExpr("a", "point", "b.cell AS b", "b.grid", "b.label", "b.reach")
-    )
-    targets = attach(core, pairs.select("grid", "b").distinct(), ["grid"], at_most=n_links)
-    sets = probes.selectExpr("a AS set", "point").union(targets.select("b", "point"))
-    point_labels = (
-        pairs.join(touching_pairs(pairs, sets, space), ["a", "b"])
-        .groupBy("point")
-        .agg(F.expr("min(label) AS point_label"))
+        .selectExpr("a", "point", "b.cell AS b", "b.grid", "b.label", "b.reach", f"{reaches} AS is_sure")
+        .selectExpr("*", "min(if(is_sure, label, NULL)) OVER (PARTITION BY a) AS sure_label")
     )
-
-    rows = attach(rows, links.select("grid", "cell_label").distinct(), ["grid"], "left", n_links)
-    rows = attach(rows, point_labels, ["point"], "left")
-    return rows.withColumn("label", F.expr(f"coalesce(point_label, cell_label, {NOISE})"))
+    doubtful = visits.where("sure_label IS NULL OR label < sure_label")
+    targets = attach(core, doubtful.selectExpr("grid", "b").distinct(), ["grid"], at_most=most_links)
+    sets = probes.selectExpr("a AS set", "point").union(targets.selectExpr("b", "point"))
+    confirmed = doubtful.join(touching_pairs(doubtful, sets, space), ["a", "b"])
+    return confirmed.unionByName(visits.where("is_sure")).groupBy("point").agg(F.expr("min(label) AS point_label"))

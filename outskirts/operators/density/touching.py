@@ -11,8 +11,9 @@ from outskirts.operators.joins import attach
 from outskirts.scratch import checkpointed, checkpointed_with_totals
 
 # Two parts are compared point by point once that takes at most this many distances.
-_DIRECT_COMPARISONS = 65_536
-_NEEDS_REFINING = "NOT is_small AND NOT is_sure"
+_DIRECT_COMPARISONS = 256
+# A distance costs so much less than a sorted row that a task can afford this many per row of its limit.
+_COMPARISONS_PER_ROW = 32
 
 
 def touching_pairs(pairs: DataFrame, points: DataFrame, space: Space) -> DataFrame:
@@ -22,42 +23,51 @@ def touching_pairs(pairs: DataFrame, points: DataFrame, space: Space) -> DataFra
     and again. A pair of parts is dropped when their boxes are too far apart, and settles its sets when two
     members are close enough, so only the parts that face each other across a near miss are ever refined.
     """
-    direct_limit = min(_DIRECT_COMPARISONS, limits.task_rows(pairs))
+    affordable = _COMPARISONS_PER_ROW * limits.task_rows(pairs)
     undecided = pairs.selectExpr("a", "b", "reach", "string(a) AS a_parent", "string(b) AS b_parent")
     members = points.selectExpr("string(set) AS parent", "string(set) AS part", "point")
     found = []
     while True:
         members, n_members = checkpointed_with_totals(members)
-        parts, n_parts = checkpointed_with_totals(
-            members.groupBy("parent", "part").agg(F.expr("count(*) AS size"), space.box())
+        parts = members.groupBy("parent", "part").agg(F.expr("count(*) AS size"), space.box())
+        close, n_close, comparisons = checkpointed_with_totals(
+            _close_parts(undecided, parts, n_members, space), f"least(comparisons, {affordable + 1})"
         )
-        close, n_close, n_large = checkpointed_with_totals(
-            _attach_both(undecided, parts, "parent", n_parts)
-            .where(f"{space.gap('a_box', 'b_box')} <= reach")
-            .selectExpr(
-                "* EXCEPT (a_parent, b_parent, a_box, b_box)",
-                f"{space.distance('a_box.member', 'b_box.member')} <= reach AS is_sure",
-                f"double(a_size) * b_size <= {direct_limit} AS is_small",
-            ),
-            _NEEDS_REFINING,
+        if comparisons <= affordable:
+            return reduce(DataFrame.union, found, _settled(close, members, n_members, space))
+
+        is_small = F.col("comparisons") <= _DIRECT_COMPARISONS
+        found.append(checkpointed(_settled(close.where(is_small), members, n_members, space)))
+        undecided = attach(close.where(~is_small), found[-1], ["a", "b"], "left_anti", n_close).selectExpr(
+            "a", "b", "reach", "a_part AS a_parent", "b_part AS b_parent"
         )
-        compared = _attach_both(close.where("is_small AND NOT is_sure"), members.drop("parent"), "part", n_members)
-        hits = compared.where(f"{space.distance('a_point', 'b_point')} <= reach").select("a", "b")
-        found.append(checkpointed(hits.union(close.where("is_sure").select("a", "b")).distinct()))
-
-        if n_large:
-            large = attach(close.where(_NEEDS_REFINING), found[-1], ["a", "b"], "left_anti", n_close)
-            undecided, n_large = checkpointed_with_totals(
-                large.selectExpr("a", "b", "reach", "a_part AS a_parent", "b_part AS b_parent")
-            )
-        if not n_large:
-            return reduce(DataFrame.union, found)
         needed = undecided.selectExpr("explode(array(a_parent, b_parent)) AS part").distinct()
-        boxes = parts.join(needed, "part", "left_semi").select("part", "box")
-        halves = space.vector(lambda i: f"if(point[{i}] - box.low[{i}] > box.high[{i}] - point[{i}], '1', '0')")
-        members = attach(members, boxes, ["part"], at_most=n_parts).selectExpr(
-            "part AS parent", f"concat(part, '/', array_join({halves}, '')) AS part", "point"
-        )
+        members = _halves(members, parts.join(needed, "part", "left_semi"), 2 * n_close, space)
+
+
+def _close_parts(undecided: DataFrame, parts: DataFrame, most_parts: int, space: Space) -> DataFrame:
+    """The pairs of parts with boxes in reach, and the ``comparisons`` each needs: none if it surely touches."""
+    is_sure = f"{space.distance('a_box.member', 'b_box.member')} <= reach"
+    return (
+        _attach_both(undecided, parts, "parent", most_parts)
+        .where(f"{space.gap('a_box', 'b_box')} <= reach")
+        .selectExpr("a", "b", "reach", "a_part", "b_part", f"if({is_sure}, 0, double(a_size) * b_size) AS comparisons")
+    )
+
+
+def _settled(close: DataFrame, members: DataFrame, n_members: int, space: Space) -> DataFrame:
+    """The sets ``a`` and ``b`` that touch in one of these pairs of parts."""
+    compared = _attach_both(close.where("comparisons > 0"), members.drop("parent"), "part", n_members)
+    hits = compared.where(f"{space.distance('a_point', 'b_point')} <= reach")
+    return hits.selectExpr("a", "b").union(close.where("comparisons = 0").selectExpr("a", "b")).distinct()
+
+
+def _halves(members: DataFrame, parts: DataFrame, most_parts: int, space: Space) -> DataFrame:
+    """The members of some parts, in new parts that are named after the corner they are nearest to."""
+    corner = space.vector(lambda i: f"if(point[{i}] - box.low[{i}] > box.high[{i}] - point[{i}], '1', '0')")
+    return attach(members, parts.selectExpr("part", "box"), ["part"], at_most=most_parts).selectExpr(
+        "part AS parent", f"concat(part, '/', array_join({corner}, '')) AS part", "point"
+    )
 
 
 def _attach_both(pairs: DataFrame, lookup: DataFrame, key: str, at_most: int) -> DataFrame:

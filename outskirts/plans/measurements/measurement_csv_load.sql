@@ -1,5 +1,5 @@
 WITH present AS (
-    UNPIVOT (SELECT count(nullif(nullif(COLUMNS(*)::VARCHAR, ''), 'nan')) FROM stand_days)
+    UNPIVOT (SELECT count(nullif(nullif(replace(COLUMNS(*)::VARCHAR, 'nan', 'NaN'), ''), 'NaN')) FROM stand_days)
     ON COLUMNS(*) INTO NAME column_name VALUE n_present
 ), layout(position, column_name, kind) AS (VALUES
     (1, 'row_id', 'integer'), (2, 'stand_id', 'integer'), (3, 'sale_date', 'date'), (4, 'day_name', 'text'),

@@ -9,16 +9,20 @@ class Folder:
     """A folder of small text files. Names that start with a dot are hidden."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_class(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(path)
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(given)
 
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        statuses = self._files.listStatus(self._path)
-        names = (statuses[index].getPath().getName() for index in range(len(statuses)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        # Fetched as one text, "{path,path}", since a call into the JVM per name is slow for a long history.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:] if paths else []
         return sorted(name for name in names if not name.startswith("."))
 
     def read(self, name: str) -> str:

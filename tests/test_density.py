@@ -87,7 +87,7 @@ def test_touching_sets_are_found_by_refinement(spark, table):
     lines = [diagonal_lines(random, apart, 200) for apart in (0.09999, 0.10001, 0.05, 0.5)]
     points = [(2 * n + i // 200, list(point)) for n, line in enumerate(lines) for i, point in enumerate(line)]
     pairs = table([(2 * n, 2 * n + 1, 0.01) for n in range(4)], "a bigint, b bigint, reach double")
-    with settings(spark, {limits.TASK_ROWS: 1000}):
+    with settings(spark, {limits.TASK_ROWS: 100}):
         found = touching_pairs(pairs, table(points, "set bigint, point array<double>"), Space(["x", "y"]))
     assert_rows(found, [(0, 1), (4, 5)])
 
