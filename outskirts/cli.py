@@ -44,9 +44,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         _add_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to a new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if not saved")
+        command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
     options = vars(parser.parse_args(argv))
 
-    spark = spark or build_session(f"outskirts {options['job']}")
+    settings = dict(setting.split("=", 1) for setting in options["conf"])
+    spark = spark or build_session(f"outskirts {options['job']}", settings)
     job = jobs[options["job"]]
     result = job(spark, **_arguments(job, options, spark))
     if options["save"]:

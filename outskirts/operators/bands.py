@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.frames import with_costly_column
 from outskirts.functions.sql import double, quoted
-from outskirts.operators.columnwise import with_costly_column
 from outskirts.operators.ewm import weighted_moments
 
 SPAN, WEIGHT = 30, 1.5

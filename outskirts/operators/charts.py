@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts import limits
 from outskirts.functions.sql import TOLERANCE, double, finite, quoted, text
 from outskirts.operators import fences
 from outskirts.operators.joins import attach
@@ -42,9 +43,9 @@ def kernel_density(df: DataFrame, column: str, by: Sequence[str], points: int =
     The ``bandwidth`` follows Scott's rule, and the points reach two bandwidths beyond the extremes. Groups
     with fewer than two different values get no rows.
     """
-    values = _values(df, column, by)
-    grids = checkpointed(
-        values.groupBy(*by)
+    grids = (
+        _values(df, column, by)
+        .groupBy(*by)
         .agg(
             F.expr("count(*) AS _n"),
             F.expr("min(value) AS _min"),
@@ -52,34 +53,22 @@ def kernel_density(df: DataFrame, column: str, by: Sequence[str], points: int =
             F.expr("stddev_samp(value) * pow(count(*), -0.2D) AS bandwidth"),
         )
         .where("_min < _max AND bandwidth > 0")
-        .selectExpr(
-            *map(quoted, by),
-            "_n",
-            "bandwidth",
-            "_min - 2 * bandwidth AS _start",
-            f"(_max - _min + 4 * bandwidth) / {points - 1} AS _step",
-        )
+        .selectExpr("*", "_min - 2 * bandwidth AS _start", f"(_max - _min + 4 * bandwidth) / {points - 1} AS _step")
     )
-    point = "_start + point_index * _step"
+    # A group's values meet before they fan out to the points, so that their kernels add up within the task.
+    piece = F.expr(f"pmod(hash(value), ceil(_n * {points} / {limits.task_rows(df)}))")
+    # The smallest value goes to all the points, so that each has a row.
     first = f"greatest(0, floor((value - {_KERNEL_REACH} * bandwidth - _start) / _step))"
-    last = f"least({points - 1}, ceil((value + {_KERNEL_REACH} * bandwidth - _start) / _step))"
-    heights = (
+    reach = f"if(value = _min, _max, value) + {_KERNEL_REACH} * bandwidth"
+    last = f"least({points - 1}, ceil(({reach} - _start) / _step))"
+    return (
         attach(_tally(df, column, by), grids, by)
-        .withColumn("point_index", F.expr(f"explode(sequence(int({first}), int({last})))"))
-        .withColumn("_z", F.expr(f"({point} - value) / bandwidth"))
-        .groupBy(*by, "point_index")
+        .repartition(*by, piece)
+        .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS point_index")
+        .selectExpr("*", "_start + point_index * _step AS point", "(point - value) / bandwidth AS _z")
+        .groupBy(*by, "point_index", "bandwidth", "point")
         .agg(F.expr(f"sum(_rows / _n * exp(-_z * _z / 2)) / {double(math.sqrt(2 * math.pi))} AS _height"))
-    )
-    return (
-        grids.withColumn("point_index", F.expr(f"explode(sequence(0, {points - 1}))"))
-        .join(heights, [*by, "point_index"], "left")
-        .selectExpr(
-            *map(quoted, by),
-            "point_index",
-            "bandwidth",
-            f"{point} AS point",
-            f"if(_height >= {_DENSITY_FLOOR}, _height / bandwidth, 0) AS density",
-        )
+        .selectExpr("* EXCEPT (_height)", f"if(_height >= {_DENSITY_FLOOR}, _height / bandwidth, 0) AS density")
     )
 
 

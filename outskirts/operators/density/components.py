@@ -10,31 +10,36 @@ from outskirts.operators.joins import attach
 from outskirts.scratch import checkpointed, checkpointed_with_totals
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame, at_most: int | None = None, seed: int = 0) -> DataFrame:
     """For each ``node`` of the edges ``a``-``b``, its ``component``, named after one of its nodes.
 
     A large graph is contracted until it is small: every node merges into its neighbour of lowest hash, which
     removes a constant share of the nodes even from a long chain (Lacki, Mirrokni and Wlodarczyk, 2018). Only a
-    graph that is measured to be within the task limit is finished in memory.
+    graph within the task limit is finished in memory. ``at_most`` is a proven bound on the number of edges;
+    without a low enough one they are counted.
     """
-    edges, n_edges = checkpointed_with_totals(edges.selectExpr("a", "b"))
-    if n_edges <= limits.task_rows(edges):
+    edges, limit = edges.selectExpr("a", "b"), limits.task_rows(edges)
+    if at_most is None or at_most > limit:
+        edges, at_most = checkpointed_with_totals(edges)
+    if at_most <= limit:
         return edges.sparkSession.createDataFrame(_components_of(edges.toArrow()))
 
-    merges = checkpointed(
+    merges, n_nodes = checkpointed_with_totals(
         edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS target"))
     )
     for end in ("a", "b"):
-        merged = attach(edges, merges.withColumnRenamed("node", end), [end])
+        merged = attach(edges, merges.withColumnRenamed("node", end), [end], at_most=n_nodes)
         edges = merged.drop(end).withColumnRenamed("target", end)
     contracted = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    inner = connected_components(contracted, seed + 1).withColumnRenamed("node", "target")
-    return attach(merges, inner, ["target"], "left").selectExpr("node", "coalesce(component, target) AS component")
+    inner = connected_components(contracted, seed=seed + 1).withColumnRenamed("node", "target")
+    expanded = attach(merges, inner, ["target"], "left", n_nodes)
+    return checkpointed(expanded.selectExpr("node", "coalesce(component, target) AS component"))
 
 
 def _components_of(edges: pa.Table) -> pa.Table:
+    """Hang each tree under the lowest root it touches and flatten the trees, until no edge joins two."""
     nodes, ends = np.unique(np.stack([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
     root = np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():

@@ -1,15 +1,15 @@
 """Exact DBSCAN on a grid (Ester et al., 1996; Gan and Tao, 2015).
 
 The grid is so fine that the rows of a cell are all neighbours. A *dense* cell, one with at least
-``min_samples`` rows, is therefore all core and is handled as one unit, however many rows it holds.
-Neighbours are counted only for the few points of *sparse* cells, and clusters are the connected components
-of cells, not of rows. The rows themselves are aggregated and looked up, never paired with each other.
+``min_samples`` rows, is therefore all core and becomes one *unit*, however many rows it holds. Each distinct
+point of a *sparse* cell is a unit of its own. Only a bounded number of units fit near each other, so the work
+grows linearly: rows are aggregated and looked up, and clusters are found in the small graph of cells.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts import limits
@@ -25,6 +25,8 @@ from outskirts.scratch import checkpointed, checkpointed_with_totals
 RADIUS, MIN_SAMPLES = 0.1, 20
 NOISE = -1
 
+_PLACE = ["group", "grid"]
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -32,13 +34,12 @@ class Clustering:
 
     _points: DataFrame
     _units: DataFrame
-    _most_units: int
+    _n_units: int
 
     def rows(self) -> DataFrame:
         """The clustered rows with ``label`` and ``is_core`` added."""
-        units = self._units.selectExpr("group", "grid", "point AS only", "label", "is_core")
-        labelled = attach(self._points, units, ["group", "grid"], at_most=self._most_units)
-        return labelled.where("only IS NULL OR only = point").selectExpr("row.*", "label", "is_core")
+        labelled = attach(self._points, self._units, _PLACE, at_most=self._n_units)
+        return labelled.where("only_point IS NULL OR only_point = point").selectExpr("row.*", "label", "is_core")
 
     def sizes(self) -> DataFrame:
         """``n_rows`` and ``n_core`` per group and ``label``, without reading the rows again."""
@@ -60,35 +61,30 @@ def dbscan(
     core rows connected through core neighbours, numbered from 0 by their first core row in ``order_by``. Any
     other row takes the lowest label among its core neighbours, or is ``NOISE``.
 
-    ``radius`` and ``min_samples`` may name one of the ``by`` columns, to give each group its own.
+    ``radius`` and ``min_samples`` may name one of the ``by`` columns, to give each group its own. ``df`` is
+    read several times, so checkpoint it if it is costly.
     """
     space = Space(features)
-    reach = f"({_parameter(radius, by)} + {TOLERANCE})"
+    radius, min_samples = f"({_parameter(radius, by)} + {TOLERANCE})", _parameter(min_samples, by)
     order = quoted(order_by[0]) if len(order_by) == 1 else f"struct({', '.join(map(quoted, order_by))})"
-    points = (
-        complete_rows(df, features)
-        .selectExpr(
-            "struct(*) AS row",
-            f"struct({', '.join(map(quoted, by))}) AS group",
-            f"{space.point} AS point",
-            f"{order} AS first",
-        )
-        .selectExpr("*", f"{space.grid('point', reach)} AS grid")
+    points = complete_rows(df, features).selectExpr(
+        "struct(*) AS row",
+        f"struct({', '.join(map(quoted, by))}) AS group",
+        f"{space.grid(space.point, radius)} AS grid",
+        f"{space.point} AS point",
+        f"{order} AS first",
     )
-    grid = _Grid(points, space, reach, _parameter(min_samples, by))
-    units, contacts = grid.units_and_contacts()
-    labels = grid.cell_labels(units, grid.components(contacts))
+    units, n_units = _units(points, space, radius, min_samples)
+    neighbourhoods = attach(_neighbourhoods(points, units, n_units, space), units, ["unit"], at_most=n_units)
+    units = checkpointed(neighbourhoods.selectExpr("*", f"rows_in_reach >= {min_samples} AS is_core"))
 
-    sources = units.where("is_core").selectExpr("unit", "cell").union(
-        contacts.where("unit IS NOT NULL").selectExpr("unit", "b")
-    )
-    lowest = grid.attach_cells(sources, labels, "cell").groupBy("unit").agg(F.expr("min(label) AS label"))
-    labelled = attach(units, lowest, ["unit"], "left", grid.most_units).fillna(NOISE, ["label"])
-    return Clustering(points, labelled, grid.most_units)
+    core = units.where("is_core")
+    connected = attach(core, _cell_components(points, core, n_units, space), ["cell"], at_most=n_units)
+    return Clustering(points, _label_units(units, _number_clusters(connected, n_units), n_units), n_units)
 
 
 def snap_to_grid(df: DataFrame, features: Sequence[str], slack: float) -> DataFrame:
-    """Round the features so that no distance between two rows changes by more than ``slack``.
+    """Move the rows onto a grid so fine that no distance between two of them changes by more than ``slack``.
 
     Clustering the result gives something between the exact clusterings at ``radius - slack`` and
     ``radius + slack``, from a number of distinct points that no longer grows with the rows.
@@ -105,124 +101,104 @@ def _parameter(value: float | str, by: Sequence[str]) -> str:
     return double(value)
 
 
-class _Grid:
-    """The occupied cells, the ``links`` between nearby ones, and the steps that turn them into clusters."""
-
-    def __init__(self, points: DataFrame, space: Space, radius: str, min_samples: str):
-        self.points = points
-        self.space = space
-        self.min_samples = min_samples
-        self.cells, self.n_cells, self.most_units = checkpointed_with_totals(
-            points.groupBy("group", "grid")
-            .agg(F.expr("count(*) AS weight"), F.expr("min(first) AS first"), space.box())
-            .selectExpr(
-                "*",
-                "monotonically_increasing_id() AS cell",
-                f"weight >= {min_samples} AS is_dense",
-                f"{radius} * {radius} AS reach",
-            ),
-            "if(is_dense, 1, weight)",
-        )
-        places = self.cells.drop("weight", "first")
-        self.links = checkpointed(
-            space.nearby_cells(places, places, self.n_cells)
-            .where("NOT a.is_dense OR (b.is_dense AND a.cell < b.cell)")
-            .selectExpr(
-                "a.cell AS a",
-                "a.is_dense AS both_dense",
-                f"{space.distance('a.box.member', 'b.box.member')} <= a.reach AS is_sure",
-                "b.*",
-            )
-        )
+def _units(points: DataFrame, space: Space, radius: str, min_samples: str) -> tuple[DataFrame, int]:
+    """Each ``unit`` with its ``cell``, its ``box``, its number of rows as ``weight``, and its ``first`` row."""
+    summary = F.expr("count(*) AS weight"), F.expr("min(first) AS first"), space.box()
+    cells, n_cells = checkpointed_with_totals(
+        points.groupBy(*_PLACE)
+        .agg(*summary)
+        .selectExpr("*", "monotonically_increasing_id() AS cell", f"weight >= {min_samples} AS is_dense")
+    )
+    sparse = cells.where("NOT is_dense").selectExpr(*_PLACE, "cell", "is_dense")
+    sparse_points = attach(points, sparse, _PLACE, at_most=n_cells).groupBy(*sparse.columns, "point").agg(*summary)
+    return checkpointed_with_totals(
+        cells.where("is_dense")
+        .unionByName(sparse_points.drop("point"))
+        .selectExpr("*", "monotonically_increasing_id() AS unit", f"{radius} * {radius} AS reach")
+    )
 
-    def attach_cells(self, rows: DataFrame, per_cell: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        return attach(rows, per_cell, [key], how, self.n_cells)
 
-    def distinct_points(self, cells: DataFrame) -> DataFrame:
-        """The distinct points in some of the cells. This scans the rows, and shuffles only the ones found."""
-        rows = attach(self.points, cells, ["group", "grid"], at_most=self.n_cells)
-        return rows.groupBy(*cells.columns, "point").agg(F.expr("count(*) AS weight"), F.expr("min(first) AS first"))
+def _neighbourhoods(points: DataFrame, units: DataFrame, n_units: int, space: Space) -> DataFrame:
+    """Each ``unit`` with its ``neighbours``, and with ``rows_in_reach``, which is exact for a sparse point.
 
-    def units_and_contacts(self) -> tuple[DataFrame, DataFrame]:
-        """The units that share a fate (a dense cell, or one point of a sparse cell), and their contacts.
+    A neighbour is ``other`` and ``is_sure``. It is in doubt only between two dense cells whose boxes are within
+    reach while the two members at hand are not.
+    """
+    places = units.drop("first", "cell")
+    pairs = space.nearby(places, places, n_units).where("b.is_dense OR NOT a.is_dense")
+    partly = f"b.is_dense AND NOT a.is_dense AND {space.farthest('a.box.member', 'b.box')} > a.reach"
+    is_sure = f"{space.distance('a.box.member', 'b.box.member')} <= a.reach AS is_sure"
+    whole = pairs.where(f"NOT ({partly})").selectExpr("a.unit", "b.unit AS other", "b.weight", is_sure)
+
+    # A sparse point that reaches part of a dense cell visits that cell's rows where they lie.
+    visits = pairs.where(partly).selectExpr(
+        "b.group", "b.grid", "a.unit", "b.unit AS other", "a.box.member AS visitor", "a.reach"
+    )
+    counted = (
+        attach(points, visits, _PLACE, at_most=n_units * space.cells_in_reach)
+        .where(f"{space.distance('visitor', 'point')} <= reach")
+        .groupBy("unit", "other")
+        .agg(F.expr("count(*) AS weight"), F.expr("true AS is_sure"))
+    )
+    return (
+        whole.union(counted)
+        .groupBy("unit")
+        .agg(F.expr("sum(weight) AS rows_in_reach"), F.expr("collect_list(struct(other, is_sure)) AS neighbours"))
+    )
 
-        A contact says that cell ``b`` has a core point within reach of a point in the sparse cell ``a``. If
-        that point is not core itself, the contact names its ``unit``.
-        """
-        near_sparse = self.links.where("NOT both_dense").selectExpr("group", "grid", "cell", "is_dense").distinct()
-        # Units that are points take the negative numbers, and cells the others.
-        detail = checkpointed(
-            self.distinct_points(near_sparse).selectExpr("*", "-1 - monotonically_increasing_id() AS unit")
-        )
-        sparse = detail.where("NOT is_dense")
-        counts = (
-            self._neighbours(sparse.selectExpr("unit", "cell", "point"), detail.selectExpr("cell", "point", "weight"))
-            .groupBy("unit")
-            .agg(F.expr("sum(weight) AS neighbours"))
-        )
-        shared = "group", "grid", "cell", "weight", "first"
-        units = checkpointed(
-            attach(sparse, counts, ["unit"], at_most=self.most_units)
-            .selectExpr(*shared, "unit", "point", f"neighbours >= {self.min_samples} AS is_core")
-            .union(self.cells.where("is_dense").selectExpr(*shared, "cell AS unit", "NULL", "true"))
-        )
 
-        probes = units.where("unit < 0").selectExpr("if(is_core, NULL, unit) AS unit", "cell", "point")
-        core = detail.where("is_dense").selectExpr("cell", "point").union(probes.where("unit IS NULL").drop("unit"))
-        contacts = self._neighbours(probes, core).selectExpr("unit", "a", "cell AS b").distinct()
-        return units, checkpointed(contacts)
-
-    def components(self, contacts: DataFrame) -> DataFrame:
-        """The ``component`` of every ``cell`` that has a core point."""
-        dense_links = self.links.where("both_dense").selectExpr("a", "cell AS b", "reach", "is_sure")
-        edges = (
-            contacts.where("unit IS NULL")
-            .selectExpr("a", "b")
-            .union(dense_links.where("is_sure").selectExpr("a", "b"))
-            .union(self.cells.where("is_dense").selectExpr("cell AS a", "cell AS b"))
-        )
-        components = connected_components(edges)
+def _cell_components(points: DataFrame, core: DataFrame, n_units: int, space: Space) -> DataFrame:
+    """The ``component`` of every ``cell`` that has a core unit."""
+    contacts = core.selectExpr("cell AS a", "reach", "inline(neighbours)")
+    links, n_links, n_doubtful = checkpointed_with_totals(
+        attach(contacts, core.selectExpr("unit AS other", "cell AS b"), ["other"], at_most=n_units)
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "reach", "is_sure")
+        .distinct(),
+        "NOT is_sure",
+    )
+    edges = links.where("is_sure").selectExpr("a", "b")
+    components = connected_components(edges, at_most=n_links)
 
-        # Dense cells that may or may not touch matter only if nothing else has connected them.
-        doubtful = dense_links.where("NOT is_sure")
+    # A doubtful link matters only if nothing else has connected its cells, which is rare.
+    doubtful = links.where("NOT is_sure")
+    if n_doubtful:
         for end in ("a", "b"):
-            doubtful = self.attach_cells(doubtful, components.toDF(end, f"{end}_component"), end)
+            doubtful = attach(doubtful, components.toDF(end, f"{end}_component"), [end], at_most=n_units)
         doubtful, n_doubtful = checkpointed_with_totals(doubtful.where("a_component != b_component"))
-        if n_doubtful:
-            ends = doubtful.selectExpr("explode(array(a, b)) AS cell")
-            cells = attach(self.cells.selectExpr("group", "grid", "cell"), ends, ["cell"], "left_semi", 2 * n_doubtful)
-            points = self.distinct_points(cells).selectExpr("cell AS set", "point")
-            components = connected_components(edges.union(touching_pairs(doubtful, points, self.space)))
-        return components.toDF("cell", "component")
-
-    def cell_labels(self, units: DataFrame, components: DataFrame) -> DataFrame:
-        """The ``label`` of every ``cell`` that has a core point."""
-        clusters = (
-            self.attach_cells(units.where("is_core"), components, "cell")
-            .groupBy("group", "component")
-            .agg(F.expr("min(first) AS first"))
-        )
-        if self.n_cells <= limits.task_rows(units):
-            number = F.row_number().over(Window.partitionBy("group").orderBy("first"))
-            numbered = clusters.withColumn("label", number - 1)
-        else:
-            ordered, _ = with_position(clusters, ["group", "first"])
-            starts = ordered.groupBy("group").agg(F.expr("min(position) AS start"))
-            numbered = attach(ordered, starts, ["group"]).withColumn("label", F.expr("int(position - start)"))
-        return self.attach_cells(components, numbered.selectExpr("component", "label"), "component")
-
-    def _neighbours(self, probes: DataFrame, others: DataFrame) -> DataFrame:
-        """Each point of a sparse cell ``a`` with the ``others`` within reach.
-
-        Sparse cells are small and few can surround one cell, so each of the others meets a bounded number
-        of probes.
-        """
-        links = self.links.where("NOT both_dense").selectExpr("a", "cell", "box", "reach")
-        in_reach = self.space.cells_in_reach
-        visits = (
-            attach(probes.withColumnsRenamed({"cell": "a", "point": "probe"}), links, ["a"], at_most=self.n_cells * in_reach)
-            .where(f"{self.space.nearest('probe', 'box')} <= reach")
-            .drop("box")
+    if n_doubtful:
+        ends = doubtful.selectExpr("explode(array(a, b)) AS set")
+        cells = attach(core.selectExpr(*_PLACE, "cell AS set"), ends, ["set"], "left_semi", 2 * n_doubtful)
+        members = attach(points, cells, _PLACE, at_most=2 * n_doubtful).selectExpr("set", "point").distinct()
+        components = connected_components(edges.union(touching_pairs(doubtful, members, space)), at_most=n_links)
+    return components.toDF("cell", "component")
+
+
+def _number_clusters(core: DataFrame, n_units: int) -> DataFrame:
+    """Give each core unit the ``label`` of its component."""
+    if n_units <= limits.task_rows(core):
+        return (
+            core.repartition("group")
+            .selectExpr("*", "min(first) OVER (PARTITION BY group, component) AS start")
+            .selectExpr("unit", "dense_rank() OVER (PARTITION BY group ORDER BY start, component) - 1 AS label")
         )
-        pairs = attach(others, visits, ["cell"], at_most=self.most_units * in_reach)
-        return pairs.where(f"{self.space.distance('probe', 'point')} <= reach")
+    clusters = checkpointed(core.groupBy("group", "component").agg(F.expr("min(first) AS start")))
+    ordered, _ = with_position(clusters, ["group", "start", "component"])
+    offsets = ordered.groupBy("group").agg(F.expr("min(position) AS offset"))
+    labels = attach(ordered, offsets, ["group"]).selectExpr("component", "int(position - offset) AS label")
+    return attach(core.selectExpr("unit", "component"), labels, ["component"]).drop("component")
+
+
+def _label_units(units: DataFrame, core_labels: DataFrame, n_units: int) -> DataFrame:
+    """Give every unit its own ``label`` if it is core, and else the lowest among its core neighbours."""
+    sources = units.selectExpr(
+        *_PLACE,
+        "if(is_dense, NULL, box.member) AS only_point",
+        "weight",
+        "is_core",
+        "explode(if(is_core, array(unit), neighbours.other)) AS unit",
+    )
+    return (
+        attach(sources, core_labels, ["unit"], "left", n_units)
+        .groupBy(*_PLACE, "only_point", "weight", "is_core")
+        .agg(F.expr(f"coalesce(min(label), {NOISE}) AS label"))
+    )

@@ -14,7 +14,6 @@ from outskirts.operators.density.touching import touching_pairs
 from outskirts.operators.joins import attach
 from outskirts.operators.scaling import apply_ranges, fit_ranges, scaled_names
 from outskirts.scratch import checkpointed, checkpointed_with_totals
-from outskirts.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -42,8 +41,8 @@ class DensityModel:
         core_points = labelled.where("is_core").selectExpr(f"{Space(scaled).point} AS point", "label")
         return cls(features, radius, ranges, core_points.distinct())
 
-    def save(self, store: Store) -> None:
-        """Publish the settings and the core points together, so that they can never be out of step."""
+    def to_table(self) -> DataFrame:
+        """The whole model as one table, to be stored in one write, partitioned by ``part``."""
         settings = self.ranges.select(
             F.lit("settings").alias("part"),
             F.lit(list(self.features)).alias("features"),
@@ -51,12 +50,11 @@ class DensityModel:
             F.struct("*").alias("ranges"),
         )
         points = self.core_points.withColumn("part", F.lit("core_points"))
-        store.publish(settings.unionByName(points, allowMissingColumns=True), partition_by=["part"])
+        return settings.unionByName(points, allowMissingColumns=True)
 
     @classmethod
-    def load(cls, store: Store) -> "DensityModel":
-        """The model that was saved last."""
-        parts = store.read()
+    def from_table(cls, parts: DataFrame) -> "DensityModel":
+        """The model in a table that :meth:`to_table` made."""
         settings = parts.where("part = 'settings'")
         features, radius = settings.select("features", "radius").first()
         core_points = parts.where("part = 'core_points'").select("point", "label")
@@ -90,7 +88,7 @@ def _label_rows(rows: DataFrame, core: DataFrame, space: Space, radius: str) ->
     )
     covers = f"{space.farthest('b.box.member', 'a.box')} <= a.reach"
     links, n_links = checkpointed_with_totals(
-        space.nearby_cells(row_cells, core_cells, n_core_cells).selectExpr(
+        space.nearby(row_cells, core_cells, n_core_cells).selectExpr(
             "a.grid", "b", f"min(if({covers}, b.label, NULL)) OVER (PARTITION BY a.grid) AS cell_label"
         )
     )

@@ -6,13 +6,13 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.frames import literal_rows
 from outskirts.functions.sql import double, quoted
 from outskirts.operators.columnwise import complete_rows
 from outskirts.operators.density.dbscan import MIN_SAMPLES, NOISE, RADIUS, Clustering, dbscan
 from outskirts.operators.profile import describe_numbers
 from outskirts.operators.scaling import minmax_scale, scaled_names
 from outskirts.scratch import checkpointed
-from outskirts.sources.tables import literal_rows
 
 
 def scale_and_cluster(

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from outskirts.functions.sql import double, quoted
 from outskirts.operators.joins import attach
 
-# Every cell is matched with 3 ** dimensions blocks of cells.
+# Every box is matched with 3 ** dimensions blocks of cells.
 _MAX_GRID_DIMENSIONS = 6
 
 
 @dataclass(frozen=True)
 class Space:
-    """The Euclidean space of some feature columns. Distances are squared throughout."""
+    """The Euclidean space of some feature columns. Distances, like a ``reach``, are squared throughout."""
 
     features: Sequence[str]
 
@@ -59,17 +59,18 @@ class Space:
 
     @property
     def cells_in_reach(self) -> int:
-        """The most cells, itself included, in which a cell can have neighbours."""
+        """The most cells, its own included, in which a point can have neighbours."""
         return (2 * math.ceil(self._cells_per_radius) + 1) ** len(self.features)
 
-    def nearby_cells(self, left: DataFrame, right: DataFrame, n_right: int) -> DataFrame:
-        """The pairs of cells, as structs ``a`` and ``b``, whose boxes are within ``a.reach`` of each other.
+    def nearby(self, left: DataFrame, right: DataFrame, n_right: int) -> DataFrame:
+        """The pairs of rows, as structs ``a`` and ``b``, whose boxes are within ``a.reach`` of each other.
 
-        Cells have a ``group``, a ``grid`` and a ``box``. They meet by an equi-join on blocks of cells that are
-        at least a radius wide.
+        Each row has a ``group``, a ``grid`` cell and a ``box`` inside that cell, and a cell has few rows. They
+        meet by an equi-join on blocks of cells that are at least a radius wide.
         """
         width = math.ceil(self._cells_per_radius)
-        shifts = ", ".join(f"array({', '.join(shift)})" for shift in product(("-1", "0", "1"), repeat=len(self.features)))
+        steps = product(("-1", "0", "1"), repeat=len(self.features))
+        shifts = ", ".join(f"array({', '.join(step)})" for step in steps)
         around = left.selectExpr("struct(*) AS a", f"explode(array({shifts})) AS shift").selectExpr(
             "a", "a.group", self.vector(lambda i: f"floor(a.grid[{i}] / {width}) + shift[{i}]") + " AS block"
         )

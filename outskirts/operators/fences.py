@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.frames import literal_rows
 from outskirts.functions.sql import TOLERANCE, double, quoted
 from outskirts.operators.columnwise import long_values
 from outskirts.operators.joins import attach
 from outskirts.operators.quantiles import exact_quantiles
-from outskirts.sources.tables import literal_rows
 
 # The usual multipliers of the interquartile range, for outliers and for far outliers.
 INNER, OUTER = 1.5, 3.0

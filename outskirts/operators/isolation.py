@@ -58,11 +58,13 @@ def flag_top_share(df: DataFrame, column: str, share: float, name: str = "is_out
 
 def _grow(rows: DataFrame, features: Sequence[str], key: Sequence[str], trees: int, size: int, seed: int) -> list:
     """One row per tree, in order: its number, the cuts' axes and thresholds, and the leaves' path lengths."""
-    ids = ", ".join(map(quoted, key))
-    shuffled = rows.selectExpr(f"xxhash64({seed}, {ids}) AS draw", f"{Space(features).point} AS point")
-    pool, n_pool = checkpointed_with_totals(first_rows(shuffled, ["draw", "point"], trees * size))
-    if n_pool == 0:
+    n_rows = rows.count()
+    if n_rows == 0:
         return []
+    # Only about twice the wanted rows draw low enough, so very few are sorted however many there are.
+    draw = f"shiftrightunsigned(xxhash64({seed}, {', '.join(map(quoted, key))}), 11) / {2**53} AS draw"
+    drawn = rows.selectExpr(draw, f"{Space(features).point} AS point").where(F.col("draw") < 2 * trees * size / n_rows)
+    pool, n_pool = checkpointed_with_totals(first_rows(drawn, ["draw", "point"], trees * size))
     size = min(size, n_pool)
 
     def grow(number: tuple, sample: pd.DataFrame) -> pd.DataFrame:

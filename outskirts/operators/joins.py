@@ -10,7 +10,7 @@ from outskirts import limits
 from outskirts.functions.sql import quoted
 from outskirts.scratch import checkpointed, checkpointed_with_totals
 
-_NUMERIC_ROW_BYTES = 128
+_NUMERIC_ROW_BYTES = 256
 _SAMPLED_PER_TASK = 1000
 _MAX_HOT_KEYS = 10_000
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.frames import literal_rows
 from outskirts.functions.sql import quoted, text
 from outskirts.operators.columnwise import finite_columns, per_column
 from outskirts.operators.frequency import value_counts
 from outskirts.operators.quantiles import exact_quantiles
-from outskirts.sources.tables import literal_rows
 
 
 def first_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:

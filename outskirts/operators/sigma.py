@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outskirts.frames import literal_rows
 from outskirts.functions.sql import TOLERANCE, double, finite, quoted
 from outskirts.operators.columnwise import finite_columns, long_values, per_column
 from outskirts.operators.joins import attach, with_statistics
-from outskirts.sources.tables import literal_rows
 
 # The 95th percentile of the chi-squared distribution with two degrees of freedom.
 JARQUE_BERA_LIMIT = 5.991

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.frames import on_all_cores, with_costly_column
 from outskirts.functions.text import contains_any
 from outskirts.functions.times import calendar_fields, parse_local_time
-from outskirts.operators.columnwise import with_costly_column
 from outskirts.sources.keyed_table import KeyedTable
 from outskirts.sources.store import named_store
-from outskirts.sources.tables import on_all_cores, read_table
+from outskirts.sources.tables import read_table
 
 # A cohort studies data science if its name holds one of these, in this case.
 DATA_SCIENCE_NAMES = ("Ada", "Bayes", "Curie", "Darden", "Easley", "florence")

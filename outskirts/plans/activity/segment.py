@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.frames import literal_rows
 from outskirts.functions.times import WEEKDAYS, weekday_name
 from outskirts.operators.charts import box_stats
 from outskirts.operators.density.dbscan import MIN_SAMPLES, RADIUS
@@ -16,7 +17,6 @@ from outskirts.operators.ordering import ordered_split
 from outskirts.plans.activity.log import live_activity_log, timed_hits
 from outskirts.scratch import checkpointed, checkpointed_with_totals
 from outskirts.sources.store import named_store
-from outskirts.sources.tables import literal_rows
 
 TRAIN_SHARE = 0.7
 

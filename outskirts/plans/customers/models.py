@@ -33,13 +33,13 @@ def density_model_scoring(
     earlier, new = _earlier_and_new(spark, data_dir, train_share)
     output_dir = output_dir or scratch_folder(spark, "models")
     model = DensityModel.fit(earlier, FEATURES, CUSTOMER, radius, min_samples)
-    model.save(named_store(spark, output_dir, "customer_clusters"))
+    named_store(spark, output_dir, "customer_clusters").publish(model.to_table(), partition_by=["part"])
     return score_customers(spark, new, output_dir)
 
 
 def score_customers(spark: SparkSession, customers: DataFrame, model_dir: str) -> DataFrame:
     """Label customers by the model that ``density_model_scoring`` stored, without clustering again."""
-    model = DensityModel.load(named_store(spark, model_dir, "customer_clusters"))
+    model = DensityModel.from_table(named_store(spark, model_dir, "customer_clusters").read())
     return model.predict(customers).selectExpr(*CUSTOMER, "label", f"label = {NOISE} AS is_outlier")
 
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.frames import literal_rows
 from outskirts.operators.sigma import merge_moments, moments
 from outskirts.plans.measurements.profile import MEASURES
 from outskirts.sources.store import Store
-from outskirts.sources.tables import literal_rows
 
 _STATISTICS = "measure string, n bigint, mean double, std double, min_value double, max_value double, delivery string"
 

@@ -65,12 +65,15 @@ def sigma_clipping(spark: SparkSession, data_dir: str, sigmas: float = 3) -> Dat
     return sigma.sigma_clip(_stand_days(spark, data_dir), MEASURES, sigmas)
 
 
-def measurement_outlier_report(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
+def measurement_outlier_report(
+    spark: SparkSession, path: str, columns: Sequence[str] = (), multiline: bool = True
+) -> DataFrame:
     """For columns of a CSV file or folder, how many values break each fence and each sigma rule.
 
-    Without ``columns``, every column that holds only numbers is tested.
+    Without ``columns``, every column that holds only numbers is tested. Turn ``multiline`` off if no field
+    holds a line break, so that a very large file can be split between tasks.
     """
-    table = read_csv(spark, path, numbers=columns)
+    table = read_csv(spark, path, columns, multiline)
     columns = columns or [name for name, kind in table.dtypes if kind in ("bigint", "double")]
     values = checkpointed(table.select(*columns))
     limits = sigma.moments(values, columns).join(exact_quantiles(values, columns), "measure", "left")

@@ -35,7 +35,11 @@ def _changed_bands(stored: DataFrame, added: DataFrame, span: float, weight: flo
     days = checkpointed(
         known.union(added.selectExpr(*_DAY, "pages", "true"))
         .groupBy(*_DAY)
-        .agg(F.expr("sum(pages) AS pages"), F.expr("any(is_added) AS is_added"), F.expr("any(NOT is_added) AS is_known"))
+        .agg(
+            F.expr("sum(pages) AS pages"),
+            F.expr("any(is_added) AS is_added"),
+            F.expr("any(NOT is_added) AS is_known"),
+        )
     )
     first_change = "least(min(date) FILTER (WHERE is_added), max(date) FILTER (WHERE is_known) + 1)"
     starts = days.groupBy("user_id").agg(F.expr(f"{first_change} AS first_change"))

@@ -1,5 +1,6 @@
 SELECT line_id,
-       CASE WHEN regexp_full_match(f[1], '\d{4}-\d\d-\d\d') AND f[1] >= '0001' THEN try_cast(f[1] AS DATE) END AS "date",
+       CASE WHEN regexp_full_match(f[1], '\d{4}-\d\d-\d\d') AND f[1] >= '0001'
+            THEN try_cast(f[1] AS DATE) END AS "date",
        nullif(f[3], '') AS endpoint,
        CASE WHEN regexp_full_match(f[4], '\d{1,18}') THEN f[4]::BIGINT END AS user_id,
        CASE WHEN regexp_full_match(f[5], '\d{1,18}') THEN f[5]::BIGINT END AS cohort_id,

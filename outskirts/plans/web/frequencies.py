@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.frames import literal_rows
 from outskirts.functions.sql import quoted
 from outskirts.operators.frequency import (
     RARE_AT_MOST,
@@ -19,7 +20,7 @@ from outskirts.operators.sigma import moment_aggregates, reaches
 from outskirts.plans.web.requests import clean_requests, live_requests, parse_manual_requests
 from outskirts.scratch import checkpointed
 from outskirts.sources.store import named_store
-from outskirts.sources.tables import SCHEMAS, literal_rows, read_table
+from outskirts.sources.tables import SCHEMAS, read_table
 
 _DETAILS = ["status", "size", "destination", "request_agent"]
 

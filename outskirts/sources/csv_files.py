@@ -32,6 +32,7 @@ EXACT_READ_OPTIONS = {
     "nullValue": "\uffff-null-6f1c0a7e52d94b3c",
 }
 
+_TYPES = {"integer": "bigint", "float": "double", "date": "date", "text": "string"}
 _NUMBER = "[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity|inf)"
 
 
@@ -78,6 +79,8 @@ def read_csv(spark: SparkSession, path: str, numbers: Sequence[str] = (), multil
     Naming the ``numbers`` saves that pass: they become doubles, null where unreadable, and the rest stays text.
     """
     fields = read_csv_text(spark, path, multiline)
-    kinds = dict.fromkeys(numbers, "float") or dict(infer_kinds(fields).select("column_name", "inferred_kind").collect())
-    types = {"integer": "bigint", "float": "double", "date": "date", "text": "string"}
-    return fields.withColumns({name: F.expr(f"try_cast({quoted(name)} AS {types[kind]})") for name, kind in kinds.items()})
+    if numbers:
+        types = dict.fromkeys(numbers, "double")
+    else:
+        types = {column.column_name: _TYPES[column.inferred_kind] for column in infer_kinds(fields).collect()}
+    return fields.withColumns({name: F.expr(f"try_cast({quoted(name)} AS {types[name]})") for name in types})

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from outskirts.frames import literal_rows
 from outskirts.sources.store import Store, Version
-from outskirts.sources.tables import literal_rows
 
 REMOVED = "_removed"
 _SNAPSHOT = "snapshot"

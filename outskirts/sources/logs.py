@@ -7,10 +7,10 @@ line can make them fail. The input's columns are kept.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.frames import on_all_cores, with_costly_column
 from outskirts.functions.text import parse_id
 from outskirts.functions.times import parse_date, parse_log_time
-from outskirts.operators.columnwise import with_costly_column
-from outskirts.sources.tables import on_all_cores, read_table
+from outskirts.sources.tables import read_table
 
 # The combined log format: address, two unused fields, [time], "request", status, size, "referrer", "agent".
 _ACCESS_LINE = (

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from outskirts import limits
-from outskirts.sources.tables import SCHEMAS, literal_rows
+from outskirts.frames import literal_rows
+from outskirts.sources.tables import SCHEMAS
 from tests.support import local_session, settings
 
 

@@ -131,8 +131,8 @@ def test_a_reloaded_model_labels_by_the_lowest_core_neighbour(spark, table, tmp_
     assert any(len(found) > 1 for found in candidates)
 
     store, (rows, features) = Store(spark, str(tmp_path)), points_table(table, earlier)
-    DensityModel.fit(rows, features, ["id"], radius=0.06).save(store)
-    predicted = DensityModel.load(store).predict(points_table(table, new)[0])
+    store.publish(DensityModel.fit(rows, features, ["id"], radius=0.06).to_table(), partition_by=["part"])
+    predicted = DensityModel.from_table(store.read()).predict(points_table(table, new)[0])
     assert_rows(predicted.select("id", "label"), enumerate(min(found, default=-1) for found in candidates))
 
 

@@ -1,7 +1,5 @@
 """Jobs without one fixed answer keep within their stated error."""
 
-from collections import defaultdict
-
 import numpy as np
 import pytest
 

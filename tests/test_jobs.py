@@ -45,7 +45,8 @@ def test_bad_log_lines_are_quarantined_and_a_rerun_replaces_the_table(spark, tab
 
 def test_planted_requests_may_be_literal_rows(spark, raw_tables):
     folder = raw_tables(access_log_lines=list(enumerate([access_line("busy", "/x")] * 9)))
-    planted = [("busy", "", None, 200, size, None, None) for size in (None, 1000)] + [("new", "", "GET /x", *[None] * 4)]
+    planted = [("busy", "", None, 200, size, None, None) for size in (None, 1000)]
+    planted.append(("new", "", "GET /x", *[None] * 4))
     checked = frequencies.planted_request_check(spark, folder, planted)
     expected = [("busy", 11, 2, None, False), ("busy", 11, 2, 3.0, True), ("new", 1, 10, None, True)]
     assert_rows(checked.select("ip", "ip_requests", "same_requests", "size_z", "is_caught"), expected)
@@ -165,3 +166,23 @@ def test_the_command_line_reads_deliveries_and_inboxes(spark, tmp_path, capsys):
     cli.main(["merge_band_delivery", "--lines", f"text:{inbox}", "--delivery", "first", *output], spark)
     cli.main(["stream_user_daily_pages", "--path", inbox, "--file-format", "text", *output], spark)
     assert capsys.readouterr().out.count("4242|2024-01-01|") == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "table_names", "n_rows"),
+    [
+        ("activity_log_report", ["page_hits", "cohorts"], 1),
+        ("describe_activity_log", ["page_hits", "cohorts"], 14),
+        ("hour_rarity_model", ["page_hits", "cohorts"], 168),
+        ("describe_response_sizes", ["access_log_lines", "manual_requests"], 2),
+        ("ip_status_matrix", ["access_log_lines", "manual_requests"], 0),
+        ("band_parameter_sweep", ["page_log_lines"], 9),
+        ("iqr_bounds", ["stand_days"], 10),
+        ("approx_iqr_bounds", ["stand_days"], 5),
+        ("density_parameter_sweep", ["grocery_customers"], 6),
+        ("property_features", ["parcels", "parcel_transactions", "property_codes"], 0),
+    ],
+)
+def test_reports_keep_their_rows_for_empty_tables(spark, raw_tables, job, table_names, n_rows):
+    folder = raw_tables(**{name: [] for name in table_names})
+    assert len(cli.find_jobs()[job](spark, folder).collect()) == n_rows

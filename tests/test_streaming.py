@@ -117,7 +117,8 @@ def test_fences_are_learned_once(spark, inbox, output, deliver, raw_tables):
 
 def test_hourly_hits_keep_null_and_unknown_cohorts(spark, inbox, output, deliver, raw_tables, stop_after_storing):
     folder = raw_tables(cohorts=[cohort(1, "Darden")])
-    hits = [hit(i, "2024-03-10", "02:59:59", cohort_id, ip) for i, (cohort_id, ip) in enumerate([(1, ""), (None, "a"), (9, None)])]
+    sources = [(1, ""), (None, "a"), (9, None)]
+    hits = [hit(row_id, "2024-03-10", "02:59:59", *source) for row_id, source in enumerate(sources)]
     deliver(hits, "page_hits")
     stop_after_storing(stream_cohort_hourly_hits, spark, inbox, folder, output)
     deliver([hits[1], hit(5, time="9h05")], "page_hits")
