@@ -4,19 +4,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from outskirts.session import changed_settings
 from outskirts.sources.tables import SCHEMAS
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which files of a raw table arrive. Logs may also arrive in the format ``text``."""
+    """A folder in which files of a raw table arrive, and how to work through it.
+
+    Logs may also arrive in the format ``text``. Spark fixes the number of ``state_partitions`` when a job first
+    starts and never adapts it; by default it is the session's number of shuffle partitions.
+    """
 
     path: str
     file_format: str = "parquet"
     files_per_batch: int = 1000
     poll_seconds: float | None = None
+    state_partitions: int | None = None
 
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of a raw table."""
@@ -28,7 +34,8 @@ class Inbox:
     def append(self, stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append a stream's rows to the Parquet table ``<folder>/rows``, and return that table."""
         table = f"{folder}/rows"
-        self._run(stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by), folder)
+        writer = stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)
+        _wait_for(self._start(writer, folder))
         return stream.sparkSession.read.schema(stream.schema).parquet(table)
 
     def update(self, stream: DataFrame, folder: str, store: Callable[[DataFrame], object]) -> None:
@@ -36,15 +43,23 @@ class Inbox:
 
         After a stop, the last batch may be passed again with the same totals, which an upsert tolerates.
         """
-        self._run(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch)), folder)
+        writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
+        sizing = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
+        # A stream copies the session's settings as it starts.
+        with changed_settings(stream.sparkSession, sizing):
+            query = self._start(writer, folder)
+        _wait_for(query)
 
-    def _run(self, writer: DataStreamWriter, folder: str) -> None:
+    def _start(self, writer: DataStreamWriter, folder: str) -> StreamingQuery:
         if self.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        query = writer.option("checkpointLocation", f"{folder}/progress").start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        return writer.option("checkpointLocation", f"{folder}/progress").start()
+
+
+def _wait_for(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 
 from outskirts import limits
 from outskirts.frames import literal_rows
+from outskirts.session import changed_settings
 from outskirts.sources.tables import SCHEMAS
-from tests.support import local_session, settings
+from tests.support import local_session
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +37,7 @@ def raw_tables(table, tmp_path):
 @pytest.fixture
 def tiny_limits(spark) -> Iterator[None]:
     """Makes small test tables count as too large to broadcast or to handle in one task."""
-    with settings(spark, {limits.BROADCAST_BYTES: 0, limits.TASK_ROWS: 16, "spark.sql.shuffle.partitions": 3}):
+    with changed_settings(spark, {limits.BROADCAST_BYTES: 0, limits.TASK_ROWS: 16, "spark.sql.shuffle.partitions": 3}):
         yield
 
 

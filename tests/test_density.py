@@ -10,9 +10,10 @@ from outskirts.operators.density.reports import inlier_outlier_profile
 from outskirts.operators.density.space import Space
 from outskirts.operators.density.touching import touching_pairs
 from outskirts.operators.isolation import flag_top_share, with_isolation_score
+from outskirts.session import changed_settings
 from outskirts.sources.store import Store
 from tests import brute_force
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, rows_of
 
 
 def points_table(table, points: np.ndarray):
@@ -87,7 +88,7 @@ def test_touching_sets_are_found_by_refinement(spark, table):
     lines = [diagonal_lines(random, apart, 200) for apart in (0.09999, 0.10001, 0.05, 0.5)]
     points = [(2 * n + i // 200, list(point)) for n, line in enumerate(lines) for i, point in enumerate(line)]
     pairs = table([(2 * n, 2 * n + 1, 0.01) for n in range(4)], "a bigint, b bigint, reach double")
-    with settings(spark, {limits.TASK_ROWS: 100}):
+    with changed_settings(spark, {limits.TASK_ROWS: 100}):
         found = touching_pairs(pairs, table(points, "set bigint, point array<double>"), Space(["x", "y"]))
     assert_rows(found, [(0, 1), (4, 5)])
 
@@ -96,7 +97,7 @@ def test_touching_sets_are_found_by_refinement(spark, table):
 def test_components_of_a_chain_a_star_and_a_loop(spark, table, task_rows):
     chain = np.random.default_rng(11).permutation(300).tolist()
     edges = [*zip(chain, chain[1:]), *((-1, -leaf) for leaf in range(2, 200)), (999, 999)]
-    with settings(spark, {limits.TASK_ROWS: task_rows}):
+    with changed_settings(spark, {limits.TASK_ROWS: task_rows}):
         components = connected_components(table(edges, "a bigint, b bigint"))
     members = {}
     for node, component in rows_of(components):
@@ -110,7 +111,7 @@ def test_neighbour_distance_equals_brute_force(spark, table, k, task_rows):
     copies = random.random((6, 3)).repeat([2, 6, 7, 19, 20, 700], axis=0)
     points = np.concatenate([random.lognormal(size=(1500, 3)), random.integers(0, 4, (200, 3)), copies, [[-500] * 3]])
     rows, features = points_table(table, points)
-    with settings(spark, {limits.TASK_ROWS: task_rows}):
+    with changed_settings(spark, {limits.TASK_ROWS: task_rows}):
         found = with_neighbour_distance(rows, features, k).select("id", "neighbour_distance")
     assert_rows(found, enumerate(np.sort(brute_force.distances(points, points))[:, k - 1]))
 

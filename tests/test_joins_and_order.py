@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from outskirts import limits
 from outskirts.operators.joins import attach
 from outskirts.operators.ordering import concat_in_order, concat_pieces, ordered_split, with_position
-from tests.support import assert_rows, physical_plan, rows_of, settings
+from outskirts.session import changed_settings
+from tests.support import assert_rows, physical_plan, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -20,7 +21,7 @@ def test_attach_equals_a_plain_join(table, either_method, how):
 
 def test_copies_of_one_row_are_spread_over_tasks(spark):
     rows = spark.range(0, 6400, 1, 32).selectExpr("if(id % 2 = 0, 0, id) AS k")
-    with settings(spark, {limits.BROADCAST_BYTES: 0, limits.TASK_ROWS: 100, **NO_COALESCING}):
+    with changed_settings(spark, {limits.BROADCAST_BYTES: 0, limits.TASK_ROWS: 100, **NO_COALESCING}):
         joined = attach(rows, spark.range(6400).toDF("k"), ["k"])
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6400 and max(sizes) < 1600
@@ -28,7 +29,7 @@ def test_copies_of_one_row_are_spread_over_tasks(spark):
 
 def test_a_lookup_is_measured_in_bytes(spark, table):
     rows = spark.range(10).toDF("k")
-    with settings(spark, {limits.BROADCAST_BYTES: 1000}):
+    with changed_settings(spark, {limits.BROADCAST_BYTES: 1000}):
         for note, joined_by in (("short", "BroadcastHashJoin"), ("x" * 1000, "SortMergeJoin")):
             lookup = table([(1, [{"note": note}])], "k bigint, notes array<struct<note: string>>")
             assert joined_by in physical_plan(attach(rows, lookup, ["k"])).splitlines()[2]
@@ -36,7 +37,7 @@ def test_a_lookup_is_measured_in_bytes(spark, table):
 
 def test_positions_run_across_partitions(spark, table):
     keys = sorted(random.Random(0).sample(range(-(2**61), 2**61), 500))
-    with settings(spark, NO_COALESCING):
+    with changed_settings(spark, NO_COALESCING):
         numbered, total = with_position(table(zip(keys), "k bigint").repartition(5), ["k"])
     assert numbered.rdd.getNumPartitions() > 1 and total == 500
     assert_rows(numbered, zip(keys, range(1, 501)))

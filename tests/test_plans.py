@@ -5,11 +5,12 @@ import re
 import pytest
 
 from outskirts.cli import find_jobs
-from tests.support import data_dir, physical_plan, settings
+from outskirts.session import changed_settings
+from tests.support import data_dir, physical_plan
 
 
 def plan_of(spark, job: str) -> str:
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         return physical_plan(find_jobs()[job](spark, data_dir("sf0.001")))
 
 

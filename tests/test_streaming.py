@@ -21,7 +21,7 @@ from tests.support import assert_rows, rows_of
 @pytest.fixture
 def inbox(tmp_path) -> Inbox:
     (tmp_path / "inbox").mkdir()
-    return Inbox(str(tmp_path / "inbox"), files_per_batch=1)
+    return Inbox(str(tmp_path / "inbox"), files_per_batch=1, state_partitions=2)
 
 
 @pytest.fixture
@@ -80,6 +80,8 @@ def test_daily_counts_take_late_lines_once(spark, inbox, output, deliver, stop_a
     deliver(enumerate([page_line(1, 1), page_line(2, 5)]))
     expected = [(1, date(2024, 1, 1), 2), (1, date(2024, 1, 30), 0), (2, date(2024, 1, 5), 1)]
     assert_rows(stream_user_daily_pages(spark, inbox, output), expected)
+    assert len(list(Path(output).glob("user_daily_pages/progress/state/0/[0-9]*"))) == inbox.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_late_lines_withdraw_and_add_alerts(spark, inbox, output, deliver, stop_after_storing):
