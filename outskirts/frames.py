@@ -1,5 +1,6 @@
 """Small helpers for building DataFrames that run efficiently."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from outskirts import limits
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of rows given by the caller. They become part of the plan, so no Python worker starts."""
@@ -29,3 +32,14 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of very few splits before work that costs far more than moving a row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def with_room_for(checkpoint: DataFrame, n_rows: int) -> DataFrame:
+    """Spread a checkpointed table over enough tasks for the rows that a join is about to make of it.
+
+    Spark sizes tasks by their input, so a small table that fans out would stay in one.
+    """
+    spark = checkpoint.sparkSession
+    most = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(math.ceil(n_rows / limits.task_rows(checkpoint)), most)
+    return checkpoint.repartition(tasks) if tasks > 1 and tasks > checkpoint.rdd.getNumPartitions() else checkpoint

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts import limits
+from outskirts.frames import with_room_for
 from outskirts.functions.sql import TOLERANCE, double, quoted
 from outskirts.operators.columnwise import complete_rows
 from outskirts.operators.density.components import connected_components
@@ -74,8 +75,8 @@ def dbscan(
         f"{space.point} AS point",
         f"{order} AS first",
     )
-    units, n_units = _units(points, space, radius, min_samples)
-    neighbourhoods = attach(_neighbourhoods(points, units, n_units, space), units, ["unit"], at_most=n_units)
+    units, n_units, n_dense = _units(points, space, radius, min_samples)
+    neighbourhoods = attach(_neighbourhoods(points, units, n_units, n_dense, space), units, ["unit"], at_most=n_units)
     units = checkpointed(neighbourhoods.selectExpr("*", f"rows_in_reach >= {min_samples} AS is_core"))
 
     core = units.where("is_core")
@@ -101,8 +102,11 @@ def _parameter(value: float | str, by: Sequence[str]) -> str:
     return double(value)
 
 
-def _units(points: DataFrame, space: Space, radius: str, min_samples: str) -> tuple[DataFrame, int]:
-    """Each ``unit`` with its ``cell``, its ``box``, its number of rows as ``weight``, and its ``first`` row."""
+def _units(points: DataFrame, space: Space, radius: str, min_samples: str) -> tuple[DataFrame, int, int]:
+    """Each ``unit`` with its ``cell``, ``box``, row count ``weight`` and ``first`` row.
+
+    The numbers of all units and of the dense ones come with it.
+    """
     summary = F.expr("count(*) AS weight"), F.expr("min(first) AS first"), space.box()
     cells, n_cells = checkpointed_with_totals(
         points.groupBy(*_PLACE)
@@ -114,28 +118,36 @@ def _units(points: DataFrame, space: Space, radius: str, min_samples: str) -> tu
     return checkpointed_with_totals(
         cells.where("is_dense")
         .unionByName(sparse_points.drop("point"))
-        .selectExpr("*", "monotonically_increasing_id() AS unit", f"{radius} * {radius} AS reach")
+        .selectExpr("*", "monotonically_increasing_id() AS unit", f"{radius} * {radius} AS reach"),
+        "is_dense",
     )
 
 
-def _neighbourhoods(points: DataFrame, units: DataFrame, n_units: int, space: Space) -> DataFrame:
+def _neighbourhoods(points: DataFrame, units: DataFrame, n_units: int, n_dense: int, space: Space) -> DataFrame:
     """Each ``unit`` with its ``neighbours``, and with ``rows_in_reach``, which is exact for a sparse point.
 
     A neighbour is ``other`` and ``is_sure``. It is in doubt only between two dense cells whose boxes are within
     reach while the two members at hand are not.
     """
     places = units.drop("first", "cell")
-    pairs = space.nearby(places, places, n_units).where("b.is_dense OR NOT a.is_dense")
-    partly = f"b.is_dense AND NOT a.is_dense AND {space.farthest('a.box.member', 'b.box')} > a.reach"
+    most_visits = n_units * space.cells_in_reach
+    spread = with_room_for(places, most_visits)
+    partly = f"b.is_dense AND {space.farthest('a.box.member', 'b.box')} > a.reach"
     is_sure = f"{space.distance('a.box.member', 'b.box.member')} <= a.reach AS is_sure"
-    whole = pairs.where(f"NOT ({partly})").selectExpr("a.unit", "b.unit AS other", "b.weight", is_sure)
+    whole = (
+        space.nearby(spread, places, n_units)
+        .where(f"if(a.is_dense, b.is_dense, NOT ({partly}))")
+        .selectExpr("a.unit", "b.unit AS other", "b.weight", is_sure)
+    )
 
     # A sparse point that reaches part of a dense cell visits that cell's rows where they lie.
-    visits = pairs.where(partly).selectExpr(
-        "b.group", "b.grid", "a.unit", "b.unit AS other", "a.box.member AS visitor", "a.reach"
+    visits = (
+        space.nearby(spread.where("NOT is_dense"), places.where("is_dense"), n_dense)
+        .where(partly)
+        .selectExpr("b.group", "b.grid", "a.unit", "b.unit AS other", "a.box.member AS visitor", "a.reach")
     )
     counted = (
-        attach(points, visits, _PLACE, at_most=n_units * space.cells_in_reach)
+        attach(points, visits, _PLACE, at_most=most_visits)
         .where(f"{space.distance('visitor', 'point')} <= reach")
         .groupBy("unit", "other")
         .agg(F.expr("count(*) AS weight"), F.expr("true AS is_sure"))

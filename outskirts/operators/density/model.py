@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.frames import with_room_for
 from outskirts.functions.sql import TOLERANCE, double, quoted
 from outskirts.operators.columnwise import complete_rows
 from outskirts.operators.density.dbscan import MIN_SAMPLES, NOISE, RADIUS, dbscan
@@ -102,7 +103,7 @@ def _label_rows(rows: DataFrame, core: DataFrame, space: Space, radius: str) ->
 
 def _point_labels(rows: DataFrame, core: DataFrame, links: DataFrame, most_links: int, space: Space) -> DataFrame:
     """For each distinct ``point``, the lowest label among the linked cells ``b`` that really reach it."""
-    probes = checkpointed(
+    probes, n_probes = checkpointed_with_totals(
         attach(rows, links.selectExpr("grid"), ["grid"], "left_semi", most_links)
         .selectExpr("grid", "point")
         .distinct()
@@ -110,7 +111,7 @@ def _point_labels(rows: DataFrame, core: DataFrame, links: DataFrame, most_links
     )
     reaches = f"{space.distance('point', 'b.box.member')} <= b.reach"
     visits = checkpointed(
-        attach(probes, links, ["grid"], at_most=most_links)
+        attach(with_room_for(probes, n_probes * space.cells_in_reach), links, ["grid"], at_most=most_links)
         .where(f"{space.nearest('point', 'b.box')} <= b.reach")
         .selectExpr("a", "point", "b.cell AS b", "b.grid", "b.label", "b.reach", f"{reaches} AS is_sure")
         .selectExpr("*", "min(if(is_sure, label, NULL)) OVER (PARTITION BY a) AS sure_label")

@@ -71,14 +71,22 @@ class Space:
         width = math.ceil(self._cells_per_radius)
         steps = product(("-1", "0", "1"), repeat=len(self.features))
         shifts = ", ".join(f"array({', '.join(step)})" for step in steps)
-        around = left.selectExpr("struct(*) AS a", f"explode(array({shifts})) AS shift").selectExpr(
-            "a", "a.group", self.vector(lambda i: f"floor(a.grid[{i}] / {width}) + shift[{i}]") + " AS block"
-        )
-        blocks = right.selectExpr(
-            "struct(*) AS b", "group", self.vector(lambda i: f"floor(grid[{i}] / {width})") + " AS block"
+
+        # Most candidates fail the test, which is many times faster on plain columns than on nested ones.
+        def edges(side: str) -> list[str]:
+            return [f"box.{end}[{i}] AS {side}_{end}{i}" for end in ("low", "high") for i in range(len(self.features))]
+
+        gap = self._squares(lambda i: f"greatest(0D, a_low{i} - b_high{i}, b_low{i} - a_high{i})")
+        block = self.vector(lambda i: f"floor(grid[{i}] / {width})")
+        shifted = self.vector(lambda i: f"home[{i}] + shift[{i}]")
+        around = (
+            left.selectExpr("struct(*) AS a", *edges("a"), "group", f"{block} AS home")
+            .selectExpr("*", f"explode(array({shifts})) AS shift")
+            .selectExpr("*", f"{shifted} AS block")
         )
+        blocks = right.selectExpr("struct(*) AS b", *edges("b"), "group", f"{block} AS block")
         pairs = attach(around, blocks, ["group", "block"], at_most=n_right)
-        return pairs.where(f"{self.gap('a.box', 'b.box')} <= a.reach").selectExpr("a", "b")
+        return pairs.where(f"{gap} <= a.reach").selectExpr("a", "b")
 
     @property
     def _cells_per_radius(self) -> float:

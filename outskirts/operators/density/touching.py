@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts import limits
+from outskirts.frames import with_room_for
 from outskirts.operators.density.space import Space
 from outskirts.operators.joins import attach
 from outskirts.scratch import checkpointed, checkpointed_with_totals
@@ -33,6 +34,7 @@ def touching_pairs(pairs: DataFrame, points: DataFrame, space: Space) -> DataFra
         close, n_close, comparisons = checkpointed_with_totals(
             _close_parts(undecided, parts, n_members, space), f"least(comparisons, {affordable + 1})"
         )
+        close = with_room_for(close, comparisons // _COMPARISONS_PER_ROW)
         if comparisons <= affordable:
             return reduce(DataFrame.union, found, _settled(close, members, n_members, space))
 

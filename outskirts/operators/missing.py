@@ -51,7 +51,7 @@ def drop_sparse_columns(df: DataFrame, share: float = 0.5) -> DataFrame:
 
 def drop_sparse_rows(df: DataFrame, share: float = 0.7) -> DataFrame:
     """Keep the rows that are filled in this share of the columns, rounded half to even."""
-    return df.where(missing_in_row(df) <= len(df.columns) - round(share * len(df.columns)))
+    return df.dropna(thresh=round(share * len(df.columns)))
 
 
 def prune_missing(df: DataFrame, column_share: float = 0.5, row_share: float = 0.7) -> DataFrame:
