@@ -16,4 +16,4 @@ def broadcast_bytes(df: DataFrame) -> int:
 
 def task_rows(df: DataFrame) -> int:
     """The most rows of one group that a single task is given."""
-    return int(df.sparkSession.conf.get(TASK_ROWS, "500000"))
+    return int(df.sparkSession.conf.get(TASK_ROWS, "200000"))

@@ -9,7 +9,7 @@ grows linearly: rows are aggregated and looked up, and clusters are found in the
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts import limits
@@ -33,13 +33,13 @@ _PLACE = ["group", "grid"]
 class Clustering:
     """The outcome of :func:`dbscan`."""
 
-    _points: DataFrame
+    _rows: DataFrame
     _units: DataFrame
     _n_units: int
 
     def rows(self) -> DataFrame:
         """The clustered rows with ``label`` and ``is_core`` added."""
-        labelled = attach(self._points, self._units, _PLACE, at_most=self._n_units)
+        labelled = attach(self._rows, self._units, _PLACE, at_most=self._n_units)
         return labelled.where("only_point IS NULL OR only_point = point").selectExpr("row.*", "label", "is_core")
 
     def sizes(self) -> DataFrame:
@@ -55,6 +55,7 @@ def dbscan(
     radius: float | str = RADIUS,
     min_samples: int | str = MIN_SAMPLES,
     by: Sequence[str] = (),
+    collapse: bool = False,
 ) -> Clustering:
     """Cluster the rows whose features are all finite, by Euclidean distance.
 
@@ -63,25 +64,28 @@ def dbscan(
     other row takes the lowest label among its core neighbours, or is ``NOISE``.
 
     ``radius`` and ``min_samples`` may name one of the ``by`` columns, to give each group its own. ``df`` is
-    read several times, so checkpoint it if it is costly.
+    read several times, so checkpoint it if it is costly. With ``collapse``, equal points are first counted and
+    only the distinct ones are clustered, which gives the same result sooner if they are few.
     """
     space = Space(features)
     radius, min_samples = f"({_parameter(radius, by)} + {TOLERANCE})", _parameter(min_samples, by)
     order = quoted(order_by[0]) if len(order_by) == 1 else f"struct({', '.join(map(quoted, order_by))})"
-    points = complete_rows(df, features).selectExpr(
+    rows = complete_rows(df, features).selectExpr(
         "struct(*) AS row",
         f"struct({', '.join(map(quoted, by))}) AS group",
         f"{space.grid(space.point, radius)} AS grid",
         f"{space.point} AS point",
         f"{order} AS first",
+        "1L AS weight",
     )
+    points = checkpointed(rows.groupBy(*_PLACE, "point").agg(*_pooled())) if collapse else rows
     units, n_units, n_dense = _units(points, space, radius, min_samples)
     neighbourhoods = attach(_neighbourhoods(points, units, n_units, n_dense, space), units, ["unit"], at_most=n_units)
     units = checkpointed(neighbourhoods.selectExpr("*", f"rows_in_reach >= {min_samples} AS is_core"))
 
     core = units.where("is_core")
     connected = attach(core, _cell_components(points, core, n_units, space), ["cell"], at_most=n_units)
-    return Clustering(points, _label_units(units, _number_clusters(connected, n_units), n_units), n_units)
+    return Clustering(rows, _label_units(units, _number_clusters(connected, n_units), n_units), n_units)
 
 
 def snap_to_grid(df: DataFrame, features: Sequence[str], slack: float) -> DataFrame:
@@ -102,12 +106,16 @@ def _parameter(value: float | str, by: Sequence[str]) -> str:
     return double(value)
 
 
+def _pooled() -> tuple[Column, Column]:
+    return F.expr("sum(weight) AS weight"), F.expr("min(first) AS first")
+
+
 def _units(points: DataFrame, space: Space, radius: str, min_samples: str) -> tuple[DataFrame, int, int]:
     """Each ``unit`` with its ``cell``, ``box``, row count ``weight`` and ``first`` row.
 
     The numbers of all units and of the dense ones come with it.
     """
-    summary = F.expr("count(*) AS weight"), F.expr("min(first) AS first"), space.box()
+    summary = *_pooled(), space.box()
     cells, n_cells = checkpointed_with_totals(
         points.groupBy(*_PLACE)
         .agg(*summary)
@@ -150,7 +158,7 @@ def _neighbourhoods(points: DataFrame, units: DataFrame, n_units: int, n_dense:
         attach(points, visits, _PLACE, at_most=most_visits)
         .where(f"{space.distance('visitor', 'point')} <= reach")
         .groupBy("unit", "other")
-        .agg(F.expr("count(*) AS weight"), F.expr("true AS is_sure"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("true AS is_sure"))
     )
     return (
         whole.union(counted)

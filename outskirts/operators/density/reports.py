@@ -1,4 +1,4 @@
-"""Scaled clustering in one call, and summaries that help to judge it."""
+"""Scaled clustering in one call, and summaries that help to assess it."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -22,10 +22,11 @@ def scale_and_cluster(
     radius: float = RADIUS,
     min_samples: int = MIN_SAMPLES,
     by: Sequence[str] = (),
+    collapse: bool = False,
 ) -> Clustering:
     """Min-max scale the rows that have all the features, and run DBSCAN on the ``scaled_`` columns."""
     scaled = minmax_scale(complete_rows(df, features), features, by)
-    return dbscan(scaled, scaled_names(features), order_by, radius, min_samples, by)
+    return dbscan(scaled, scaled_names(features), order_by, radius, min_samples, by, collapse)
 
 
 def inlier_outlier_profile(labelled: DataFrame, features: Sequence[str], all_clusters: bool = False) -> DataFrame:

@@ -93,7 +93,7 @@ def cohort_hour_density_outliers(
 ) -> DataFrame:
     """Label each data science hit with its density cluster; -1 marks an hour unusual for its cohort."""
     hits = checkpointed(_segment(spark, data_dir).select("row_id", *features))
-    return scale_and_cluster(hits, features, ["row_id"], radius, min_samples).rows().drop("is_core")
+    return scale_and_cluster(hits, features, ["row_id"], radius, min_samples, collapse=True).rows().drop("is_core")
 
 
 def _segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def approx_density_outliers(
     """Cluster the sales from a bounded number of points, letting the radius be off by the share ``error``."""
     scaled = scaled_names(FEATURES)
     sales = snap_to_grid(minmax_scale(_sales(spark, data_dir, *FEATURES), FEATURES), scaled, error * radius)
-    return dbscan(sales, scaled, ["parcelid"], radius, min_samples).rows().select(*_SALE, "label")
+    return dbscan(sales, scaled, ["parcelid"], radius, min_samples, collapse=True).rows().select(*_SALE, "label")
 
 
 def county_logerror_outliers(spark: SparkSession, data_dir: str, sigmas: float = 3) -> DataFrame:

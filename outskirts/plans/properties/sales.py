@@ -72,6 +72,7 @@ def extract_sales(parcels: DataFrame, transactions: DataFrame, codes: DataFrame)
         .groupBy("parcelid", "logerror")
         .agg(F.max("transactiondate").alias("transactiondate"))
     )
+    # The sales are shuffled afresh for this join, which lets Spark split a parcel with very many of them.
     sales = homes.dropna(subset=["latitude", "longitude"]).join(latest, "parcelid")
     for kind in CODE_KINDS:
         meanings = codes.where(f"kind = '{kind}'").selectExpr(f"code AS {kind}typeid", f"description AS {kind}desc")

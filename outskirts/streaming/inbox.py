@@ -18,7 +18,7 @@ class Inbox:
     starts and never adapts it; by default it is the session's number of shuffle partitions.
     """
 
-    path: str
+    inbox_dir: str
     file_format: str = "parquet"
     files_per_batch: int = 1000
     poll_seconds: float | None = None
@@ -28,8 +28,8 @@ class Inbox:
         """The arriving rows, with the declared schema of a raw table."""
         reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == "text":
-            return reader.text(self.path).selectExpr("bigint(NULL) AS line_id", "value AS line")
-        return reader.load(self.path, self.file_format, SCHEMAS[table])
+            return reader.text(self.inbox_dir).selectExpr("bigint(NULL) AS line_id", "value AS line")
+        return reader.load(self.inbox_dir, self.file_format, SCHEMAS[table])
 
     def append(self, stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append a stream's rows to the Parquet table ``<folder>/rows``, and return that table."""

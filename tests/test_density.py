@@ -30,7 +30,7 @@ def diagonal_lines(random, apart: float, n: int = 400) -> np.ndarray:
     return np.column_stack([along - across, along + across]) / 2**0.5
 
 
-def check_dbscan(table, cases: dict) -> None:
+def check_dbscan(table, cases: dict, collapse: bool = False) -> None:
     """Cluster each case of points, radius and minimum as one group of a single job."""
     rows, expected = [], []
     for name, (points, radius, minimum) in cases.items():
@@ -40,7 +40,7 @@ def check_dbscan(table, cases: dict) -> None:
     features = [f"x{axis}" for axis in range(len(rows[0]) - 4)]
     schema = ", ".join(["name string, eps double, minimum int, id int", *(f"{f} double" for f in features)])
     by = ["name", "eps", "minimum"]
-    clustering = dbscan(table(rows, schema).repartition(3), features, ["id"], "eps", "minimum", by)
+    clustering = dbscan(table(rows, schema).repartition(3), features, ["id"], "eps", "minimum", by, collapse)
     assert_rows(clustering.rows().select("name", "id", "label", "is_core"), expected)
     assert sum(row.n_rows for row in clustering.sizes().collect()) == len(rows)
 
@@ -63,8 +63,9 @@ def plane_cases() -> dict:
     }
 
 
-def test_dbscan_equals_brute_force(table):
-    check_dbscan(table, plane_cases())
+@pytest.mark.parametrize("collapse", [False, True])
+def test_dbscan_equals_brute_force(table, collapse):
+    check_dbscan(table, plane_cases(), collapse)
 
 
 def test_dbscan_without_broadcasts_or_small_graphs(table, tiny_limits):

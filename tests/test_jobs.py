@@ -164,7 +164,7 @@ def test_the_command_line_reads_deliveries_and_inboxes(spark, tmp_path, capsys):
     (tmp_path / "in" / "a.log").write_text(page_line(4242, 1))
     inbox, output = str(tmp_path / "in"), ["--output-dir", str(tmp_path / "out")]
     cli.main(["merge_band_delivery", "--lines", f"text:{inbox}", "--delivery", "first", *output], spark)
-    cli.main(["stream_user_daily_pages", "--path", inbox, "--file-format", "text", *output], spark)
+    cli.main(["stream_user_daily_pages", "--inbox-dir", inbox, "--file-format", "text", *output], spark)
     assert capsys.readouterr().out.count("4242|2024-01-01|") == 2
 
 

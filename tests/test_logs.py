@@ -1,6 +1,7 @@
 """All log lines here, the corrupted ones too, are made up for the tests."""
 
 import gzip
+import random
 from datetime import date, datetime
 
 from outskirts.sources.logs import parse_access_log, parse_page_log, read_text_lines
@@ -48,6 +49,35 @@ def test_malformed_access_lines_have_no_fields(table):
     check(table, parse_access_log, dict.fromkeys(lines, (None,) * 7 + (True,)))
 
 
+def read_by_hand(line: str) -> tuple:
+    """The fields of an access line other than its time, without regular expressions."""
+    try:
+        ip, first, second, rest = line.split(" ", 3)
+        time, rest = rest.split("]", 1)
+        before, request, numbers, referrer, between, agent, after = rest.split('"', 6)
+        left, status, size, right = numbers.split(" ")
+    except ValueError:
+        return (None,) * 6 + (True,)
+    framed = all((ip, first, second)) and time.rfind("[") == 0 and before == between == " " and after[:1] in " "
+    has_size = size == "-" or (size.isdigit() and len(size) <= 18)
+    has_status = status.isdigit() and len(status) == 3
+    if not (framed and left == right == "" and numbers.isascii() and has_status and has_size):
+        return (None,) * 6 + (True,)
+    request, size, referrer, agent = (None if field == "-" else field for field in (request, size, referrer, agent))
+    return ip, request, int(status), size and int(size), referrer, agent, False
+
+
+def test_randomly_damaged_lines_are_read_as_by_hand(table):
+    chance, lines = random.Random(0), set()
+    for _ in range(5000):
+        characters = list(LINE)
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(characters) + 1)
+            characters[place : place + chance.randint(0, 2)] = chance.choice(["", *' "[]-7\\$\t\u2028٣'])
+        lines.add("".join(characters))
+    check(table, lambda rows: parse_access_log(rows).drop("timestamp"), {line: read_by_hand(line) for line in lines})
+
+
 def test_filters_do_not_repeat_the_match(spark, tmp_path):
     (tmp_path / "a.log").write_text(LINE)
     parsed = parse_access_log(read_text_lines(spark, str(tmp_path)))

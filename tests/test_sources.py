@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outskirts.plans.customers.extract import grocery_extract
+from outskirts.plans.landing import land_raw_table
 from outskirts.scratch import scratch_folder, shared_folder
 from outskirts.sources.csv_files import infer_kinds, read_csv, read_csv_text
 from outskirts.sources.jdbc import Database
@@ -138,6 +139,14 @@ def test_a_later_extract_does_not_contact_the_database(spark, table, database, t
     assert_rows(grocery_extract(spark, Database("jdbc:nowhere"), str(tmp_path)), [(1, 7), (2, None)])
 
 
+def test_a_landed_table_has_the_declared_layout_and_is_not_overwritten(spark, table, database, tmp_path):
+    table([("Basement", 7, "story")], "description string, code bigint, kind string").write.jdbc(database.url, "codes")
+    arguments = spark, database, "property_codes", str(tmp_path), "SELECT * FROM codes"
+    assert_rows(land_raw_table(*arguments), [("story", 7, "Basement")])
+    with pytest.raises(Exception, match="already exists"):
+        land_raw_table(*arguments)
+
+
 def test_credentials_are_not_printed():
     # The password is made up for the test.
     assert "sesame" not in repr(Database("jdbc:x?password=sesame", {"password": "sesame"}))

@@ -123,7 +123,7 @@ def test_missing_values_are_null_and_nan_only(table):
     assert_rows(missing.nulls_by_column(rows.limit(0)), [("x", 0, None), ("t", 0, None)])
 
 
-def test_pruning_rounds_half_to_even_and_judges_columns_first(table):
+def test_pruning_rounds_half_to_even_and_takes_columns_first(table):
     rows = [(1, 1.0, 1), (2, 2.0, None), (3, NAN, None), (4, None, None), (None, None, None)]
     pruned = missing.prune_missing(table(rows, "id int, two double, one int"))
     assert_rows(pruned, [(1, 1.0), (2, 2.0), (3, NAN), (4, None)])

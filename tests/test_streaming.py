@@ -34,7 +34,7 @@ def deliver(table, inbox):
     """Puts one more file into the inbox."""
 
     def write(rows, name: str = "page_log_lines") -> None:
-        table(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(inbox.path)
+        table(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(inbox.inbox_dir)
 
     return write
 
@@ -93,7 +93,8 @@ def test_late_lines_withdraw_and_add_alerts(spark, inbox, output, deliver, stop_
     stop_after_storing(stream_band_breaches, spark, inbox, output)
     alerts = stream_band_breaches(spark, inbox, output)
     assert_rows(alerts.selectExpr("user_id", "day(date)", "side"), [(2, 10, "above"), (3, 15, "below")])
-    assert_rows(alerts, rows_of(breaches(bollinger_bands(daily_pages(spark.read.parquet(inbox.path)), USER_DAYS))))
+    at_once = bollinger_bands(daily_pages(spark.read.parquet(inbox.inbox_dir)), USER_DAYS)
+    assert_rows(alerts, rows_of(breaches(at_once)))
 
 
 def test_an_address_leaves_the_watch_list_for_good(spark, inbox, output, deliver, stop_after_storing):
