@@ -88,12 +88,10 @@ def bollinger_bands(
     """Each period's ``midband``, the bands ``ub`` and ``lb`` at ``weight`` deviations, and ``pct_b``."""
     if weight <= 0:
         raise ValueError(f"weight must be positive, not {weight}")
-    return smooth(df, series, span, idle_rows).selectExpr(
-        "* EXCEPT (deviation, std)",
-        f"midband + {double(weight)} * std AS ub",
-        f"midband - {double(weight)} * std AS lb",
-        f"{percent_b(weight)} AS pct_b",
+    bands = smooth(df, series, span, idle_rows).selectExpr(
+        "*", f"midband + {double(weight)} * std AS ub", f"midband - {double(weight)} * std AS lb"
     )
+    return with_costly_column(bands, "pct_b", F.expr(percent_b(weight))).drop("deviation", "std")
 
 
 def breaches(bands: DataFrame) -> DataFrame:
