@@ -1,9 +1,14 @@
-"""Bringing the raw tables over from the databases that hold them."""
+"""Bringing raw tables into ``data_dir``, where the other jobs find them.
+
+A table that is already there is an error, and is left as it is.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
+from outskirts.sources.csv_files import read_csv_text
 from outskirts.sources.jdbc import Database
 from outskirts.sources.tables import SCHEMAS, read_table, table_path
 
@@ -11,13 +16,32 @@ from outskirts.sources.tables import SCHEMAS, read_table, table_path
 def land_raw_table(
     spark: SparkSession, database: Database, name: str, data_dir: str, query: str | None = None, key: str | None = None
 ) -> DataFrame:
-    """Copy the database table ``name`` into ``data_dir``, where the other jobs find it.
+    """Copy the raw table ``name`` from a database.
 
     A ``query`` can supply the rows instead, to map other table or column names. The read is divided by ranges
-    of the whole-number column ``key``. A table that is already there is an error, and is left as it is.
+    of the whole-number column ``key``.
     """
-    layout = StructType.fromDDL(SCHEMAS[name])
     rows = database.read_query(spark, query, key) if query else database.read_table(spark, name, key)
-    typed = rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in layout))
-    typed.write.parquet(table_path(data_dir, name))
-    return read_table(spark, data_dir, name)
+    return _land(rows, name, data_dir)
+
+
+def land_raw_csv(
+    spark: SparkSession, path: str, name: str, data_dir: str, renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Copy the raw table ``name`` from a CSV export, whose unnamed first column, if any, is ``row_id``.
+
+    ``renames`` maps the export's column names to the table's. Other columns are ignored.
+    """
+    return _land(read_csv_text(spark, path).withColumnsRenamed(dict(renames or {})), name, data_dir)
+
+
+def _land(rows: DataFrame, name: str, data_dir: str) -> DataFrame:
+    """Store the rows in the table's layout. A value that does not fit its column's type becomes null."""
+
+    def typed(field: StructField) -> str:
+        # Exports often write the whole numbers of a column that has gaps as 14.0.
+        value = f"try_cast({field.name} AS decimal(38, 18))" if isinstance(field.dataType, IntegralType) else field.name
+        return f"try_cast({value} AS {field.dataType.simpleString()}) AS {field.name}"
+
+    rows.selectExpr(*map(typed, StructType.fromDDL(SCHEMAS[name]))).write.parquet(table_path(data_dir, name))
+    return read_table(rows.sparkSession, data_dir, name)

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from outskirts.cli import find_jobs
+from outskirts.plans.properties.sales import extract_sales
 from outskirts.session import changed_settings
+from outskirts.sources.tables import read_table
 from tests.support import data_dir, physical_plan
 
 
@@ -40,3 +42,21 @@ def test_a_time_is_parsed_once_and_only_if_it_is_used(spark):
 @pytest.mark.parametrize("job", ["live_activity_log", "measurements_long", "measurement_zscores"])
 def test_row_by_row_jobs_do_not_shuffle(spark, job):
     assert "Exchange hashpartitioning" not in plan_of(spark, job)
+
+
+def test_a_parcel_with_very_many_sales_is_split_between_tasks(spark):
+    parcels, codes = (read_table(spark, data_dir("sf0.001"), name) for name in ("parcels", "property_codes"))
+    home = parcels.where("propertylandusetypeid = 261 AND latitude + longitude IS NOT NULL").first().parcelid
+    sold = spark.range(20_000).selectExpr(
+        f"if(id % 2 = 0, {home}, -id) AS parcelid", "sin(id) AS logerror", "date'2017-01-01' AS transactiondate"
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": 3000,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 20_000,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 20_000,
+    }
+    with changed_settings(spark, as_if_large):
+        extract = extract_sales(parcels, sold, codes)
+        assert len(extract.collect()) == 10_000
+    assert "SortMergeJoin(skew=true)" in physical_plan(extract)

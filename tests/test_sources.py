@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outskirts.plans.customers.extract import grocery_extract
-from outskirts.plans.landing import land_raw_table
+from outskirts.plans.landing import land_raw_csv, land_raw_table
 from outskirts.scratch import scratch_folder, shared_folder
 from outskirts.sources.csv_files import infer_kinds, read_csv, read_csv_text
 from outskirts.sources.jdbc import Database
@@ -147,6 +147,15 @@ def test_a_landed_table_has_the_declared_layout_and_is_not_overwritten(spark, ta
         land_raw_table(*arguments)
 
 
+def test_a_csv_export_lands_with_its_row_labels_and_exact_ids(spark, tmp_path):
+    header = ",date,time,endpoint,user_id,cohort_id,ip,slack"
+    lines = [header, f"0,2024-01-01,09:00:00,/,{2**63 - 1},14.0,a,#x", "1,,,,,?,,"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    renames = {"date": "hit_date", "time": "hit_time"}
+    landed = land_raw_csv(spark, str(tmp_path / "export.csv"), "page_hits", str(tmp_path), renames)
+    assert_rows(landed, [(0, "2024-01-01", "09:00:00", "/", 2**63 - 1, 14, "a"), (1, *[None] * 6)])
+
+
 def test_credentials_are_not_printed():
     # The password is made up for the test.
     assert "sesame" not in repr(Database("jdbc:x?password=sesame", {"password": "sesame"}))

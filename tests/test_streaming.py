@@ -1,5 +1,8 @@
 """Each job is run, stopped in the middle of a batch, and run again with more files."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -84,6 +87,20 @@ def test_daily_counts_take_late_lines_once(spark, inbox, output, deliver, stop_a
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_polling_job_picks_up_files_that_come_later(spark, inbox, output, deliver):
+    with ThreadPoolExecutor() as threads:
+        job = threads.submit(stream_user_daily_pages, spark, replace(inbox, poll_seconds=0.2), output)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                deliver([(1, page_line(1, 1))])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_rows(job.result(), [(1, date(2024, 1, 1), 1)])
+
+
 def test_late_lines_withdraw_and_add_alerts(spark, inbox, output, deliver, stop_after_storing):
     deliver(enumerate(page_line(user, day) for user in (1, 2, 3) for day in range(1, 21) if day != 15))
     before = stream_band_breaches(spark, inbox, output).selectExpr("user_id", "day(date)", "side")
