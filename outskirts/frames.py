@@ -34,12 +34,16 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def most_tasks(df: DataFrame) -> int:
+    """The most tasks that it pays to divide a stage into."""
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def with_room_for(checkpoint: DataFrame, n_rows: int) -> DataFrame:
     """Spread a checkpointed table over enough tasks for the rows that a join is about to make of it.
 
     Spark sizes tasks by their input, so a small table that fans out would stay in one.
     """
-    spark = checkpoint.sparkSession
-    most = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tasks = min(math.ceil(n_rows / limits.task_rows(checkpoint)), most)
+    tasks = min(math.ceil(n_rows / limits.task_rows(checkpoint)), most_tasks(checkpoint))
     return checkpoint.repartition(tasks) if tasks > 1 and tasks > checkpoint.rdd.getNumPartitions() else checkpoint

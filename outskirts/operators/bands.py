@@ -67,7 +67,8 @@ def smooth(df: DataFrame, series: Series, span: float = SPAN, idle_rows: bool =
         f"bigint({series.grain.to_step.format(quoted(series.period))}) AS step",
         f"double({quoted(series.value)}) AS value",
     )
-    return weighted_moments(observed, span, idle_rows).selectExpr(
+    # The calendar keeps a silence of days short. One stray timestamp can open a silence of millions of minutes.
+    return weighted_moments(observed, span, idle_rows, long_silences=series.grain != DAY).selectExpr(
         *(f"series.{name}" for name in by),
         f"{series.grain.from_step.format('step')} AS {quoted(series.period)}",
         f"cast(value AS {df.schema[series.value].dataType.simpleString()}) AS {quoted(series.value)}",

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.frames import most_tasks
 from outskirts.functions.sql import double
 
 _MAX_BLOCK = 1024
@@ -34,6 +35,7 @@ class _Weights:
 
     @property
     def block(self) -> int:
+        """The number of steps in a block."""
         return min(_MAX_BLOCK, int(_MAX_EXPONENT / -math.log1p(-self.alpha)))
 
     def decay(self, steps: str) -> str:
@@ -50,6 +52,7 @@ class _Weights:
         return f"coalesce(sum(({term}) * growth) {so_far}, 0) / growth"
 
     def decayed_squares(self, squares: str, steps: str) -> str:
+        """What is left of a sum of squares after this many steps; 0 only if it was 0."""
         return f"greatest({squares} * {self.decay(steps)}, sign({squares}) * {_LEAST_SQUARES})"
 
     def joined(self, old: str, new: str) -> str:
@@ -73,11 +76,12 @@ class _Weights:
             'squares', {new}.squares + coalesce({self.decayed_squares(from_old, age)} + {from_idle}, 0))"""
 
 
-def weighted_moments(observed: DataFrame, span: float, idle_rows: bool = True) -> DataFrame:
+def weighted_moments(observed: DataFrame, span: float, idle_rows: bool, long_silences: bool) -> DataFrame:
     """Add ``deviation`` and ``std`` to a table of ``series``, whole-number ``step`` and ``value``.
 
     A step that lies ``k`` steps back weighs ``(1 - 2 / (span + 1)) ** k``. A step without a row has the
-    value 0, and gets a row if ``idle_rows`` is true.
+    value 0, and gets a row if ``idle_rows`` is true. ``long_silences`` spends one more shuffle of the observed
+    steps on dividing those rows between tasks.
     """
     if span <= 1:
         raise ValueError(f"span must exceed 1, not {span}")
@@ -90,7 +94,7 @@ def weighted_moments(observed: DataFrame, span: float, idle_rows: bool = True) -
     )
     steps = stretches.selectExpr("series", "next_step", "inline(array(stretch))")
     if idle_rows:
-        steps = _with_idle_steps(steps, weights)
+        steps = _with_idle_steps(steps, weights, long_silences)
     # The total weight, less the sum of squared weights divided by it, in closed form.
     divisor = f"{double((2 - 2 * weights.alpha) / (2 - weights.alpha))} * {weights.mass('last - first')}"
     return steps.selectExpr(
@@ -147,14 +151,15 @@ def _block_links(within: DataFrame, weights: _Weights) -> DataFrame:
     )
 
 
-def _with_idle_steps(stretches: DataFrame, weights: _Weights) -> DataFrame:
+def _with_idle_steps(stretches: DataFrame, weights: _Weights, long_silences: bool) -> DataFrame:
     """Extend each stretch by 0, 1, ... idle steps, up to the next observed one."""
     share = f"mass / {weights.mass('last + idle - first + 1')}"
     pooled = f"(squares + mean * mean * {share} * {weights.mass('idle')})"
+    runs = stretches.selectExpr("*", f"explode(sequence(0L, next_step - last - 1, {_MAX_BLOCK}L)) AS run")
+    if long_silences:
+        runs = runs.repartition(most_tasks(runs), "series", "last", "run")
     return (
-        stretches.selectExpr("*", "value - deviation AS mean", f"{weights.mass('last - first + 1')} AS mass")
-        # Two levels keep the arrays short, however long a silence is.
-        .selectExpr("*", f"explode(sequence(0L, next_step - last - 1, {_MAX_BLOCK}L)) AS run")
+        runs.selectExpr("*", "value - deviation AS mean", f"{weights.mass('last - first + 1')} AS mass")
         .selectExpr("*", f"explode(sequence(run, least(run + {_MAX_BLOCK}, next_step - last) - 1)) AS idle")
         .selectExpr(
             "series",

@@ -35,6 +35,12 @@ def land_raw_csv(
     return _land(read_csv_text(spark, path).withColumnsRenamed(dict(renames or {})), name, data_dir)
 
 
+def land_raw_log(spark: SparkSession, log_dir: str, name: str, data_dir: str) -> DataFrame:
+    """Copy a folder of text log files into the raw table of lines ``name``, giving each line an id."""
+    lines = spark.read.text(log_dir).selectExpr("monotonically_increasing_id() AS line_id", "value AS line")
+    return _land(lines, name, data_dir)
+
+
 def _land(rows: DataFrame, name: str, data_dir: str) -> DataFrame:
     """Store the rows in the table's layout. A value that does not fit its column's type becomes null."""
 

@@ -8,7 +8,7 @@ from outskirts.functions.times import parse_log_time
 from outskirts.operators.profile import schema_profile
 from outskirts.sources.logs import parse_access_log, read_line_table, read_text_lines
 from outskirts.sources.store import named_store
-from outskirts.sources.tables import read_table
+from outskirts.sources.tables import has_table, read_table
 
 BYTES_PER_MB = 1024 * 1024
 
@@ -51,11 +51,14 @@ def access_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_requests(spark: SparkSession, data_dir: str, manual: DataFrame | None = None) -> DataFrame:
-    """The clean request table straight from the raw tables; ``manual`` replaces the hand-entered rows."""
-    if manual is None:
+    """The clean request table straight from the raw tables.
+
+    The hand-entered rows are ``manual``, or else the table ``manual_requests`` if there is one.
+    """
+    if manual is None and has_table(spark, data_dir, "manual_requests"):
         manual = read_table(spark, data_dir, "manual_requests")
-    logged = access_log_scan(spark, data_dir).where("NOT is_malformed").select(*_FIELDS)
-    return clean_requests(logged.unionByName(parse_manual_requests(manual)))
+    parsed = access_log_scan(spark, data_dir).where("NOT is_malformed").select(*_FIELDS)
+    return clean_requests(parsed if manual is None else parsed.unionByName(parse_manual_requests(manual)))
 
 
 def clean_access_log(

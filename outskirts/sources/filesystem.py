@@ -15,9 +15,13 @@ class Folder:
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(given)
 
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
         # Fetched as one text, "{path,path}", since a call into the JVM per name is slow for a long history.

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outskirts.sources.filesystem import Folder
+
 SCHEMAS = {
     "page_hits": """
         row_id bigint, hit_date string, hit_time string, endpoint string, user_id bigint,
@@ -42,6 +44,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a raw table is there."""
+    return Folder(spark, table_path(data_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table, from a file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -3,6 +3,7 @@ from datetime import UTC, date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from outskirts.operators.bands import MINUTE, Series, bollinger_bands, breaches, count_per_period, smooth
 from tests.support import assert_rows, physical_plan, rows_of
@@ -90,6 +91,13 @@ def test_minutes_start_on_the_minute_before_1970_too(table):
     assert_rows(counts, [(datetime(1969, 12, 31, 23, 59), 1), (datetime(1970, 1, 1), 1)])
 
 
+def test_a_long_silence_is_divided_between_tasks(table):
+    ends = table([(datetime(year, 1, 1, tzinfo=UTC), 1) for year in (2023, 2024)], "minute timestamp, n int")
+    bands = bollinger_bands(ends, Series([], "minute", "n", MINUTE))
+    sizes = [size for _, size in bands.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 365 * 1440 + 1 and max(sizes) < sum(sizes) / 4
+
+
 def test_the_input_is_read_once(spark, table, tmp_path):
     observed(table, {"a": [1, 2, 3]}).write.parquet(str(tmp_path / "hits"))
     counts = count_per_period(spark.read.parquet(str(tmp_path / "hits")), SERIES, "day")

@@ -12,6 +12,7 @@ from outskirts import cli
 from outskirts.definitions import sql_definition
 from outskirts.operators.bands import bollinger_bands
 from outskirts.plans.activity import log, profile, segment
+from outskirts.plans.landing import land_raw_log
 from outskirts.plans.measurements.incremental import measure_statistics_history, merge_measure_delivery
 from outskirts.plans.measurements.outliers import measurement_outlier_report
 from outskirts.plans.pages.bands import USER_DAYS, daily_pages, user_activity_bands
@@ -43,6 +44,16 @@ def test_bad_log_lines_are_quarantined_and_a_rerun_replaces_the_table(spark, tab
     assert_rows(requests.quarantined_lines(spark, output), [("",), ("cut off",)])
 
 
+def test_reports_run_on_landed_log_files_alone(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    for name in ("a.log", "b.log"):
+        (tmp_path / "logs" / name).write_text("\n".join(map(access_line, ["busy", "busy", name])))
+    landed = land_raw_log(spark, str(tmp_path / "logs"), "access_log_lines", str(tmp_path))
+    assert landed.select("line_id").distinct().count() == 6
+    report = frequencies.ip_frequency_report(spark, str(tmp_path)).select("ip", "requests", "is_rare")
+    assert_rows(report, [("busy", 4, False), ("a.log", 1, True), ("b.log", 1, True)])
+
+
 def test_planted_requests_may_be_literal_rows(spark, raw_tables):
     folder = raw_tables(access_log_lines=list(enumerate([access_line("busy", "/x")] * 9)))
     planted = [("busy", "", None, 200, size, None, None) for size in (None, 1000)]
