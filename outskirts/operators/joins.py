@@ -32,7 +32,8 @@ def attach(
         row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in lookup.schema)
         lookup, _, size = checkpointed_with_totals(lookup, row_bytes)
         if size > limit:
-            return _salted_join(rows, lookup, keys, how)
+            # A stream's frequent keys cannot be known in advance.
+            return rows.join(lookup, keys, how) if rows.isStreaming else _salted_join(rows, lookup, keys, how)
     return rows.join(F.broadcast(lookup), keys, how)
 
 

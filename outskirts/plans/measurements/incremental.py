@@ -26,7 +26,8 @@ def merge_measure_delivery(
         return store.read(versions[-1])
     running = moments(measurements, columns)
     if versions:
-        running = merge_moments(running.unionByName(store.read(versions[-1]).drop("delivery")))
+        # Two rows per column need no shuffle.
+        running = merge_moments(running.unionByName(store.read(versions[-1]).drop("delivery")).coalesce(1))
     return store.read(store.publish(running.withColumn("delivery", F.lit(delivery)), delivery))
 
 

@@ -21,7 +21,9 @@ def merge_band_delivery(
     of span and weight has a table of its own.
     """
     table = KeyedTable(spark, f"{output_dir}/user_bands-{span:g}-{weight:g}", BANDS_SCHEMA, _DAY)
-    if not table.has_merged(delivery):
+    if not table.store.versions():
+        table.merge(bollinger_bands(daily_pages(lines), USER_DAYS, span, weight), delivery)
+    elif not table.has_merged(delivery):
         added = checkpointed(daily_pages(lines))
         table.merge(_changed_bands(table.read(), added, span, weight), delivery)
     before = table.read_previous().selectExpr(*_DAY, "pages AS pages_before")

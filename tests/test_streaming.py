@@ -123,7 +123,7 @@ def test_an_address_leaves_the_watch_list_for_good(spark, inbox, output, deliver
     assert_rows(stream_rare_ips(spark, inbox, output), expected)
 
 
-def test_fences_are_learned_once(spark, inbox, output, deliver, raw_tables):
+def test_fences_are_learned_once(spark, inbox, output, deliver, raw_tables, either_method):
     def day(row_id: int, month: int, temperature: float) -> tuple:
         return row_id, 1, date(2024, month, 1), None, temperature, None, 5 if month > 6 else None, None, None
 
