@@ -28,10 +28,13 @@ def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of very few splits before work that costs far more than moving a row."""
+def on_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Spread a scan of very few splits before work that costs far more than moving a row.
+
+    Without a key to hash, Spark has to sort the rows first so that a retry deals them out the same way.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def most_tasks(df: DataFrame) -> int:

@@ -95,14 +95,17 @@ def _tiles(rows: DataFrame, space: Space, size: int) -> tuple[DataFrame, int]:
 
 def _z_order(axes: Sequence[str]) -> dict[str, Column]:
     """Sort keys that interleave the bits of whole-number coordinates, from the highest down."""
-    width = max(1, min(10, 62 // len(axes)))
-    spread = (sum((value >> bit & 1) << bit * len(axes) for bit in range(width)) for value in range(2**width))
-    table = f"cast(split('{' '.join(map(str, spread))}', ' ') AS array<bigint>)"
-    keys = {}
-    for shift in reversed(range(0, _BITS_PER_AXIS, width)):
-        parts = (f"({table}[int({axis} >> {shift} & {2**width - 1})] << {i})" for i, axis in enumerate(axes))
-        keys[f"curve{shift}"] = F.expr(" | ".join(parts))
-    return keys
+    # A lookup table spreads a few bits of one axis at a time, and a key takes as many such digits as fit.
+    bits = min(5, 62 // len(axes))
+    spread = (sum((value >> bit & 1) << bit * len(axes) for bit in range(bits)) for value in range(2**bits))
+    table = f"array({', '.join(f'{entry}L' for entry in spread)})"
+    per_key, keys = 62 // (bits * len(axes)), {}
+    for digit, shift in enumerate(reversed(range(0, _BITS_PER_AXIS, bits))):
+        place = (per_key - 1 - digit % per_key) * bits * len(axes)
+        for offset, axis in enumerate(axes):
+            entry = f"{table}[int(shiftright({axis}, {shift}) & {2**bits - 1})]"
+            keys.setdefault(f"curve{digit // per_key}", []).append(f"shiftleft({entry}, {place + offset})")
+    return {name: F.expr(" | ".join(parts)) for name, parts in keys.items()}
 
 
 def _descend(batches: DataFrame, tiles: DataFrame, n_tiles: int, space: Space) -> DataFrame:

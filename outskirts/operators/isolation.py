@@ -86,12 +86,11 @@ def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndar
     while pending:
         node, points, cuts = pending.pop()
         varying = np.flatnonzero((points != points[:1]).any(axis=0))
-        if node >= leaves:
-            lengths[node - leaves] = cuts + _mean_path_length(len(points))
-        elif len(varying) == 0:
-            pending.append((2 * node, points, cuts))
+        if node >= leaves or len(varying) == 0:
+            leftmost_leaf = node << (leaves.bit_length() - node.bit_length())
+            lengths[leftmost_leaf - leaves] = cuts + _mean_path_length(len(points))
         else:
-            axes[node] = random.choice(varying)
+            axes[node] = varying[random.integers(len(varying))]
             values = points[:, axes[node]]
             thresholds[node] = random.uniform(values.min(), values.max())
             right = values > thresholds[node]

@@ -52,7 +52,7 @@ def activity_log_extract(spark: SparkSession, data_dir: str, cache_dir: str | No
     """All hits with their cohort's attributes, from a CSV copy that the first run saves."""
 
     def extract() -> DataFrame:
-        hits = on_all_cores(read_table(spark, data_dir, "page_hits"))
+        hits = on_all_cores(read_table(spark, data_dir, "page_hits"), "row_id")
         return with_cohorts(hits, read_table(spark, data_dir, "cohorts"))
 
     return named_store(spark, cache_dir, "activity_log_extract", "csv").read_or_build(extract)

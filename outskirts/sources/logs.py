@@ -26,7 +26,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table of ``line_id`` and ``line``."""
-    return on_all_cores(read_table(spark, data_dir, name))
+    return on_all_cores(read_table(spark, data_dir, name), "line_id")
 
 
 def parse_page_log(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from outskirts import limits
 from outskirts.operators.density.components import connected_components
 from outskirts.operators.density.dbscan import dbscan
 from outskirts.operators.density.model import DensityModel
-from outskirts.operators.density.neighbours import with_neighbour_distance
+from outskirts.operators.density.neighbours import _z_order, with_neighbour_distance
 from outskirts.operators.density.reports import inlier_outlier_profile
 from outskirts.operators.density.space import Space
 from outskirts.operators.density.touching import touching_pairs
@@ -117,6 +117,14 @@ def test_neighbour_distance_equals_brute_force(spark, table, k, task_rows):
     assert_rows(found, enumerate(np.sort(brute_force.distances(points, points))[:, k - 1]))
 
 
+def test_the_curve_interleaves_the_axes(table):
+    cells = [tuple(cell) for cell in np.random.default_rng(15).integers(0, 2**30, (200, 3)).tolist()]
+    cells += [(x % 64, y % 64, z % 64) for x, y, z in cells]
+    ordered = table(cells, "x bigint, y bigint, z bigint").orderBy(*_z_order(["x", "y", "z"]).values())
+    expected = sorted(cells, key=lambda cell: list(zip(*(f"{value:030b}" for value in reversed(cell)))))
+    assert ordered.collect() == expected
+
+
 def test_too_few_rows_have_no_neighbour_distance(table):
     rows, features = points_table(table, np.array([[0.0], [0.0], [1.0]]))
     assert_rows(with_neighbour_distance(rows, features, 4).select("neighbour_distance"), [(None,)] * 3)
