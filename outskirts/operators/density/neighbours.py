@@ -174,7 +174,7 @@ def _search_tile(
     for start in range(0, len(probes), _BLOCK_PROBES):
         block = slice(start, start + _BLOCK_PROBES)
         low, high = (probes[block] - reach[block]).min(axis=0), (probes[block] + reach[block]).max(axis=0)
-        near = axes[:, ((axes >= low[:, None]) & (axes <= high[:, None])).all(axis=0)]
+        near = axes.compress(((axes >= low[:, None]) & (axes <= high[:, None])).all(axis=0), axis=1)
         squared = sum(np.square(probes[block, axis, None] - x) for axis, x in enumerate(near))
         if near.shape[1] > k:
             squared = np.partition(squared, k - 1)[:, :k]

@@ -20,15 +20,15 @@ def merge_measure_delivery(
 
     A ``delivery`` name that has been merged before is skipped, so a rerun counts nothing twice.
     """
-    store = _store(spark, output_dir)
+    store, label = _store(spark, output_dir), f"after-{delivery}"
     versions = store.versions()
-    if delivery in {version.label for version in versions}:
+    if label in {version.label for version in versions}:
         return store.read(versions[-1])
     running = moments(measurements, columns)
     if versions:
         # Two rows per column need no shuffle.
         running = merge_moments(running.unionByName(store.read(versions[-1]).drop("delivery")).coalesce(1))
-    return store.read(store.publish(running.withColumn("delivery", F.lit(delivery)), delivery))
+    return store.read(store.publish(running.withColumn("delivery", F.lit(delivery)), label))
 
 
 def measure_statistics_history(spark: SparkSession, output_dir: str) -> DataFrame:

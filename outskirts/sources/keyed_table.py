@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outskirts.frames import literal_rows
-from outskirts.sources.store import Store, Version
+from outskirts.sources.store import SNAPSHOT, Store, Version
 
 REMOVED = "_removed"
-_SNAPSHOT = "snapshot"
 
 
 class KeyedTable:
@@ -37,7 +36,7 @@ class KeyedTable:
         """Add or replace rows. A row whose optional ``REMOVED`` column is true only clears its key."""
         live = _since_snapshot(self.store.versions())
         if len(live) > self.snapshot_every:
-            live = [self.store.publish(self._stamped(self._combine(live), 0), _SNAPSHOT)]
+            live = [self.store.publish(self._stamped(self._combine(live), 0), SNAPSHOT)]
         sequence = live[-1].number if live else 0
         return self.store.publish(self._stamped(changes, sequence), f"delivery-{delivery}")
 
@@ -52,14 +51,9 @@ class KeyedTable:
     def read_previous(self) -> DataFrame:
         """The table as it was before the latest merge."""
         versions = self.store.versions()
-        latest = max((version.number for version in versions if version.label != _SNAPSHOT), default=0)
+        latest = max((version.number for version in versions if version.label != SNAPSHOT), default=0)
         return self._combine(_since_snapshot([version for version in versions if version.number < latest]))
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that :meth:`read` no longer needs, for a retention job to remove."""
-        live = _since_snapshot(self.store.versions())
-        return self.store.folders_before(live[0]) if live else []
-
     def _stamped(self, changes: DataFrame, sequence: int) -> DataFrame:
         removed = REMOVED if REMOVED in changes.columns else F.expr(f"false AS {REMOVED}")
         return changes.select(*self.schema.names, removed, F.expr(f"{sequence}L AS _sequence"))
@@ -78,5 +72,5 @@ class KeyedTable:
 
 
 def _since_snapshot(versions: Sequence[Version]) -> Sequence[Version]:
-    start = max((index for index, version in enumerate(versions) if version.label == _SNAPSHOT), default=0)
+    start = max((index for index, version in enumerate(versions) if version.label == SNAPSHOT), default=0)
     return versions[start:]

@@ -19,6 +19,9 @@ from outskirts.scratch import scratch_folder
 from outskirts.sources import csv_files
 from outskirts.sources.filesystem import Folder
 
+# The label of a version that holds the whole content, and so replaces all earlier ones.
+SNAPSHOT = "snapshot"
+
 _VERSION_NAME = re.compile(r"(?P<number>[0-9]{10})-(?P<label>[\w.-]+)-[0-9a-f]{8}", re.ASCII)
 
 
@@ -55,7 +58,7 @@ class Store:
         """The folder with a version's data files."""
         return f"{self.path}/{version.name}"
 
-    def publish(self, df: DataFrame, label: str = "run", partition_by: Sequence[str] = ()) -> Version:
+    def publish(self, df: DataFrame, label: str = SNAPSHOT, partition_by: Sequence[str] = ()) -> Version:
         """Write ``df`` and make it the current version."""
         number = max((version.number for version in self.versions()), default=0) + 1
         version = Version(f"{number:010d}-{label}-{uuid.uuid4().hex[:8]}", number, label)
@@ -79,10 +82,10 @@ class Store:
         versions = self.versions()
         return self.read(versions[-1] if versions else self.publish(build()))
 
-    def folders_before(self, version: Version) -> list[str]:
-        """The data folders, finished or not, that precede a version, for a retention job to remove."""
-        written = _versions_in(Folder(self.spark, self.path))
-        return [self.location(older) for older in written if older.number < version.number]
+    def superseded_folders(self) -> list[str]:
+        """The data folders, finished or not, that precede the last snapshot, for a retention job to remove."""
+        last = max((version.number for version in self.versions() if version.label == SNAPSHOT), default=0)
+        return [self.location(older) for older in _versions_in(Folder(self.spark, self.path)) if older.number < last]
 
 
 def named_store(spark: SparkSession, folder: str | None, name: str, file_format: str = "parquet") -> Store:

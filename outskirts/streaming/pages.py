@@ -24,10 +24,11 @@ def stream_band_breaches(
     """Keep the stored list of unusual user-days current.
 
     A late line changes all later bands of its user, so each batch replaces the alerts of the users it
-    touches, and of no others. That adds, corrects and withdraws alerts in one step.
+    touches, and of no others. That adds, corrects and withdraws alerts in one step. Each choice of span and
+    weight has a table of its own.
     """
     pages = daily_pages(inbox.rows(spark, "page_log_lines"))
-    folder = f"{output_dir}/band_breaches"
+    folder = f"{output_dir}/band_breaches-{span:g}-{weight:g}"
     counts = KeyedTable(spark, f"{folder}/daily_pages", pages.schema, ["user_id", "date"])
     alerts = KeyedTable(spark, f"{folder}/rows", f"{BANDS_SCHEMA}, side string", ["user_id"])
 

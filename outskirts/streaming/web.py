@@ -31,7 +31,7 @@ def stream_rare_ips(
             F.max("timestamp").alias("last_seen"),
         )
     )
-    folder = f"{output_dir}/rare_ips"
+    folder = f"{output_dir}/rare_ips-{rare_at_most}"
     watch_list = KeyedTable(spark, f"{folder}/rows", seen.schema, ["ip"])
     inbox.update(seen.withColumn(REMOVED, F.expr(f"requests > {rare_at_most}")), folder, watch_list.merge)
     return watch_list.read()

@@ -1,6 +1,7 @@
 """What the jobs store, and how they take their parameters. All rows and log lines are made up for the tests."""
 
 import math
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -197,3 +198,9 @@ def test_the_command_line_reads_deliveries_and_inboxes(spark, tmp_path, capsys):
 def test_reports_keep_their_rows_for_empty_tables(spark, raw_tables, job, table_names, n_rows):
     folder = raw_tables(**{name: [] for name in table_names})
     assert len(cli.find_jobs()[job](spark, folder).collect()) == n_rows
+
+
+def test_the_readme_names_only_jobs_that_exist():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    listed = set(re.findall(r"`(\w+)`", readme[readme.index("## Jobs") : readme.index("## Stored results")]))
+    assert listed and listed <= cli.find_jobs().keys()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outskirts.plans.customers.extract import grocery_extract
+from outskirts.plans.housekeeping import superseded_folders
 from outskirts.plans.landing import land_raw_csv, land_raw_table
 from outskirts.scratch import scratch_folder, shared_folder
 from outskirts.sources.csv_files import infer_kinds, read_csv, read_csv_text
@@ -61,9 +62,9 @@ def test_publishing_replaces_the_content_and_leaves_other_files_alone(spark, tab
     (tmp_path / "notes.txt").write_text("mine")
     store = Store(spark, str(tmp_path))
     first = store.publish(table([("x", 1), ("y", 2)], "part string, n int"), partition_by=["part"])
-    second = store.publish(table([("x", 3)], "part string, n int"), partition_by=["part"])
+    store.publish(table([("x", 3)], "part string, n int"), partition_by=["part"])
     assert_rows(store.read(), [("x", 3)])
-    assert store.folders_before(second) == [store.location(first)]
+    assert_rows(superseded_folders(spark, str(tmp_path)), [(store.location(first),)])
     assert (tmp_path / "notes.txt").exists()
     with pytest.raises(ValueError, match="label"):
         store.publish(store.read(), "../elsewhere")
@@ -82,7 +83,7 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, table, tmp_pa
         assert_rows(keyed.read_previous(), previous.items())
     assert keyed.has_merged("day0") and not keyed.has_merged("day")
     in_use = {Path(file).parent.name for file in keyed.read().inputFiles()}
-    superseded = {Path(folder).name for folder in keyed.superseded_folders()}
+    superseded = {Path(folder).name for folder in keyed.store.superseded_folders()}
     assert superseded and not superseded & in_use
 
 
