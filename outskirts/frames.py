@@ -19,6 +19,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | St
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def unused_name(wish: str, *frames: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the frames."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but the value is computed once per row however many filters use it.
 

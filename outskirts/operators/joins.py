@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from outskirts import limits
+from outskirts.frames import unused_name
 from outskirts.functions.sql import quoted
 from outskirts.scratch import checkpointed, checkpointed_with_totals
 
@@ -61,24 +62,36 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     return "8L"
 
 
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, ArrayType):
+        return _is_hashable(data_type.elementType)
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    return not isinstance(data_type, (MapType, VariantType))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    salt, salts = (unused_name(name, rows, lookup) for name in ("_salt", "_salts"))
     # The sample only decides how widely a key is spread; every row is joined. A key that misses the
     # list holds under a ten-thousandth of the rows.
     task_rows = limits.task_rows(rows)
     fraction = min(1.0, _SAMPLED_PER_TASK / task_rows)
     hot_keys = checkpointed(
-        rows.sample(fraction, seed=0)
+        rows.select(*keys)
+        .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * task_rows)).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
+        .agg(F.ceil(F.count("*") / (fraction * task_rows)).alias(salts))
+        .where(f"{salts} > 1")
+        .orderBy(F.desc(salts))
         .limit(_MAX_HOT_KEYS)
     )
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        return side.join(F.broadcast(hot_keys), keys, "left").withColumn(salt, F.expr(value)).drop(salts)
 
-    # The partition number spreads even identical rows, and unlike a random salt it is the same on a retry.
-    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-    copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    # The row's values spread a key that sits in one partition, and the partition's number spreads identical
+    # rows. Unlike a random salt, both are the same on a retry.
+    values = ", ".join(quoted(field.name) for field in rows.schema if _is_hashable(field.dataType))
+    spread = salted(rows, f"if({salts} IS NULL, 0, pmod(bigint(hash({values})) + spark_partition_id(), {salts}))")
+    copies = salted(lookup, f"explode(sequence(0L, coalesce({salts}, 1) - 1))")
+    return spread.join(copies.hint("merge"), [*keys, salt], how).drop(salt)

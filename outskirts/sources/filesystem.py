@@ -15,6 +15,11 @@ class Folder:
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(given)
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._path.toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
