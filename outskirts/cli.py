@@ -9,7 +9,7 @@ import json
 import pkgutil
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -20,22 +20,33 @@ from outskirts.session import build_session
 from outskirts.sources.csv_files import read_csv
 from outskirts.sources.logs import read_text_lines
 
+Job = Callable[..., DataFrame]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that start from a session."""
+
+def jobs_of(module: types.ModuleType) -> dict[str, Job]:
+    """A module's own public functions that start from a session."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if "spark" in inspect.signature(function).parameters
+    }
+
+
+def find_jobs() -> dict[str, Job]:
+    """The jobs of ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and "spark" in inspect.signature(function).parameters:
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the named job, and save its result or show its first rows."""
-    jobs = find_jobs()
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] | None = None
+) -> None:
+    """Run the named one of the ``jobs``, and save its result or show its first rows."""
+    jobs = jobs or find_jobs()
     parser = argparse.ArgumentParser(prog="outskirts", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():

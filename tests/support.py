@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.session import build_session
-from outskirts.sources.tables import SCHEMAS
 
 
 def local_session(folder: Path) -> SparkSession:
@@ -35,12 +34,15 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def awkward_data_dir() -> str:
+    """The tables with extra nulls and repeats if they are there, else the ordinary ones of that size."""
+    return data_dir("odd") if os.path.isdir(data_dir("odd")) else data_dir("sf0.01")
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as database:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

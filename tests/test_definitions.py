@@ -1,20 +1,17 @@
 """Every job that has a SQL definition returns exactly what that says."""
 
-import os
-
 import pytest
 
 from outskirts.cli import find_jobs
 from outskirts.definitions import has_definition, sql_definition
-from tests.support import assert_matches_sql, data_dir, physical_plan
+from tests.support import assert_matches_sql, awkward_data_dir, physical_plan
 
 JOBS = {name: job for name, job in find_jobs().items() if has_definition(name)}
 
 
 @pytest.fixture(scope="module")
 def folder() -> str:
-    """The tables with extra nulls and repeats if they are there, else the ordinary ones of that size."""
-    return data_dir("odd") if os.path.isdir(data_dir("odd")) else data_dir("sf0.01")
+    return awkward_data_dir()
 
 
 @pytest.mark.parametrize("name", JOBS)
