@@ -4,22 +4,22 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality,
 and ``pages`` (page_id, url, html), each stored as ``<data_dir>/<name>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.llm import language, licences, toxicity
 from outskirts.llm.decontamination import Matching, contamination_report
 from outskirts.llm.exact_dedup import DigestIndex
+from outskirts.llm.lm_scoring import Bigrams, cross_entropy_difference
 from outskirts.llm.near_dedup import near_duplicates
-from outskirts.llm.packing import pack, token_pieces
+from outskirts.llm.packing import packing_manifest
+from outskirts.llm.preferences import ChatTemplate, preference_pairs
 from outskirts.llm.shingles import Similarity
-from outskirts.llm.tokens import tokenizer_file
 from outskirts.llm.warc import Archive, Layout
 from outskirts.operators.joins import attach
 from outskirts.scratch import checkpointed, scratch_folder
 from outskirts.sources.tables import table_path
 
-PACKING_TOKENIZER = "word_bpe_49k.json"
-
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, matching: Matching = Matching()) -> DataFrame:
     """Say for every document whether it holds a benchmark item, even an edited one, and where."""
@@ -30,9 +30,47 @@ def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
     """Lay all documents out in few training sequences: a row per piece, with its place and the checksum of its ids."""
+    return packing_manifest(_table(spark, data_dir, "documents"), tokenizer_path, capacity, end_id)
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, threshold: float = 0.7, training: toxicity.Training = toxicity.Training()
+) -> DataFrame:
+    """Score every document for toxicity. The labels of a third, marked ``held_out``, are not learned from."""
+    held_out = _in_fold(1, of=3)
+    model = toxicity.fit_toxicity(_with_label(spark, data_dir, "toxic", "inner").where(~held_out), training)
+    scores = toxicity.score_toxicity(_table(spark, data_dir, "documents"), model, threshold)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def quality_scores(spark: SparkSession, data_dir: str, settings: Bigrams = Bigrams()) -> DataFrame:
+    """Score how much more each document resembles those labelled as good than the corpus at large; lower is closer."""
+    return cross_entropy_difference(_with_label(spark, data_dir, "quality", "left"), F.col("quality") == 1, settings)
+
+
+def licence_scan(
+    spark: SparkSession, data_dir: str, confirmation: licences.Confirmation = licences.Confirmation()
+) -> DataFrame:
+    """Name the licence that each document states, from the paragraphs that a classifier and a template agree on."""
     documents = _table(spark, data_dir, "documents")
-    pieces = token_pieces(documents, tokenizer_path or tokenizer_file(PACKING_TOKENIZER), capacity, end_id)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    model = licences.fit_licences(licences.standard_examples(documents))
+    return licences.document_licences(licences.classify_paragraphs(documents, model, confirmation))
+
+
+def document_languages(
+    spark: SparkSession, data_dir: str, training: language.Training = language.Training()
+) -> DataFrame:
+    """Predict every document's language. The labels of a quarter, marked ``held_out``, are not learned from."""
+    documents, held_out = _table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    found = language.identify_languages(documents, language.fit_languages(documents.where(~held_out), training))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def formatted_preferences(
+    spark: SparkSession, chosen_path: str, rejected_path: str, tokenizer_path: str, chat: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """Render two Parquet tables of conversation turns as shared prompts with masked chosen and rejected completions."""
+    return preference_pairs(spark.read.parquet(chosen_path), spark.read.parquet(rejected_path), tokenizer_path, chat)
 
 
 def near_duplicate_groups(
@@ -70,3 +108,14 @@ def exact_duplicate_groups(
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def _with_label(spark: SparkSession, data_dir: str, name: str, how: str) -> DataFrame:
+    """The documents' ids and texts with one column of ``labels``. Of several labels for one id the highest counts."""
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(name).alias(name))
+    return attach(_table(spark, data_dir, "documents").select("doc_id", "text"), labels, ["doc_id"], how)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from outskirts.frames import literal_rows, on_all_cores
 from outskirts.llm.documents import id_and_text, numbered
 from outskirts.llm.linear_grouping import Placement, plan_packing
-from outskirts.llm.tokens import ID_TYPE, Encoder, shipped_tokenizer, task_tokenizer
+from outskirts.llm.tokens import ID_TYPE, Encoder, shipped_tokenizer, task_tokenizer, tokenizer_file
 from outskirts.llm.words import SLICE_BYTES, small_batches
 from outskirts.operators.joins import attach
 from outskirts.operators.ordering import with_position
 
+DEFAULT_TOKENIZER = "word_bpe_49k.json"
+
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Each document's token ids, followed by ``end_id``, in pieces of ``capacity``; only the last may be shorter.
@@ -64,6 +66,17 @@ def pack(pieces: DataFrame, capacity: int = 2048, n_groups: int = 256, large_sha
     )
 
 
+def packing_manifest(
+    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048, end_id: int = 0
+) -> DataFrame:
+    """The packed :func:`token_pieces` with the checksum ``ids_crc32`` in place of their ids, which are never shuffled.
+
+    This is all that a loader needs if it tokenises as it reads.
+    """
+    pieces = token_pieces(docs, tokenizer_path or tokenizer_file(DEFAULT_TOKENIZER), capacity, end_id)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed :func:`token_pieces`.
 
