@@ -1,8 +1,8 @@
 """Score documents by the difference of their cross-entropies under two language models (Moore and Lewis, 2010).
 
 One bigram model is counted on the target documents and one on all documents. They are matched: they share a vocabulary
-and a smoothing rule, and the background's counts are scaled to the target's size. With ``c`` for counts and ``u`` for
-the add-one unigram probability,
+and a smoothing rule, and the background's counts are scaled to the target's size. With ``c`` for those counts and
+``u`` for their add-one unigram probability,
 
     P(word | previous) = (c(previous, word) + prior_weight * u(word)) / (c(previous) + prior_weight)
 
@@ -67,7 +67,7 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, settings: Bigra
     The losses are in nats per token of the whole text, and the score is the first less the second: the lower, the more
     like the target. A row's own bigrams are left out of the counts that score it, so neither model has memorised it.
     Where ``is_target`` is null it is false. A text that is null or has no tokens has null losses and score. Repeated
-    rows count, and are returned, as often as they occur. Without target rows the target model is uniform.
+    rows count, and are returned, as often as they occur. Without target rows both models are uniform.
     """
     spark = docs.sparkSession
     texts = on_all_cores(id_and_text(docs, F.coalesce(is_target, F.lit(False)).alias("in_target")), "doc_id")
@@ -104,8 +104,9 @@ def _unigrams(bigrams: DataFrame, hashes: pd.Index, prior_weight: float) -> _Uni
     totals, counts = _summed(ends).toArrow(), np.zeros((len(_MODELS), 2 * n_ids))
     counts[:, totals["key"].to_numpy()] = [totals[name].to_numpy() for name in _MODELS]
     sizes = counts[:, :n_ids].sum(axis=1)
-    priors = prior_weight * (counts[:, :n_ids] + 1) / (sizes[:, None] + n_ids - 1)
-    return _Unigrams(hashes, priors, counts[:, n_ids:], sizes[0] / np.maximum(sizes, 1))
+    scales = sizes[0] / np.maximum(sizes, 1)
+    priors = prior_weight * (scales[:, None] * counts[:, :n_ids] + 1) / (sizes[0] + n_ids - 1)
+    return _Unigrams(hashes, priors, counts[:, n_ids:], scales)
 
 
 def _split_by_frequency(bigrams: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:

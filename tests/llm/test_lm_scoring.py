@@ -25,9 +25,10 @@ def plain_losses(rows: list[tuple], min_count: int, prior_weight: float) -> list
         losses = []
         for members, words in zip(models, unigrams) if pairs[own] else ():
             others = Counter(pair for n in members if n != own for pair in pairs[n])
-            contexts, scale = Counter(first for first, _ in others.elements()), unigrams[0].total() / max(words.total(), 1)
+            contexts, size = Counter(first for first, _ in others.elements()), unigrams[0].total()
+            scale = size / max(words.total(), 1)
             chances = (
-                (scale * others[first, word] + prior_weight * (words[word] + 1) / (words.total() + len(known) + 1))
+                (scale * others[first, word] + prior_weight * (scale * words[word] + 1) / (size + len(known) + 1))
                 / (scale * contexts[first] + prior_weight)
                 for first, word in pairs[own]
             )
