@@ -46,8 +46,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, n_groups: int = 256, large_sha
     Rows of equal length are dealt out by a hash of their values, and repeated rows get places of their own. Columns
     named like the new ones are replaced. No rows give no rows. A length outside 1 to ``capacity`` is an error.
     """
-    whole = F.struct(*pieces.drop("sequence_id", "offset"))
-    rows = numbered(pieces.select(whole.alias("row"), F.col("length").cast("bigint"), F.xxhash64(whole).alias("draw")))
+    pieces = pieces.drop("sequence_id", "offset")
+    rows = numbered(pieces.selectExpr("struct(*) AS row", "bigint(length) AS length", "xxhash64(*) AS draw"))
     fitting = F.expr(f"if(length BETWEEN 1 AND {capacity}, length, NULL)")
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:
