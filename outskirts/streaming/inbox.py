@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from outskirts.session import changed_settings
 from outskirts.sources.tables import SCHEMAS
 
+# By default Spark silently skips a file that is dated over a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -25,11 +28,15 @@ class Inbox:
     state_partitions: int | None = None
 
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows, with the declared schema of a raw table."""
-        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        """The arriving rows, with the declared schema of a raw table and the ``source_file`` of each.
+
+        The lines of a text file have no ``line_id``, because tasks that share a file cannot number them.
+        """
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
+        source_file = "_metadata.file_path AS source_file"
         if self.file_format == "text":
-            return reader.text(self.inbox_dir).selectExpr("bigint(NULL) AS line_id", "value AS line")
-        return reader.load(self.inbox_dir, self.file_format, SCHEMAS[table])
+            return reader.text(self.inbox_dir).selectExpr("bigint(NULL) AS line_id", "value AS line", source_file)
+        return reader.load(self.inbox_dir, self.file_format, SCHEMAS[table]).selectExpr("*", source_file)
 
     def append(self, stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append a stream's rows to the Parquet table ``<folder>/rows``, and return that table."""

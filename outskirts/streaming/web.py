@@ -11,7 +11,10 @@ from outskirts.streaming.inbox import Inbox
 
 
 def stream_access_log_ingest(spark: SparkSession, inbox: Inbox, output_dir: str) -> DataFrame:
-    """Append arriving lines to the stored request table, or with their raw text to its quarantine."""
+    """Append arriving lines to the stored request table, or with their raw text to its quarantine.
+
+    Both keep each line's ``source_file``, which is all that tells where a line of a text file came from.
+    """
     rows = sort_out_lines(inbox.rows(spark, "access_log_lines"))
     stored = inbox.append(rows, f"{output_dir}/ingested_requests", partition_by=["part"])
     return stored.where("part = 'clean'").select("line_id", *REQUEST_COLUMNS)

@@ -1,9 +1,10 @@
-"""Each job is run, stopped in the middle of a batch, and run again with more files."""
+"""Each job is run, stopped in the middle of a batch, and run again with more, back-dated files."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -34,10 +35,15 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def deliver(table, inbox):
-    """Puts one more file into the inbox."""
+    """Puts one more file into the inbox, dated a year before the previous one, as a restored backlog would be."""
+    delivered = []
 
     def write(rows, name: str = "page_log_lines") -> None:
         table(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(inbox.inbox_dir)
+        (file,) = set(Path(inbox.inbox_dir).glob("*.parquet")).difference(delivered)
+        moment = time.time() - len(delivered) * timedelta(days=366).total_seconds()
+        os.utime(file, (moment, moment))
+        delivered.append(file)
 
     return write
 
@@ -75,6 +81,7 @@ def test_every_line_is_ingested_or_quarantined_once(spark, inbox, output, delive
     assert_rows(stored.select("line_id", "request_method"), [(1, "GET /x"), (3, "GET /x")])
     quarantine = spark.read.parquet(f"{output}/ingested_requests/rows").where("part = 'quarantine'")
     assert_rows(quarantine.select("line_id", "line"), [(2, "cut off")])
+    assert Path(inbox.inbox_dir, Path(quarantine.first().source_file).name).exists()
 
 
 def test_daily_counts_take_late_lines_once(spark, inbox, output, deliver, stop_after_storing):
