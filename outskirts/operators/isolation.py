@@ -1,14 +1,15 @@
 """Isolation forest (Liu, Ting and Zhou, 2008): rows that few random cuts set apart are outliers.
 
-It needs no radius and no scaling, and its cost does not grow with the number of features.
+The cuts divide the space that the whole table spans, and every row is counted in every tree. Unlike trees grown on
+samples, the forest thus knows how far out the farthest rows lie. It needs no radius, and its cost does not grow with the
+number of features.
 """
 
-import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,35 +18,43 @@ from outskirts.functions.sql import quoted
 from outskirts.operators.columnwise import complete_rows, long_values
 from outskirts.operators.density.space import Space
 from outskirts.operators.joins import with_statistics
-from outskirts.operators.profile import first_rows
-from outskirts.operators.quantiles import order_statistics
-from outskirts.scratch import checkpointed, checkpointed_with_totals
+from outskirts.operators.quantiles import QUARTILES, exact_quantiles, order_statistics
+from outskirts.scratch import checkpointed
 
 # Tasks receive this module's functions themselves, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LANDMARKS = {"low": 0.0, **QUARTILES, "high": 1.0}
+
 
 def with_isolation_score(
-    df: DataFrame,
-    features: Sequence[str],
-    key: Sequence[str],
-    trees: int = 100,
-    rows_per_tree: int = 256,
-    seed: int = 0,
+    df: DataFrame, features: Sequence[str], trees: int = 100, depth: int = 10, seed: int = 0
 ) -> DataFrame:
     """Add ``score``, from 0 to 1 and higher for more isolated rows, to the rows with finite features.
 
-    As the method prescribes, each tree learns from a small sample, and every row is scored. The samples are
-    drawn by a hash of the unique ``key``, so the scores do not depend on how the rows are stored.
+    Only quartiles and one count per leaf leave the executors, and neither depends on how the rows are stored. ``df`` is
+    read several times, so checkpoint it if it is costly.
     """
-    rows = complete_rows(df, features)
-    forest = [tuple(map(np.array, tree)) for _, *tree in _grow(rows, features, key, trees, rows_per_tree, seed)]
+    rows, point = complete_rows(df, features), F.expr(Space(features).point)
+    landmarks = {name: values for name, *values in exact_quantiles(rows, features, _LANDMARKS).collect()}
+    forest = _Forest(np.array([landmarks.get(name, [0.0] * len(_LANDMARKS)) for name in features]), trees, depth, seed)
+
+    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((trees, 2**depth), np.int64)
+        for batch in batches:
+            counts += [np.bincount(leaves, minlength=2**depth) for leaves in forest.leaves(batch[0])]
+        yield pa.record_batch({"leaf": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    partial_counts = rows.select(point.alias("point")).mapInArrow(count_rows, "leaf bigint, n bigint")
+    totals, sizes = partial_counts.groupBy("leaf").agg(F.sum("n").alias("n")).toArrow(), np.zeros((trees, 2**depth))
+    sizes.flat[totals["leaf"].to_numpy()] = totals["n"].to_numpy()
+    lengths = _relative_path_lengths(sizes)
 
-    @F.pandas_udf("double")
-    def score(points: pd.DataFrame) -> pd.Series:
-        return pd.Series(_score(points.to_numpy(dtype=float), forest))
+    @F.arrow_udf("double")
+    def score(points: pa.Array) -> pa.Array:
+        return pa.array(np.exp2(-sum(own[leaves] for own, leaves in zip(lengths, forest.leaves(points))) / trees))
 
-    return rows.withColumn("score", score(F.struct(*features)))
+    return rows.withColumn("score", score(point))
 
 
 def flag_top_share(df: DataFrame, column: str, share: float, name: str = "is_outlier") -> DataFrame:
@@ -56,59 +65,56 @@ def flag_top_share(df: DataFrame, column: str, share: float, name: str = "is_out
     return rows.withColumn(name, F.expr(f"({quoted(column)} >= _lowest) IS TRUE")).drop("_lowest")
 
 
-def _grow(rows: DataFrame, features: Sequence[str], key: Sequence[str], trees: int, size: int, seed: int) -> list:
-    """One row per tree, in order: its number, the cuts' axes and thresholds, and the leaves' path lengths."""
-    n_rows = rows.count()
-    if n_rows == 0:
-        return []
-    # Only about twice the wanted rows draw low enough, so very few are sorted however many there are.
-    draw = f"shiftrightunsigned(xxhash64({seed}, {', '.join(map(quoted, key))}), 11) / {2**53} AS draw"
-    drawn = rows.selectExpr(draw, f"{Space(features).point} AS point").where(F.col("draw") < 2 * trees * size / n_rows)
-    pool, n_pool = checkpointed_with_totals(first_rows(drawn, ["draw", "point"], trees * size))
-    size = min(size, n_pool)
-
-    def grow(number: tuple, sample: pd.DataFrame) -> pd.DataFrame:
-        tree = _grow_tree(np.stack(sample["point"]), np.random.default_rng([seed, *number]))
-        return pd.DataFrame([(*number, *tree)])
-
-    # The trees take consecutive runs of the pool, and start it again when it is used up.
-    slots = pool.selectExpr("point", f"explode(sequence(position - 1, {trees * size - 1}, {n_pool})) AS slot")
-    samples = slots.selectExpr("point", f"slot DIV {size} AS tree").groupBy("tree")
-    schema = "tree bigint, axes array<bigint>, thresholds array<double>, lengths array<double>"
-    return sorted(samples.applyInPandas(grow, schema).collect())
-
-
-def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A complete binary tree in heap order. A node that cannot be cut sends everything to the left."""
-    leaves = 2 ** math.ceil(math.log2(max(len(sample), 2)))
-    axes, thresholds, lengths = np.zeros(leaves, dtype=np.int64), np.full(leaves, np.inf), np.zeros(leaves)
-    pending = [(1, sample, 0)]
-    while pending:
-        node, points, cuts = pending.pop()
-        varying = np.flatnonzero((points != points[:1]).any(axis=0))
-        if node >= leaves or len(varying) == 0:
-            leftmost_leaf = node << (leaves.bit_length() - node.bit_length())
-            lengths[leftmost_leaf - leaves] = cuts + _mean_path_length(len(points))
-        else:
-            axes[node] = varying[random.integers(len(varying))]
-            values = points[:, axes[node]]
-            thresholds[node] = random.uniform(values.min(), values.max())
-            right = values > thresholds[node]
-            pending += [(2 * node, points[~right], cuts + 1), (2 * node + 1, points[right], cuts + 1)]
-    return axes, thresholds, lengths / _mean_path_length(max(len(sample), 2))
-
-
-def _mean_path_length(n: int) -> float:
-    """The mean number of random cuts that isolate one of n points."""
-    return 2 * sum(1 / i for i in range(2, n + 1))
-
-
-def _score(points: np.ndarray, forest: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
-    flat, starts = points.ravel(), np.arange(len(points)) * points.shape[1]
-    total = np.zeros(len(points))
-    for axes, thresholds, lengths in forest:
-        node = np.ones(len(points), dtype=np.int64)
-        for _ in range(len(lengths).bit_length() - 1):
-            node = 2 * node + (flat[starts + axes[node]] > thresholds[node])
-        total += lengths[node - len(lengths)]
-    return np.exp2(-total / len(forest))
+class _Forest:
+    """Complete binary trees in heap order. Each node cuts its box at a random place on a random axis.
+
+    Axes count interquartile ranges from the median, and turn logarithmic beyond the first, so that one gross outlier
+    does not draw all cuts away from the other rows.
+    """
+
+    def __init__(self, landmarks: np.ndarray, trees: int, depth: int, seed: int):
+        low, q1, self.centre, q3, high = landmarks.T
+        self.unit, self.depth = np.where(q3 > q1, q3 - q1, 1), depth
+        self.axes, self.cuts = np.zeros((trees, 2**depth), np.int64), np.zeros((trees, 2**depth))
+        random = np.random.default_rng(seed)
+        varying = np.flatnonzero(high > low) if (high > low).any() else [0]
+        lows, highs = (np.tile(self._compressed(corner), (trees, 1, 1)) for corner in (low, high))
+        for width in 2 ** np.arange(depth):
+            tree, node = np.indices((trees, width))
+            axes = random.choice(varying, (trees, width))
+            cuts = lows[tree, node, axes] + random.random((trees, width)) * (highs - lows)[tree, node, axes]
+            self.axes[:, width : 2 * width], self.cuts[:, width : 2 * width] = axes, cuts
+            lows, highs = lows.repeat(2, axis=1), highs.repeat(2, axis=1)
+            highs[tree, 2 * node, axes] = lows[tree, 2 * node + 1, axes] = cuts
+
+    def leaves(self, points: pa.ListArray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf of each point."""
+        flat = self._compressed(points.flatten().to_numpy().reshape(-1, len(self.centre))).ravel()
+        starts = np.arange(len(points)) * len(self.centre)
+        for axes, cuts in zip(self.axes, self.cuts):
+            node = np.ones(len(points), np.int64)
+            for _ in range(self.depth):
+                node = 2 * node + (flat[starts + axes[node]] > cuts[node])
+            yield node - len(cuts)
+
+    def _compressed(self, values: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return np.arcsinh(np.nan_to_num((values - self.centre) / self.unit))
+
+
+def _relative_path_lengths(sizes: np.ndarray) -> np.ndarray:
+    """Per tree and leaf, the cuts that isolate one of its rows, relative to those that an average row needs.
+
+    A cut counts only if it had rows on its far side. Those that the leaf's own rows would still need are estimated.
+    """
+    lengths, nodes = _mean_path_length(sizes), sizes
+    while nodes.shape[1] > 1:
+        siblings = nodes.reshape(len(sizes), -1, 2)
+        lengths += (siblings[:, :, ::-1] > 0).reshape(nodes.shape).repeat(sizes.shape[1] // nodes.shape[1], axis=1)
+        nodes = siblings.sum(axis=2)
+    return lengths / _mean_path_length(np.maximum(nodes, 2))
+
+
+def _mean_path_length(n: np.ndarray) -> np.ndarray:
+    """The mean number of random cuts that isolate one of n points, by the expansion of the harmonic numbers."""
+    return np.where(n > 1, 2 * (np.log(n + 0.5) + np.euler_gamma - 1), 0)

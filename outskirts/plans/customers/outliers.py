@@ -94,5 +94,5 @@ def isolation_scores(
     spark: SparkSession, data_dir: str, features: Sequence[str] = SPEND_COLUMNS, share: float = 0.01, seed: int = 0
 ) -> DataFrame:
     """Score each customer with an isolation forest over all spend columns, and flag the most isolated."""
-    scored = with_isolation_score(customer_features(spark, data_dir, features), features, CUSTOMER, seed=seed)
+    scored = with_isolation_score(customer_features(spark, data_dir, features), features, seed=seed)
     return flag_top_share(scored.select(*CUSTOMER, "score"), "score", share)

@@ -156,8 +156,8 @@ def test_isolation_finds_planted_rows_however_they_are_stored(table):
     random = np.random.default_rng(14)
     planted = random.choice([-1, 1], (10, 4)) * random.uniform(6, 9, (10, 4))
     rows, features = points_table(table, np.concatenate([planted, np.zeros((30, 4)), random.normal(size=(960, 4))]))
-    scored = with_isolation_score(rows, features, ["id"]).select("id", "score")
-    assert rows_of(with_isolation_score(rows.repartition(3), features, ["id"]).select("id", "score")) == rows_of(scored)
+    scored = with_isolation_score(rows, features).select("id", "score")
+    assert rows_of(with_isolation_score(rows.repartition(3), features).select("id", "score")) == rows_of(scored)
     found = rows_of(flag_top_share(scored, "score", 0.01))
     assert [row_id for row_id, _, is_outlier in found if is_outlier] == list(range(10))
     assert len({score for _, score, _ in found[10:40]}) == 1
@@ -167,5 +167,5 @@ def test_isolation_finds_planted_rows_however_they_are_stored(table):
 @pytest.mark.parametrize("n", [0, 1, 5])
 def test_equal_rows_are_equally_isolated_and_flagged_together(table, n):
     rows, features = points_table(table, np.ones((n, 2)))
-    found = rows_of(flag_top_share(with_isolation_score(rows, features, ["id"]), "score", 0.01))
+    found = rows_of(flag_top_share(with_isolation_score(rows, features), "score", 0.01))
     assert len(found) == n and all(0 <= score <= 1 and is_outlier for *_, score, is_outlier in found)

@@ -9,6 +9,7 @@ from outskirts.plans.customers.outliers import SPEND_COLUMNS, isolation_scores
 from outskirts.plans.measurements.outliers import approx_iqr_bounds
 from outskirts.plans.properties.outliers import approx_density_outliers
 from outskirts.plans.web.sizes import approx_size_quantiles
+from outskirts.sources.tables import read_table
 from tests import brute_force
 from tests.support import data_dir, rows_of, run_sql
 
@@ -114,3 +115,12 @@ def test_extreme_customers_are_more_isolated(spark, scale):
     assert np.searchsorted(others, scores[is_extreme]).mean() >= 0.95 * len(others)
     higher = len(scores) - np.searchsorted(np.sort(scores), scores, side="right")
     assert (flags == (100 * higher < len(scores))).all()
+
+
+def test_one_gross_amount_is_enough_to_flag_a_customer(spark, table, tmp_path):
+    customers = read_table(spark, data_dir("sf0.1"), "grocery_customers")
+    medians = customers.selectExpr(*(f"bigint(median({name}))" for name in SPEND_COLUMNS)).first()
+    planted = [(-1 - axis, 1, 1, *medians[:axis], 10**12, *medians[axis + 1 :]) for axis in range(6)]
+    customers.union(table(planted, customers.schema)).write.parquet(str(tmp_path / "grocery_customers.parquet"))
+    flagged = [row.customer_id for row in isolation_scores(spark, str(tmp_path)).where("is_outlier").collect()]
+    assert set(range(-6, 0)) <= set(flagged) and len(flagged) < 0.0101 * customers.count()
