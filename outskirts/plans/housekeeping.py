@@ -1,9 +1,16 @@
-"""Finding the stored files that are no longer needed. Removing them is left to the operator."""
+"""Finding the stored files that are in use, and those that are not. Removing them is left to the operator."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.frames import literal_rows
-from outskirts.sources.store import Store
+from outskirts.sources.store import Store, since_snapshot
+
+
+def current_folders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The data folders that hold a store's content, for other tools: its last snapshot and any changes since."""
+    store = Store(spark, store_dir)
+    folders = [(store.location(version), version.label) for version in since_snapshot(store.versions())]
+    return literal_rows(spark, folders, "folder string, label string")
 
 
 def superseded_folders(spark: SparkSession, store_dir: str) -> DataFrame:

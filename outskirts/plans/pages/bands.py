@@ -1,6 +1,7 @@
 """Days on which a user was unusually active or unusually quiet."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,26 @@ from outskirts.sources.logs import parse_page_log, read_line_table, read_text_li
 from outskirts.sources.tables import read_table
 
 USER_DAYS = Series(by=["user_id"], period="date", value="pages")
+USER_BUCKETS = 16
 BANDS_SCHEMA = "user_id bigint, date date, pages bigint, midband double, ub double, lb double, pct_b double"
 
 
+@dataclass(frozen=True)
+class PageLog:
+    """Which page views to examine: everyone's or one ``user``'s.
+
+    They come from the raw table of lines in the data folder, or with ``text_files`` from the log files in that folder.
+    """
+
+    user: int | None = None
+    text_files: bool = False
+
+    def views(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The well-formed lines, parsed."""
+        views = page_views(read_text_lines(spark, data_dir) if self.text_files else _lines(spark, data_dir))
+        return views if self.user is None else views.where(F.col("user_id") == self.user)
+
+
 def page_views(lines: DataFrame) -> DataFrame:
     """The well-formed lines of the page log, parsed."""
     return parse_page_log(lines).where("NOT is_malformed")
@@ -33,7 +51,7 @@ def page_views(lines: DataFrame) -> DataFrame:
 
 def daily_pages(lines: DataFrame) -> DataFrame:
     """The pages viewed per user and date that occurs, from a batch or a stream of log lines."""
-    return count_per_period(page_views(lines), USER_DAYS, "date", "endpoint")
+    return _per_day(page_views(lines))
 
 
 def page_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +63,14 @@ def user_activity_bands(
     spark: SparkSession, log_dir: str, span: float = SPAN, weight: float = WEIGHT, user: int | None = None
 ) -> DataFrame:
     """From a folder of log files, every user's (or one user's) daily pages with Bollinger bands and %b."""
-    pages = daily_pages(read_text_lines(spark, log_dir))
-    if user is not None:
-        pages = pages.where(F.col("user_id") == user)
-    return bollinger_bands(pages, USER_DAYS, span, weight)
+    return bollinger_bands(_per_day(PageLog(user, text_files=True).views(spark, log_dir)), USER_DAYS, span, weight)
 
 
 def user_band_breaches(
-    spark: SparkSession, data_dir: str, span: float = SPAN, weight: float = WEIGHT
+    spark: SparkSession, data_dir: str, span: float = SPAN, weight: float = WEIGHT, log: PageLog = PageLog()
 ) -> DataFrame:
     """The days on which a user's pages left their bands, and on which side."""
-    return breaches(bollinger_bands(daily_pages(_lines(spark, data_dir)), USER_DAYS, span, weight))
+    return breaches(bollinger_bands(_per_day(log.views(spark, data_dir)), USER_DAYS, span, weight))
 
 
 def event_band_breaches(
@@ -75,12 +90,12 @@ def band_parameter_sweep(
 
 
 def breach_day_drilldown(
-    spark: SparkSession, data_dir: str, span: float = SPAN, weight: float = WEIGHT
+    spark: SparkSession, data_dir: str, span: float = SPAN, weight: float = WEIGHT, log: PageLog = PageLog()
 ) -> DataFrame:
     """For each unusually active day: its distinct pages and addresses, and how many addresses were new."""
     day = ["user_id", "date"]
     seen = checkpointed(
-        page_views(_lines(spark, data_dir))
+        log.views(spark, data_dir)
         .groupingSets([[*day, "endpoint"], [*day, "source_ip"]], *day, "endpoint", "source_ip")
         .count()
     )
@@ -106,6 +121,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_line_table(spark, data_dir, "page_log_lines")
 
 
+def _per_day(views: DataFrame) -> DataFrame:
+    return count_per_period(views, USER_DAYS, "date", "endpoint")
+
+
 def _alert_counts(pages: DataFrame, span: int, weights: Sequence[float]) -> DataFrame:
     """One row per weight, from a single smoothing of the series."""
     per_user, totals = [F.expr("count_if(std > 0) AS scored")], []

@@ -4,45 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.operators.bands import SPAN, WEIGHT, bollinger_bands
-from outskirts.plans.pages.bands import BANDS_SCHEMA, USER_DAYS, daily_pages
+from outskirts.plans.pages.bands import BANDS_SCHEMA, USER_BUCKETS, USER_DAYS, daily_pages
 from outskirts.scratch import checkpointed
 from outskirts.sources.keyed_table import KeyedTable
 
 _DAY = ["user_id", "date"]
+_STORED = f"{BANDS_SCHEMA}, pages_before bigint, delivery string"
 
 
 def merge_band_delivery(
-    spark: SparkSession, lines: DataFrame, delivery: str, output_dir: str, span: float = SPAN, weight: float = WEIGHT
+    spark: SparkSession,
+    lines: DataFrame,
+    delivery: str,
+    output_dir: str,
+    span: float = SPAN,
+    weight: float = WEIGHT,
+    buckets: int = USER_BUCKETS,
 ) -> DataFrame:
-    """Merge new log lines into the stored bands, and return them with ``pages_before``.
+    """Merge new log lines into the stored bands, and return them with ``pages_before`` the latest delivery.
 
     Old lines are not read again. New ones may add users, extend a series at either end or raise a past day.
     A ``delivery`` name that has been merged before is skipped, so a rerun counts nothing twice. Each choice
-    of span and weight has a table of its own.
+    of span and weight has a table of its own. Its users are divided into ``buckets``, fixed by the first run, and a
+    merge reads only those of the delivery's users.
     """
-    table = KeyedTable(spark, f"{output_dir}/user_bands-{span:g}-{weight:g}", BANDS_SCHEMA, _DAY)
-    if not table.store.versions():
-        table.merge(bollinger_bands(daily_pages(lines), USER_DAYS, span, weight), delivery)
-    elif not table.has_merged(delivery):
-        added = checkpointed(daily_pages(lines))
-        table.merge(_changed_bands(table.read(), added, span, weight), delivery)
-    before = table.read_previous().selectExpr(*_DAY, "pages AS pages_before")
-    bands = table.read().join(before, _DAY, "left")
-    return bands.select(*_DAY, "pages", "pages_before", "midband", "ub", "lb", "pct_b")
-
-
-def _changed_bands(stored: DataFrame, added: DataFrame, span: float, weight: float) -> DataFrame:
-    """The bands of the delivery's users, from the first day that is new or has changed."""
-    known = stored.join(added, "user_id", "left_semi").selectExpr(*_DAY, "pages", "false AS is_added")
+    table = KeyedTable(spark, f"{output_dir}/user_bands-{span:g}-{weight:g}", _STORED, _DAY, buckets=buckets)
+    merged = table.deliveries()
+    if delivery not in merged:
+        if merged:
+            added = checkpointed(daily_pages(lines))
+            changed = _changed_bands(table.read_matching(added), added, span, weight)
+        else:
+            first = bollinger_bands(daily_pages(lines), USER_DAYS, span, weight)
+            changed = first.withColumn("pages_before", F.expr("bigint(NULL)"))
+        table.merge(changed.withColumn("delivery", F.lit(delivery)), delivery)
+        merged.append(delivery)
+    before = F.when(F.col("delivery") == merged[-1], F.col("pages_before")).otherwise(F.col("pages"))
+    return table.read().select(*_DAY, "pages", before.alias("pages_before"), "midband", "ub", "lb", "pct_b")
+
+
+def _changed_bands(known: DataFrame, added: DataFrame, span: float, weight: float) -> DataFrame:
+    """The bands of the delivery's users, from the first day that is new or has changed, with ``pages_before``."""
     days = checkpointed(
-        known.union(added.selectExpr(*_DAY, "pages", "true"))
+        known.selectExpr(*_DAY, "pages", "pages AS pages_before")
+        .unionByName(added.select(*_DAY, "pages"), allowMissingColumns=True)
         .groupBy(*_DAY)
         .agg(
             F.expr("sum(pages) AS pages"),
-            F.expr("any(is_added) AS is_added"),
-            F.expr("any(NOT is_added) AS is_known"),
+            F.expr("sum(pages_before) AS pages_before"),
+            F.expr("any(pages_before IS NULL) AS is_added"),
         )
     )
-    first_change = "least(min(date) FILTER (WHERE is_added), max(date) FILTER (WHERE is_known) + 1)"
+    first_change = "least(min(date) FILTER (WHERE is_added), max(date) FILTER (WHERE pages_before IS NOT NULL) + 1)"
     starts = days.groupBy("user_id").agg(F.expr(f"{first_change} AS first_change"))
-    return bollinger_bands(days, USER_DAYS, span, weight).join(starts, "user_id").where("date >= first_change")
+    bands = bollinger_bands(days, USER_DAYS, span, weight).join(starts, "user_id").where("date >= first_change")
+    return bands.join(days.select(*_DAY, "pages_before"), _DAY, "left")

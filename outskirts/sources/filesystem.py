@@ -24,6 +24,10 @@ class Folder:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this name, without listing it."""
+        return self._files.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         if not self.exists():

@@ -2,21 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outskirts.frames import literal_rows
-from outskirts.sources.store import SNAPSHOT, Store, Version
+from outskirts.sources.filesystem import Folder
+from outskirts.sources.store import SNAPSHOT, Store, Version, since_snapshot
 
 REMOVED = "_removed"
 
+_LAYOUT_FILE = "_buckets"
+
 
 class KeyedTable:
     """A stored table in which newer rows replace all older rows with the same key.
 
     Each merge publishes only its changes. Reading joins them to the last snapshot, and a new snapshot is
     written after ``snapshot_every`` merges. Null is a key value like any other.
+
+    A table that is created with ``buckets`` divides its files by a hash of the first key column, for good, so that
+    :meth:`read_matching` opens only a share of them.
     """
 
     def __init__(
@@ -26,51 +32,71 @@ class KeyedTable:
         schema: str | StructType,
         key: Sequence[str],
         snapshot_every: int = 32,
+        buckets: int | None = None,
     ):
         self.store = Store(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        # The only writer knows what it publishes, so the history is listed once and not for every merge.
+        self._live = since_snapshot(self.store.versions())
+        root = Folder(spark, path)
+        if buckets and not self._live and not root.has(_LAYOUT_FILE):
+            root.write(_LAYOUT_FILE, str(buckets))
+        self.buckets = int(root.read(_LAYOUT_FILE)) if root.has(_LAYOUT_FILE) else None
 
     def merge(self, changes: DataFrame, delivery: str = "unnamed") -> Version:
         """Add or replace rows. A row whose optional ``REMOVED`` column is true only clears its key."""
-        live = _since_snapshot(self.store.versions())
-        if len(live) > self.snapshot_every:
-            live = [self.store.publish(self._stamped(self._combine(live), 0), SNAPSHOT)]
-        sequence = live[-1].number if live else 0
-        return self.store.publish(self._stamped(changes, sequence), f"delivery-{delivery}")
+        if len(self._live) > self.snapshot_every:
+            self._live = [self._publish(self._combine(self._live), SNAPSHOT)]
+        self._live.append(self._publish(changes, f"delivery-{delivery}"))
+        return self._live[-1]
+
+    def deliveries(self) -> list[str]:
+        """The names of the completed merges, oldest first."""
+        labels = (version.label for version in self.store.versions())
+        return [label.removeprefix("delivery-") for label in labels if label != SNAPSHOT]
 
     def has_merged(self, delivery: str) -> bool:
         """Whether a merge under this name has been completed."""
-        return any(version.label == f"delivery-{delivery}" for version in self.store.versions())
+        return delivery in self.deliveries()
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._combine(_since_snapshot(self.store.versions()))
+        return self._combine(since_snapshot(self.store.versions()))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """For the table's writer, the rows whose first key column has a value that ``wanted`` has in it."""
+        buckets = self.buckets and [bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
+        return self._combine(self._live, buckets).join(wanted, self.key[0], "left_semi")
 
     def read_previous(self) -> DataFrame:
         """The table as it was before the latest merge."""
         versions = self.store.versions()
         latest = max((version.number for version in versions if version.label != SNAPSHOT), default=0)
-        return self._combine(_since_snapshot([version for version in versions if version.number < latest]))
+        return self._combine(since_snapshot([version for version in versions if version.number < latest]))
 
-    def _stamped(self, changes: DataFrame, sequence: int) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.key[0]).cast(self.schema[self.key[0]].dataType)), F.lit(self.buckets))
+
+    def _publish(self, changes: DataFrame, label: str) -> Version:
+        last = self._live[-1] if self._live else None
         removed = REMOVED if REMOVED in changes.columns else F.expr(f"false AS {REMOVED}")
-        return changes.select(*self.schema.names, removed, F.expr(f"{sequence}L AS _sequence"))
+        rows = changes.select(*self.schema.names, removed, F.expr(f"{last.number if last else 0}L AS _sequence"))
+        if not self.buckets:
+            return self.store.publish(rows, label, after=last)
+        rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        return self.store.publish(rows, label, ["bucket"], last)
 
-    def _combine(self, versions: Sequence[Version]) -> DataFrame:
+    def _combine(self, versions: Sequence[Version], buckets: Sequence[int] | None = None) -> DataFrame:
         if not versions:
             return literal_rows(self.store.spark, [], self.schema)
-        rows = self.store.read(versions[0])
+        folders = self.buckets and {f"bucket={n}" for n in (range(self.buckets) if buckets is None else buckets)}
+        rows = self.store.read(versions[0], folders=folders)
         if len(versions) > 1:
-            changes = self.store.read(*versions[1:])
+            changes = self.store.read(*versions[1:], folders=folders)
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_sequence")))
             latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
             same_key = [rows[name].eqNullSafe(changes[name]) for name in self.key]
             rows = rows.join(changes, same_key, "left_anti").unionByName(latest)
         return rows.where(f"{REMOVED} IS NOT TRUE").select(*self.schema.names)
-
-
-def _since_snapshot(versions: Sequence[Version]) -> Sequence[Version]:
-    start = max((index for index, version in enumerate(versions) if version.label == SNAPSHOT), default=0)
-    return versions[start:]

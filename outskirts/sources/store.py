@@ -8,7 +8,7 @@ readable, and nothing is ever deleted or overwritten. A store has one writer at
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +58,11 @@ class Store:
         """The folder with a version's data files."""
         return f"{self.path}/{version.name}"
 
-    def publish(self, df: DataFrame, label: str = SNAPSHOT, partition_by: Sequence[str] = ()) -> Version:
-        """Write ``df`` and make it the current version."""
-        number = max((version.number for version in self.versions()), default=0) + 1
+    def publish(
+        self, df: DataFrame, label: str = SNAPSHOT, partition_by: Sequence[str] = (), after: Version | None = None
+    ) -> Version:
+        """Write ``df`` and make it the current version. A writer that knows what it comes ``after`` saves a listing."""
+        number = max((version.number for version in ([after] if after else self.versions())), default=0) + 1
         version = Version(f"{number:010d}-{label}-{uuid.uuid4().hex[:8]}", number, label)
         if not _VERSION_NAME.fullmatch(version.name):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only: {label!r}")
@@ -69,12 +71,18 @@ class Store:
         self._markers.write(version.name, df.schema.json())
         return version
 
-    def read(self, *versions: Version) -> DataFrame:
-        """The rows of the given versions, by default the current one, with the types they were written in."""
+    def read(self, *versions: Version, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given versions, by default the current one, with the types they were written in.
+
+        With ``folders``, only these partition folders are listed and read, and their own column is null.
+        """
         versions = versions or (self.current(),)
         schema = StructType.fromJson(json.loads(self._markers.read(versions[-1].name)))
         options = csv_files.EXACT_READ_OPTIONS if self.file_format == "csv" else {}
-        rows = self.spark.read.load(list(map(self.location, versions)), self.file_format, schema, **options)
+        paths = list(map(self.location, versions))
+        if folders is not None:
+            paths = [f"{path}/{name}" for path in paths for name in Folder(self.spark, path).names() if name in folders]
+        rows = self.spark.read.load(paths, self.file_format, schema, **options)
         return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
@@ -93,6 +101,12 @@ def named_store(spark: SparkSession, folder: str | None, name: str, file_format:
     return Store(spark, f"{folder}/{name}" if folder else scratch_folder(spark, name), file_format)
 
 
+def since_snapshot(versions: Sequence[Version]) -> list[Version]:
+    """The last snapshot among the versions, if there is one, and all that follow it."""
+    start = max((index for index, version in enumerate(versions) if version.label == SNAPSHOT), default=0)
+    return list(versions[start:])
+
+
 def _versions_in(folder: Folder) -> list[Version]:
     matches = filter(None, map(_VERSION_NAME.fullmatch, folder.names()))
     return [Version(match[0], int(match["number"]), match["label"]) for match in matches]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.operators.bands import SPAN, WEIGHT, bollinger_bands, breaches
-from outskirts.plans.pages.bands import BANDS_SCHEMA, USER_DAYS, daily_pages
+from outskirts.plans.pages.bands import BANDS_SCHEMA, USER_BUCKETS, USER_DAYS, daily_pages
 from outskirts.sources.keyed_table import REMOVED, KeyedTable
 from outskirts.streaming.inbox import Inbox
 
@@ -19,23 +19,28 @@ def stream_user_daily_pages(spark: SparkSession, inbox: Inbox, output_dir: str)
 
 
 def stream_band_breaches(
-    spark: SparkSession, inbox: Inbox, output_dir: str, span: float = SPAN, weight: float = WEIGHT
+    spark: SparkSession,
+    inbox: Inbox,
+    output_dir: str,
+    span: float = SPAN,
+    weight: float = WEIGHT,
+    buckets: int = USER_BUCKETS,
 ) -> DataFrame:
     """Keep the stored list of unusual user-days current.
 
     A late line changes all later bands of its user, so each batch replaces the alerts of the users it
     touches, and of no others. That adds, corrects and withdraws alerts in one step. Each choice of span and
-    weight has a table of its own.
+    weight has a table of its own. The users' histories are divided into ``buckets``, fixed by the first run, and a
+    batch reads only those of its users.
     """
     pages = daily_pages(inbox.rows(spark, "page_log_lines"))
     folder = f"{output_dir}/band_breaches-{span:g}-{weight:g}"
-    counts = KeyedTable(spark, f"{folder}/daily_pages", pages.schema, ["user_id", "date"])
+    counts = KeyedTable(spark, f"{folder}/daily_pages", pages.schema, ["user_id", "date"], buckets=buckets)
     alerts = KeyedTable(spark, f"{folder}/rows", f"{BANDS_SCHEMA}, side string", ["user_id"])
 
     def refresh(changed_days: DataFrame) -> None:
         users = counts.store.read(counts.merge(changed_days)).select("user_id").distinct()
-        days = counts.read().join(users, "user_id", "left_semi")
-        current = breaches(bollinger_bands(days, USER_DAYS, span, weight))
+        current = breaches(bollinger_bands(counts.read_matching(users), USER_DAYS, span, weight))
         alerts.merge(current.unionByName(users.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True))
 
     inbox.update(pages, folder, refresh)
