@@ -1,16 +1,15 @@
 """Bringing raw tables into ``data_dir``, where the other jobs find them.
 
-A table that is already there is an error, and is left as it is.
+A table that is already there is an error, and is left as it is. A value that does not fit its column becomes null.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructField, StructType
 
 from outskirts.sources.csv_files import read_csv_text
 from outskirts.sources.jdbc import Database
-from outskirts.sources.tables import SCHEMAS, read_table, table_path
+from outskirts.sources.tables import in_layout_of, read_table, table_path
 
 
 def land_raw_table(
@@ -26,13 +25,18 @@ def land_raw_table(
 
 
 def land_raw_csv(
-    spark: SparkSession, path: str, name: str, data_dir: str, renames: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    name: str,
+    data_dir: str,
+    renames: Mapping[str, str] | None = None,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Copy the raw table ``name`` from a CSV export, whose unnamed first column, if any, is ``row_id``.
 
     ``renames`` maps the export's column names to the table's. Other columns are ignored.
     """
-    return _land(read_csv_text(spark, path).withColumnsRenamed(dict(renames or {})), name, data_dir)
+    return _land(read_csv_text(spark, path, multiline).withColumnsRenamed(dict(renames or {})), name, data_dir)
 
 
 def land_raw_log(spark: SparkSession, log_dir: str, name: str, data_dir: str) -> DataFrame:
@@ -42,12 +46,5 @@ def land_raw_log(spark: SparkSession, log_dir: str, name: str, data_dir: str) ->
 
 
 def _land(rows: DataFrame, name: str, data_dir: str) -> DataFrame:
-    """Store the rows in the table's layout. A value that does not fit its column's type becomes null."""
-
-    def typed(field: StructField) -> str:
-        # Exports often write the whole numbers of a column that has gaps as 14.0.
-        value = f"try_cast({field.name} AS decimal(38, 18))" if isinstance(field.dataType, IntegralType) else field.name
-        return f"try_cast({value} AS {field.dataType.simpleString()}) AS {field.name}"
-
-    rows.selectExpr(*map(typed, StructType.fromDDL(SCHEMAS[name]))).write.parquet(table_path(data_dir, name))
+    in_layout_of(rows, name).write.parquet(table_path(data_dir, name))
     return read_table(rows.sparkSession, data_dir, name)

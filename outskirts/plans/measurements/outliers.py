@@ -4,28 +4,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from outskirts.functions.sql import TOLERANCE
+from outskirts.functions.sql import TOLERANCE, quoted
 from outskirts.operators import fences, sigma
 from outskirts.operators.columnwise import finite_columns, long_values, per_column
 from outskirts.operators.fences import INNER, OUTER
 from outskirts.operators.joins import attach
 from outskirts.operators.quantiles import exact_quantiles
 from outskirts.operators.sketches import approx_quartiles
-from outskirts.plans.measurements.profile import MEASURES
+from outskirts.plans.measurements.profile import MEASURES, Measurements
 from outskirts.scratch import checkpointed
 from outskirts.sources.csv_files import read_csv
 from outskirts.sources.tables import read_table
 
 
-def iqr_bounds(spark: SparkSession, data_dir: str, multipliers: Sequence[float] = (INNER, OUTER)) -> DataFrame:
+def iqr_bounds(
+    spark: SparkSession,
+    data_dir: str,
+    multipliers: Sequence[float] = (INNER, OUTER),
+    source: Measurements = Measurements(),
+) -> DataFrame:
     """The lower and upper fences of every measure, for each multiplier."""
-    return fences.iqr_bounds(_stand_days(spark, data_dir), MEASURES, multipliers)
+    rows, columns, _ = source.read(spark, data_dir)
+    return fences.iqr_bounds(rows, columns, multipliers)
 
 
-def iqr_outliers(spark: SparkSession, data_dir: str, multipliers: Sequence[float] = (INNER, OUTER)) -> DataFrame:
+def iqr_outliers(
+    spark: SparkSession,
+    data_dir: str,
+    multipliers: Sequence[float] = (INNER, OUTER),
+    source: Measurements = Measurements(),
+) -> DataFrame:
     """The values outside their measure's fences, for each multiplier."""
-    return fences.iqr_outliers(_stand_days(spark, data_dir), MEASURES, multipliers, keep=["row_id"])
+    rows, columns, key = source.read(spark, data_dir)
+    return fences.iqr_outliers(rows, columns, multipliers, keep=key)
 
 
 def stand_iqr_outliers(spark: SparkSession, data_dir: str, k: float = INNER) -> DataFrame:
@@ -43,39 +56,45 @@ def approx_iqr_bounds(spark: SparkSession, data_dir: str, k: float = INNER, rank
     return _count_values(days, MEASURES, bounds, {"n_outside": f"{fences.side()} IS NOT NULL"})
 
 
-def measurement_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+def measurement_zscores(spark: SparkSession, data_dir: str, source: Measurements = Measurements()) -> DataFrame:
     """Every row with the z-score of each of its measures."""
-    scored = sigma.with_zscores(_stand_days(spark, data_dir), MEASURES)
-    return scored.select("row_id", *(f"z_{name}" for name in MEASURES))
+    rows, columns, key = source.read(spark, data_dir)
+    return sigma.with_zscores(rows, columns).select(*map(quoted, key), *(quoted(f"z_{name}") for name in columns))
 
 
-def sigma_outliers(spark: SparkSession, data_dir: str, only_normal: bool = False) -> DataFrame:
+def sigma_outliers(
+    spark: SparkSession, data_dir: str, only_normal: bool = False, source: Measurements = Measurements()
+) -> DataFrame:
     """The values two or more standard deviations from their mean, with ``sigma_level`` 2 or 3."""
-    found = sigma.sigma_outliers(_stand_days(spark, data_dir), MEASURES, 2, ["row_id"], only_normal=only_normal)
+    rows, columns, key = source.read(spark, data_dir)
+    found = sigma.sigma_outliers(rows, columns, 2, key, only_normal=only_normal)
     return found.withColumn("sigma_level", F.expr(f"if({sigma.reaches('z', 3)}, 3, 2)"))
 
 
-def normal_column_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def normal_column_outliers(spark: SparkSession, data_dir: str, source: Measurements = Measurements()) -> DataFrame:
     """The sigma rules, applied only to the measures that pass the normality test."""
-    return sigma_outliers(spark, data_dir, only_normal=True)
+    return sigma_outliers(spark, data_dir, only_normal=True, source=source)
 
 
-def sigma_clipping(spark: SparkSession, data_dir: str, sigmas: float = 3) -> DataFrame:
+def sigma_clipping(
+    spark: SparkSession, data_dir: str, sigmas: float = 3, source: Measurements = Measurements()
+) -> DataFrame:
     """What remains of each measure once the three sigma rule finds nothing more to remove."""
-    return sigma.sigma_clip(_stand_days(spark, data_dir), MEASURES, sigmas)
+    rows, columns, _ = source.read(spark, data_dir)
+    return sigma.sigma_clip(rows, columns, sigmas)
 
 
 def measurement_outlier_report(
-    spark: SparkSession, path: str, columns: Sequence[str] = (), multiline: bool = True
+    spark: SparkSession, path: str, columns: Sequence[str] = (), multiline: bool | None = None
 ) -> DataFrame:
     """For columns of a CSV file or folder, how many values break each fence and each sigma rule.
 
-    Without ``columns``, every column that holds only numbers is tested. Turn ``multiline`` off if no field
-    holds a line break, so that a very large file can be split between tasks.
+    Without ``columns``, every column that holds only numbers is tested. Stating whether fields are ``multiline``
+    saves the scan that finds it out.
     """
     table = read_csv(spark, path, columns, multiline)
-    columns = columns or [name for name, kind in table.dtypes if kind in ("bigint", "double")]
-    values = checkpointed(table.select(*columns))
+    columns = columns or [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    values = checkpointed(table.select(*map(quoted, columns)))
     limits = sigma.moments(values, columns).join(exact_quantiles(values, columns), "measure", "left")
     rules = {
         "low_inner": f"{fences.side(INNER)} = 'low'",

@@ -1,20 +1,47 @@
 """What the measurements look like."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from outskirts.operators.columnwise import long_values
 from outskirts.operators.profile import describe_numbers
 from outskirts.operators.sigma import normality
 from outskirts.sources.csv_files import infer_kinds, read_csv_text
 from outskirts.sources.store import named_store
-from outskirts.sources.tables import read_table
+from outskirts.sources.tables import read_any_table, read_table
 
 MEASURES = ("temperature", "rainfall", "flyers", "price", "cups_sold")
 
 
-def csv_profile(spark: SparkSession, path: str) -> DataFrame:
+@dataclass(frozen=True)
+class Measurements:
+    """Which values to examine: ``columns`` of a ``table``, which may be any Parquet or CSV file in the data folder.
+
+    Without ``columns``, all numeric ones count except the ``key``, the columns that name a row in a result. Without a
+    key that is ``row_id`` if there is one, and else every column that is not examined.
+    """
+
+    table: str = "stand_days"
+    columns: Sequence[str] = ()
+    key: Sequence[str] = ()
+
+    def read(self, spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[str], Sequence[str]]:
+        """The rows, the columns to examine and the key."""
+        rows = read_any_table(spark, data_dir, self.table)
+        key = self.key or [name for name in rows.columns if name == "row_id"]
+        numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+        columns = self.columns or (MEASURES if self.table == "stand_days" else [n for n in numbers if n not in key])
+        if not columns:
+            raise ValueError(f"{self.table} has no numeric column to examine")
+        return rows, columns, key or [name for name in rows.columns if name not in columns]
+
+
+def csv_profile(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """The inferred type and the fill of each column of any CSV file or folder with a header."""
-    return infer_kinds(read_csv_text(spark, path))
+    return infer_kinds(read_csv_text(spark, path, multiline))
 
 
 def measurement_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,9 +51,10 @@ def measurement_csv_load(spark: SparkSession, data_dir: str, output_dir: str | N
     return csv_profile(spark, store.location(exported))
 
 
-def describe_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_measurements(spark: SparkSession, data_dir: str, source: Measurements = Measurements()) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact quartiles of every measure."""
-    return describe_numbers(read_table(spark, data_dir, "stand_days"), MEASURES)
+    rows, columns, _ = source.read(spark, data_dir)
+    return describe_numbers(rows, columns)
 
 
 def describe_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +67,7 @@ def measurements_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_values(read_table(spark, data_dir, "stand_days"), MEASURES, keep=["row_id"])
 
 
-def normality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def normality_screen(spark: SparkSession, data_dir: str, source: Measurements = Measurements()) -> DataFrame:
     """Which measures are normal enough for the sigma rules, by the Jarque-Bera test at the 5% level."""
-    tested = normality(read_table(spark, data_dir, "stand_days"), MEASURES)
-    return tested.select("measure", "n", "skewness", "excess_kurtosis", "jarque_bera", "is_normal")
+    rows, columns, _ = source.read(spark, data_dir)
+    return normality(rows, columns).select("measure", "n", "skewness", "excess_kurtosis", "jarque_bera", "is_normal")

@@ -1,12 +1,14 @@
 """The state of the property register: what is missing, and what to do about it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.functions.sql import finite
+from outskirts.functions.sql import finite, quoted
 from outskirts.operators import missing
 from outskirts.sources.store import named_store
-from outskirts.sources.tables import read_table
+from outskirts.sources.tables import read_any_table, read_table
 
 
 def county_name() -> Column:
@@ -14,14 +16,14 @@ def county_name() -> Column:
     return F.expr("CASE fips WHEN 6037 THEN 'Los_Angeles' WHEN 6059 THEN 'Orange' ELSE 'Ventura' END")
 
 
-def nulls_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values, and what share, each column of the register misses."""
-    return missing.nulls_by_column(read_table(spark, data_dir, "parcels"))
+def nulls_by_column(spark: SparkSession, data_dir: str, table: str = "parcels") -> DataFrame:
+    """How many values, and what share, each column misses. ``table`` may be any Parquet or CSV file in the folder."""
+    return missing.nulls_by_column(read_any_table(spark, data_dir, table))
 
 
-def nulls_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many parcels miss each number of columns."""
-    return missing.nulls_by_row(read_table(spark, data_dir, "parcels"))
+def nulls_by_row(spark: SparkSession, data_dir: str, table: str = "parcels") -> DataFrame:
+    """How many rows miss each number of columns. ``table`` may be any Parquet or CSV file in the folder."""
+    return missing.nulls_by_row(read_any_table(spark, data_dir, table))
 
 
 def prune_missing(
@@ -30,14 +32,16 @@ def prune_missing(
     output_dir: str | None = None,
     column_share: float = 0.5,
     row_share: float = 0.7,
+    table: str = "parcels",
+    key: Sequence[str] = ("parcelid",),
 ) -> DataFrame:
-    """Store the register without its mostly empty columns and rows, and report each kept parcel's fill."""
-    pruned = missing.prune_missing(read_table(spark, data_dir, "parcels"), column_share, row_share)
-    store = named_store(spark, output_dir, "pruned_parcels")
+    """Store a table without its mostly empty columns and rows, and report each kept row's fill by its ``key``."""
+    pruned = missing.prune_missing(read_any_table(spark, data_dir, table), column_share, row_share)
+    store = named_store(spark, output_dir, f"pruned_{table.partition('.')[0]}")
     kept = store.read(store.publish(pruned))
     width = F.lit(len(kept.columns))
     filled = width - missing.missing_in_row(kept)
-    return kept.select("parcelid", width.alias("kept_columns"), filled.alias("filled_columns"))
+    return kept.select(*map(quoted, key), width.alias("kept_columns"), filled.alias("filled_columns"))
 
 
 def property_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from outskirts.functions.sql import quoted
+from outskirts.frames import on_all_cores
+from outskirts.functions.sql import quoted, text
 from outskirts.operators.columnwise import per_column
 
 # A quote inside a field is doubled, and no other character is special.
@@ -32,55 +34,88 @@ EXACT_READ_OPTIONS = {
     "nullValue": "\uffff-null-6f1c0a7e52d94b3c",
 }
 
-_TYPES = {"integer": "bigint", "float": "double", "date": "date", "text": "string"}
+_KINDS = {"bigint": "integer", "decimal(38,0)": "integer", "double": "float", "date": "date", "string": "text"}
 _NUMBER = "[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity|inf)"
 
+# A line is a whole record if each of its fields is either quoted and closed, or does not start with a quote.
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+
+def read_csv_text(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """A CSV file or folder with every column as text. Empty fields and ``NaN`` are null.
 
-    An unnamed first column, as left by tools that save a row label, is called ``row_id``. Pass
-    ``multiline=False`` if no field holds a line break: large files are then split between tasks.
+    An unnamed first column, as left by tools that save a row label, is called ``row_id``. A file whose header differs
+    from the others' is an error. Large files are split between tasks, unless a field holds a line break. One quick
+    scan finds that out; stating ``multiline`` saves it.
     """
-    fields = spark.read.options(**_DIALECT, multiLine=multiline, nullValue="NaN", emptyValue="NaN").csv(path)
-    return fields if "row_id" in fields.columns else fields.withColumnRenamed("_c0", "row_id")
+    if multiline is None:
+        line = F.col("value")
+        multiline = not spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+    options = {**_DIALECT, "multiLine": multiline, "nullValue": "NaN", "emptyValue": "NaN"}
+    fields = spark.read.options(**options).csv(path)
+    names = [("row_id" if name == "_c0" and "row_id" not in fields.columns else name) for name in fields.columns]
+    if len(fields.inputFiles()) > 1:
+        # Spark checks each header against the schema, which must therefore have the names exactly as they are written.
+        first_row = spark.read.options(**options).csv(path, fields.schema, header=False).first()
+        written = [name or "NaN" for name in first_row]
+        if len({name.lower() for name in written}) < len(written):
+            raise ValueError(f"The files in {path} cannot be matched by header, because it repeats a name: {written}")
+        schema = StructType([StructField(name, StringType()) for name in written])
+        fields = spark.read.options(**options).csv(path, schema, enforceSchema=False)
+    return on_all_cores(fields.toDF(*names)) if multiline else fields.toDF(*names)
 
 
 def infer_kinds(fields: DataFrame) -> DataFrame:
     """Per text column, whether all its values are ``integer``, ``float``, ``date`` or just ``text``.
 
-    Every row takes part, in one pass. The column's position and fill come with it.
+    Every row takes part. The column's position comes with it, and its fill once it has that type.
     """
-    positions = {quoted(name): index for index, name in enumerate(fields.columns, start=1)}
+    typed = _with_inferred_types(fields)
+    columns = {quoted(name): (index, _KINDS[kind]) for index, (name, kind) in enumerate(typed.dtypes, start=1)}
 
     def statistics(column: str) -> dict[str, str]:
-        def written_as(pattern: str) -> str:
-            return rf"{column} RLIKE r'\A({pattern})\z'"
-
-        is_date = f"{written_as('[0-9]{4}-[0-9]{2}-[0-9]{2}')} AND try_cast({column} AS date) IS NOT NULL"
+        position, kind = columns[column]
         return {
-            "position": str(positions[column]),
-            "inferred_kind": f"""
-                CASE WHEN count({column}) = 0 THEN 'text'
-                     WHEN every({written_as("[+-]?[0-9]+")}) THEN 'integer'
-                     WHEN every({written_as(_NUMBER)}) THEN 'float'
-                     WHEN count_if({is_date}) = count({column}) THEN 'date'
-                     ELSE 'text' END""",
+            "position": str(position),
+            "inferred_kind": text(kind),
             "n_present": f"count({column})",
             "n_missing": f"count(*) - count({column})",
         }
 
-    return per_column(fields, fields.columns, statistics, label="column_name")
+    return per_column(typed, typed.columns, statistics, label="column_name")
 
 
-def read_csv(spark: SparkSession, path: str, numbers: Sequence[str] = (), multiline: bool = True) -> DataFrame:
-    """A CSV file or folder with the types that :func:`infer_kinds` finds.
+def read_csv(spark: SparkSession, path: str, numbers: Sequence[str] = (), multiline: bool | None = None) -> DataFrame:
+    """A CSV file or folder in which each column has the narrowest type that fits all its values.
 
-    Naming the ``numbers`` saves that pass: they become doubles, null where unreadable, and the rest stays text.
+    Whole numbers beyond 64 bits are decimals, and beyond 38 digits doubles. Naming the ``numbers`` saves the pass that
+    finds the types: they become doubles, null where unreadable, and the rest stays text.
     """
     fields = read_csv_text(spark, path, multiline)
-    if numbers:
-        types = dict.fromkeys(numbers, "double")
-    else:
-        types = {column.column_name: _TYPES[column.inferred_kind] for column in infer_kinds(fields).collect()}
-    return fields.withColumns({name: F.expr(f"try_cast({quoted(name)} AS {types[name]})") for name in types})
+    return _cast(fields, dict.fromkeys(numbers, "double")) if numbers else _with_inferred_types(fields)
+
+
+def _with_inferred_types(fields: DataFrame) -> DataFrame:
+    def narrowest_type(column: str) -> dict[str, str]:
+        def written_as(pattern: str) -> str:
+            return rf"{column} RLIKE r'\A({pattern})\z'"
+
+        def all_fit(pattern: str, kind: str) -> str:
+            return f"count_if({written_as(pattern)} AND try_cast({column} AS {kind}) IS NOT NULL) = count({column})"
+
+        return {
+            "type": f"""
+                CASE WHEN count({column}) = 0 THEN 'string'
+                     WHEN {all_fit("[+-]?[0-9]+", "bigint")} THEN 'bigint'
+                     WHEN every({written_as("[+-]?0*[0-9]{1,38}")}) THEN 'decimal(38,0)'
+                     WHEN every({written_as(_NUMBER)}) THEN 'double'
+                     WHEN {all_fit("[0-9]{4}-[0-9]{2}-[0-9]{2}", "date")} THEN 'date'
+                     ELSE 'string' END"""
+        }
+
+    return _cast(fields, dict(per_column(fields, fields.columns, narrowest_type).collect()))
+
+
+def _cast(fields: DataFrame, types: dict[str, str]) -> DataFrame:
+    return fields.withColumns({name: F.expr(f"try_cast({quoted(name)} AS {kind})") for name, kind in types.items()})

@@ -1,8 +1,13 @@
 """The raw tables that the jobs start from, each stored as ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, StructField, StructType
 
+from outskirts.sources.csv_files import read_csv
 from outskirts.sources.filesystem import Folder
+from outskirts.sources.jdbc import Database
 
 SCHEMAS = {
     "page_hits": """
@@ -52,3 +57,34 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table, from a file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_any_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table, or else the file or folder ``name`` in ``data_dir``: Parquet if it ends so, and otherwise CSV."""
+    if name in SCHEMAS:
+        return read_table(spark, data_dir, name)
+    path = f"{data_dir}/{name}"
+    return spark.read.parquet(path) if name.endswith(".parquet") else read_csv(spark, path)
+
+
+def fetch_table(spark: SparkSession, source: str, name: str, properties: Mapping[str, str] | None = None) -> DataFrame:
+    """A raw table from a folder, or from the database at a ``jdbc:`` address with these connection properties."""
+    if not source.startswith("jdbc:"):
+        return read_table(spark, source, name)
+    first = StructType.fromDDL(SCHEMAS[name])[0]
+    key = first.name if isinstance(first.dataType, IntegralType) else None
+    return in_layout_of(Database(source, properties or {}).read_table(spark, name, key), name)
+
+
+def in_layout_of(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with a raw table's columns and types. A value that does not fit its column's type becomes null."""
+
+    def typed(field: StructField) -> str:
+        value = field.name
+        if isinstance(field.dataType, IntegralType):
+            # Exports often write the whole numbers of a column that has gaps as 14.0.
+            number = f"try_cast({value} AS decimal(38, 18))"
+            value = f"if({number} % 1 = 0, {number}, NULL)"
+        return f"try_cast({value} AS {field.dataType.simpleString()}) AS {field.name}"
+
+    return rows.selectExpr(*map(typed, StructType.fromDDL(SCHEMAS[name])))
