@@ -1,6 +1,7 @@
 """Counting, pruning and filling missing values. Null and NaN are missing; zero and empty text are not."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from outskirts.functions.sql import is_missing, quoted
 from outskirts.operators.columnwise import finite_columns, per_column
 from outskirts.operators.quantiles import exact_quantiles
+from outskirts.scratch import checkpointed_with_totals
 
 
 def missing_in_row(df: DataFrame) -> Column:
@@ -59,6 +61,36 @@ def prune_missing(df: DataFrame, column_share: float = 0.5, row_share: float = 0
     return drop_sparse_rows(drop_sparse_columns(df, column_share), row_share)
 
 
+@dataclass(frozen=True)
+class Gaps:
+    """Which of up to 63 ``columns`` a row misses, as the bits of one column ``_gaps``.
+
+    A column that matters only for being missing need then not be carried through joins and checkpoints.
+    """
+
+    columns: Sequence[str]
+
+    def folded(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Add the gaps of those columns that ``df`` has to any it has noted, and drop all but ``keep``."""
+        fields = (field for field in df.schema if field.name in self.columns)
+        bits = [f"if({is_missing(field)}, {self._mask([field.name])}, 0L)" for field in fields]
+        noted = " | ".join([*bits, "_gaps" if "_gaps" in df.columns else "0L"])
+        return df.selectExpr(*(quoted(name) for name in df.columns if name in keep), f"{noted} AS _gaps")
+
+    def pruned(self, df: DataFrame, column_share: float = 0.5, row_share: float = 0.7) -> tuple[DataFrame, list[str]]:
+        """The rows and the columns that :func:`prune_missing` would keep. One pass checkpoints and counts."""
+        df, n_rows, *n_missing = checkpointed_with_totals(df, *(self.count([name]) for name in self.columns))
+        kept = [name for name, n in zip(self.columns, n_missing) if n_rows - n >= round(column_share * n_rows)]
+        return df.where(f"{self.count(kept)} <= {len(kept) - round(row_share * len(kept))}"), kept
+
+    def count(self, names: Iterable[str]) -> str:
+        """SQL for how many of these columns a row misses."""
+        return f"bit_count(_gaps & {self._mask(names)})"
+
+    def _mask(self, names: Iterable[str]) -> str:
+        return f"{sum(1 << self.columns.index(name) for name in names)}L"
+
+
 def fill_numbers(
     df: DataFrame, medians: Sequence[str] = (), constants: Mapping[str, float] | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """From raw page hits to the clean activity log."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from outskirts.frames import on_all_cores, with_costly_column
 from outskirts.functions.text import contains_any
 from outskirts.functions.times import calendar_fields, parse_local_time
+from outskirts.scratch import scratch_folder
 from outskirts.sources.keyed_table import KeyedTable
 from outskirts.sources.store import named_store
-from outskirts.sources.tables import read_table
+from outskirts.sources.tables import fetch_table, read_table
 
 # A cohort studies data science if its name holds one of these, in this case.
 DATA_SCIENCE_NAMES = ("Ada", "Bayes", "Curie", "Darden", "Easley", "florence")
@@ -48,19 +49,28 @@ def clean_hits(extract: DataFrame, data_science_names: Sequence[str] = DATA_SCIE
     return named.withColumns({**calendar_fields("datetime"), "is_data_science": is_data_science(data_science_names)})
 
 
-def activity_log_extract(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
-    """All hits with their cohort's attributes, from a CSV copy that the first run saves."""
+def activity_log_extract(
+    spark: SparkSession, source: str, cache_dir: str, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """All hits with their cohort's attributes, from a CSV copy that the first run saves in ``cache_dir``.
+
+    ``source`` is a folder of raw tables, or a ``jdbc:`` address with connection ``properties``. Later runs do not
+    read it.
+    """
 
     def extract() -> DataFrame:
-        hits = on_all_cores(read_table(spark, data_dir, "page_hits"), "row_id")
-        return with_cohorts(hits, read_table(spark, data_dir, "cohorts"))
+        hits, cohorts = (fetch_table(spark, source, name, properties) for name in ("page_hits", "cohorts"))
+        return with_cohorts(on_all_cores(hits, "row_id"), cohorts)
 
     return named_store(spark, cache_dir, "activity_log_extract", "csv").read_or_build(extract)
 
 
 def clean_activity_log(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
-    """Every hit of the saved extract with its cohort name, time, calendar fields and data science flag."""
-    return clean_hits(activity_log_extract(spark, data_dir, cache_dir))
+    """Every hit of the saved extract with its cohort name, time, calendar fields and data science flag.
+
+    Without a ``cache_dir`` the extract is made afresh.
+    """
+    return clean_hits(activity_log_extract(spark, data_dir, cache_dir or scratch_folder(spark, "extract")))
 
 
 def live_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:

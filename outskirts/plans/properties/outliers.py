@@ -9,8 +9,7 @@ from outskirts.operators.density.dbscan import MIN_SAMPLES, NOISE, RADIUS, dbsca
 from outskirts.operators.density.reports import inlier_outlier_profile, scale_and_cluster
 from outskirts.operators.scaling import minmax_scale, scaled_names
 from outskirts.operators.sigma import sigma_outliers
-from outskirts.plans.properties.sales import complete_homes, derive_features, live_sales
-from outskirts.scratch import checkpointed
+from outskirts.plans.properties.sales import live_property_features
 
 FEATURES = ("bedrooms", "square_feet", "logerror")
 
@@ -78,5 +77,4 @@ def county_logerror_outliers(spark: SparkSession, data_dir: str, sigmas: float =
 
 def _sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The key and some features of the clean sales, joined and cleaned once for all later passes."""
-    features = derive_features(complete_homes(live_sales(spark, data_dir)))
-    return checkpointed(features.select(*dict.fromkeys([*_SALE, *columns])))
+    return live_property_features(spark, data_dir, list(dict.fromkeys([*_SALE, *columns])))

@@ -1,13 +1,15 @@
 """From the raw register and its transactions to a clean table of home sales with derived features."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.operators.columnwise import finite_columns
-from outskirts.operators.missing import prune_missing
-from outskirts.scratch import checkpointed
+from outskirts.operators.missing import Gaps
+from outskirts.scratch import scratch_folder
 from outskirts.sources.store import named_store
-from outskirts.sources.tables import read_table
+from outskirts.sources.tables import fetch_table, read_table
 
 # Land use codes that are extracted, and those that count as single-unit homes.
 EXTRACTED_LAND_USES = (261, 262, 263, 264, 268, 273, 274, 276, 279)
@@ -61,45 +63,106 @@ _NEEDED = {
     *_READABLE_NAMES,
     *DEFAULTS,
 }
+_TABLES = ("parcels", "parcel_transactions", "property_codes")
+_JOINED_COLUMNS = ("logerror", "transactiondate", *(f"{kind}desc" for kind in CODE_KINDS))
 
 
 def extract_sales(parcels: DataFrame, transactions: DataFrame, codes: DataFrame) -> DataFrame:
     """Located homes with each of their estimate errors, its latest sale date, and their codes in words."""
+    return _with_sales(_located_homes(parcels), transactions, codes)
+
+
+def complete_homes(sales: DataFrame, max_square_feet: float | None = None) -> DataFrame:
+    """The features of the extract's single-unit homes that have, or can be given, a value wherever it matters.
+
+    Which columns matter depends on the data, so this computes ``sales`` now. Extremely valuable homes take
+    part in that decision, and are left out after it. A zero divisor gives a null feature.
+    """
+    return _complete(_single_unit_homes(sales), Gaps(sales.columns), ["*"], max_square_feet)
+
+
+def live_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property extract straight from the raw tables."""
+    return extract_sales(*(read_table(spark, data_dir, name) for name in _TABLES))
+
+
+def live_property_features(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Some columns of the property features, straight from the raw tables. No other value is joined or stored."""
+    parcels, transactions, codes = (read_table(spark, data_dir, name) for name in _TABLES)
+    gaps = Gaps([*parcels.columns, *_JOINED_COLUMNS])
+    keep = [*_NEEDED, *(f"{kind}typeid" for kind in CODE_KINDS)]
+    homes = gaps.folded(_single_unit_homes(_located_homes(parcels)), keep)
+    return _complete(_with_sales(homes, transactions, codes), gaps, columns, None)
+
+
+def property_extract(
+    spark: SparkSession, source: str, cache_dir: str, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The located, sold homes with their decoded attributes, from a CSV copy that the first run saves in ``cache_dir``.
+
+    ``source`` is a folder of raw tables, or a ``jdbc:`` address with connection ``properties``. Later runs do not
+    read it.
+    """
+
+    def extract() -> DataFrame:
+        return extract_sales(*(fetch_table(spark, source, name, properties) for name in _TABLES))
+
+    return named_store(spark, cache_dir, "property_extract", "csv").read_or_build(extract)
+
+
+def property_features(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None, max_square_feet: float | None = None
+) -> DataFrame:
+    """The complete single-unit homes of the saved extract, with derived features.
+
+    Without a ``cache_dir`` the extract is made afresh.
+    """
+    sales = property_extract(spark, data_dir, cache_dir or scratch_folder(spark, "extract"))
+    return complete_homes(sales, max_square_feet)
+
+
+def _located_homes(parcels: DataFrame) -> DataFrame:
     parcels = finite_columns(parcels, [name for name, kind in parcels.dtypes if kind == "double"])
     homes = parcels.where(F.col("propertylandusetypeid").isin(*EXTRACTED_LAND_USES))
+    return homes.dropna(subset=["latitude", "longitude"])
+
+
+def _single_unit_homes(homes: DataFrame) -> DataFrame:
+    return homes.where(F.col("propertylandusetypeid").isin(*SINGLE_UNIT_LAND_USES)).where(
+        f"""bedroomcnt > 0 AND bathroomcnt > 0 AND (unitcnt IS NULL OR unitcnt <= 1)
+            AND calculatedfinishedsquarefeet >= {MIN_SQUARE_FEET}"""
+    )
+
+
+def _with_sales(homes: DataFrame, transactions: DataFrame, codes: DataFrame) -> DataFrame:
     latest = (
         finite_columns(transactions, ["logerror"])
         .groupBy("parcelid", "logerror")
         .agg(F.max("transactiondate").alias("transactiondate"))
     )
     # The sales are shuffled afresh for this join, which lets Spark split a parcel with very many of them.
-    sales = homes.dropna(subset=["latitude", "longitude"]).join(latest, "parcelid")
+    sales = homes.join(latest, "parcelid")
     for kind in CODE_KINDS:
         meanings = codes.where(f"kind = '{kind}'").selectExpr(f"code AS {kind}typeid", f"description AS {kind}desc")
         sales = sales.join(meanings, f"{kind}typeid", "left")
-    return sales.selectExpr(*parcels.columns, "logerror", "transactiondate", *(f"{kind}desc" for kind in CODE_KINDS))
-
+    return sales.selectExpr(*homes.columns, *_JOINED_COLUMNS)
 
-def complete_homes(sales: DataFrame, max_square_feet: float | None = None) -> DataFrame:
-    """The plausible single-unit homes that have, or can be given, a value in every column that matters.
 
-    Which columns matter depends on the data, so this computes ``sales`` now. Extremely valuable homes take
-    part in that decision, and are left out after it.
-    """
-    homes = sales.where(F.col("propertylandusetypeid").isin(*SINGLE_UNIT_LAND_USES)).where(
-        f"""bedroomcnt > 0 AND bathroomcnt > 0 AND (unitcnt IS NULL OR unitcnt <= 1)
-            AND calculatedfinishedsquarefeet >= {MIN_SQUARE_FEET}"""
-    )
-    homes = prune_missing(checkpointed(homes))
-    if lost := sorted(_NEEDED.difference(homes.columns)):
-        raise ValueError(f"Too many homes lack {', '.join(lost)}, which the property features need")
+def _complete(homes: DataFrame, gaps: Gaps, columns: Sequence[str], max_square_feet: float | None) -> DataFrame:
+    """Only the wanted features and the gaps are checkpointed, before the gaps decide which rows stay."""
+    within_caps = F.col("tax_value") < MAX_TAX_VALUE
     if max_square_feet is not None:
-        homes = homes.where(F.col("calculatedfinishedsquarefeet") < max_square_feet)
-    return homes.where(f"taxvaluedollarcnt < {MAX_TAX_VALUE}").drop(*IGNORED_COLUMNS).fillna(DEFAULTS).dropna()
+        within_caps &= F.col("square_feet") < max_square_feet
+    features = _derive_features(gaps.folded(homes, list(_NEEDED)).fillna(DEFAULTS))
+    wanted = features.drop("_gaps").select(*columns).columns
+    rows, kept = gaps.pruned(features.select(*wanted, "_gaps", within_caps.alias("_within_caps")))
+    if lost := sorted(_NEEDED.difference(kept)):
+        raise ValueError(f"Too many homes lack {', '.join(lost)}, which the property features need")
+    required = set(kept).difference(IGNORED_COLUMNS, DEFAULTS)
+    return rows.where(f"_within_caps AND {gaps.count(required)} = 0").select(*wanted)
 
 
-def derive_features(homes: DataFrame) -> DataFrame:
-    """Age, tax, area and price features under readable names. A zero divisor gives null."""
+def _derive_features(homes: DataFrame) -> DataFrame:
     return homes.withColumnsRenamed(_READABLE_NAMES).selectExpr(
         "parcelid",
         "logerror",
@@ -115,23 +178,5 @@ def derive_features(homes: DataFrame) -> DataFrame:
         "try_divide(land_tax_value, lotsizesquarefeet) AS land_dollar_per_sqft",
         "try_divide(bathrooms, bedrooms) AS bath_bed_ratio",
         f"int(regionidcity = {LOS_ANGELES_CITY}) AS cola",
+        "_gaps",
     )
-
-
-def live_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The property extract straight from the raw tables."""
-    tables = ("parcels", "parcel_transactions", "property_codes")
-    return extract_sales(*(read_table(spark, data_dir, name) for name in tables))
-
-
-def property_extract(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
-    """The located, sold homes with their decoded attributes, from a CSV copy that the first run saves."""
-    copy = named_store(spark, cache_dir, "property_extract", "csv")
-    return copy.read_or_build(lambda: live_sales(spark, data_dir))
-
-
-def property_features(
-    spark: SparkSession, data_dir: str, cache_dir: str | None = None, max_square_feet: float | None = None
-) -> DataFrame:
-    """The complete single-unit homes of the saved extract, with derived features."""
-    return derive_features(complete_homes(property_extract(spark, data_dir, cache_dir), max_square_feet))

@@ -15,8 +15,8 @@ def folder() -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition(spark, folder, name):
-    result = JOBS[name](spark, folder)
+def test_job_matches_its_definition(spark, folder, name, tmp_path):
+    result = JOBS[name](spark, folder, str(tmp_path)) if name.endswith("_extract") else JOBS[name](spark, folder)
     plan = physical_plan(result)
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
     assert_matches_sql(result, sql_definition(name), folder)

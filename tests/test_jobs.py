@@ -20,6 +20,7 @@ from outskirts.plans.pages.bands import USER_DAYS, daily_pages, user_activity_ba
 from outskirts.plans.pages.incremental import merge_band_delivery
 from outskirts.plans.properties import register, sales
 from outskirts.plans.web import frequencies, requests
+from outskirts.sources.keyed_table import KeyedTable
 from outskirts.sources.store import named_store
 from outskirts.sources.tables import SCHEMAS, read_table
 from tests.samples import access_line, cohort, hit, page_line
@@ -153,6 +154,23 @@ def test_merged_bands_equal_a_fresh_computation(spark, table, tmp_path):
     assert_rows(extended, [(10, 1), (11, 0), (12, 1), (13, None), (14, None), (15, None)])
 
 
+def test_a_delivery_for_one_user_reads_only_that_users_files(spark, table, tmp_path, monkeypatch):
+    opened, read_matching = [], KeyedTable.read_matching
+
+    def watched(*arguments):
+        rows = read_matching(*arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read_matching", watched)
+    for name, users in {"all": range(100), "one": [7], "other": [8]}.items():
+        lines = table([(page_line(user, 1),) for user in users], "line string")
+        merged = merge_band_delivery(spark, lines, name, str(tmp_path))
+    assert 2 <= len(opened) <= 3 and len(merged.inputFiles()) >= 18
+    changes = merged.where("user_id BETWEEN 6 AND 8").select("user_id", "pages", "pages_before")
+    assert_rows(changes, [(6, 1, 1), (7, 2, 2), (8, 2, 1)])
+
+
 def test_running_statistics_count_each_delivery_once(spark, table, tmp_path):
     deliveries = {"jan": [None], "feb": [1.0, 2.0], "mar": [10.0, math.nan]}
     for name in ("jan", "feb", "feb", "mar", "feb"):
@@ -171,6 +189,33 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, tmp_path):
     assert_rows(spark.read.parquet(saved).groupBy("k").count(), [(2.0, 5), (4.0, 5)])
 
 
+@pytest.mark.parametrize(
+    ("arguments", "columns", "expected"),
+    [
+        (["iqr_outliers", "--multipliers", "3"], ["day", "measure", "value"], [("d9", "cups sold", 90.0)]),
+        (["sigma_outliers", "--columns", "cups sold", "--key", "day"], ["day", "sigma_level"], [("d9", 3)]),
+        (["describe_measurements"], ["measure", "n", "median"], [("cups sold", 10, 5.0), ("price", 1, 0.5)]),
+        (["nulls_by_column"], ["column_name", "number_missing_rows"], [("day", 0), ("cups sold", 0), ("price", 9)]),
+        (["nulls_by_row"], ["num_cols_missing", "num_rows"], [(0, 1), (1, 9)]),
+        (["prune_missing", "--key", "day"], ["day", "kept_columns"], [(f"d{n}", 2) for n in range(10)]),
+    ],
+)
+def test_the_command_line_examines_any_file(spark, tmp_path, arguments, columns, expected):
+    (tmp_path / "mine.csv").write_text("day,cups sold,price\n" + "".join(f"d{n},5,\n" for n in range(9)) + "d9,90,0.5\n")
+    saved = str(tmp_path / "saved")
+    cli.main([*arguments, "--data-dir", str(tmp_path), "--table", "mine.csv", "--save", saved], spark)
+    assert_rows(spark.read.parquet(saved).select(*columns), expected)
+
+
+@pytest.mark.parametrize("job", ["user_band_breaches", "breach_day_drilldown"])
+def test_the_command_line_looks_at_one_user_of_a_log_file(spark, tmp_path, job):
+    days = [*range(1, 21), *[20] * 9]
+    (tmp_path / "a.log").write_text("\n".join(page_line(user, day) for user in (1, 2) for day in days))
+    saved = str(tmp_path / "saved")
+    cli.main([job, "--data-dir", str(tmp_path / "a.log"), "--text-files", "--user", "2", "--save", saved], spark)
+    assert_rows(spark.read.parquet(saved).select("user_id", "date", "pages"), [(2, date(2024, 1, 20), 10)])
+
+
 def test_the_command_line_reads_deliveries_and_inboxes(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.log").write_text(page_line(4242, 1))

@@ -7,14 +7,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from outskirts.plans.activity.log import activity_log_extract
 from outskirts.plans.customers.extract import grocery_extract
-from outskirts.plans.housekeeping import superseded_folders
+from outskirts.plans.housekeeping import current_folders, superseded_folders
 from outskirts.plans.landing import land_raw_csv, land_raw_table
 from outskirts.scratch import scratch_folder, shared_folder
+from outskirts.session import changed_settings
 from outskirts.sources.csv_files import infer_kinds, read_csv, read_csv_text
 from outskirts.sources.jdbc import Database
 from outskirts.sources.keyed_table import REMOVED, KeyedTable
 from outskirts.sources.store import Store
+from outskirts.sources.tables import SCHEMAS
+from tests.samples import cohort, hit
 from tests.support import assert_rows, rows_of
 
 
@@ -65,13 +69,15 @@ def test_publishing_replaces_the_content_and_leaves_other_files_alone(spark, tab
     store.publish(table([("x", 3)], "part string, n int"), partition_by=["part"])
     assert_rows(store.read(), [("x", 3)])
     assert_rows(superseded_folders(spark, str(tmp_path)), [(store.location(first),)])
+    assert_rows(spark.read.parquet(current_folders(spark, str(tmp_path)).first().folder), [(3, "x")])
     assert (tmp_path / "notes.txt").exists()
     with pytest.raises(ValueError, match="label"):
         store.publish(store.read(), "../elsewhere")
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, table, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], snapshot_every=2)
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_keyed_table_follows_a_dictionary_through_snapshots(spark, table, tmp_path, buckets):
+    keyed = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], snapshot_every=2, buckets=buckets)
     merges = [{1: 1, 2: 2, None: 3}, {2: 20, 3: 30}, {1: None, None: 4}, {1: 5}, {}, {None: None, 9: None}]
     expected = {}
     for number, changes in enumerate(merges):
@@ -116,6 +122,33 @@ def test_csv_types_are_decided_by_every_row_of_every_file(spark, tmp_path):
     assert_rows(typed, [(-1, 1500.0, None, "2024-02-30", None, 'a,\n"b"')])
 
 
+def test_whole_numbers_beyond_64_bits_keep_their_value(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"fits,wide,vast\n{2**63 - 1},{10**20 - 1},{10**40}\n1,-2,3\n")
+    assert_rows(read_csv(spark, str(tmp_path)), [(2**63 - 1, 10**20 - 1, 1e40), (1, -2, 3.0)])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_files_with_reordered_headers_are_refused(spark, tmp_path, multiline):
+    for name in ("one.csv", "two.csv"):
+        (tmp_path / name).write_text(",a,b\n0,1,2\n")
+    assert_rows(read_csv(spark, str(tmp_path), multiline=multiline).select("row_id", "b"), [(0, 2)] * 2)
+    (tmp_path / "three.csv").write_text(",b,a\n0,2,1\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv_text(spark, str(tmp_path), multiline).select("a").collect()
+
+
+def test_a_large_file_is_split_between_tasks_unless_a_field_spans_lines(spark, tmp_path):
+    rows = "n,note\n" + '1,"a, ""b"""\n2,5" nail\n' * 5000
+    (tmp_path / "plain.csv").write_text(rows)
+    (tmp_path / "broken.csv").write_text(rows + '3,"two\n4,lines"\n')
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        plain, broken = (read_csv(spark, str(tmp_path / name)) for name in ("plain.csv", "broken.csv"))
+        assert plain.select(F.input_file_block_start()).distinct().count() > 10
+        expected = [(1, 'a, "b"', 5000), (2, '5" nail', 5000)]
+        assert_rows(plain.groupBy("n", "note").count(), expected)
+        assert_rows(broken.groupBy("n", "note").count(), [*expected, (3, "two\n4,lines", 1)])
+
+
 @pytest.fixture
 def database(spark) -> Database:
     """An empty database inside the test's own process."""
@@ -140,6 +173,21 @@ def test_a_later_extract_does_not_contact_the_database(spark, table, database, t
     assert_rows(grocery_extract(spark, Database("jdbc:nowhere"), str(tmp_path)), [(1, 7), (2, None)])
 
 
+def test_two_queries_never_share_a_copy(spark, table, database, tmp_path):
+    table([(1,), (2,)], "customer_id bigint").write.jdbc(database.url, "grocery_customers")
+    for wanted in (1, 2):
+        query = f'SELECT * FROM grocery_customers WHERE "customer_id" = {wanted}'
+        assert_rows(grocery_extract(spark, database, str(tmp_path), query=query), [(wanted,)])
+
+
+def test_an_extract_may_come_straight_from_a_database(spark, table, database, tmp_path):
+    for name, rows in {"page_hits": [hit(1), hit(9, cohort_id=5)], "cohorts": [cohort(1, "Ada")]}.items():
+        table(rows, SCHEMAS[name]).coalesce(1).write.jdbc(database.url, name)
+    for source in (database.url, "jdbc:nowhere"):
+        extract = activity_log_extract(spark, source, str(tmp_path))
+        assert_rows(extract.select("row_id", "name"), [(1, "Ada"), (9, None)])
+
+
 def test_a_landed_table_has_the_declared_layout_and_is_not_overwritten(spark, table, database, tmp_path):
     table([("Basement", 7, "story")], "description string, code bigint, kind string").write.jdbc(database.url, "codes")
     arguments = spark, database, "property_codes", str(tmp_path), "SELECT * FROM codes"
@@ -150,7 +198,7 @@ def test_a_landed_table_has_the_declared_layout_and_is_not_overwritten(spark, ta
 
 def test_a_csv_export_lands_with_its_row_labels_and_exact_ids(spark, tmp_path):
     header = ",date,time,endpoint,user_id,cohort_id,ip,slack"
-    lines = [header, f"0,2024-01-01,09:00:00,/,{2**63 - 1},14.0,a,#x", "1,,,,,?,,"]
+    lines = [header, f"0,2024-01-01,09:00:00,/,{2**63 - 1},14.0,a,#x", "1,,,,14.7,?,,"]
     (tmp_path / "export.csv").write_text("\n".join(lines))
     renames = {"date": "hit_date", "time": "hit_time"}
     landed = land_raw_csv(spark, str(tmp_path / "export.csv"), "page_hits", str(tmp_path), renames)
