@@ -116,19 +116,19 @@ def _units(points: DataFrame, space: Space, radius: str, min_samples: str) -> tu
     The numbers of all units and of the dense ones come with it.
     """
     summary = *_pooled(), space.box()
-    cells, n_cells = checkpointed_with_totals(
+    cells, n_cells, n_dense = checkpointed_with_totals(
         points.groupBy(*_PLACE)
         .agg(*summary)
-        .selectExpr("*", "monotonically_increasing_id() AS cell", f"weight >= {min_samples} AS is_dense")
+        .selectExpr("*", "monotonically_increasing_id() AS cell", f"weight >= {min_samples} AS is_dense"),
+        "is_dense",
     )
+    reach = f"{radius} * {radius} AS reach"
+    if n_dense == n_cells:
+        return cells.selectExpr("*", "cell AS unit", reach), n_cells, n_dense
     sparse = cells.where("NOT is_dense").selectExpr(*_PLACE, "cell", "is_dense")
     sparse_points = attach(points, sparse, _PLACE, at_most=n_cells).groupBy(*sparse.columns, "point").agg(*summary)
-    return checkpointed_with_totals(
-        cells.where("is_dense")
-        .unionByName(sparse_points.drop("point"))
-        .selectExpr("*", "monotonically_increasing_id() AS unit", f"{radius} * {radius} AS reach"),
-        "is_dense",
-    )
+    units = cells.where("is_dense").unionByName(sparse_points.drop("point"))
+    return checkpointed_with_totals(units.selectExpr("*", "monotonically_increasing_id() AS unit", reach), "is_dense")
 
 
 def _neighbourhoods(points: DataFrame, units: DataFrame, n_units: int, n_dense: int, space: Space) -> DataFrame:
@@ -142,28 +142,27 @@ def _neighbourhoods(points: DataFrame, units: DataFrame, n_units: int, n_dense:
     spread = with_room_for(places, most_visits)
     partly = f"b.is_dense AND {space.farthest('a.box.member', 'b.box')} > a.reach"
     is_sure = f"{space.distance('a.box.member', 'b.box.member')} <= a.reach AS is_sure"
-    whole = (
+    reached = (
         space.nearby(spread, places, n_units)
         .where(f"if(a.is_dense, b.is_dense, NOT ({partly}))")
         .selectExpr("a.unit", "b.unit AS other", "b.weight", is_sure)
     )
 
-    # A sparse point that reaches part of a dense cell visits that cell's rows where they lie.
-    visits = (
-        space.nearby(spread.where("NOT is_dense"), places.where("is_dense"), n_dense)
-        .where(partly)
-        .selectExpr("b.group", "b.grid", "a.unit", "b.unit AS other", "a.box.member AS visitor", "a.reach")
-    )
-    counted = (
-        attach(points, visits, _PLACE, at_most=most_visits)
-        .where(f"{space.distance('visitor', 'point')} <= reach")
-        .groupBy("unit", "other")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("true AS is_sure"))
-    )
-    return (
-        whole.union(counted)
-        .groupBy("unit")
-        .agg(F.expr("sum(weight) AS rows_in_reach"), F.expr("collect_list(struct(other, is_sure)) AS neighbours"))
+    if 0 < n_dense < n_units:
+        # A sparse point that reaches part of a dense cell visits that cell's rows where they lie.
+        visits = (
+            space.nearby(spread.where("NOT is_dense"), places.where("is_dense"), n_dense)
+            .where(partly)
+            .selectExpr("b.group", "b.grid", "a.unit", "b.unit AS other", "a.box.member AS visitor", "a.reach")
+        )
+        reached = reached.union(
+            attach(points, visits, _PLACE, at_most=most_visits)
+            .where(f"{space.distance('visitor', 'point')} <= reach")
+            .groupBy("unit", "other")
+            .agg(F.expr("sum(weight) AS weight"), F.expr("true AS is_sure"))
+        )
+    return reached.groupBy("unit").agg(
+        F.expr("sum(weight) AS rows_in_reach"), F.expr("collect_list(struct(other, is_sure)) AS neighbours")
     )
 
 

@@ -83,8 +83,12 @@ def weighted_moments(observed: DataFrame, span: float, idle_rows: bool, long_sil
     value 0, and gets a row if ``idle_rows`` is true. ``long_silences`` spends one more shuffle of the observed
     steps on dividing those rows between tasks.
     """
-    if span <= 1:
-        raise ValueError(f"span must exceed 1, not {span}")
+    if span < 1:
+        raise ValueError(f"span must be at least 1, not {span}")
+    if span == 1:
+        # Only the latest step has weight, so it is its own mean and has no spread. Any span gives the same steps.
+        steps = weighted_moments(observed, 2, idle_rows, long_silences)
+        return steps.withColumns({"deviation": F.lit(0.0), "std": F.expr("double(NULL)")})
     weights = _Weights(2 / (span + 1))
     within = _within_blocks(observed, weights)
     stretches = within.join(_block_links(within, weights), ["series", "block"], "left").selectExpr(

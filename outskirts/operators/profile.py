@@ -9,7 +9,8 @@ from outskirts.frames import literal_rows
 from outskirts.functions.sql import quoted, text
 from outskirts.operators.columnwise import finite_columns, per_column
 from outskirts.operators.frequency import value_counts
-from outskirts.operators.quantiles import exact_quantiles
+from outskirts.operators.quantiles import exact_quantiles, sortable
+from outskirts.scratch import checkpointed
 
 
 def first_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
@@ -40,7 +41,7 @@ def schema_profile(df: DataFrame) -> DataFrame:
 def describe_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles per group and ``measure``.
 
-    Only finite values count. ``df`` is read several times, so checkpoint it if it is costly.
+    Only finite values count. ``df`` is read twice, and more often if a group has very many distinct values.
     """
 
     def statistics(column: str) -> dict[str, str]:
@@ -51,10 +52,11 @@ def describe_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
             "std": f"if({is_constant}, 0, stddev_samp({column}))",
             "min_value": f"min({column})",
             "max_value": f"max({column})",
+            "sortable": sortable(df, column),
         }
 
-    moments = per_column(finite_columns(df, columns), columns, statistics, by)
-    described = moments.join(exact_quantiles(df, columns, by=by), [*by, "measure"], "left")
+    moments = checkpointed(per_column(finite_columns(df, columns), columns, statistics, by))
+    described = moments.join(exact_quantiles(df, columns, by=by, extents=moments), [*by, "measure"], "left")
     return described.select(*by, "measure", "n", "mean", "std", "min_value", "q1", "median", "q3", "max_value")
 
 

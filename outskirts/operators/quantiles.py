@@ -29,11 +29,15 @@ def exact_quantiles(
     quantiles: Mapping[str, float] = QUARTILES,
     by: Sequence[str] = (),
     weight: str | None = None,
+    extents: DataFrame | None = None,
 ) -> DataFrame:
     """Named quantiles of the finite values, one row per group and ``measure`` that has any.
 
     Quantile p is interpolated linearly at zero-based position ``p * (n - 1)``. ``weight`` names a column
     that says how many rows each row stands for. Rows with a null in ``by`` belong to no group.
+
+    A first scan chooses each group's method. A caller that aggregates the columns anyway can save it by passing
+    ``extents``: per group and measure, ``n``, ``min_value``, ``max_value`` and :func:`sortable`.
     """
     if not all(0 <= p <= 1 for p in quantiles.values()):
         raise ValueError(f"Quantiles must lie between 0 and 1: {dict(quantiles)}")
@@ -47,19 +51,28 @@ def exact_quantiles(
         position, below, above = f"{double(p)} * (n - 1)", f"_below{index}", f"_above{index}"
         ranks |= {below: f"floor({position})", above: f"ceil({position})"}
         results.append(f"{below} + ({above} - {below}) * ({position} - floor({position})) AS {quoted(name)}")
-    selected = order_statistics(values, [*by, "measure"], ranks, weight="_weight")
+    selected = order_statistics(values, [*by, "measure"], ranks, "_weight", extents)
     return selected.selectExpr(*map(quoted, by), "measure", *results)
 
 
+def sortable(df: DataFrame, column: str) -> str:
+    """The SQL aggregate for whether a group has so few distinct values that one task may sort them."""
+    return f"approx_count_distinct({column}, 0.2) <= {limits.task_rows(df)}"
+
+
 def order_statistics(
-    values: DataFrame, by: Sequence[str], ranks: Mapping[str, str], weight: str = "1L"
+    values: DataFrame, by: Sequence[str], ranks: Mapping[str, str], weight: str = "1L", extents: DataFrame | None = None
 ) -> DataFrame:
     """Per group, its size ``n`` and the ``value`` at each named rank.
 
     A rank counts from 0 and is a SQL expression of ``n``. Values must be finite doubles and keys non-null.
     """
     values = values.selectExpr(*map(quoted, by), "value", f"{weight} AS _weight")
-    extents = values.groupBy(*by).agg(*_extent(limits.task_rows(values)))
+    if extents is None:
+        extents = values.groupBy(*by).agg(*_extent(values))
+    else:
+        names = {"n": "_size", "min_value": "_low", "max_value": "_high", "sortable": "_sortable"}
+        extents = extents.select(*by, *names).withColumnsRenamed(names)
     large, n_large = checkpointed_with_totals(extents.where("NOT _sortable"))
     if n_large:
         most_slices = n_large * len(ranks)
@@ -85,12 +98,12 @@ def order_statistics(
     )
 
 
-def _extent(sort_limit: int) -> list[Column]:
+def _extent(values: DataFrame) -> list[Column]:
     return [
         F.expr("sum(_weight) AS _size"),
         F.expr("min(value) AS _low"),
         F.expr("max(value) AS _high"),
-        F.expr(f"approx_count_distinct(value, 0.2) <= {sort_limit} AS _sortable"),
+        F.expr(f"{sortable(values, 'value')} AS _sortable"),
     ]
 
 
@@ -111,7 +124,7 @@ def _narrow(
             attach(values, wide, by, at_most=most_slices)
             .where("value BETWEEN _low AND _high")
             .groupBy(*by, "n", "_before", bucket)
-            .agg(*_extent(limits.task_rows(values)))
+            .agg(*_extent(values))
             .withColumn("_before", F.col("_before") + earlier)
             .where(holds_a_rank),
             "NOT _sortable",

@@ -3,15 +3,17 @@
 Only finite values count, and standard deviations have divisor n. A constant column has no z-scores.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from outskirts.frames import literal_rows
-from outskirts.functions.sql import TOLERANCE, double, finite, quoted
+from outskirts.functions.sql import TOLERANCE, double, finite, quoted, text
 from outskirts.operators.columnwise import finite_columns, long_values, per_column
 from outskirts.operators.joins import attach, with_statistics
+from outskirts.scratch import checkpointed
 
 # The 95th percentile of the chi-squared distribution with two degrees of freedom.
 JARQUE_BERA_LIMIT = 5.991
@@ -112,32 +114,55 @@ def sigma_clip(df: DataFrame, columns: Sequence[str], sigmas: float = 3) -> Data
     """Repeat the sigma rule on what it leaves until it removes nothing, so large outliers hide no others.
 
     One row per ``measure``: the number of ``rounds`` that removed something, ``n_kept``, ``n_removed`` and
-    the moments of the kept values. These always form one interval, so each repetition is a single scan
-    that shuffles and stores no rows.
+    the moments of the kept values. ``df`` is scanned once, to count equal values. The kept ones always form one
+    interval, so each repetition is a small aggregate of those counts.
     """
     if sigmas <= 1 + TOLERANCE:
         raise ValueError(f"sigmas must exceed 1, or every value could be removed; got {sigmas}")
+    counts = checkpointed(long_values(df, columns).groupBy("measure", "value").count())
     history = {name: [] for name in columns}
-    kept = {name: finite(name) for name in columns}
-    while kept:
-        candidates = df.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in kept.items()))
-        found = per_column(candidates, list(kept), moment_aggregates).collect()
-        kept = {}
-        for now in found:
-            history[now.measure].append(now)
-            if not now.std:
+    pending = dict.fromkeys(columns, ("true", 0.0))
+    while pending:
+        asked, pending = pending, {}
+        for now in _counted_moments(counts, asked):
+            kept, centre = asked[now.measure]
+            if now.min_value < now.max_value and math.inf > abs(now.mean - centre) > 100 * now.std:
+                # Squares about so distant a centre have lost digits. The mean just found is a better one.
+                pending[now.measure] = kept, now.mean
                 continue
+            history[now.measure].append(now)
             farthest = max(now.max_value - now.mean, now.mean - now.min_value)
-            if farthest / now.std + TOLERANCE >= sigmas:
-                value = f"double({quoted(now.measure)})"
-                inside = f"{value} BETWEEN {double(now.min_value)} AND {double(now.max_value)}"
-                removed = reaches(f"({value} - {double(now.mean)}) / {double(now.std)}", sigmas)
-                kept[now.measure] = f"if({inside} AND NOT {removed}, {value}, NULL)"
+            if now.std and farthest / now.std + TOLERANCE >= sigmas:
+                inside = f"value BETWEEN {double(now.min_value)} AND {double(now.max_value)}"
+                removed = reaches(f"(value - {double(now.mean)}) / {double(now.std)}", sigmas)
+                pending[now.measure] = f"{inside} AND NOT {removed}", now.mean
 
-    def summary(passes: list) -> tuple:
-        name, n, *kept_moments = passes[-1]
-        return name, len(passes) - 1, n, passes[0].n - n, *kept_moments
+    def summary(name: str) -> tuple:
+        if not history[name]:
+            return name, 0, 0, 0, None, None, None, None
+        _, n, *kept_moments = history[name][-1]
+        return name, len(history[name]) - 1, n, history[name][0].n - n, *kept_moments
 
     schema = """measure string, rounds int, n_kept bigint, n_removed bigint, mean double, std double,
                 min_value double, max_value double"""
-    return literal_rows(df.sparkSession, map(summary, history.values()), schema)
+    return literal_rows(df.sparkSession, map(summary, history), schema)
+
+
+def _counted_moments(counts: DataFrame, wanted: Mapping[str, tuple[str, float]]) -> list[Row]:
+    """The :func:`moments` of each wanted measure's values that meet its condition, summed about its centre."""
+    kept = " ".join(f"WHEN {text(name)} THEN {condition}" for name, (condition, _) in wanted.items())
+    centres = " ".join(f"WHEN {text(name)} THEN {double(centre)}" for name, (_, centre) in wanted.items())
+    offset, squares = (f"sum(count * pow(value - centre, {power})) / sum(count)" for power in (1, 2))
+    return (
+        counts.where(f"CASE measure {kept} END")
+        .withColumn("centre", F.expr(f"CASE measure {centres} END"))
+        .groupBy("measure")
+        .agg(
+            F.expr("sum(count) AS n"),
+            F.expr(f"if(min(value) = max(value), min(value), min(centre) + {offset}) AS mean"),
+            F.expr(f"if(min(value) = max(value), 0, sqrt(greatest({squares} - pow({offset}, 2), 0))) AS std"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+        )
+        .collect()
+    )

@@ -104,3 +104,8 @@ def test_the_input_is_read_once(spark, table, tmp_path):
     bands = bollinger_bands(counts, SERIES)
     bands.collect()
     assert physical_plan(bands).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_with_span_one_each_day_is_its_own_mean_and_has_no_bands(table):
+    bands = bollinger_bands(observed(table, {"a": [2, 0, 4]}), SERIES, span=1)
+    assert_rows(bands.select("n", "midband", "ub", "pct_b"), [(n, float(n), None, None) for n in (2, 0, 4)])

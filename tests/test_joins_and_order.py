@@ -27,6 +27,14 @@ def test_copies_of_one_row_are_spread_over_tasks(spark):
     assert sum(sizes) == 6400 and max(sizes) < 1600
 
 
+def test_a_key_that_sits_in_one_partition_is_spread_over_tasks(spark):
+    rows = spark.range(6400).selectExpr("if(id % 2 = 0, 0, id) AS k", "id AS _salt", "map(1, 2) AS extra")
+    with changed_settings(spark, {limits.BROADCAST_BYTES: 0, limits.TASK_ROWS: 100, **NO_COALESCING}):
+        joined = attach(rows.repartition("k"), spark.range(6400).toDF("k"), ["k"])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert joined.columns == rows.columns and sum(sizes) == 6400 and max(sizes) < 1600
+
+
 def test_a_lookup_is_measured_in_bytes(spark, table):
     rows = spark.range(10).toDF("k")
     with changed_settings(spark, {limits.BROADCAST_BYTES: 1000}):

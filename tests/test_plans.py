@@ -5,7 +5,9 @@ import re
 import pytest
 
 from outskirts.cli import find_jobs
-from outskirts.plans.properties.sales import extract_sales
+from outskirts.operators.profile import describe_numbers
+from outskirts.operators.sigma import sigma_clip
+from outskirts.plans.properties.sales import extract_sales, live_property_features
 from outskirts.session import changed_settings
 from outskirts.sources.tables import read_table
 from tests.support import data_dir, physical_plan
@@ -44,6 +46,35 @@ def test_row_by_row_jobs_do_not_shuffle(spark, job):
     assert "Exchange hashpartitioning" not in plan_of(spark, job)
 
 
+def test_property_jobs_join_and_checkpoint_only_the_values_they_use(spark, monkeypatch):
+    frame = type(spark.range(0))
+    stored, checkpoint = [], frame.checkpoint
+
+    def watched(df):
+        stored.append(df)
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    live_property_features(spark, data_dir("sf0.001"), ["parcelid", "square_feet"])
+    assert [df.columns for df in stored] == [["parcelid", "square_feet", "_gaps", "_within_caps"]]
+    above_the_join = physical_plan(stored[0]).partition("Join [parcelid")[0]
+    assert "propertyzoningdesc" not in above_the_join and "regionidzip" not in above_the_join
+
+
+@pytest.mark.parametrize(("operator", "scans"), [(sigma_clip, 1), (describe_numbers, 2)])
+def test_the_rows_are_not_read_again_and_again(spark, operator, scans):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 100, 1, 1).selectExpr("pow(1.5, id) AS x")
+    operator(rows.mapInArrow(counted, rows.schema), ["x"]).collect()
+    assert n_read.value == 100 * scans
+
+
 def test_a_parcel_with_very_many_sales_is_split_between_tasks(spark):
     parcels, codes = (read_table(spark, data_dir("sf0.001"), name) for name in ("parcels", "property_codes"))
     home = parcels.where("propertylandusetypeid = 261 AND latitude + longitude IS NOT NULL").first().parcelid

@@ -184,3 +184,9 @@ def test_impossible_parameters_are_refused(spark):
         exact_quantiles(spark.range(1), ["id"], {"q": 25})
     with pytest.raises(ValueError, match="exceed 1"):
         sigma.sigma_clip(spark.range(1), ["id"], 1)
+
+
+def test_clipping_keeps_its_precision_far_from_zero_and_after_a_gross_outlier(table):
+    values = 1e9 + np.arange(50) / 8
+    clipped = sigma.sigma_clip(table([(x,) for x in [*values, *values, 1e30]], "x double"), ["x"])
+    assert_rows(clipped, [("x", 1, 100, 1, values.mean(), values.std(), values[0], values[-1])])
