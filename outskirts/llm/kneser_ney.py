@@ -19,13 +19,17 @@ _DISCOUNT = 0.75
 # The G statistic at which own and shared counts weigh the same. Chance reaches it once in a thousand times.
 _EVEN_EVIDENCE = 10.83
 
+# Rates within this factor count as equal. With enough text any difference in topic or language would be significant.
+_TOLERATED_RATIO = 2.0
+
 
 @dataclass(frozen=True)
 class Counts:
     """What the models are estimated from. An expression counts once per document.
 
     Per word: its hash, its ``documents``, its distinct ``predecessors``, and ``n_uses``, the count of all its bigrams,
-    listed or not. Per listed bigram: the places of its two words, and its ``pair_documents``.
+    listed or not. Per listed bigram: the places of its two words, its ``pair_documents``, and its ``variety``, which is
+    the number of distinct words before it per document: near 0 if all its documents copy one passage, and at most 1.
     """
 
     n_documents: np.ndarray
@@ -36,6 +40,7 @@ class Counts:
     firsts: np.ndarray
     seconds: np.ndarray
     pair_documents: np.ndarray
+    variety: np.ndarray
 
 
 class ClassModels:
@@ -43,18 +48,17 @@ class ClassModels:
 
     def __init__(self, counts: Counts):
         # Copies of one document inflate its words' documents, and one long document their predecessors.
-        own = np.minimum(
-            _own_share(counts.documents, counts.n_documents),
-            _own_share(counts.predecessors, counts.predecessors.sum(axis=0)),
-        )
+        sizes = counts.predecessors.sum(axis=0)
+        own = np.minimum(_own_share(counts.documents, counts.n_documents), _own_share(counts.predecessors, sizes))
         shared = np.append(counts.predecessors.sum(axis=1), len(counts.words))[:, None] + 1
         shared = shared / shared.sum()
-        continuations = _blended(counts.predecessors, own)
+        continuations = _blended(counts.predecessors, own, sizes)
         unigram = np.maximum(continuations - _DISCOUNT, 0) / (continuations.sum(axis=0) + 1)
         unigram = np.vstack([unigram, [0, 0]]) + (1 - unigram.sum(axis=0)) * shared
 
-        own = np.maximum(_own_share(counts.pair_documents, counts.n_documents), own[counts.seconds])
-        pairs = _blended(counts.pair_documents, own)
+        independent = counts.pair_documents * counts.variety[:, None]
+        own = np.maximum(counts.variety * _own_share(independent, counts.n_documents), own[counts.seconds])
+        pairs = _blended(counts.pair_documents, own, sizes)
         listed = _per_context(counts.pair_documents, counts).sum(axis=1)
         totals = _per_context(pairs, counts) + np.maximum(np.append(counts.n_uses, 0) - listed, 1)[:, None]
         bigram = np.maximum(pairs - _DISCOUNT, 0) / totals[counts.firsts]
@@ -80,17 +84,17 @@ class ClassModels:
 
 def _own_share(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """From 0 to 1, how clearly each row's two counts are out of proportion with the ``sizes`` of the classes."""
-    observed = np.hstack([counts, sizes - counts])
-    rate = counts.sum(axis=1, keepdims=True) / max(sizes.sum(), 1)
-    expected = np.hstack([rate * sizes, (1 - rate) * sizes])
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    evidence = 2 * (observed * np.log(ratios)).sum(axis=1)
+    total = counts.sum(axis=1)
+    least, most = (sizes[1] / max(sizes[1] + sizes[0] * _TOLERATED_RATIO**power, 1) for power in (1, -1))
+    toxic = np.clip(counts[:, 1], least * total, most * total)
+    ratios = np.divide(counts, np.stack([total - toxic, toxic], axis=1), out=np.ones(counts.shape), where=counts > 0)
+    evidence = 2 * (counts * np.log(ratios)).sum(axis=1)
     return 1 / (1 + np.exp((_EVEN_EVIDENCE - evidence) / 2))
 
 
-def _blended(counts: np.ndarray, own: np.ndarray) -> np.ndarray:
+def _blended(counts: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Each class's counts, scaled to the size of both classes together, and mixed with the shared counts."""
-    scaled = counts * counts.sum() / np.maximum(counts.sum(axis=0), 1)
+    scaled = counts * sizes.sum() / np.maximum(sizes, 1)
     return own[:, None] * scaled + ((1 - own) * counts.sum(axis=1))[:, None]
 
 

@@ -87,10 +87,11 @@ def _counts_per_view(sample: DataFrame, training: Training) -> Iterator[Counts]:
         sums = (" + ".join(f"n{fold}_{label}" for fold in view) for view in _VIEWS for label in (0, 1))
         return f"array({', '.join(f'int({template.format(total)})' for total in sums)})"
 
-    cells = [F.expr(f"sum(if(fold = {f} AND label = {c}, n, 0)) AS n{f}_{c}") for f in _FOLDS for c in (0, 1)]
-    (sizes,) = sample.withColumn("n", F.lit(1)).agg(*cells).selectExpr(per_view("coalesce({}, 0)")).first()
-    expressions = sample.mapInArrow(_expressions, "fold int, label int, context bigint, word bigint, n bigint")
-    counted = checkpointed(expressions.groupBy("context", "word").agg(F.sum("n").alias("n"), *cells))
+    cells = [F.expr(f"count_if(fold = {f} AND label = {c}) AS n{f}_{c}") for f in _FOLDS for c in (0, 1)]
+    (sizes,) = sample.agg(*cells).selectExpr(per_view("{}")).first()
+    expressions = sample.mapInArrow(_expressions, "fold int, label int, context bigint, word bigint, before bigint")
+    preceding = F.expr("bit_or(shiftleft(1L, int(before & 63))) AS preceding")
+    counted = checkpointed(expressions.groupBy("context", "word").agg(F.count("*").alias("n"), preceding, *cells))
     words = counted.groupBy("word").agg(
         F.expr("sum(if(context IS NULL, n, 0)) AS n"),
         F.expr("sum(if(context IS NULL, 0, n)) AS n_uses"),
@@ -99,7 +100,10 @@ def _counts_per_view(sample: DataFrame, training: Training) -> Iterator[Counts]:
     )
     words = words.where("n > 1").orderBy(F.desc("n"), "word").limit(training.max_words).toArrow()
     pairs = counted.where("context IS NOT NULL AND n > 1").orderBy(F.desc("n"), "context", "word")
-    pairs = pairs.limit(training.max_bigrams).selectExpr("context", "word", f"{per_view('{}')} AS documents").toArrow()
+    # Linear counting estimates the distinct words before a bigram from the bits that they have set.
+    variety = "least(1, -64 * ln(1 - bit_count(preceding) / 64) / n) AS variety"
+    pairs = pairs.limit(training.max_bigrams).selectExpr("context", "word", f"{per_view('{}')} AS documents", variety)
+    pairs = pairs.toArrow()
 
     for view, folds in enumerate(_VIEWS):
         documents, predecessors, pair_documents = (
@@ -119,6 +123,7 @@ def _counts_per_view(sample: DataFrame, training: Training) -> Iterator[Counts]:
             firsts=firsts[listed],
             seconds=seconds[listed],
             pair_documents=pair_documents[listed],
+            variety=pairs["variety"].to_numpy()[listed],
         )
 
 
@@ -147,19 +152,19 @@ def _calibrate(ratios: np.ndarray, labels: np.ndarray, class_sizes: Sequence[int
 
 
 def _expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each fold and class each bigram occurs, and, with a null context, each word."""
-    keys = ["fold", "label", "context", "word"]
+    """Each document's distinct bigrams, with one word found ``before`` each, and its words, with a null context."""
     for batch in small_batches(batches):
         words = folded_words(batch["text"])
         hashes, owners = words.hashes().view(np.int64), words.owners
-        inner = np.flatnonzero(np.diff(owners) == 0)
-        singles = pa.table({"text": owners, "context": pa.nulls(len(owners), pa.int64()), "word": hashes})
-        pairs = pa.table({"text": owners[inner], "context": hashes[inner], "word": hashes[inner + 1]})
-        found = pa.concat_tables([singles, pairs]).group_by(singles.column_names, use_threads=False).aggregate([])
-        for name in ("fold", "label"):
-            found = found.append_column(name, batch[name].take(found["text"]))
-        counted = found.group_by(keys, use_threads=False).aggregate([("text", "count")])
-        yield from counted.select([*keys, "text_count"]).rename_columns([*keys, "n"]).to_batches()
+        contexts = words.previous(hashes, 0)
+        rows = pa.table({"text": owners, "context": contexts, "word": hashes, "before": words.previous(contexts, 0)})
+        pairs = rows.filter(np.diff(owners, prepend=-1) == 0)
+        singles = rows.set_column(1, "context", pa.nulls(len(rows), pa.int64()))
+        grouped = pa.concat_tables([pairs, singles]).group_by(["text", "context", "word"], use_threads=False)
+        for found in grouped.aggregate([("before", "min")]).to_batches():
+            classes = {name: batch[name].take(found["text"]) for name in ("fold", "label")}
+            expression = {"context": found["context"], "word": found["word"], "before": found["before_min"]}
+            yield pa.record_batch(classes | expression)
 
 
 def _log_ratios(models: ClassModels, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
