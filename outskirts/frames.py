@@ -42,7 +42,9 @@ def on_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
     Without a key to hash, Spark has to sort the rows first so that a retry deals them out the same way.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    # Counting partitions runs any shuffle in the plan, so large inputs are told by their files.
+    is_tiny = len(scan.inputFiles()) < cores and 2 * scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, *unique_key) if is_tiny else scan
 
 
 def most_tasks(df: DataFrame) -> int:

@@ -1,8 +1,8 @@
 """Isolation forest (Liu, Ting and Zhou, 2008): rows that few random cuts set apart are outliers.
 
 The cuts divide the space that the whole table spans, and every row is counted in every tree. Unlike trees grown on
-samples, the forest thus knows how far out the farthest rows lie. It needs no radius, and its cost does not grow with the
-number of features.
+samples, the forest thus knows how far out the farthest rows lie. It needs no radius, and its cost does not grow with
+the number of features.
 """
 
 import sys

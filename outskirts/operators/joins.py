@@ -17,7 +17,12 @@ _MAX_HOT_KEYS = 10_000
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    at_most: int | None = None,
+    reused: bool = False,
 ) -> DataFrame:
     """Join ``lookup`` to ``rows`` with an inner, left, semi or anti join.
 
@@ -25,16 +30,20 @@ def attach(
     sides are shuffled, and each frequent key is salted over as many tasks as its rows need.
 
     ``at_most`` is a proven bound on the row count of a lookup of numbers. If it is low enough, the
-    measurement is skipped and the join stays lazy.
+    measurement is skipped and the join stays lazy. A result that is ``reused`` is checkpointed if it took a
+    shuffle, which each use would otherwise repeat.
     """
     keys = list(keys)
     limit = limits.broadcast_bytes(rows)
     if at_most is None or at_most * _NUMERIC_ROW_BYTES > limit:
         row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in lookup.schema)
         lookup, _, size = checkpointed_with_totals(lookup, row_bytes)
-        if size > limit:
+        if size > limit and rows.isStreaming:
             # A stream's frequent keys cannot be known in advance.
-            return rows.join(lookup, keys, how) if rows.isStreaming else _salted_join(rows, lookup, keys, how)
+            return rows.join(lookup, keys, how)
+        if size > limit:
+            joined = _salted_join(rows, lookup, keys, how)
+            return checkpointed(joined) if reused else joined
     return rows.join(F.broadcast(lookup), keys, how)
 
 

@@ -75,7 +75,8 @@ def order_statistics(
         extents = extents.select(*by, *names).withColumnsRenamed(names)
     large, n_large = checkpointed_with_totals(extents.where("NOT _sortable"))
     if n_large:
-        most_slices = n_large * len(ranks)
+        # A row count says nothing about the size of keys that come from the data, so those are measured.
+        most_slices = n_large * len(ranks) if list(by) == ["measure"] else None
         slices = _narrow(values, large, by, ranks, most_slices)
         values = attach(values, slices, by, "left", most_slices)
         values = values.where("_low IS NULL OR value BETWEEN _low AND _high")
@@ -108,7 +109,7 @@ def _extent(values: DataFrame) -> list[Column]:
 
 
 def _narrow(
-    values: DataFrame, large: DataFrame, by: Sequence[str], ranks: Mapping[str, str], most_slices: int
+    values: DataFrame, large: DataFrame, by: Sequence[str], ranks: Mapping[str, str], most_slices: int | None
 ) -> DataFrame:
     """Sortable ranges ``_low`` to ``_high`` around the ranks, with the number of values ``_before`` each."""
     # Halving avoids overflow, and a bucket of its own for the maximum makes every pass gain something.

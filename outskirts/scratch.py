@@ -1,5 +1,6 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import atexit
 import posixpath
 import re
 import tempfile
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    A single-machine session without that setting gets a temporary folder. A cluster must name one,
-    because a folder on one machine is invisible to the others.
+    A single-machine session without that setting gets a temporary folder, which lasts as long as the process. A
+    cluster must name one, because a folder on one machine is invisible to the others.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -22,10 +23,16 @@ def shared_folder(spark: SparkSession) -> str:
         return in_use
     if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="outskirts-"))
+    context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="outskirts-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"

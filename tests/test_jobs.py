@@ -201,7 +201,8 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, tmp_path):
     ],
 )
 def test_the_command_line_examines_any_file(spark, tmp_path, arguments, columns, expected):
-    (tmp_path / "mine.csv").write_text("day,cups sold,price\n" + "".join(f"d{n},5,\n" for n in range(9)) + "d9,90,0.5\n")
+    lines = ["day,cups sold,price", *(f"d{n},5," for n in range(9)), "d9,90,0.5"]
+    (tmp_path / "mine.csv").write_text("\n".join(lines))
     saved = str(tmp_path / "saved")
     cli.main([*arguments, "--data-dir", str(tmp_path), "--table", "mine.csv", "--save", saved], spark)
     assert_rows(spark.read.parquet(saved).select(*columns), expected)

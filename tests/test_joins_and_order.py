@@ -35,6 +35,11 @@ def test_a_key_that_sits_in_one_partition_is_spread_over_tasks(spark):
     assert joined.columns == rows.columns and sum(sizes) == 6400 and max(sizes) < 1600
 
 
+def test_a_reused_join_is_shuffled_once(spark, tiny_limits):
+    joined = attach(spark.range(10).toDF("k"), spark.range(5).toDF("k"), ["k"], reused=True)
+    assert joined.count() == 5 and "Exchange" not in physical_plan(joined)
+
+
 def test_a_lookup_is_measured_in_bytes(spark, table):
     rows = spark.range(10).toDF("k")
     with changed_settings(spark, {limits.BROADCAST_BYTES: 1000}):
