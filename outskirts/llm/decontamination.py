@@ -18,8 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.frames import literal_rows, on_all_cores
-from outskirts.llm.documents import id_and_text, kept_rows, readable_text, text_digest
+from outskirts.frames import literal_rows
+from outskirts.llm.documents import for_python, id_and_text, kept_rows, readable_text, text_digest
 from outskirts.llm.models import broadcast_model
 from outskirts.llm.words import Words, folded_words, ngram_hashes, small_batches
 from outskirts.operators.joins import attach
@@ -59,7 +59,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     that is null or has no words matches nothing. Ids may be null, and repeated rows give repeated results.
     """
     spark = docs.sparkSession
-    texts = on_all_cores(id_and_text(docs, text_digest().alias("digest")), "doc_id", "digest")
+    texts = for_python(id_and_text(docs, text_digest().alias("digest")), "doc_id", "digest")
     scans = [
         texts.mapInArrow(partial(_scan, broadcast_model(spark, _PieceIndex(block, matching))), _LEAK_SCHEMA)
         for block in _blocks(benchmark, matching.block_bytes)

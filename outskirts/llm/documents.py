@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.frames import unused_name
+from outskirts.frames import on_all_cores, unused_name
 from outskirts.operators.joins import attach
 from outskirts.scratch import checkpointed, checkpointed_with_totals
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def readable_text(column: str = "text") -> Column:
     """The text with null as empty, and with bytes that are not UTF-8 replaced."""
@@ -23,6 +25,17 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), readable_text().alias("text"), *more)
 
 
+def for_python(rows: DataFrame, *key: str) -> DataFrame:
+    """Ready rows with long texts for Python tasks: in small batches, and spread by ``key`` if the scan is tiny.
+
+    By default Spark sends up to 64 MB at once, and holds several copies outside its heap. Unless the session has a
+    limit of its own, this sets one of 8 MB, which stays in force.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "8m")
+    return on_all_cores(rows, *key) if key else rows
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` with a unique ``serial``, which tells even repeated rows apart and survives retries."""
     return checkpointed(df.withColumn("serial", F.monotonically_increasing_id()))

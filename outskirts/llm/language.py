@@ -14,9 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from outskirts.frames import on_all_cores
 from outskirts.llm.crf import WordCrf, letter_words
-from outskirts.llm.documents import id_and_text, readable_text, sample_per_label
+from outskirts.llm.documents import for_python, id_and_text, readable_text, sample_per_label
 from outskirts.llm.models import broadcast_model
 from outskirts.llm.words import Words, offsets_of, small_batches, text_slices
 
@@ -74,7 +73,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     they tie, and the score is that share. It is ``und`` with score 0 if the text is null or has no letter, or if the
     model knows no language. Repeated rows give repeated results.
     """
-    texts = on_all_cores(id_and_text(docs), "doc_id")
+    texts = for_python(id_and_text(docs), "doc_id")
     return texts.select("doc_id", _main_language(F.col("text"), model).alias("found")).select("doc_id", "found.*")
 
 
@@ -90,7 +89,7 @@ def keep_identified(
     wanted = list(model.languages if languages is None else languages)
     found = F.array(_main_language(readable_text(), model))
     # Binding the result to a name runs the field once for both conditions.
-    return docs.where(F.exists(found, lambda one: one.lang_pred.isin(wanted) & (one.score >= min_score)))
+    return for_python(docs).where(F.exists(found, lambda one: one.lang_pred.isin(wanted) & (one.score >= min_score)))
 
 
 def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -100,7 +99,8 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     words' mean ``probability``.
     """
     schema = "doc_id bigint, start bigint, end bigint, lang string, n_words bigint, probability double"
-    return id_and_text(docs).where(F.lit(bool(model.languages))).mapInArrow(partial(_spans, model), schema)
+    texts = for_python(id_and_text(docs), "doc_id").where(F.lit(bool(model.languages)))
+    return texts.mapInArrow(partial(_spans, model), schema)
 
 
 def _with_draw(passage: Column) -> Column:

@@ -21,9 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.frames import on_all_cores
 from outskirts.functions.sql import double
-from outskirts.llm.documents import id_and_text, numbered
+from outskirts.llm.documents import for_python, id_and_text, numbered
 from outskirts.llm.models import broadcast_model
 from outskirts.llm.words import SLICE_BYTES, Words, between_spaces, offsets_of, small_batches
 from outskirts.operators.joins import attach
@@ -70,7 +69,7 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, settings: Bigra
     rows count, and are returned, as often as they occur. Without target rows both models are uniform.
     """
     spark = docs.sparkSession
-    texts = on_all_cores(id_and_text(docs, F.coalesce(is_target, F.lit(False)).alias("in_target")), "doc_id")
+    texts = for_python(id_and_text(docs, F.coalesce(is_target, F.lit(False)).alias("in_target")), "doc_id")
     tokens = _summed(texts.mapInArrow(_count_tokens, _COUNT_SCHEMA)).where(F.col("background") >= settings.min_count)
     known = tokens.orderBy(F.desc("background"), "key").limit(settings.vocabulary_size).toArrow()
     hashes = pd.Index(known["key"].to_numpy())

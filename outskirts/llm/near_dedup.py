@@ -8,9 +8,8 @@ the components found so far, so that bounding the candidates loses nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.frames import on_all_cores
 from outskirts.llm.components import lowest_reachable
-from outskirts.llm.documents import id_and_text, kept_rows, numbered, text_digest
+from outskirts.llm.documents import for_python, id_and_text, kept_rows, numbered, text_digest
 from outskirts.llm.lsh_forest import search_forest
 from outskirts.llm.prefix_filter import possible_links
 from outskirts.llm.shingles import Similarity, shingle_sets, sketches
@@ -29,7 +28,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), leaf
     if leaf_size < 2:
         raise ValueError(f"leaf_size must be at least 2, not {leaf_size}")
     texts = id_and_text(docs, text_digest().alias("digest"))
-    rows = numbered(sketches(on_all_cores(texts, "doc_id", "digest"), similarity))
+    rows = numbered(sketches(for_python(texts, "doc_id", "digest"), similarity))
     nodes = _distinct_sets(rows)
     components = _components(nodes, texts, similarity, leaf_size)
     return attach(rows, _keepers(nodes, components), ["set_key"], "left").selectExpr(

@@ -9,8 +9,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.frames import literal_rows, on_all_cores
-from outskirts.llm.documents import id_and_text, numbered
+from outskirts.frames import literal_rows
+from outskirts.llm.documents import for_python, id_and_text, numbered
 from outskirts.llm.linear_grouping import Placement, plan_packing
 from outskirts.llm.tokens import ID_TYPE, Encoder, shipped_tokenizer, task_tokenizer, tokenizer_file
 from outskirts.llm.words import SLICE_BYTES, small_batches
@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     if capacity < 1:
         raise ValueError(f"capacity must be positive, not {capacity}")
     cut = partial(_pieces, shipped_tokenizer(docs.sparkSession, tokenizer_path), capacity, end_id)
-    pieces = on_all_cores(id_and_text(docs), "doc_id").mapInArrow(cut, "doc_id bigint, piece int, ids binary")
+    pieces = for_python(id_and_text(docs), "doc_id").mapInArrow(cut, "doc_id bigint, piece int, ids binary")
     return pieces.selectExpr(
         "doc_id", "piece", f"piece * {capacity}L AS start", f"length(ids) DIV {ID_TYPE.itemsize} AS length", "ids"
     )

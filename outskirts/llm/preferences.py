@@ -14,8 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.frames import on_all_cores
-from outskirts.llm.documents import readable_text
+from outskirts.llm.documents import for_python, readable_text
 from outskirts.llm.tokens import ID_TYPE, Encoder, shipped_tokenizer, task_tokenizer
 from outskirts.llm.words import offsets_of
 from outskirts.operators.joins import attach
@@ -67,7 +66,7 @@ def preference_pairs(
         F.min("fork").alias("fork"),
         F.expr("max(last_chosen) >= min(fork) AND max(last_rejected) >= min(fork) AND NOT any(ambiguous) AS usable"),
     )
-    turns = attach(on_all_cores(parts.select("pair", "part", "turns"), "pair", "part"), pairs, ["pair"]).selectExpr(
+    turns = attach(for_python(parts.select("pair", "part", "turns"), "pair", "part"), pairs, ["pair"]).selectExpr(
         "pair.conv_id",
         "part",
         "coalesce(usable, false) AS usable",

@@ -15,8 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.frames import on_all_cores
-from outskirts.llm.documents import id_and_text, sample_per_label
+from outskirts.llm.documents import for_python, id_and_text, sample_per_label
 from outskirts.llm.kneser_ney import ClassModels, Counts
 from outskirts.llm.models import broadcast_model
 from outskirts.llm.words import folded_words, small_batches
@@ -56,7 +55,7 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxici
     """
     labelled = labelled.selectExpr("text", "int(toxic) AS label").where("label IN (0, 1) AND text != ''")
     sample = sample_per_label(labelled, training.documents_per_class)
-    sample = on_all_cores(sample, "draw").withColumn("fold", F.expr(f"int(pmod(draw, {len(_FOLDS)}))"))
+    sample = for_python(sample, "draw").withColumn("fold", F.expr(f"int(pmod(draw, {len(_FOLDS)}))"))
     *partial_models, models = map(ClassModels, _counts_per_view(sample, training))
 
     score_unseen = partial(_unseen_ratios, broadcast_model(sample.sparkSession, partial_models))
@@ -72,7 +71,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     ``n_words`` and ``log_ratio``, the toxic less the ordinary log-likelihood per word of the whole text, follow. A
     text that is null or has no words scores 0. Repeated rows give repeated results.
     """
-    texts = on_all_cores(id_and_text(docs), "doc_id")
+    texts = for_python(id_and_text(docs), "doc_id")
     ratios = texts.mapInArrow(partial(_ratios, model.models), "doc_id bigint, n_words bigint, log_ratio double")
     log_odds = model.intercept + model.slope * F.asinh(F.col("log_ratio") / model.spread)
     score = F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from outskirts.frames import most_tasks
 from outskirts.llm import warc_records
-from outskirts.llm.documents import readable_text
+from outskirts.llm.documents import for_python, readable_text
 from outskirts.operators.joins import attach
 from outskirts.scratch import checkpointed
 from outskirts.sources.filesystem import Folder
@@ -96,7 +96,7 @@ class Archive:
             .drop("n_pages")
         )
         stored = attach(rows, repeated, ["sha256"], "left").where("last_id IS NULL OR page_id = last_id")
-        responses = checkpointed(stored.mapInArrow(write_files, index_schema))
+        responses = checkpointed(for_python(stored).mapInArrow(write_files, index_schema))
 
         original = F.min(F.struct("record_id", "page_id", "url", "payload_digest")).alias("original")
         originals = attach(responses, repeated, ["sha256"], "semi").groupBy("sha256").agg(original)

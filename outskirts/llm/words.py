@@ -141,3 +141,5 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in text_slices(batch["text"], size):
             yield batch[rows]
+    # Workers outlive their tasks, and Arrow would keep what this one has freed.
+    pa.default_memory_pool().release_unused()
