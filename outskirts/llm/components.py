@@ -14,18 +14,23 @@ def lowest_reachable(edges: DataFrame) -> DataFrame:
     grows with the logarithm of a component's size (Liu and Tarjan, 2019). A node's edges are aggregated before the
     shuffle, and Spark's skew join splits those of a hub.
     """
+    edges = checkpointed(_pointing_down(edges).distinct())
     while True:
-        edges = checkpointed(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
         parents = checkpointed(edges.groupBy("a").agg(F.min("b").alias("parent")))
-        edges, _, n_moved = checkpointed_with_totals(
+        lifted = (
             edges.join(parents, "a")
             .join(parents.selectExpr("a AS b", "parent AS above_b"), "b", "left")
             .selectExpr(
                 "if(b = parent, a, parent) AS a",
                 "coalesce(above_b, b) AS b",
                 "b != parent OR above_b IS NOT NULL AS moved",
-            ),
-            "moved",
+            )
         )
-        if not n_moved:
+        distinct = _pointing_down(lifted, "moved").groupBy("a", "b").agg(F.every("moved").alias("is_new"))
+        edges, _, n_new = checkpointed_with_totals(distinct, "is_new")
+        if not n_new:
             return parents.selectExpr("a AS node", "parent AS component")
+
+
+def _pointing_down(edges: DataFrame, *more: str) -> DataFrame:
+    return edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b", *more)
