@@ -93,7 +93,10 @@ def _stems_and_endings(words: pa.Array) -> pa.Array:
     """Two strings per word: its letters in lower case and the punctuation after them, or else itself and nothing."""
     words = words.cast(pa.large_string())
     stems, lengths = pc.ascii_rtrim(words, string.punctuation), pc.binary_length(words)
-    cuts = pc.if_else(pc.utf8_is_alpha(stems), pc.binary_length(stems), lengths).to_numpy()
+    # Normalising can turn a capital or a rarer script's letter into a mark, which would then join the punctuation.
+    last = pc.ascii_lower(pc.utf8_slice_codeunits(stems, -1))
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), pc.and_(pc.utf8_is_lower(last), pc.less(pc.binary_length(last), 3)))
+    cuts = pc.if_else(is_plain, pc.binary_length(stems), lengths).to_numpy()
     offsets = offsets_of(np.stack([cuts, lengths.to_numpy() - cuts], axis=1).ravel())
     parts = pa.Array.from_buffers(pa.large_string(), 2 * len(words), [None, pa.py_buffer(offsets), words.buffers()[2]])
     return pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts)

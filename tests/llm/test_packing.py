@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -57,6 +57,7 @@ def test_reusing_words_never_changes_the_ids(name):
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join)))
+    @example(["İ. aİ! \u0958. \U00031350! Word'. <|endoftext|>."])
     def check(texts):
         assert encode(pa.array(texts, pa.string())) == [id_bytes(plain, text) for text in texts]
 
@@ -97,7 +98,8 @@ def test_the_job_cuts_and_places_all_documents(spark, tokenizer):
 
 
 def test_odd_rows_come_back_whole_from_their_sequences(table, tokenizer, either_method):
-    rows = [(1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (5, prose(0, 30_000)), (None, "b c"), *[(6, "same")] * 70]
+    rows = [(1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (5, prose(0, 30_000)), (None, "b c")]
+    rows += [(6, "same")] * 70
     pieces = token_pieces(with_clashing_columns(table(rows, DOCS)), tokenizer_file(DEFAULT_TOKENIZER), 64, end_id=7)
     found = Counter()
     for sequence in assemble(pack(with_clashing_columns(pieces), 64)).collect():
