@@ -6,12 +6,14 @@ table with ordinary filters and joins, and only those records are fetched, neigh
 Tasks open archives through ``pyarrow.fs``, which reaches shared disks, S3, GCS and, with libhdfs, HDFS.
 """
 
+import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from outskirts.frames import most_tasks
+from outskirts.frames import literal_rows, most_tasks
 from outskirts.llm import warc_records
 from outskirts.llm.documents import for_python, readable_text
 from outskirts.operators.joins import attach
@@ -104,6 +106,15 @@ class Archive:
         index = responses.union(copies.mapInArrow(write_files, index_schema))
         return self._indexes.read(self._indexes.publish(index, "records"))
 
+    def adopt(self, files: Sequence[str]) -> DataFrame:
+        """Index ``.warc.gz`` files that another tool has put in the folder, and return their part of the index.
+
+        ``files`` are paths within the folder. Each is read once, by one task, a record at a time.
+        """
+        names = literal_rows(self._indexes.spark, zip(files), "file string").repartition(max(len(files), 1))
+        index = names.mapInArrow(partial(_index_files, self.path), from_arrow_schema(_INDEX))
+        return self._indexes.read(self._indexes.publish(index, "adopted"))
+
     def index(self) -> DataFrame:
         """A row per record: its page, URL, type, id and digests, and its ``file``, ``offset`` and ``length``."""
         return self._indexes.read(*self._indexes.versions())
@@ -111,9 +122,9 @@ class Archive:
     def read(self, selection: DataFrame, max_gap: int = 2**16, block_bytes: int = 2**22) -> DataFrame:
         """The records at the selected index rows, each once, fetched by :func:`coalesced_ranges`.
 
-        Returns, from the files themselves, ``page_id``, ``url``, ``record_type``, ``record_id``, ``refers_to`` (a record
-        id), ``payload_digest`` and ``payload``, which is null for a revisit. A damaged record is an error that names
-        its place.
+        Returns, from the files themselves, ``page_id``, ``url``, ``record_type``, ``record_id``, ``refers_to`` (a
+        record id), ``payload_digest`` and ``payload``, which is null for a revisit. A damaged record is an error that
+        names its place.
         """
         ranges = coalesced_ranges(selection, max_gap, block_bytes)
         return ranges.mapInArrow(partial(_read_ranges, self.path), from_arrow_schema(_RECORDS))
@@ -234,6 +245,25 @@ def _write_page(writer: _RollingWriter, page: dict, date: str) -> dict:
     return page | entry | writer.append(fields, block)
 
 
+def _index_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (entry for batch in batches for name in batch["file"].to_pylist() for entry in _entries(folder, name))
+    while some := list(islice(entries, _ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, _INDEX)
+
+
+def _entries(folder: str, name: str) -> Iterator[dict]:
+    files, root = _file_system(folder)
+    with files.open_input_stream(f"{root}/{name}", None, buffer_size=2**22) as file:
+        try:
+            for offset, length, record in warc_records.scan(file):
+                entry = _record_row(record) | {"file": name, "offset": offset, "length": length}
+                if (payload := entry.pop("payload")) is not None:
+                    entry |= {"payload_bytes": len(payload), "sha256": hashlib.sha256(payload).digest()}
+                yield entry
+        except ValueError as error:
+            raise ValueError(f"Damaged file {name}: {error}") from error
+
+
 def _read_ranges(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = _file_system(folder)
     for batch in batches:

@@ -5,14 +5,16 @@ import hashlib
 import string
 import uuid
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import BinaryIO
 from urllib.parse import quote
 
 # The profile of a revisit record whose payload equals that of the record it refers to.
 SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _GZIP = 31
+_READ_BYTES = 2**16
 _BLANK_LINE = b"\r\n\r\n"
 
 
@@ -59,10 +61,33 @@ def encode(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
 def decode(member: bytes) -> Record:
     """The record in a gzip member. Raises ``ValueError`` if its checksum, length or payload digest is wrong."""
     try:
-        head, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
+        return _parse(zlib.decompress(member, _GZIP))
     except zlib.error as error:
         raise ValueError(f"not a whole gzip member: {error}") from error
-    version, *lines = head.decode().split("\r\n")
+
+
+def scan(file: BinaryIO) -> Iterator[tuple[int, int, Record]]:
+    """The offset, compressed length and content of each record of a file, checked as by :func:`decode`."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(_READ_BYTES):
+        inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not inflater.eof:
+            chunk = unread or file.read(_READ_BYTES)
+            if not chunk:
+                raise ValueError(f"the file ends inside the record at offset {offset}")
+            try:
+                parts.append(inflater.decompress(chunk))
+            except zlib.error as error:
+                raise ValueError(f"no whole gzip member at offset {offset}: {error}") from error
+            unread = inflater.unused_data
+            length += len(chunk) - len(unread)
+        yield offset, length, _parse(b"".join(parts))
+        offset += length
+
+
+def _parse(data: bytes) -> Record:
+    head, _, rest = data.partition(_BLANK_LINE)
+    version, *lines = head.decode(errors="replace").split("\r\n")
     fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not version.startswith("WARC/") or rest[int(fields.get("content-length", -1)) :] != _BLANK_LINE:
         raise ValueError("not a whole WARC record")

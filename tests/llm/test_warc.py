@@ -1,4 +1,5 @@
 import gzip
+import io
 from datetime import UTC, datetime
 
 import pytest
@@ -8,7 +9,7 @@ from outskirts.definitions import sql_definition
 from outskirts.llm import jobs, warc_records
 from outskirts.llm.warc import Archive, Layout, coalesced_ranges
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_matches_sql, assert_rows, awkward_data_dir
+from tests.support import assert_matches_sql, assert_rows, awkward_data_dir, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -71,6 +72,23 @@ def test_only_selected_records_are_decoded_and_damage_is_reported(spark, table,
         archive.read(index).collect()
 
 
+def test_files_of_another_tool_get_the_index_that_writing_gives(spark, table, tmp_path):
+    pages = table([(n, f"http://a.example/{n}", prose(n % 4, 30_000 * (n % 4))) for n in range(6)], PAGES)
+    written = Archive(spark, str(tmp_path)).write(pages.coalesce(1))
+    other = Archive(spark, str(tmp_path / "records"))
+    adopted = other.adopt([file.name for file in (tmp_path / "records").iterdir()]).where("record_type != 'warcinfo'")
+    shared = ["record_id", "url", "payload_digest", "offset", "length"]
+    assert_rows(adopted.select(*shared), rows_of(written.select(*shared)))
+    assert_rows(other.pages(adopted), rows_of(pages))
+
+
+def test_a_cut_off_file_is_noticed():
+    whole = warc_records.encode({"WARC-Type": "resource"}, b"content", 1) * 2
+    assert [record.block for *_, record in warc_records.scan(io.BytesIO(whole))] == [b"content"] * 2
+    with pytest.raises(ValueError, match=f"offset {len(whole) // 2}"):
+        list(warc_records.scan(io.BytesIO(whole[:-1])))
+
+
 def test_a_wrong_payload_digest_is_noticed():
     fields = {"WARC-Type": "response", "WARC-Payload-Digest": f"sha1:{warc_records.sha1_base32(b'one')}"}
     assert warc_records.decode(warc_records.encode(fields, warc_records.http_head(3) + b"one", 1)).payload == b"one"
