@@ -57,7 +57,7 @@ def forward_backward(
 
 
 class WordCrf:
-    """Labels words by their character n-grams, their affixes, the lexicons they are in, and their neighbours' labels."""
+    """Labels words by their character n-grams and affixes, the lexicons they are in, and their neighbours' labels."""
 
     def __init__(self, lexicons: Sequence[Sequence[str]]):
         """An untrained field with one label per lexicon."""

@@ -113,7 +113,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _with_label(spark: SparkSession, data_dir: str, name: str, how: str) -> DataFrame:
     """The documents' ids and texts with one column of ``labels``. Of several labels for one id the highest counts."""
     labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(name).alias(name))
-    return attach(_table(spark, data_dir, "documents").select("doc_id", "text"), labels, ["doc_id"], how)
+    return attach(_table(spark, data_dir, "documents").select("doc_id", "text"), labels, ["doc_id"], how, reused=True)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -1,7 +1,7 @@
 """Two interpolated Kneser-Ney bigram models, for ordinary and for toxic text, that share their backoff counts.
 
-Most rare expressions occur in one class only by chance, and two separate models would take each for evidence. So a class
-keeps its own count of an expression only as far as the classes differ significantly in it, and otherwise uses the
+Most rare expressions occur in one class only by chance, and two separate models would take each for evidence. So a
+class keeps its own count of an expression only as far as the classes differ significantly in it, and otherwise uses the
 shared count. Both models finally back off to the shared continuation counts.
 
 Arrays of counts have the ordinary class in column 0 and the toxic class in column 1.

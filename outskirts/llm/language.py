@@ -34,15 +34,17 @@ _LONGEST_LEXICON_WORD = 40
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on what a model is fitted to, and so on what reaches the driver.
+    """The bounds on what a model is fitted to, and so on what is collected.
 
     Per language, up to ``documents_per_language`` distinct texts are drawn by hash. Their ``lexicon_words`` most
     widespread words are its lexicon, and each gives ``passages_per_document`` short passages from anywhere in it.
+    More than ``max_languages`` different labels are an error.
     """
 
     documents_per_language: int = 500
     passages_per_document: int = 8
     lexicon_words: int = 500
+    max_languages: int = 200
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,8 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows that lack either are ignored; without any, no language is learned."""
     sample = sample_per_label(labelled.selectExpr("text", "string(lang) AS label"), training.documents_per_language)
+    if (n_labels := sample.select("label").distinct().count()) > training.max_languages:
+        raise ValueError(f"lang has {n_labels} different values, and max_languages is {training.max_languages}")
     drawn = F.transform(F.regexp_extract_all("text", F.lit(_PASSAGE), 0), _with_draw)
     passages = sample.select("label", F.inline(F.slice(F.sort_array(drawn), 1, training.passages_per_document)))
     passages = sorted(passages.where(F.col("text").rlike(r"\p{L}")).collect())

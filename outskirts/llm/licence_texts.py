@@ -77,10 +77,10 @@ _NOTICES = [
     "Content is available under {} 4.0 unless otherwise noted.",
     "Use of this source code is governed by the {} that can be found in the LICENSE file.",
     "Copyright (c) the authors. All rights reserved. Published under the {}.",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the {}, either version 2"
-    " of the License, or (at your option) any later version.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {}, either"
+    " version 2 of the License, or (at your option) any later version.",
 ]
-_GRANT_SETTINGS = ["{}.", "Copyright (c) the authors. {}.", "Copyright the publisher. {}.", "This work: {}.", "Note. {}."]
+_FRAMES = ["{}.", "Copyright (c) the authors. {}.", "Copyright the publisher. {}.", "This work: {}.", "Note. {}."]
 
 # Made-up names and sentences that resemble a notice of a known family, and are none.
 _UNLISTED_NAMES = ["Example License", "Acme Public License", "Sample Software License", "General Terms", "same license"]
@@ -104,7 +104,7 @@ _ORDINARY = [
 def example_paragraphs() -> Iterator[tuple[str, str]]:
     """Texts and their families: every name and grant in every wording, alone and next to an ordinary sentence."""
     ordinary = cycle(_ORDINARY)
-    for phrases, wordings in ((_NAMES | {UNKNOWN: _UNLISTED_NAMES}, _NOTICES), (_GRANTS, _GRANT_SETTINGS)):
+    for phrases, wordings in ((_NAMES | {UNKNOWN: _UNLISTED_NAMES}, _NOTICES), (_GRANTS, _FRAMES)):
         for family, own in phrases.items():
             for phrase, wording in product(own, wordings):
                 yield wording.format(phrase), family

@@ -87,7 +87,7 @@ def fit_licences(examples: DataFrame, training: Training = Training()) -> Licenc
 
     sample = sample.withColumn("label", F.array_position(F.lit(families), F.col("label")).cast("int") - 1)
     held_out = F.expr("pmod(draw, 5) = 0")
-    vectors = CountVectorizerModel.from_vocabulary([ngram for ngram, _ in vocabulary], "ngrams", "features", binary=True)
+    vectors = CountVectorizerModel.from_vocabulary([row.ngram for row in vocabulary], "ngrams", "features", binary=True)
     regression = LogisticRegression(
         family="multinomial", regParam=training.regularisation, standardization=False, maxIter=40
     )

@@ -1,8 +1,8 @@
 """Group documents whose sets of word shingles are nearly equal.
 
 Documents with equal sets become one node. An LSH forest proposes a bounded number of pairs per node, and each is
-confirmed on the full sets. Where the forest had to divide a crowded region, an exact search then looks for links between
-the components found so far, so that bounding the candidates loses nothing.
+confirmed on the full sets. Where the forest had to divide a crowded region, an exact search then looks for links
+between the components found so far, so that bounding the candidates loses nothing.
 """
 
 from pyspark.sql import DataFrame

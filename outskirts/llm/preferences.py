@@ -81,7 +81,7 @@ def preference_pairs(
 
 
 def _aligned_parts(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    """Per ``pair`` and ``part``, its ``turns`` side by side, its first difference, and each side's last trained turn."""
+    """Per ``pair`` and ``part``, the ``turns`` side by side, the first difference and each side's last trained turn."""
     role = F.when(F.col("role").isNull(), "unknown").otherwise(readable_text("role"))
     left, right = (
         turns.select(

@@ -50,8 +50,9 @@ def possible_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     # If this is the first shingle that two sets share, they overlap in at most the rest of either.
     live = checkpointed(entries.join(contested, "shingle").where(similarity.reached_by("rest", "size", "least_size")))
     values = ("component", "size", "parity", "rest")
-    outsiders = live.where("component != largest").selectExpr("shingle", "node AS a", *(f"{v} AS {v}_a" for v in values))
-    others = live.selectExpr("shingle", "largest", "node AS b", *(f"{v} AS {v}_b" for v in values))
+    outsiders = live.where("component != largest")
+    outsiders = outsiders.selectExpr("shingle", "node AS a", *(f"{name} AS {name}_a" for name in values))
+    others = live.selectExpr("shingle", "largest", "node AS b", *(f"{name} AS {name}_b" for name in values))
     return (
         outsiders.join(others, "shingle")
         .where("component_b = largest OR component_b < component_a")

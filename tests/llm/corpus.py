@@ -6,7 +6,7 @@ from collections.abc import Sequence
 DOCS = "doc_id bigint, text string"
 
 # Names that the operators use for their own columns.
-CLASHING = ("serial", "digest", "key", "_key", "_keeps_one", "_rank", "_salt", "kept", "score", "label", "offset", "a.b")
+CLASHING = "serial digest key _key _keeps_one _rank _salt kept score label offset a.b".split()
 
 _WORDS = [f"{a}{b}{c}" for a in "bdfgklmnprstvz" for b in ("a", "e", "i", "o", "u", "ai", "ou") for c in "dklmnrstx"]
 

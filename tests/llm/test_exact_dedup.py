@@ -75,7 +75,8 @@ def test_the_index_is_sorted_and_joined_without_a_shuffle(spark, tmp_path, monke
 
     monkeypatch.setattr(DigestIndex, "_unseen", watched)
     for first in (0, 100):
-        DigestIndex(spark, str(tmp_path), 4).add(spark.range(first, first + 200).selectExpr("id AS doc_id", "id AS text"))
+        docs = spark.range(first, first + 200).selectExpr("id AS doc_id", "id AS text")
+        DigestIndex(spark, str(tmp_path), 4).add(docs)
     assert "SortMergeJoin" in plans[1] and "LeftAnti" in plans[1] and "Bucketed: true" in plans[1]
     assert plans[1].count("Exchange") == 1
     files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.rglob("*.parquet")]

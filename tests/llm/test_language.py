@@ -5,7 +5,7 @@ import pytest
 
 from outskirts.llm import jobs
 from outskirts.llm.crf import forward_backward
-from outskirts.llm.language import fit_languages, identify_languages, keep_identified, language_spans
+from outskirts.llm.language import Training, fit_languages, identify_languages, keep_identified, language_spans
 from tests.llm.corpus import DOCS, prose, with_clashing_columns
 from tests.support import assert_rows, awkward_data_dir, physical_plan, rows_of
 
@@ -34,7 +34,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, moves = np.zeros_like(potentials), np.zeros_like(transitions)
     for start, end in pairwise([0, *lengths.cumsum()]):
         places, paths = np.arange(start, end), [np.array(path, int) for path in product(range(3), repeat=end - start)]
-        weights = np.array([potentials[path, places].prod() * transitions[path[:-1], path[1:]].prod() for path in paths])
+        weights = np.array([potentials[p, places].prod() * transitions[p[:-1], p[1:]].prod() for p in paths])
         for path, probability in zip(paths, weights / weights.sum()):
             marginals[path, places] += probability
             np.add.at(moves, (path[:-1], path[1:]), probability)
@@ -68,6 +68,11 @@ def test_without_examples_no_language_is_named(table):
     assert language_spans(docs, model).count() == identify_languages(table([], DOCS), model).count() == 0
 
 
+def test_a_column_of_countless_labels_is_refused(table):
+    with pytest.raises(ValueError, match="3 different values"):
+        fit_languages(table([("word", label) for label in "abc"], LABELLED), Training(max_languages=2))
+
+
 def test_the_job_is_accurate_on_documents_whose_labels_it_never_saw(spark, tmp_path):
     docs = spark.read.parquet(f"{awkward_data_dir()}/documents.parquet")
     hidden = docs.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 4 = 2, 'leak', lang) AS lang")

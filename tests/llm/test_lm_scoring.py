@@ -15,9 +15,9 @@ ROWS = "doc_id bigint, text string, good boolean"
 
 def plain_losses(rows: list[tuple], min_count: int, prior_weight: float) -> list[tuple]:
     """Each row's losses under models that are counted afresh from all the other rows."""
-    tokens = Counter(token for _, text, _ in rows for token in (text or "").split())
-    known = {token for token, count in tokens.items() if count >= min_count}
-    pairs = [list(pairwise(["<s>", *(t if t in known else "<?>" for t in (text or "").split())])) for _, text, _ in rows]
+    texts = [(text or "").split() for _, text, _ in rows]
+    known = {token for token, count in Counter(sum(texts, [])).items() if count >= min_count}
+    pairs = [list(pairwise(["<s>", *(token if token in known else "<?>" for token in text)])) for text in texts]
     models = [[n for n, row in enumerate(rows) if row[2]], range(len(rows))]
     unigrams = [Counter(word for n in members for _, word in pairs[n]) for members in models]
     expected = []

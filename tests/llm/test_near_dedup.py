@@ -53,7 +53,8 @@ def test_a_large_family_has_few_candidates_per_member(table):
 
 def test_the_exact_search_offers_every_link_between_components(table):
     docs, similarity = families()[:250], Similarity(3, 0.85)
-    sets = shingle_sets(table(docs, "node bigint, text string"), similarity).join(sketched(table, docs, similarity), "node")
+    sets = shingle_sets(table(docs, "node bigint, text string"), similarity)
+    sets = sets.join(sketched(table, docs, similarity), "node")
     offered = set(rows_of(possible_links(checkpointed(sets.withColumn("component", F.col("node") % 5)), similarity)))
     plain = [brute_force.shingles(text, 3) for _, text in docs]
     across = [(b, a) for a, b in combinations(range(250), 2) if (a - b) % 5]

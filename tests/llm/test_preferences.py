@@ -37,7 +37,8 @@ def rendered(said: list[tuple]) -> str:
 
 
 def spelled(tokenizer: Tokenizer, ids: list[int], mask: list[bool] | None = None) -> str:
-    tokens = (tokenizer.id_to_token(token) for token, wanted in zip(ids, mask or [True] * len(ids), strict=True) if wanted)
+    wanted = zip(ids, mask or [True] * len(ids), strict=True)
+    tokens = (tokenizer.id_to_token(token) for token, is_wanted in wanted if is_wanted)
     return "".join(tokens).replace("Ġ", " ").replace("Ċ", "\n")
 
 
