@@ -73,16 +73,24 @@ def sample_per_label(labelled: DataFrame, most: int) -> DataFrame:
     """The checkpointed ``text`` and ``label`` of at most ``most`` distinct texts per label, and their hash ``draw``.
 
     The texts of lowest hash are taken, so the sample depends on neither ids, order nor partitioning. Rows without a
-    label or without text are left out. Only hashes are shuffled to choose.
+    label or without text are left out. Each label's cut comes from a logarithmic histogram of its hashes, so no label
+    is sorted, and a sample may stay a few percent below the bound.
     """
     rows = (
         labelled.select(readable_text().alias("text"), "label")
         .where("label IS NOT NULL AND text != ''")
         .withColumn("draw", F.xxhash64("text"))
     )
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    rank_in_shard = F.row_number().over(Window.partitionBy("label", F.expr("pmod(draw, 256)")).orderBy("draw"))
-    chosen = rows.select("label", "draw").distinct()
-    for place in (rank_in_shard, rank):
-        chosen = chosen.withColumn("place", place).where(F.col("place") <= most).drop("place")
-    return checkpointed(attach(rows, chosen, ["label", "draw"], "semi").dropDuplicates(["label", "draw"]))
+    level = F.expr("floor(16 * log2(shiftrightunsigned(draw, 1) + 1D))")
+    cuts = (
+        rows.select("label", "draw")
+        .distinct()
+        .groupBy("label", level.alias("level"))
+        .count()
+        .withColumn("taken", F.sum("count").over(Window.partitionBy("label").orderBy("level")))
+        .where(F.col("taken") <= most)
+        .groupBy("label")
+        .agg(F.max("level").alias("cut"))
+    )
+    chosen = attach(rows, cuts, ["label"]).where(level <= F.col("cut"))
+    return checkpointed(chosen.drop("cut").dropDuplicates(["label", "draw"]))
