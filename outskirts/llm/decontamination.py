@@ -9,20 +9,21 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.frames import literal_rows
-from outskirts.llm.documents import for_python, id_and_text, kept_rows, readable_text, text_digest
+from outskirts.llm.documents import for_python, id_and_text, readable_text, text_digest
 from outskirts.llm.models import broadcast_model
-from outskirts.llm.words import Words, folded_words, ngram_hashes, small_batches
+from outskirts.llm.words import folded_words, ngram_hashes, small_batches, text_slices
 from outskirts.operators.joins import attach
+from outskirts.scratch import checkpointed
 
 _LEAK_COLUMNS = ("item_id", "item_length", "distance", "start", "end")
 _LEAK_SCHEMA = "doc_id bigint, digest binary, " + ", ".join(f"{name} bigint" for name in _LEAK_COLUMNS)
@@ -58,13 +59,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     characters ``start`` to ``end`` (from 0, end excluded) of the first place with that distance. A document or item
     that is null or has no words matches nothing. Ids may be null, and repeated rows give repeated results.
     """
-    spark = docs.sparkSession
     texts = for_python(id_and_text(docs, text_digest().alias("digest")), "doc_id", "digest")
-    scans = [
-        texts.mapInArrow(partial(_scan, broadcast_model(spark, _PieceIndex(block, matching))), _LEAK_SCHEMA)
-        for block in _blocks(benchmark, matching.block_bytes)
-    ]
-    return reduce(DataFrame.union, scans, literal_rows(spark, [], _LEAK_SCHEMA))
+    scans = (texts.mapInArrow(partial(_scan, block), _LEAK_SCHEMA) for block in _indexed_blocks(benchmark, matching))
+    return reduce(DataFrame.union, scans, literal_rows(docs.sparkSession, [], _LEAK_SCHEMA))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -88,8 +85,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which :func:`find_leaks` finds no item."""
-    leaks = find_leaks(docs, benchmark, matching)
-    return kept_rows(docs, leaks.selectExpr("doc_id", "hex(digest) AS text_sha256", "false AS kept"))
+    for number, block in enumerate(_indexed_blocks(benchmark, matching)):
+        # Without a checkpoint between them, one task would hold all blocks at once.
+        docs = for_python(checkpointed(docs) if number else docs).where(_is_clean(block))
+    return docs
 
 
 def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -117,6 +116,11 @@ def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best
 
 
+def _indexed_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[Broadcast]:
+    for block in _blocks(benchmark, matching.block_bytes):
+        yield broadcast_model(benchmark.sparkSession, _PieceIndex(block, matching))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, str]]]:
     """The items in runs of at most ``block_bytes``; a longer item is a block by itself."""
     block, size = [], 0
@@ -153,20 +157,28 @@ class _PieceIndex:
         order = np.argsort(hashes)
         self.hashes, self.items, self.offsets = hashes[order], items[order], offsets[order]
 
-    def hits(self, symbols: np.ndarray, may_be_piece: np.ndarray) -> Iterator[tuple[int, int]]:
+    @cached_property
+    def _may_be_piece(self) -> np.ndarray:
+        """A filter on the first bits of the hashes, which spares most positions the binary search."""
+        slots = np.zeros(2**_FILTER_BITS, bool)
+        slots[_filter_slots(self.hashes)] = True
+        return slots
+
+    def hits(self, symbols: np.ndarray) -> Iterator[tuple[int, int]]:
         """Every position at which a piece occurs exactly, with that piece."""
         for length in self.lengths:
             grams = ngram_hashes(symbols, length)
-            places = np.flatnonzero(may_be_piece[_filter_slots(grams)])
+            places = np.flatnonzero(self._may_be_piece[_filter_slots(grams)])
             first, last = (np.searchsorted(self.hashes, grams[places], side) for side in ("left", "right"))
             for place, start, end in np.stack([places, first, last], axis=1)[first < last].tolist():
                 yield from ((place, piece) for piece in range(start, end))
 
-    def leaks(self, words: Words, may_be_piece: np.ndarray) -> Iterator[tuple]:
+    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """The number of a text and the values of ``_LEAK_COLUMNS``, for each item that it holds."""
+        words = folded_words(texts, by_character=self.matching.by_character)
         symbols, owners = words.hashes(), words.owners
         alignments = defaultdict(set)
-        for place, piece in self.hits(symbols, may_be_piece):
+        for place, piece in self.hits(symbols):
             alignments[owners[place], self.items[piece]].add(place - self.offsets[piece])
         for (row, item), starts in alignments.items():
             pattern = self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist()
@@ -203,13 +215,20 @@ def _filter_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
 
+def _is_clean(block: Broadcast) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for rows in text_slices(texts):
+            clean[[rows.start + row for row, *_ in block.value.leaks(texts[rows])]] = False
+        return pa.array(clean)
+
+    return is_clean(readable_text())
+
+
 def _scan(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = block.value
-    may_be_piece = np.zeros(2**_FILTER_BITS, bool)
-    may_be_piece[_filter_slots(index.hashes)] = True
     for batch in small_batches(batches):
-        words = folded_words(batch["text"], by_character=index.matching.by_character)
-        if leaks := list(index.leaks(words, may_be_piece)):
+        if leaks := list(block.value.leaks(batch["text"])):
             rows, *values = (pa.array(column, pa.int64()) for column in zip(*leaks))
             found = {name: batch[name].take(rows) for name in ("doc_id", "digest")}
             yield pa.record_batch(found | dict(zip(_LEAK_COLUMNS, values)))

@@ -6,7 +6,7 @@ from outskirts.llm import jobs
 from outskirts.llm.decontamination import Matching, closest_end, contamination_report, drop_contaminated, find_leaks
 from tests.llm.brute_force import distances_by_end
 from tests.llm.corpus import DOCS, edited, prose, with_clashing_columns
-from tests.support import assert_rows, awkward_data_dir, rows_of, run_sql
+from tests.support import assert_rows, awkward_data_dir, physical_plan, rows_of, run_sql
 
 ITEMS = "item_id bigint, text string"
 
@@ -63,7 +63,10 @@ def test_odd_rows(table, either_method):
             *[(None, True, 2, 2, 9, 0, 0, len(item) - 1)] * 2,
         ],
     )
-    assert_rows(drop_contaminated(docs, items).select("doc_id", "text"), [rows[n] for n in (0, 1, 4, 5)])
+    for matching in (Matching(), Matching(block_bytes=100)):
+        kept = drop_contaminated(docs, items, matching)
+        assert kept.columns == docs.columns and "Exchange" not in physical_plan(kept)
+        assert_rows(kept.select("doc_id", "text"), [rows[n] for n in (0, 1, 4, 5)])
 
 
 def test_empty_tables(table):
