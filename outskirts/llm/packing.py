@@ -13,7 +13,7 @@ from outskirts.frames import literal_rows
 from outskirts.llm.documents import for_python, id_and_text, numbered
 from outskirts.llm.linear_grouping import Placement, plan_packing
 from outskirts.llm.tokens import ID_TYPE, Encoder, shipped_tokenizer, task_tokenizer, tokenizer_file
-from outskirts.llm.words import SLICE_BYTES, small_batches
+from outskirts.llm.words import small_batches
 from outskirts.operators.joins import attach
 from outskirts.operators.ordering import with_position
 
@@ -102,7 +102,7 @@ def _pieces(
 ) -> Iterator[pa.RecordBatch]:
     encode = Encoder(task_tokenizer(tokenizer))
     end, step = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
-    for batch in small_batches(batches, 4 * SLICE_BYTES):
+    for batch in small_batches(batches):
         documents = (ids + end for ids in encode(batch["text"]))
         pieces = [
             (row, number, ids[start : start + step])
