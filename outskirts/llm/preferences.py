@@ -10,19 +10,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.llm.documents import for_python, readable_text
-from outskirts.llm.tokens import ID_TYPE, Encoder, shipped_tokenizer, task_tokenizer
-from outskirts.llm.words import offsets_of
+from outskirts.llm.tokens import ID_TYPE, Encoder, shipped_tokenizer, task_tokenizer, whole_ids
+from outskirts.llm.words import offsets_of, slices_by_size
 from outskirts.operators.joins import attach
 from outskirts.scratch import checkpointed
 
 _SIDES = ("chosen", "rejected")
 _SECTIONS = ("prompt", *_SIDES)
-_PAIRS_AT_ONCE = 128
 _SCHEMA = """
     conv_id bigint, part bigint, usable boolean, n_prompt_turns int, prompt string, chosen string, rejected string,
     prompt_ids array<int>, chosen_ids array<int>, chosen_mask array<boolean>,
@@ -121,17 +121,17 @@ class _TurnEncoder:
     def __init__(self, shipped: Broadcast, template: ChatTemplate):
         tokenizer = task_tokenizer(shipped)
         tokenizer.encode_special_tokens = True
-        self._encode, self._trained_roles = Encoder(tokenizer), template.trained_roles
+        self._tokenizer, self._encode, self._trained_roles = tokenizer, Encoder(tokenizer), template.trained_roles
         markers = (tokenizer.token_to_id(marker) for marker in (template.start, template.end))
         self._start, self._end = (np.array(marker, ID_TYPE).tobytes() for marker in markers)
-        (self._line_break,) = self._encode(pa.array(["\n"]))
+        (self._line_break,) = whole_ids(tokenizer, ["\n"])
 
     def __call__(self, lists: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids and the mask of each list of turns."""
         turns = lists.flatten()
         roles = turns.field("role").to_pylist()
         names = list(set(roles))
-        headers = dict(zip(names, self._encode(pa.array([f"{name}\n" for name in names], pa.string()))))
+        headers = dict(zip(names, whole_ids(self._tokenizer, [f"{name}\n" for name in names])))
         segments, learned = [], []
         for role, text in zip(roles, self._encode(turns.field("text"))):
             segments += [self._start + headers[role], text + self._end, self._line_break]
@@ -147,8 +147,8 @@ def _with_tokens(
 ) -> Iterator[pa.RecordBatch]:
     encode = _TurnEncoder(tokenizer, template)
     for batch in batches:
-        for start in range(0, len(batch), _PAIRS_AT_ONCE):
-            pairs = batch[start : start + _PAIRS_AT_ONCE]
+        for rows in slices_by_size(sum(pc.binary_length(batch[section]).to_numpy() for section in _SECTIONS)):
+            pairs = batch[rows]
             for section in _SECTIONS:
                 ids, mask = encode(pairs[f"{section}_turns"])
                 pairs = pairs.drop_columns(f"{section}_turns").append_column(f"{section}_ids", ids)

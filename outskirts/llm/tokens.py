@@ -1,8 +1,10 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 import string
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from outskirts.llm.words import between_spaces, offsets_of
 
@@ -45,48 +48,134 @@ def task_tokenizer(shipped: Broadcast) -> Tokenizer:
 class Encoder:
     """Turns texts into ids without special tokens.
 
-    A tokenizer that marks word ends, drops white space and lower-cases gives a word the same ids wherever it stands
-    and whatever punctuation follows. Then each distinct word is encoded once, which is several times faster. Whether
-    that holds is found by trying both ways on a probe; any other tokenizer gets the whole texts.
+    Two kinds of tokenizer give a word the same ids wherever it stands. For them each distinct word is encoded once,
+    which is several times faster. Any other, and one that fails a trial on a probe, gets the whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-        suffix, tokens = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
-        self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
-        self._reuses_words = bool(suffix) and self._word_by_word(pa.array([_PROBE])) == self._whole([_PROBE])
+        suitable = (kind(tokenizer) for kind in (_WordEnds, _LeadingSpaces) if kind.suits(tokenizer))
+        expected = whole_ids(tokenizer, [_PROBE])
+        self._by_word = next((encode for encode in suitable if encode(pa.array([_PROBE])) == expected), None)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as ``ID_TYPE``."""
-        return self._word_by_word(texts) if self._reuses_words else self._whole(texts.to_pylist())
+        return self._by_word(texts) if self._by_word else whole_ids(self._tokenizer, texts.to_pylist())
 
-    def _whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
-        words = between_spaces(texts)
-        parts = _stems_and_endings(words.vocabulary).dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+def whole_ids(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
+    """Each text's ids as ``ID_TYPE``, from one call of the tokenizer per text."""
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+
+class _WordByWord(ABC):
+    """Remembers the ids of a bounded number of words, and hands new ones to the tokenizer many at a time."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._known: dict[str, bytes] = {}
+
+    @abstractmethod
+    def _can_be_joined(self, word: str) -> bool:
+        """Whether the word keeps its ids between other such words."""
+
+    @abstractmethod
+    def _encode_together(self, words: Sequence[str]) -> tuple[bytes, np.ndarray]:
+        """The ids of all words, and the numbers of tokens at which to cut them apart, from 0 to the last."""
+
+    def _ids_of(self, distinct: pa.Array) -> pa.LargeBinaryArray:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        self._learn([part for part in distinct if part not in self._known])
-        ids = pa.array([self._known[part] for part in distinct], pa.large_binary()).take(parts.indices)
+        self._known.update(self._encode_new([word for word in words if word not in self._known]))
+        return pa.array([self._known[word] for word in words], pa.large_binary())
+
+    def _encode_new(self, words: Sequence[str]) -> dict[str, bytes]:
+        found, plain = {}, list(filter(self._can_be_joined, words))
+        for start in range(0, len(plain), _WORDS_PER_CALL):
+            some = plain[start : start + _WORDS_PER_CALL]
+            ids, cuts = self._encode_together(some)
+            if len(cuts) == len(some) + 1:
+                found.update(zip(some, (ids[a:b] for a, b in pairwise((ID_TYPE.itemsize * cuts).tolist()))))
+        others = [word for word in words if word not in found]
+        found.update(zip(others, whole_ids(self._tokenizer, others)))
+        return found
+
+    def _per_token(self, measure: Callable[[str], int]) -> np.ndarray:
+        tokens = self._tokenizer.get_vocab()
+        values = np.zeros(max(tokens.values()) + 1, np.int32)
+        values[list(tokens.values())] = list(map(measure, tokens))
+        return values
+
+
+class _WordEnds(_WordByWord):
+    """For tokenizers that mark word ends, drop white space and lower-case. Final punctuation is a word of its own."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        suffix = tokenizer.model.end_of_word_suffix
+        self._ends_word = self._per_token(lambda token: token.endswith(suffix))
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        return bool(getattr(tokenizer.model, "end_of_word_suffix", None))
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        words = between_spaces(texts)
+        parts = _stems_and_endings(words.vocabulary).dictionary_encode()
+        ids = self._ids_of(parts.dictionary).take(parts.indices)
         by_word = _joined(ids, np.arange(0, len(ids) + 1, 2))
         return _joined(by_word.take(words.ids), words.bounds).to_pylist()
 
-    def _learn(self, parts: Sequence[str]) -> None:
-        others = [part for part in parts if not part.isalpha()]
-        self._known.update(zip(others, self._whole(others)))
-        plain = list(filter(str.isalpha, parts))
-        for start in range(0, len(plain), _WORDS_PER_CALL):
-            words = plain[start : start + _WORDS_PER_CALL]
-            (ids,) = self._whole([" ".join(words)])
-            ends = (ID_TYPE.itemsize * (np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1)).tolist()
-            cut = [ids[begin:end] for begin, end in pairwise([0, *ends])]
-            self._known.update(zip(words, cut if len(cut) == len(words) else self._whole(words)))
+    def _can_be_joined(self, word: str) -> bool:
+        return word.isalpha()
+
+    def _encode_together(self, words: Sequence[str]) -> tuple[bytes, np.ndarray]:
+        (ids,) = whole_ids(self._tokenizer, [" ".join(words)])
+        return ids, np.append(0, np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1)
+
+
+class _LeadingSpaces(_WordByWord):
+    """For byte-level tokenizers, whose pattern never joins a visible character with a space that follows it."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        self._n_bytes = self._per_token(len)
+        # Whether a character that ends in this byte is surely not white space. Unicode has none above U+3000.
+        self._is_visible = np.ones(256, bool)
+        self._is_visible[[char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace()]] = False
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        return (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+            and all(re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip) for token in added)
+        )
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        data = b"".join(texts.cast(pa.large_binary()).to_pylist())
+        codes, edges = np.frombuffer(data, np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
+        is_cut = np.zeros(len(codes) + 1, bool)
+        is_cut[1:-1] = self._is_visible[codes[:-1]] & (codes[1:] == ord(" "))
+        is_cut[edges] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        return _joined(self._ids_of(words.dictionary).take(words.indices), np.searchsorted(cuts, edges)).to_pylist()
+
+    def _can_be_joined(self, word: str) -> bool:
+        return word[0] == " " and not word[-1].isspace()
+
+    def _encode_together(self, words: Sequence[str]) -> tuple[bytes, np.ndarray]:
+        (ids,) = whole_ids(self._tokenizer, ["".join(words)])
+        token_starts = offsets_of(self._n_bytes[np.frombuffer(ids, ID_TYPE)])
+        return ids, np.searchsorted(token_starts, offsets_of([len(word.encode()) for word in words]))
 
 
 def _stems_and_endings(words: pa.Array) -> pa.Array:

@@ -129,11 +129,15 @@ def ngram_hashes(symbols: np.ndarray, n: int) -> np.ndarray:
     return hashes
 
 
+def slices_by_size(sizes: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of rows whose ``sizes`` add up to about ``size``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size, prepend=-1)).tolist()
+    return (slice(start, end) for start, end in pairwise([*cuts, len(sizes)]))
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of texts of about ``size`` bytes. A text is never cut."""
-    blocks = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
-    cuts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    return slices_by_size(pc.binary_length(texts).to_numpy(), size)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
