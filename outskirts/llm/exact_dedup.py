@@ -16,10 +16,14 @@ from outskirts.functions.sql import text
 from outskirts.llm.documents import kept_rows, numbered, text_digest
 from outskirts.operators.joins import attach
 from outskirts.scratch import checkpointed, scratch_folder
+from outskirts.session import changed_settings
 from outskirts.sources.filesystem import Folder
 
 _LAYOUT_FILE = "_buckets"
 
+# Unless a join follows, Spark would read a bucket's files in different tasks, and write as many again.
+_READ_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": False}
+
 
 class DigestIndex:
     """The digest of every text seen so far, and the id of the document that was kept for it.
@@ -40,6 +44,7 @@ class DigestIndex:
         if buckets not in (None, self.buckets):
             raise ValueError(f"The index in {self.path} has {self.buckets} buckets, not {buckets}")
         self._markers = Folder(spark, f"{self.path}/_published")
+        self._merges = Folder(spark, f"{self.path}/_merged")
 
     def add(self, docs: DataFrame, delivery: str | None = None) -> DataFrame:
         """Deduplicate ``docs`` among themselves and against all earlier deliveries, and remember their texts.
@@ -60,7 +65,7 @@ class DigestIndex:
             rows.groupBy("digest").agg(F.max(F.struct("doc_id", "serial")).alias("last"), F.count("*").alias("n_rows"))
         )
         parts = self._markers.names()
-        with self._as_table(parts) as table:
+        with self._as_table(self._folders(parts)) as table:
             part = next((name for name in parts if name.rpartition("-")[0] == delivery), None)
             if part is None:
                 part = self._append(table, self._unseen(table, groups), delivery)
@@ -68,9 +73,9 @@ class DigestIndex:
                 raise ValueError(f"The delivery {delivery!r} was already added with other documents")
             # Most texts are new and occur once. Only the others need to be joined back to the rows.
             contested = checkpointed(
-                groups.join(self.spark.table(table).hint("merge"), "digest")
-                .where((F.col("n_rows") > 1) | (F.col("part") != part))
-                .select("digest", "keep_id", "n_rows", F.expr(f"if(part = '{part}', last.serial, -1) AS keep_serial"))
+                groups.join(self._entries(table).hint("merge"), "digest")
+                .where((F.col("n_rows") > 1) | (F.col("origin") != part))
+                .selectExpr("digest", "keep_id", "n_rows", f"if(origin = '{part}', last.serial, -1) AS keep_serial")
             )
         return attach(rows, contested, ["digest"], "left").selectExpr(
             "doc_id",
@@ -80,22 +85,50 @@ class DigestIndex:
             "lower(hex(digest)) AS text_sha256",
         )
 
+    def compact(self) -> list[str]:
+        """Merge all deliveries into one sorted file per bucket, and return the folders that are no longer read.
+
+        Every delivery adds a file to each bucket, so an index that grows daily should be compacted now and then. No
+        answer changes, not even that of a repeated delivery. A run that stops half-way has no effect. Nothing is
+        removed; that is left to whoever keeps the storage.
+        """
+        parts = self._markers.names()
+        if len(folders := self._folders(parts)) > 1:
+            merged = f"merged{len(self._merges.names()):09d}_{uuid.uuid4().hex[:8]}"
+            with self._as_table(folders) as table, changed_settings(self.spark, _READ_BY_BUCKET):
+                self._insert(table, self._entries(table), merged)
+            self._merges.write(merged, "\n".join(parts))
+        unused = {*parts, *self._merges.names()}.difference(self._folders(parts))
+        return [f"{self.path}/part={name}" for name in sorted(unused)]
+
+    def _folders(self, parts: Sequence[str]) -> list[str]:
+        """The latest merge, if there is one, and the deliveries that it does not hold."""
+        latest = self._merges.names()[-1:]
+        held = {part for merged in latest for part in self._merges.read(merged).split()}
+        return [*latest, *(part for part in parts if part not in held)]
+
+    def _entries(self, table: str) -> DataFrame:
+        """Each entry with its ``origin``, the delivery that brought it, which only a merge has to store."""
+        return self.spark.table(table).selectExpr("digest", "keep_id", "coalesce(origin, part) AS origin")
+
     def _unseen(self, table: str, groups: DataFrame) -> DataFrame:
         return groups.join(self.spark.table(table).hint("merge"), "digest", "anti")
 
     def _append(self, table: str, groups: DataFrame, delivery: str) -> str:
         part = f"{delivery}-{uuid.uuid4().hex[:8]}"
-        entries = groups.select("digest", F.col("last.doc_id").alias("keep_id"), F.lit(part).alias("part"))
-        entries.repartition(self.buckets, "digest").write.insertInto(table)
+        self._insert(table, groups.selectExpr("digest", "last.doc_id AS keep_id", "string(NULL) AS origin"), part)
         self._markers.write(part, "")
         return part
 
+    def _insert(self, table: str, entries: DataFrame, part: str) -> None:
+        entries.withColumn("part", F.lit(part)).repartition(self.buckets, "digest").write.insertInto(table)
+
     @contextmanager
     def _as_table(self, parts: Sequence[str]) -> Iterator[str]:
         """Spark knows buckets only through its catalog. The table is external, so dropping it leaves the files."""
         table = f"digest_index_{uuid.uuid4().hex}"
         self.spark.sql(f"""
-            CREATE TABLE {table} (digest binary, keep_id bigint, part string) USING parquet
+            CREATE TABLE {table} (digest binary, keep_id bigint, origin string, part string) USING parquet
             PARTITIONED BY (part) CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS
             LOCATION {text(self.path)}""")
         try:

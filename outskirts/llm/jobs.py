@@ -7,6 +7,7 @@ and ``pages`` (page_id, url, html), each stored as ``<data_dir>/<name>.parquet``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.frames import literal_rows
 from outskirts.llm import language, licences, toxicity
 from outskirts.llm.decontamination import Matching, contamination_report
 from outskirts.llm.exact_dedup import DigestIndex
@@ -106,6 +107,11 @@ def exact_duplicate_groups(
     return DigestIndex(spark, index_dir).add(_table(spark, data_dir, "documents"), delivery)
 
 
+def compact_digest_index(spark: SparkSession, index_dir: str) -> DataFrame:
+    """Merge the deliveries of a digest index into one file per bucket, and list the folders that may now be removed."""
+    return literal_rows(spark, zip(DigestIndex(spark, index_dir).compact()), "folder string")
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

@@ -81,3 +81,42 @@ def test_the_index_is_sorted_and_joined_without_a_shuffle(spark, tmp_path, monke
     assert plans[1].count("Exchange") == 1
     files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert len(files) == 8 and sum(map(len, files)) == 300 and all(digests == sorted(digests) for digests in files)
+
+
+def test_compacting_changes_no_answer_and_frees_the_old_folders(spark, table, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), 2)
+    deliveries = {f"day{day}": [(100 * day + n, str(n)) for n in range(20 * day, 20 * day + 30)] for day in range(3)}
+
+    def add(name):
+        return rows_of(index.add(table(deliveries[name], DOCS), name))
+
+    assert index.compact() == []
+    answers = {name: add(name) for name in ("day0", "day1")}
+    assert len(index.compact()) == 2
+    answers["day2"] = add("day2")
+    assert [keep_id for _, keep_id, _, kept, _ in answers["day2"] if not kept] == list(range(140, 150))
+    unused = [row.folder for row in jobs.compact_digest_index(spark, str(tmp_path)).collect()]
+    assert len(unused) == 4 and index.compact() == unused
+
+    in_use = []
+    for file in tmp_path.rglob("*.parquet"):
+        if f"file:{file.parent}" in unused:
+            # Made-up damage, which any read of the file would report.
+            file.write_bytes(b"no table")
+        else:
+            in_use.append(pq.read_table(file)["digest"].to_pylist())
+    assert len(in_use) == 2 and sum(map(len, in_use)) == 70 and all(digests == sorted(digests) for digests in in_use)
+    assert {name: add(name) for name in deliveries} == answers
+
+
+def test_a_merge_that_stopped_before_its_marker_is_forgotten(spark, table, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    index = DigestIndex(spark, str(tmp_path), 2)
+    for row in [(1, "a"), (2, "b")]:
+        index.add(table([row], DOCS))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "write", stop)
+        index.compact()
+    assert_rows(index.add(table([(3, "a")], DOCS)).select("keep_id", "kept"), [(1, False)])
