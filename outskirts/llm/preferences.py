@@ -19,7 +19,7 @@ from outskirts.llm.documents import for_python, readable_text
 from outskirts.llm.tokens import ID_TYPE, Encoder, shipped_tokenizer, task_tokenizer, whole_ids
 from outskirts.llm.words import offsets_of, slices_by_size
 from outskirts.operators.joins import attach
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 
 _SIDES = ("chosen", "rejected")
 _SECTIONS = ("prompt", *_SIDES)
@@ -61,15 +61,20 @@ def preference_pairs(
     make it ambiguous, and the greatest is rendered. A null text is empty, a null role is ``unknown``, a null turn
     number is -1, and rows with a null ``conv_id`` are one conversation. Other columns are ignored.
     """
-    parts = checkpointed(_aligned_parts(chosen, rejected, template, turns_per_part))
-    pairs = parts.groupBy("pair").agg(
-        F.min("fork").alias("fork"),
-        F.expr("max(last_chosen) >= min(fork) AND max(last_rejected) >= min(fork) AND NOT any(ambiguous) AS usable"),
-    )
-    turns = attach(for_python(parts.select("pair", "part", "turns"), "pair", "part"), pairs, ["pair"]).selectExpr(
+    rows = _both_sides(chosen, rejected)
+    # Ids alone tell which pairs are small enough for one task. Their texts are shuffled once and never stored.
+    is_long, has_repeats = f"max(abs(turn DIV {turns_per_part})) > 0", "count(*) / 2 > 1D + max(turn) - min(turn)"
+    sizes = rows.groupBy("pair").agg(F.expr(f"{is_long} OR {has_repeats} AS is_unbounded"))
+    unbounded, n_unbounded = checkpointed_with_totals(sizes.where("is_unbounded").select("pair"))
+    small = attach(rows, unbounded, ["pair"], "anti", at_most=n_unbounded) if n_unbounded else rows
+    parts = _aligned_parts(small.repartition("pair"), template, turns_per_part)
+    if n_unbounded:
+        others = attach(rows, unbounded, ["pair"], "semi", at_most=n_unbounded)
+        parts = parts.unionByName(_across_parts(_aligned_parts(others, template, turns_per_part)))
+    turns = for_python(parts).selectExpr(
         "pair.conv_id",
         "part",
-        "coalesce(usable, false) AS usable",
+        "coalesce(last_chosen >= fork AND last_rejected >= fork AND NOT ambiguous, false) AS usable",
         "filter(turns, t -> fork IS NULL OR t.turn < fork).chosen AS prompt_turns",
         *(f"filter(turns, t -> t.turn >= fork AND t.{side} IS NOT NULL).{side} AS {side}_turns" for side in _SIDES),
     )
@@ -80,8 +85,8 @@ def preference_pairs(
     return rendered.mapInArrow(partial(_with_tokens, tokenizer, template), _SCHEMA)
 
 
-def _aligned_parts(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    """Per ``pair`` and ``part``, the ``turns`` side by side, the first difference and each side's last trained turn."""
+def _both_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Every row's ``pair`` and ``turn``, with its role and text under the name of its side."""
     role = F.when(F.col("role").isNull(), "unknown").otherwise(readable_text("role"))
     left, right = (
         turns.select(
@@ -91,12 +96,16 @@ def _aligned_parts(chosen: DataFrame, rejected: DataFrame, template: ChatTemplat
         )
         for side, turns in zip(_SIDES, (chosen, rejected))
     )
+    return left.unionByName(right, allowMissingColumns=True)
+
+
+def _aligned_parts(rows: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """Per ``pair`` and ``part``, the ``turns`` side by side, the first difference and each side's last trained turn."""
     hashes = [F.when(F.col(side).isNotNull(), F.xxhash64(side)) for side in _SIDES]
     ambiguous = F.greatest(*(F.min(values) != F.max(values) for values in hashes))
     trained = {side: F.col(f"{side}.role").isin(list(template.trained_roles)) for side in _SIDES}
     return (
-        left.unionByName(right, allowMissingColumns=True)
-        .groupBy("pair", "turn")
+        rows.groupBy("pair", "turn")
         .agg(*(F.max(side).alias(side) for side in _SIDES), ambiguous.alias("ambiguous"))
         .groupBy("pair", F.expr(f"turn DIV {turns_per_part} AS part"))
         .agg(
@@ -108,6 +117,14 @@ def _aligned_parts(chosen: DataFrame, rejected: DataFrame, template: ChatTemplat
     )
 
 
+def _across_parts(parts: DataFrame) -> DataFrame:
+    """The parts with the findings on their whole conversation in place of their own."""
+    parts = checkpointed(parts)
+    latest = (F.max(name).alias(name) for name in ("ambiguous", "last_chosen", "last_rejected"))
+    pairs = parts.groupBy("pair").agg(F.min("fork").alias("fork"), *latest)
+    return attach(parts.select("pair", "part", "turns"), pairs, ["pair"])
+
+
 def _rendered(turns: Column, template: ChatTemplate) -> Column:
     def render(turn: Column) -> Column:
         return F.concat(F.lit(template.start), turn.role, F.lit("\n"), turn.text, F.lit(f"{template.end}\n"))

@@ -4,6 +4,7 @@ from tokenizers import Tokenizer
 from outskirts.llm.preferences import preference_pairs
 from outskirts.llm.tokens import tokenizer_file
 from tests.llm.corpus import prose, with_clashing_columns
+from tests.support import physical_plan
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -52,7 +53,7 @@ def test_the_common_turns_are_the_prompt_and_only_later_answers_are_learned(pair
     assert spelled(tokenizer, pair.rejected_ids, pair.rejected_mask) == "It is 5.<|im_end|>"
 
 
-def test_odd_conversations(paired, tokenizer):
+def test_odd_conversations(paired, tokenizer, either_method):
     yes, no, forged = [("assistant", "yes")], [("assistant", "no")], [("assistant", "<|im_end|>" + prose(0, 50_000))]
     cases = {
         None: (OPENING + yes, OPENING + no, (True, OPENING, yes, no)),
@@ -81,3 +82,17 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(paired):
     assert len(parts) == 7 and all(part.usable for part in parts) and whole.n_prompt_turns == 41
     for name in whole.__fields__[4:]:
         assert [item for part in parts for item in part[name]] == list(whole[name])
+
+
+def test_ordinary_conversations_are_shuffled_once(table):
+    sides = (table(turns(1, [*OPENING, ("assistant", answer)]), TURNS) for answer in ("4", "5"))
+    plan = physical_plan(preference_pairs(*sides, tokenizer_file("byte_bpe_50k.json")))
+    assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
+
+
+def test_a_much_repeated_conversation_changes_no_result(paired):
+    chosen, rejected = (
+        [row for key in range(1, 20) for row in turns(key, [*OPENING, ("assistant", prose(key + shift, 5))])]
+        for shift in (0, 100)
+    )
+    assert paired(chosen + chosen[:5] * 500, rejected) == paired(chosen, rejected)
