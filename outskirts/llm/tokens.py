@@ -74,7 +74,7 @@ class _WordByWord(ABC):
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     @abstractmethod
     def _can_be_joined(self, word: str) -> bool:
@@ -84,14 +84,22 @@ class _WordByWord(ABC):
     def _encode_together(self, words: Sequence[str]) -> tuple[bytes, np.ndarray]:
         """The ids of all words, and the numbers of tokens at which to cut them apart, from 0 to the last."""
 
-    def _ids_of(self, distinct: pa.Array) -> pa.LargeBinaryArray:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        self._known.update(self._encode_new([word for word in words if word not in self._known]))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _encode_new(self, words: Sequence[str]) -> dict[str, bytes]:
+    def _forget(self) -> None:
+        # Two columns take a fraction of the memory of a dictionary of Python objects.
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _ids_of(self, distinct: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        if len(self._words) > _CACHED_WORDS:
+            self._forget()
+        places, rows = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        new_ids = pa.array(self._encode_new(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(rows)
+
+    def _encode_new(self, words: Sequence[str]) -> list[bytes]:
         found, plain = {}, list(filter(self._can_be_joined, words))
         for start in range(0, len(plain), _WORDS_PER_CALL):
             some = plain[start : start + _WORDS_PER_CALL]
@@ -100,7 +108,7 @@ class _WordByWord(ABC):
                 found.update(zip(some, (ids[a:b] for a, b in pairwise((ID_TYPE.itemsize * cuts).tolist()))))
         others = [word for word in words if word not in found]
         found.update(zip(others, whole_ids(self._tokenizer, others)))
-        return found
+        return [found[word] for word in words]
 
     def _per_token(self, measure: Callable[[str], int]) -> np.ndarray:
         tokens = self._tokenizer.get_vocab()
