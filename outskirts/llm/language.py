@@ -24,6 +24,9 @@ UNDETERMINED = "und"
 # A text is labelled in consecutive chains of this many words, so that a long one takes no more steps than a short one.
 _CHAIN_WORDS = 256
 
+# The text that is labelled at once. Its features take about a hundred times as much memory. It changes no result.
+_SLICE_BYTES = 2**19
+
 # A passage has up to 160 characters, and ends between words if it can.
 _PASSAGE = r"(?s).{1,160}(?:\s|\z)|.{160}"
 _PASSAGES_PER_CHAIN = 4
@@ -146,7 +149,7 @@ def _main_language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def main_language(texts: pa.Array) -> pa.Array:
         shares = np.zeros((len(texts), 1 + len(model.languages)))
-        for rows in text_slices(texts) if model.languages else ():
+        for rows in text_slices(texts, _SLICE_BYTES) if model.languages else ():
             words, marginals = _label_words(texts[rows], model.crf.value)
             shares[rows, 1:] = words.totals(marginals.T) / np.maximum(words.counts, 1)[:, None]
         names = pa.array([UNDETERMINED, *model.languages]).take(shares.argmax(axis=1))
@@ -156,7 +159,7 @@ def _main_language(text: Column, model: LanguageModel) -> Column:
 
 
 def _spans(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, _SLICE_BYTES):
         words, marginals = _label_words(batch["text"], model.crf.value)
         labels, owners = marginals.argmax(axis=0), words.owners
         firsts = np.flatnonzero(np.diff(labels, prepend=-1) | np.diff(owners, prepend=-1))
