@@ -46,6 +46,12 @@ def calendar_fields(moment: Column | str) -> dict[str, Column]:
     }
 
 
+def wall_clock_seconds(moment: Column | str) -> Column:
+    """The whole seconds from 1970 to a timestamp without a zone, with 86,400 in every day."""
+    days = F.unix_date(F.to_date(moment)).cast("bigint")
+    return 86_400 * days + 3600 * F.hour(moment) + 60 * F.minute(moment) + F.second(moment)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The date in UTC on which an instant falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -1,10 +1,12 @@
 """The raw tables that the jobs start from, each stored as ``<data_dir>/<name>.parquet``."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from outskirts.scratch import checkpointed
 from outskirts.sources.csv_files import read_csv
 from outskirts.sources.filesystem import Folder
 from outskirts.sources.jdbc import Database
@@ -60,11 +62,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_any_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table, or else the file or folder ``name`` in ``data_dir``: Parquet if it ends so, and otherwise CSV."""
+    """A raw table, or else the file or folder ``name``: Parquet if it ends so, and otherwise CSV.
+
+    A name that is neither an absolute path nor an address is looked for in ``data_dir``.
+    """
     if name in SCHEMAS:
         return read_table(spark, data_dir, name)
-    path = f"{data_dir}/{name}"
-    return spark.read.parquet(path) if name.endswith(".parquet") else read_csv(spark, path)
+    path = name if re.match(r"([\w+.-]+:)?/", name) else f"{data_dir}/{name}"
+    return spark.read.parquet(path) if name.rstrip("/").endswith(".parquet") else read_csv(spark, path)
 
 
 def fetch_table(spark: SparkSession, source: str, name: str, properties: Mapping[str, str] | None = None) -> DataFrame:
@@ -76,6 +81,12 @@ def fetch_table(spark: SparkSession, source: str, name: str, properties: Mapping
     return in_layout_of(Database(source, properties or {}).read_table(spark, name, key), name)
 
 
+def fetch_once(spark: SparkSession, source: str, name: str, properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Like :func:`fetch_table`, for a job of several passes: a database is read once, so all see the same rows."""
+    rows = fetch_table(spark, source, name, properties)
+    return checkpointed(rows) if source.startswith("jdbc:") else rows
+
+
 def in_layout_of(rows: DataFrame, name: str) -> DataFrame:
     """The rows with a raw table's columns and types. A value that does not fit its column's type becomes null."""
 
