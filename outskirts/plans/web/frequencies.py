@@ -16,12 +16,15 @@ from outskirts.operators.frequency import (
     with_share,
 )
 from outskirts.operators.joins import with_statistics
+from outskirts.operators.rarity import rarity_scores
 from outskirts.operators.sigma import moment_aggregates, reaches
 from outskirts.plans.web.requests import clean_requests, live_requests, parse_manual_requests
 from outskirts.scratch import checkpointed
 from outskirts.sources.store import named_store
 from outskirts.sources.tables import SCHEMAS, read_table
 
+SCORED_FIELDS = ("ip", "request_method", "status", "destination", "request_agent")
+
 _DETAILS = ["status", "size", "destination", "request_agent"]
 
 
@@ -39,6 +42,23 @@ def request_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_share(counts, "requests").select("request_method", "requests", "share", *counts.columns[2:])
 
 
+def request_rarity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    manual: DataFrame | None = None,
+    fields: Sequence[str] = SCORED_FIELDS,
+    rare_at_most: int = RARE_AT_MOST,
+    text_files: bool = False,
+) -> DataFrame:
+    """Score every request by how improbable its ``fields`` are, and name the rarest of them.
+
+    The log is the raw table of lines in the data folder, or with ``text_files`` the log files in that folder. The
+    hand-entered rows, ``manual`` or else the table ``manual_requests``, are counted and scored with it.
+    """
+    requests = live_requests(spark, data_dir, manual, text_files)
+    return rarity_scores(requests.select(*dict.fromkeys(["timestamp", *fields])), fields, rare_at_most)
+
+
 def top_ips_and_requests(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The busiest addresses and the most frequent requests, ties included."""
     return top_values(live_requests(spark, data_dir), ["ip", "request_method"], k, "requests")

@@ -50,14 +50,17 @@ def access_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_access_log(read_line_table(spark, data_dir, "access_log_lines")).drop("line")
 
 
-def live_requests(spark: SparkSession, data_dir: str, manual: DataFrame | None = None) -> DataFrame:
-    """The clean request table straight from the raw tables.
+def live_requests(
+    spark: SparkSession, data_dir: str, manual: DataFrame | None = None, text_files: bool = False
+) -> DataFrame:
+    """The clean request table straight from the raw tables, or with ``text_files`` from the log files in that folder.
 
     The hand-entered rows are ``manual``, or else the table ``manual_requests`` if there is one.
     """
     if manual is None and has_table(spark, data_dir, "manual_requests"):
         manual = read_table(spark, data_dir, "manual_requests")
-    parsed = access_log_scan(spark, data_dir).where("NOT is_malformed").select(*_FIELDS)
+    lines = read_text_lines(spark, data_dir) if text_files else read_line_table(spark, data_dir, "access_log_lines")
+    parsed = parse_access_log(lines).where("NOT is_malformed").select(*_FIELDS)
     return clean_requests(parsed if manual is None else parsed.unionByName(parse_manual_requests(manual)))
 
 
