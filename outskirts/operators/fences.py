@@ -27,7 +27,12 @@ def side(k: float | None = None) -> str:
     The fences are ``k`` ranges beyond ``q1`` and ``q3``, or else ``lower_bound`` and ``upper_bound``.
     """
     lower, upper = ("lower_bound", "upper_bound") if k is None else _bounds(k)
-    return f"CASE WHEN {lower} - value > {TOLERANCE} THEN 'low' WHEN value - {upper} > {TOLERANCE} THEN 'high' END"
+    return side_of("value", lower, upper)
+
+
+def side_of(value: str, lower: str, upper: str) -> str:
+    """Like :func:`side`, for any SQL value and fences."""
+    return f"CASE WHEN {lower} - {value} > {TOLERANCE} THEN 'low' WHEN {value} - {upper} > {TOLERANCE} THEN 'high' END"
 
 
 def iqr_bounds(
