@@ -8,7 +8,8 @@ readable, and nothing is ever deleted or overwritten. A store has one writer at
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,15 +63,17 @@ class Store:
         self, df: DataFrame, label: str = SNAPSHOT, partition_by: Sequence[str] = (), after: Version | None = None
     ) -> Version:
         """Write ``df`` and make it the current version. A writer that knows what it comes ``after`` saves a listing."""
-        number = max((version.number for version in ([after] if after else self.versions())), default=0) + 1
-        version = Version(f"{number:010d}-{label}-{uuid.uuid4().hex[:8]}", number, label)
-        if not _VERSION_NAME.fullmatch(version.name):
-            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only: {label!r}")
-        options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
-        df.write.save(self.location(version), self.file_format, partitionBy=list(partition_by), **options)
+        version = self._write(df, label, partition_by, after)
         self._markers.write(version.name, df.schema.json())
         return version
 
+    @contextmanager
+    def on_trial(self, df: DataFrame) -> Iterator[DataFrame]:
+        """Write ``df`` and yield what its files hold. They are published only if the block ends without an error."""
+        version = self._write(df, SNAPSHOT, (), None)
+        yield self._load([self.location(version)], df.schema)
+        self._markers.write(version.name, df.schema.json())
+
     def read(self, *versions: Version, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of the given versions, by default the current one, with the types they were written in.
 
@@ -78,12 +81,10 @@ class Store:
         """
         versions = versions or (self.current(),)
         schema = StructType.fromJson(json.loads(self._markers.read(versions[-1].name)))
-        options = csv_files.EXACT_READ_OPTIONS if self.file_format == "csv" else {}
         paths = list(map(self.location, versions))
         if folders is not None:
             paths = [f"{path}/{name}" for path in paths for name in Folder(self.spark, path).names() if name in folders]
-        rows = self.spark.read.load(paths, self.file_format, schema, **options)
-        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
+        return self._load(paths, schema)
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The current version; ``build`` is called, and its result published, only if there is none."""
@@ -95,6 +96,20 @@ class Store:
         last = max((version.number for version in self.versions() if version.label == SNAPSHOT), default=0)
         return [self.location(older) for older in _versions_in(Folder(self.spark, self.path)) if older.number < last]
 
+    def _write(self, df: DataFrame, label: str, partition_by: Sequence[str], after: Version | None) -> Version:
+        number = max((version.number for version in ([after] if after else self.versions())), default=0) + 1
+        version = Version(f"{number:010d}-{label}-{uuid.uuid4().hex[:8]}", number, label)
+        if not _VERSION_NAME.fullmatch(version.name):
+            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only: {label!r}")
+        options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
+        df.write.save(self.location(version), self.file_format, partitionBy=list(partition_by), **options)
+        return version
+
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        options = csv_files.EXACT_READ_OPTIONS if self.file_format == "csv" else {}
+        rows = self.spark.read.load(paths, self.file_format, schema, **options)
+        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
+
 
 def named_store(spark: SparkSession, folder: str | None, name: str, file_format: str = "parquet") -> Store:
     """The store ``<folder>/<name>``, or a new one in the session's shared folder if none is given."""
