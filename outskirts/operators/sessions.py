@@ -15,7 +15,7 @@ from outskirts.functions.times import wall_clock_seconds
 from outskirts.operators.joins import attach
 
 
-def with_sessions(events: DataFrame, by: Sequence[str], time: str, gap_seconds: int, name: str = "session") -> DataFrame:
+def with_sessions(events: DataFrame, by: Sequence[str], time: str, gap_seconds: int, name: str) -> DataFrame:
     """Number each ``by`` group's sessions from 1. An event over ``gap_seconds`` after the previous one starts the next.
 
     ``time`` is a timestamp without a zone, and counts in whole seconds. Events that lack it or a key are left out.

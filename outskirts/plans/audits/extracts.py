@@ -37,7 +37,8 @@ def extract_reconciliation(
     """
     output_dir = output_dir or scratch_folder(spark, "extracts")
     hits, cohorts, parcels, transactions, codes = (fetch_once(spark, source, name, properties) for name in _TABLES)
-    activity, homes = (named_store(spark, output_dir, f"{name}_extract", "csv") for name in ("activity_log", "property"))
+    activity = named_store(spark, output_dir, "activity_log_extract", "csv")
+    homes = named_store(spark, output_dir, "property_extract", "csv")
     with (
         activity.on_trial(with_cohorts(on_all_cores(hits, "row_id"), cohorts)) as saved_hits,
         homes.on_trial(extract_sales(parcels, transactions, codes)) as saved_sales,
