@@ -12,6 +12,7 @@ from outskirts.plans.activity.log import activity_log_extract
 from outskirts.plans.activity.visits import visit_outliers
 from outskirts.plans.audits.extracts import ReconciliationError, extract_reconciliation
 from outskirts.plans.audits.gaps import missing_value_audit
+from outskirts.plans.measurements.quarantine import csv_outlier_quarantine
 from outskirts.plans.pages.cases import stored_case_file, user_case_files
 from outskirts.sources.store import Store
 from outskirts.sources.tables import SCHEMAS
@@ -132,3 +133,14 @@ def test_a_copy_with_surplus_rows_stops_the_reconciliation(spark, raw_tables, tm
     with pytest.raises(ReconciliationError, match="4 matched hits instead of 2"):
         extract_reconciliation(spark, folder, str(tmp_path))
     assert not any(Store(spark, f"{tmp_path}/{name}_extract").versions() for name in ("activity_log", "property"))
+
+
+def test_empty_inputs_give_no_rows(spark, table, raw_tables, tmp_path):
+    folder = raw_tables(page_hits=[])
+    (tmp_path / "in.csv").write_text("id,amount\n")
+    (tmp_path / "pages.log").write_text("")
+    assert_rows(visit_outliers(spark, folder), [])
+    assert_rows(missing_value_audit(spark, folder, ["page_hits.parquet"]), [])
+    assert_rows(rarity_scores(table([], "host string"), ["host"]), [])
+    assert_rows(csv_outlier_quarantine(spark, f"{tmp_path}/in.csv", "id", str(tmp_path)), [])
+    assert_rows(user_case_files(spark, f"{tmp_path}/pages.log", str(tmp_path)), [])
