@@ -6,8 +6,8 @@ and a smoothing rule, and the background's counts are scaled to the target's siz
 
     P(word | previous) = (c(previous, word) + prior_weight * u(word)) / (c(previous) + prior_weight)
 
-The table of bigrams grows with the corpus and stays distributed. Its most frequent entries, which would be the hot keys
-of a join, are broadcast and applied as the texts are read. All others are joined, so every count takes effect.
+The vocabulary and the table of bigrams grow with the corpus and stay distributed. Their most frequent entries, which
+nearly every block of texts needs, are broadcast. All others are joined to the blocks, so every count takes effect.
 """
 
 from collections.abc import Iterator
@@ -21,45 +21,41 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.sql import double
-from outskirts.llm.documents import for_python, id_and_text, numbered
+from outskirts.llm.documents import for_python, id_and_text
 from outskirts.llm.models import broadcast_model
-from outskirts.llm.words import SLICE_BYTES, Words, between_spaces, offsets_of, small_batches
-from outskirts.operators.joins import attach
-from outskirts.scratch import checkpointed
+from outskirts.llm.tallies import Counting, each_block, packed, tallied, unpacked
+from outskirts.llm.words import SLICE_BYTES, Words, between_spaces, small_batches
+from outskirts.scratch import checkpointed_with_totals
 
 _MODELS = ("target", "background")
-_COUNT_SCHEMA = "key bigint, target bigint, background bigint"
+_BLOCK_SCHEMA = (
+    "doc_ids array<bigint>, in_target array<boolean>, hashes binary, ids binary, bounds binary,"
+    " n_distinct bigint, n_tokens bigint"
+)
+
+# Each model's row among the counts. Tokens have two more rows in the same order: how often they end a text.
+_ROWS = {"background": 0, "target": 1}
+
+# A bigram's key holds two ids. The lowest id stands for all unknown tokens, and the highest for the start of a text.
+_ID_BITS = 32
+_START = 2**_ID_BITS - 1
 
 
 @dataclass(frozen=True)
 class Bigrams:
     """The form of both models.
 
-    Tokens are the runs between white space, as written, so that case and stray symbols count. The corpus's
-    ``vocabulary_size`` most frequent tokens are known if they occur ``min_count`` times; all others are one token. At
-    most ``broadcast_bigrams`` entries are broadcast, which changes no result.
+    Tokens are the runs between white space, as written, so that case and stray symbols count. Every token that occurs
+    ``min_count`` times in the corpus is known; all others are one token. At most ``broadcast_tokens`` tokens and
+    ``broadcast_bigrams`` bigrams are broadcast, which changes no result.
     """
 
-    vocabulary_size: int = 32_000
+    broadcast_tokens: int = 32_000
     min_count: int = 5
     prior_weight: float = 200.0
     broadcast_bigrams: int = 1_000_000
 
 
-@dataclass(frozen=True)
-class _Unigrams:
-    """The hashes of the known tokens. Two more ids follow theirs: any other token, and the start of a text.
-
-    ``priors`` and ``contexts`` have a row per model and a column per id; ``scales`` has a number per model.
-    """
-
-    hashes: pd.Index
-    priors: np.ndarray
-    contexts: np.ndarray
-    scales: np.ndarray
-
-
 def cross_entropy_difference(docs: DataFrame, is_target: Column, settings: Bigrams = Bigrams()) -> DataFrame:
     """For every row ``doc_id``, ``in_target``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
@@ -70,116 +66,97 @@ def cross_entropy_difference(docs: DataFrame, is_target: Column, settings: Bigra
     """
     spark = docs.sparkSession
     texts = for_python(id_and_text(docs, F.coalesce(is_target, F.lit(False)).alias("in_target")), "doc_id")
-    tokens = _summed(texts.mapInArrow(_count_tokens, _COUNT_SCHEMA)).where(F.col("background") >= settings.min_count)
-    known = tokens.orderBy(F.desc("background"), "key").limit(settings.vocabulary_size).toArrow()
-    hashes = pd.Index(known["key"].to_numpy())
-
-    count = partial(_count_bigrams, spark.sparkContext.broadcast(hashes))
-    bigrams = checkpointed(_summed(texts.mapInArrow(count, _COUNT_SCHEMA)))
-    unigrams = _unigrams(bigrams, hashes, settings.prior_weight)
-    # A bigram that occurs once belongs to the document being scored, and is left out anyway.
-    frequent, rare = _split_by_frequency(bigrams.where("background > 1"), settings.broadcast_bigrams)
-
-    read = partial(_partial_losses, broadcast_model(spark, (unigrams, frequent.toArrow().to_pandas().set_index("key"))))
-    losses = "target double, background double, rest array<struct<key: bigint, n: bigint>>"
-    rows = numbered(texts.mapInArrow(read, f"doc_id bigint, in_target boolean, n_tokens bigint, {losses}"))
-    finished = (f"try_divide({name} - coalesce({name}_gain, 0), n_tokens) AS {name}_loss" for name in _MODELS)
+    blocks = texts.mapInArrow(_split, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
+    blocks, _, n_distinct, n_tokens = checkpointed_with_totals(blocks, "n_distinct", "n_tokens")
+
+    counting = Counting("tokens", _count_tokens, 4, settings.broadcast_tokens, settings.min_count, with_ids=True)
+    blocks, tokens = tallied(blocks, counting, n_distinct)
+    tokens = broadcast_model(spark, tokens)
+    counting = Counting("bigrams", partial(_count_bigrams, tokens), 2, settings.broadcast_bigrams)
+    blocks, bigrams = tallied(blocks, counting, n_tokens)
+
+    read = partial(_total_losses, tokens, broadcast_model(spark, bigrams), settings.prior_weight)
+    finished = (f"try_divide({name}, n_tokens) AS {name}_loss" for name in _MODELS)
     return (
-        rows.drop("rest")
-        .join(_gains(rows, rare, unigrams), "serial", "left")
+        blocks.mapInArrow(read, "doc_id bigint, in_target boolean, n_tokens bigint, background double, target double")
         .selectExpr("doc_id", "in_target", "n_tokens", *finished)
         .withColumn("score", F.col("target_loss") - F.col("background_loss"))
     )
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in _MODELS))
-
-
-def _unigrams(bigrams: DataFrame, hashes: pd.Index, prior_weight: float) -> _Unigrams:
-    """How often each id ends and begins a bigram. That is two rows per id, however large the corpus."""
-    n_ids = len(hashes) + 2
-    ends = bigrams.selectExpr(f"explode(array(key % {n_ids}, {n_ids} + key DIV {n_ids})) AS key", *_MODELS)
-    totals, counts = _summed(ends).toArrow(), np.zeros((len(_MODELS), 2 * n_ids))
-    counts[:, totals["key"].to_numpy()] = [totals[name].to_numpy() for name in _MODELS]
-    sizes = counts[:, :n_ids].sum(axis=1)
-    scales = sizes[0] / np.maximum(sizes, 1)
-    priors = prior_weight * (scales[:, None] * counts[:, :n_ids] + 1) / (sizes[0] + n_ids - 1)
-    return _Unigrams(hashes, priors, counts[:, n_ids:], scales)
-
-
-def _split_by_frequency(bigrams: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """At most ``most`` of the most frequent bigrams, and all others. The cut comes from a histogram, not a sort."""
-    level = F.floor(8 * F.log2("background"))
-    cut, taken = 0, 0
-    for value, count in sorted(bigrams.groupBy(level).count().collect(), reverse=True):
-        if (taken := taken + count) > most:
-            cut = value
-            break
-    return bigrams.where(level > cut), bigrams.where(level <= cut)
-
-
-def _gains(rows: DataFrame, rare: DataFrame, unigrams: _Unigrams) -> DataFrame:
-    """Per row and model, how much the counts of its rare bigrams lower its loss."""
-    n_ids = unigrams.priors.shape[1]
-    columns = {f"{name}_prior": values for name, values in zip(_MODELS, unigrams.priors)}
-    priors = rows.sparkSession.createDataFrame(pa.table({"word": np.arange(n_ids), **columns}))
-    found = rows.selectExpr("serial", "in_target", "inline(rest)").join(rare, "key")
-    found = attach(found.withColumn("word", F.col("key") % n_ids), priors, ["word"], at_most=n_ids)
-    gains = (
-        F.expr(f"sum(n * log1p({double(scale)} * ({name} - {own}) / {name}_prior)) AS {name}_gain")
-        for name, scale, own in zip(_MODELS, unigrams.scales, ("if(in_target, n, 0)", "n"))
-    )
-    return found.groupBy("serial").agg(*gains)
-
-
-def _bigram_keys(words: Words, hashes: pd.Index) -> np.ndarray:
-    """For each token, its predecessor's id times the number of ids, plus its own id."""
-    ids = (hashes.get_indexer(words.vocabulary_hashes().view(np.int64)) % (len(hashes) + 1))[words.ids]
-    return words.previous(ids, len(hashes) + 1) * (len(hashes) + 2) + ids
-
-
-def _tally(keys: np.ndarray, occurrences: np.ndarray, words: Words, batch: pa.RecordBatch) -> pa.RecordBatch:
-    in_target = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False), words.counts)
-    target, background = (np.bincount(part, minlength=len(keys)) for part in (occurrences[in_target], occurrences))
-    return pa.record_batch({"key": keys, "target": target, "background": background})
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, 4 * SLICE_BYTES):
-        words = between_spaces(batch["text"])
-        yield _tally(words.vocabulary_hashes().view(np.int64), words.ids, words, batch)
-
-
-def _count_bigrams(hashes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, 4 * SLICE_BYTES):
-        words = between_spaces(batch["text"])
-        occurrences, keys = pd.factorize(_bigram_keys(words, hashes.value))
-        yield _tally(keys, occurrences, words, batch)
-
-
-def _partial_losses(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's total losses as if only the frequent bigrams had been seen, and the ``rest`` of its bigrams."""
-    unigrams, frequent = model.value
-    n_ids = unigrams.priors.shape[1]
-    for batch in small_batches(batches):
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each block of texts, which holds their tokens."""
+    for batch in small_batches(batches, 2 * SLICE_BYTES):
         words = between_spaces(batch["text"])
-        owned, n = np.unique(words.owners * n_ids**2 + _bigram_keys(words, unigrams.hashes), return_counts=True)
-        owners, keys = np.divmod(owned, n_ids**2)
-        contexts, ids = np.divmod(keys, n_ids)
-        runs = np.cumsum(np.diff(owned // n_ids, prepend=-1) > 0)
-        own_contexts = np.bincount(runs, n)[runs]
-        entries = frequent.index.get_indexer(keys)
-        listed = entries >= 0
-
-        result = {"doc_id": batch["doc_id"], "in_target": batch["in_target"], "n_tokens": words.counts}
-        counted_in = (batch["in_target"].to_numpy(zero_copy_only=False)[owners], 1)
-        for model_number, (name, counted) in enumerate(zip(_MODELS, counted_in)):
-            scale, priors = unigrams.scales[model_number], unigrams.priors[model_number]
-            above = priors[ids]
-            above[listed] += scale * (frequent[name].to_numpy()[entries[listed]] - (counted * n)[listed])
-            below = priors[:-1].sum() + scale * (unigrams.contexts[model_number][contexts] - counted * own_contexts)
-            result[name] = np.bincount(owners, n * np.log(below / above), len(batch)).astype(float)
-        rest = pa.StructArray.from_arrays([keys[~listed], n[~listed]], ["key", "n"])
-        result["rest"] = pa.ListArray.from_arrays(offsets_of(np.bincount(owners[~listed], minlength=len(batch))), rest)
+        yield pa.record_batch(
+            {
+                "doc_ids": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                "in_target": [batch["in_target"].to_pylist()],
+                "hashes": [packed(words.vocabulary_hashes().view(np.int64))],
+                "ids": [packed(words.ids)],
+                "bounds": [packed(words.bounds)],
+                "n_distinct": [len(words.vocabulary)],
+                "n_tokens": [len(words.ids)],
+            }
+        )
+
+
+def _tokens_of(block: dict) -> tuple[Words, np.ndarray]:
+    """The block's tokens, with hashes as their vocabulary, and for each whether it is in a target text."""
+    hashes, ids, bounds = (unpacked(block[name])[0] for name in ("hashes", "ids", "bounds"))
+    words = Words(pa.array(hashes), ids, bounds)
+    return words, np.repeat(block["in_target"], words.counts)
+
+
+def _bigrams_of(words: Words, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct bigram keys, and each token's place among them. ``ids`` has an id per token."""
+    if ids.max(initial=0) >= _START:
+        raise OverflowError(f"The known tokens need ids of more than {_ID_BITS} bits")
+    return np.unique(words.previous(ids, _START) << _ID_BITS | ids, return_inverse=True)
+
+
+def _count_tokens(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    words, in_target = _tokens_of(block)
+    ends = words.bounds[1:][words.counts > 0] - 1
+    parts = (words.ids, words.ids[in_target], words.ids[ends], words.ids[ends[in_target[ends]]])
+    return words.vocabulary.to_numpy(), np.array([np.bincount(part, minlength=len(words.vocabulary)) for part in parts])
+
+
+def _count_bigrams(tokens: Broadcast, block: dict) -> tuple[np.ndarray, np.ndarray]:
+    words, in_target = _tokens_of(block)
+    keys, places = _bigrams_of(words, tokens.value.totals(block, words.vocabulary.to_numpy())[-1][words.ids])
+    return keys, np.array([np.bincount(part, minlength=len(keys)) for part in (places, places[in_target])])
+
+
+def _in_own_text(words: Words, values: np.ndarray) -> np.ndarray:
+    """For each token, how many tokens of its text have the same value."""
+    groups, _ = pd.factorize(words.owners << _ID_BITS | values)
+    return np.bincount(groups)[groups]
+
+
+def _total_losses(
+    tokens: Broadcast, bigrams: Broadcast, prior_weight: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each text's losses, summed over its tokens."""
+    vocabulary = tokens.value
+    sizes, n_texts = (vocabulary.known + vocabulary.unknown).reshape(2, -1)
+    target_size = sizes[_ROWS["target"]]
+    for block in each_block(batches):
+        words, in_target = _tokens_of(block)
+        totals = vocabulary.totals(block, words.vocabulary.to_numpy())
+        uses, ends = np.split(np.where(totals[-1] > 0, totals[:-1], vocabulary.unknown[:, None]), 2)
+        ids = totals[-1][words.ids]
+        keys, places = _bigrams_of(words, ids)
+        pairs = bigrams.value.totals(block, keys)
+        own_pairs, own_contexts = _in_own_text(words, places), _in_own_text(words, words.previous(ids, _START))
+
+        doc_ids = pa.array(block["doc_ids"], pa.int64())
+        result = {"doc_id": doc_ids, "in_target": block["in_target"], "n_tokens": words.counts}
+        for (name, row), counted in zip(_ROWS.items(), (1, in_target)):
+            scale = target_size / max(sizes[row], 1)
+            priors = prior_weight * (scale * uses[row] + 1) / (target_size + vocabulary.n_known + 1)
+            contexts = words.previous((uses[row] - ends[row])[words.ids], n_texts[row])
+            above = priors[words.ids] + scale * (pairs[row][places] - counted * own_pairs)
+            below = prior_weight + scale * (contexts - counted * own_contexts)
+            result[name] = words.totals(np.log(below / above))
         yield pa.record_batch(result)

@@ -46,6 +46,22 @@ def test_losses_equal_plain_counting_however_much_is_broadcast(table, broadcast_
     assert_rows(cross_entropy_difference(docs, F.col("good"), settings), plain_losses(rows, 3, 5.0))
 
 
+@pytest.mark.parametrize("broadcast_tokens", [0, 40])
+def test_tokens_that_are_not_broadcast_keep_their_own_counts(table, broadcast_tokens):
+    rows = [(n, prose(n, 60 + n), n % 3 == 1) for n in range(30)]
+    rows += [(30, None, True), (31, " ", False), (None, "a rare b", None), rows[1]]
+    docs, settings = table(rows, ROWS).repartition(40), Bigrams(broadcast_tokens, 3, 5.0, 40)
+    assert_rows(cross_entropy_difference(docs, F.col("good"), settings), plain_losses(rows, 3, 5.0))
+
+
+def test_the_default_vocabulary_grows_with_the_corpus(table):
+    vocabulary = [f"w{n}" for n in range(45_000)]
+    rows = [(n, prose(n, 80_000, vocabulary), n < 2) for n in range(4)]
+    counts = Counter(token for _, text, _ in rows for token in text.split())
+    assert sum(count >= 5 for count in counts.values()) > 32_000
+    assert_rows(cross_entropy_difference(table(rows, ROWS), F.col("good")), plain_losses(rows, 5, 200.0))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, True)], [(1, "a a a a a b", False), (2, "a b", False)]])
 def test_corpora_without_a_target(table, rows):
     assert_rows(cross_entropy_difference(table(rows, ROWS), F.col("good")), plain_losses(rows, 5, 200.0))
