@@ -2,7 +2,7 @@
 
 A multinomial logistic regression over words and word pairs names each paragraph's licence family, or ``unknown`` for
 ordinary text and unlisted licences. Its weights become constants of the query, so scanning is built-in SQL functions
-only, and moves no paragraph between executors.
+only, and moves no paragraph between executors. A notice that is wrapped over several lines is also read as a whole.
 """
 
 import json
@@ -22,6 +22,11 @@ from outskirts.scratch import checkpointed
 # A corpus paragraph with none of these is taken as an example of ordinary text.
 _LEGAL_WORDING = r"(?i)licen[cs]|copyright|rights|permission|permitted|public domain|commons|proprietary|gpl|\bcc"
 _BUCKETS = 4096
+_PAIRS = "transform(slice(words, 2, size(words)), (w, i) -> concat(words[i], ' ', w))"
+_TEMPLATE = "struct<family: int, text: string, pairs: array<string>>"
+
+# The words of a wrapped notice lie within this many times its template's length. Stray words far apart are no notice.
+_STRETCH = 2
 
 
 @dataclass(frozen=True)
@@ -107,10 +112,14 @@ def classify_paragraphs(
 ) -> DataFrame:
     """A row for every paragraph, which is the text between matches of the pattern ``separator``.
 
+    Wherever a template's wording runs on over several paragraphs, however many, they get a further row together, under
+    the number of the first. A row that lies within such a longer one is a ``fragment``.
+
     Returns ``doc_id``, ``paragraph`` (from 0), ``text``, ``family`` and its ``probability``, the family's closest
-    ``template``, the ``overlap`` with it, and ``confirmed``. A null or empty text is one empty paragraph.
+    ``template``, the ``overlap`` with it, ``confirmed`` and ``fragment``. A null or empty text is one empty paragraph.
     """
-    rows = id_and_text(docs).select("doc_id", F.posexplode(F.split("text", separator)).alias("paragraph", "text"))
+    listed = _template_pairs(docs, model.families, templates)
+    rows = _passages(docs, separator, listed, confirmation.min_overlap)
     rows = with_costly_column(_with_ngrams(rows, F.col("text")), "log_odds", _log_odds(model))
     rows = with_costly_column(rows, "highest", F.array_max("log_odds"))
     odds = F.aggregate("log_odds", F.lit(0.0), lambda total, value: total + F.exp(value - F.col("highest")))
@@ -122,9 +131,15 @@ def classify_paragraphs(
     def compared(template: Column) -> Column:
         shared = F.size(F.array_intersect(template.pairs, F.col("ngrams")))
         overlap = F.try_divide(shared, F.size(template.pairs))
-        return F.struct(overlap.alias("overlap"), shared.alias("shared"), template.text.alias("template"))
+        text, pairs = template.text.alias("template"), template.pairs.alias("pairs")
+        return F.struct(overlap.alias("overlap"), shared.alias("shared"), text, pairs)
+
+    def continues_name(template: Column) -> Column:
+        # A line that ends in "CC BY" does not state that licence if the next one begins with "NC".
+        return (template.family != F.col("choice")) & (F.size(F.array_except("closest.pairs", template.pairs)) == 0)
 
-    own_templates = _template_pairs(docs, model.families, templates)[F.col("choice")]
+    own_templates = _constant(listed, f"array<array<{_TEMPLATE}>>")[F.col("choice")]
+    confirmed = (F.col("closest.overlap") >= confirmation.min_overlap) & ~F.exists("around", continues_name)
     return with_costly_column(rows, "closest", F.array_max(F.transform(own_templates, compared))).select(
         "doc_id",
         "paragraph",
@@ -133,7 +148,8 @@ def classify_paragraphs(
         F.expr("exp(log_odds[choice] - highest) / odds AS probability"),
         "closest.template",
         "closest.overlap",
-        F.coalesce(F.col("closest.overlap") >= confirmation.min_overlap, F.lit(False)).alias("confirmed"),
+        F.coalesce(confirmed, F.lit(False)).alias("confirmed"),
+        (F.size("around") > 0).alias("fragment"),
     )
 
 
@@ -142,7 +158,7 @@ def document_licences(paragraphs: DataFrame) -> DataFrame:
 
     Returns ``licence``, the confirmed family of highest ``probability`` (the last in alphabetical order if they tie),
     with its ``paragraph`` and ``template``; all confirmed ``families``; and ``n_unconfirmed``, the paragraphs that
-    resemble a licence and match no template. Without a confirmed paragraph the licence is ``unknown``.
+    resemble a licence and match no template, fragments aside. Without a confirmed paragraph the licence is ``unknown``.
     """
     confirmed = F.col("confirmed")
     return (
@@ -150,7 +166,7 @@ def document_licences(paragraphs: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(confirmed, F.struct("probability", "family", "paragraph", "template"))).alias("best"),
             F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
-            F.count_if(~confirmed & (F.col("family") != UNKNOWN)).alias("n_unconfirmed"),
+            F.count_if(~confirmed & ~F.col("fragment") & (F.col("family") != UNKNOWN)).alias("n_unconfirmed"),
         )
         .select(
             "doc_id",
@@ -173,12 +189,67 @@ def _bucket(ngram: Column) -> Column:
     return F.hash(ngram).bitwiseAND(_BUCKETS - 1)
 
 
+def _passages(docs: DataFrame, separator: str, listed: list[list[dict]], min_overlap: float) -> DataFrame:
+    """``doc_id``, ``paragraph`` and ``text`` of each line, and of each run of lines over which a template is wrapped.
+
+    ``around`` has the templates of the longer runs within which the passage lies.
+    """
+
+    def passage(first: Column, last: Column, text: Column) -> Column:
+        around = F.filter("runs", lambda r: (r.first <= first) & (r.last >= last) & (r.last - r.first > last - first))
+        return F.struct(first.alias("paragraph"), text.alias("text"), around.template.alias("around"))
+
+    def joined(span: Column) -> Column:
+        return passage(span[0], span[1], F.array_join(F.slice("lines", span[0] + 1, span[1] - span[0] + 1), " "))
+
+    rows = with_costly_column(id_and_text(docs), "lines", F.split("text", separator))
+    rows = _with_wrapped_runs(rows, [template for own in listed for template in own], min_overlap)
+    lines = F.transform("lines", lambda line, number: passage(number, number, line))
+    spans = F.array_distinct(F.transform("runs", lambda run: F.array(run.first, run.last)))
+    return rows.select("doc_id", F.inline(F.concat(lines, F.transform(spans, joined))))
+
+
+def _with_wrapped_runs(rows: DataFrame, templates: list[dict], min_overlap: float) -> DataFrame:
+    """Add ``runs``: the ``first`` and ``last`` line and the ``template`` of each match that spans several ``lines``."""
+
+    def holds(pairs: Column, template: Column) -> Column:
+        return F.try_divide(F.size(F.array_intersect(template.pairs, pairs)), F.size(template.pairs)) >= min_overlap
+
+    def matches(template: Column) -> Column:
+        def reach(start: Column) -> Column:
+            return F.slice("pairs", start + 1, _STRETCH * F.size(template.pairs))
+
+        def run(start: Column) -> Column:
+            end = start + F.array_max(F.transform(template.pairs, lambda pair: F.array_position(reach(start), pair)))
+            first, last = (F.col("line_of")[word] for word in (start, end))
+            return F.struct(first.alias("first"), last.alias("last"), template.alias("template"))
+
+        starts = F.transform("pairs", lambda pair, place: F.when(F.array_contains(template.pairs, pair), place))
+        return F.transform(F.filter(F.array_compact(starts), lambda start: holds(reach(start), template)), run)
+
+    # Only a template that the whole text holds can be wrapped in it, so most texts are not searched at all.
+    wanted = _constant(sorted({pair for template in templates for pair in template["pairs"]}), "array<string>")
+    rows = with_costly_column(rows, "words", _words(F.array_join("lines", " ")))
+    rows = with_costly_column(rows, "pairs", F.expr(_PAIRS))
+    rows = with_costly_column(rows, "found", F.array_intersect("pairs", wanted))
+    held = F.filter(_constant(templates, f"array<{_TEMPLATE}>"), lambda template: holds(F.col("found"), template))
+    rows = with_costly_column(rows, "held", F.when(F.size("found") > 0, held).otherwise(F.array()))
+    line_of = F.flatten(F.transform("lines", lambda line, number: F.array_repeat(number, F.size(_words(line)))))
+    rows = with_costly_column(rows, "line_of", F.when(F.size("held") > 0, line_of))
+    runs = F.filter(F.flatten(F.transform("held", matches)), lambda run: run.first < run.last)
+    return with_costly_column(rows, "runs", runs)
+
+
+def _words(text: Column) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelled, F.lit(r"\p{L}+|[0-9]+"), 0)
+
+
 def _with_ngrams(df: DataFrame, text: Column) -> DataFrame:
     """Add the text's ``pairs`` of neighbouring words, and as ``ngrams`` those and the words themselves."""
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     return (
-        with_costly_column(df, "words", F.regexp_extract_all(spelled, F.lit(r"\p{L}+|[0-9]+"), 0))
-        .withColumn("pairs", F.expr("transform(slice(words, 2, size(words)), (w, i) -> concat(words[i], ' ', w))"))
+        with_costly_column(df, "words", _words(text))
+        .withColumn("pairs", F.expr(_PAIRS))
         .withColumn("ngrams", F.concat("words", "pairs"))
     )
 
@@ -215,10 +286,14 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     return LicenceModel(model.families, model.buckets, weights, intercepts)
 
 
-def _template_pairs(docs: DataFrame, families: Sequence[str], templates: Mapping[str, Sequence[str]]) -> Column:
+def _template_pairs(
+    docs: DataFrame, families: Sequence[str], templates: Mapping[str, Sequence[str]]
+) -> list[list[dict]]:
     """Per family, each template's ``text`` and distinct word ``pairs``, split by the rule that splits paragraphs."""
     texts = _constant([text for own in templates.values() for text in own], "array<string>")
     table = _with_ngrams(docs.sparkSession.range(0, 1, 1, 1).select(F.explode(texts).alias("text")), F.col("text"))
     pairs = dict(table.select("text", F.array_distinct("pairs")).collect())
-    listed = [[{"text": text, "pairs": pairs[text]} for text in templates.get(family, ())] for family in families]
-    return _constant(listed, "array<array<struct<text: string, pairs: array<string>>>>")
+    return [
+        [{"family": number, "text": text, "pairs": pairs[text]} for text in templates.get(family, ())]
+        for number, family in enumerate(families)
+    ]

@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 import pytest
 
@@ -26,6 +27,18 @@ UNSEEN = {
     prose(0, 300): "unknown",
 }
 
+# The usual openings of two licences. The copyright holder is made up for the test.
+MIT = """Copyright (c) 2020 Example Ltd
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+BSD = """Copyright (c) 2020 Example Ltd
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+
 
 @pytest.fixture(scope="module")
 def model(table):
@@ -38,6 +51,23 @@ def test_unseen_wordings_get_their_family(table, model):
     assert rows_of(found.select("doc_id", "licence")) == list(enumerate(UNSEEN.values()))
 
 
+def test_wrapped_notices_are_confirmed_at_any_width(table, model):
+    # Made-up layouts and notices.
+    cases = [
+        (MIT, "mit", ["mit"]),
+        (BSD, "bsd", ["bsd", "proprietary"]),
+        (textwrap.indent(BSD, " * ").replace("\n", "\r\n"), "bsd", ["bsd", "proprietary"]),
+        (textwrap.fill(f"{prose(0, 200)} {MIT} {prose(1, 200)}", 30), "mit", ["mit"]),
+        ("\n\n".join(MIT.split()), "mit", ["mit"]),
+        ("Licensed under CC BY-\nNC 4.0.", "cc-by-nc", ["cc-by-nc"]),
+        (MIT.replace("a copy\n", f"a copy\n{prose(2, 100)}\n"), "unknown", []),
+    ]
+    docs = table([(n, text) for n, (text, _, _) in enumerate(cases)], DOCS)
+    found = document_licences(classify_paragraphs(docs, model)).toArrow().sort_by("doc_id")
+    assert_rows(found.select(["doc_id", "licence", "families"]), [(n, *case[1:]) for n, case in enumerate(cases)])
+    assert_rows(found.select(["paragraph", "n_unconfirmed"])[:2], [(2, 0), (3, 0)])
+
+
 def test_a_prediction_counts_only_if_a_template_confirms_it(table, model):
     docs = table([(1, "Released under the MIT License.")], DOCS)
     paragraphs = classify_paragraphs(docs, model, templates={"mit": ["under the terms of the MIT License"]})
