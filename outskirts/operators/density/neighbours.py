@@ -28,6 +28,7 @@ from outskirts.operators.joins import attach
 from outskirts.operators.ordering import with_position
 from outskirts.operators.scaling import apply_ranges, fit_ranges, scaled_names
 from outskirts.scratch import checkpointed, checkpointed_with_totals
+from outskirts.session import changed_settings
 
 # Tasks receive this module's functions themselves, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,6 +38,10 @@ _FAN_OUT = 64
 _BITS_PER_AXIS = 30
 # Probes are searched in blocks, whose distances fit the processor's cache.
 _BLOCK_PROBES = 32
+# A Python worker receives, and returns, about this many bytes at once, however large its partition is.
+_TRANSFER_BYTES = 2**20
+# What a field costs as a Python object, besides its numbers.
+_OBJECT_BYTES = 128
 
 
 def with_neighbour_distance(df: DataFrame, features: Sequence[str], k: int) -> DataFrame:
@@ -47,7 +52,15 @@ def with_neighbour_distance(df: DataFrame, features: Sequence[str], k: int) -> D
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     space, rows = Space(features), complete_rows(df, features)
-    tiles, n_tiles = _tiles(rows, space, size=max(4 * k, min(_TILE_POINTS, limits.task_rows(df))))
+    # The whole search runs under this setting, because attach checkpoints the distances.
+    with changed_settings(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _TRANSFER_BYTES}):
+        distances = _distances(rows, space, k)
+        return attach(rows.selectExpr("*", f"{space.point} AS _point"), distances, ["_point"]).drop("_point")
+
+
+def _distances(rows: DataFrame, space: Space, k: int) -> DataFrame:
+    """Each distinct ``_point`` with its ``neighbour_distance``."""
+    tiles, n_tiles = _tiles(rows, space, size=max(4 * k, min(_TILE_POINTS, limits.task_rows(rows))))
 
     def search(batches: DataFrame) -> DataFrame:
         found = "found array<struct<point: array<double>, nearest: array<double>>>"
@@ -64,7 +77,7 @@ def with_neighbour_distance(df: DataFrame, features: Sequence[str], k: int) -> D
     elsewhere = search(_descend(bounded, tiles, n_tiles, space).join(tiles.hint("merge"), "tile"))
 
     # Only the k tiles with the nearest points can hold any of the k nearest.
-    distances = (
+    return (
         own.union(elsewhere)
         .selectExpr("inline(found)")
         .selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY nearest[0]) AS place")
@@ -72,7 +85,6 @@ def with_neighbour_distance(df: DataFrame, features: Sequence[str], k: int) -> D
         .groupBy(F.col("point").alias("_point"))
         .agg(F.expr(f"sqrt(get(sort_array(flatten(collect_list(nearest))), {k - 1})) AS neighbour_distance"))
     )
-    return attach(rows.selectExpr("*", f"{space.point} AS _point"), distances, ["_point"]).drop("_point")
 
 
 def _tiles(rows: DataFrame, space: Space, size: int) -> tuple[DataFrame, int]:
@@ -145,12 +157,25 @@ def _map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: s
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if rows := [made for row in zip(*batch.columns) for made in function(*map(unpack, row))]:
+            for rows in _portions(made for row in zip(*batch.columns) for made in function(*map(unpack, row))):
                 yield pa.record_batch(list(map(pack, zip(*rows), layout)), layout.names)
 
     return df.toDF(*(f"field{i}" for i in range(len(df.columns)))).mapInArrow(apply, schema)
 
 
+def _portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Consecutive rows that take about ``_TRANSFER_BYTES`` together."""
+    portion, size = [], 0
+    for row in rows:
+        portion.append(row)
+        size += sum(_OBJECT_BYTES + getattr(value, "nbytes", 0) for value in row)
+        if size >= _TRANSFER_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def _split_batch(
     home: int, probes: np.ndarray, bounds: np.ndarray, children: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> Iterator[tuple]:

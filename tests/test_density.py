@@ -1,3 +1,5 @@
+import weakref
+
 import numpy as np
 import pytest
 
@@ -5,7 +7,7 @@ from outskirts import limits
 from outskirts.operators.density.components import connected_components
 from outskirts.operators.density.dbscan import dbscan
 from outskirts.operators.density.model import DensityModel
-from outskirts.operators.density.neighbours import _z_order, with_neighbour_distance
+from outskirts.operators.density.neighbours import _map_rows, _z_order, with_neighbour_distance
 from outskirts.operators.density.reports import inlier_outlier_profile
 from outskirts.operators.density.space import Space
 from outskirts.operators.density.touching import touching_pairs
@@ -117,6 +119,38 @@ def test_neighbour_distance_equals_brute_force(spark, table, k, task_rows):
     assert_rows(found, enumerate(np.sort(brute_force.distances(points, points))[:, k - 1]))
 
 
+def test_the_neighbour_search_moves_a_large_partition_in_small_portions(spark, monkeypatch):
+    grid = spark.range(100_000).selectExpr("id % 400 AS x", "id DIV 400 AS y")
+    map_in_arrow = type(grid).mapInArrow
+
+    def only_small(batches):
+        for batch in batches:
+            if batch.nbytes > 2**21:
+                raise MemoryError(f"{batch.nbytes} bytes at once")
+            yield batch
+
+    def watched(df, function, schema):
+        return map_in_arrow(df, lambda batches: only_small(function(only_small(batches))), schema)
+
+    monkeypatch.setattr(type(grid), "mapInArrow", watched)
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 1, batch_bytes: "64m"}):
+        found = with_neighbour_distance(grid, ["x", "y"], 3)
+        assert_rows(found.groupBy("neighbour_distance").count(), [(1.0, 100_000)])
+        assert spark.conf.get(batch_bytes) == "64m"
+
+
+def test_rows_that_fan_out_are_passed_on_as_they_are_made(spark):
+    def fan_out(_):
+        alive = weakref.WeakValueDictionary()
+        for number in range(65):
+            alive[number] = values = np.zeros(2**16)
+            yield number, len(alive), values
+
+    made = _map_rows(spark.range(1), fan_out, "number int, n_alive int, values array<double>")
+    assert_rows(made.selectExpr("number", "n_alive <= 8", "size(values)"), [(n, True, 2**16) for n in range(65)])
+
+
 def test_the_curve_interleaves_the_axes(table):
     cells = [tuple(cell) for cell in np.random.default_rng(15).integers(0, 2**30, (200, 3)).tolist()]
     cells += [(x % 64, y % 64, z % 64) for x, y, z in cells]
