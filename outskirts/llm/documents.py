@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from outskirts.frames import on_all_cores, unused_name
 from outskirts.operators.joins import attach
-from outskirts.scratch import checkpointed, checkpointed_with_totals
+from outskirts.scratch import checkpointed, checkpointed_with_totals, checkpointed_without_shuffles
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -93,4 +93,4 @@ def sample_per_label(labelled: DataFrame, most: int) -> DataFrame:
         .agg(F.max("level").alias("cut"))
     )
     chosen = attach(rows, cuts, ["label"]).where(level <= F.col("cut"))
-    return checkpointed(chosen.drop("cut").dropDuplicates(["label", "draw"]))
+    return checkpointed_without_shuffles(chosen.drop("cut").dropDuplicates(["label", "draw"]))

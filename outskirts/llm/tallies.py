@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from outskirts.llm.words import extended, offsets_of
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed_without_shuffles
 
 _BUCKET_ENTRIES = 2**19
 _HEADER = "<BqB"
@@ -77,7 +77,7 @@ def tallied(blocks: DataFrame, counting: Counting, n_entries: int) -> tuple[Data
     count between them, only sizes the buckets.
     """
     n_buckets = max(blocks.sparkSession.sparkContext.defaultParallelism, n_entries // _BUCKET_ENTRIES + 1)
-    answers = _checkpointed_without_shuffles(
+    answers = checkpointed_without_shuffles(
         blocks.mapInArrow(partial(_ask, counting, n_buckets), "bucket bigint, block bigint, keys binary, counts binary")
         .groupBy("bucket")
         .applyInArrow(lambda asked: _answer(counting, n_buckets, asked), from_arrow_schema(_ANSWERS))
@@ -120,16 +120,6 @@ def unpacked(data: bytes) -> np.ndarray:
     return values.view("<i8").reshape(n_rows, length)
 
 
-def _checkpointed_without_shuffles(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` and free the shuffles that computed it, which would stay until a garbage collection."""
-    copy = checkpointed(df)
-    lineage = df._jdf.queryExecution().toRdd()
-    # Spark cleans only the dependencies that have been looked at.
-    lineage.toDebugString()
-    lineage.cleanShuffleDependencies(True)
-    return copy
-
-
 def _buckets(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     mixed = extended(keys.view(np.uint64), np.uint64(0)) >> np.uint64(32)
     return (mixed % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))

@@ -6,7 +6,7 @@ fold, which calibrates the log-likelihood ratio on texts that they have not seen
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -19,10 +19,16 @@ from outskirts.llm.documents import for_python, id_and_text, sample_per_label
 from outskirts.llm.kneser_ney import ClassModels, Counts
 from outskirts.llm.models import broadcast_model
 from outskirts.llm.words import folded_words, small_batches
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed_without_shuffles
 
 _FOLDS = (0, 1, 2)
 _VIEWS = (*(tuple(fold for fold in _FOLDS if fold != unseen) for unseen in _FOLDS), _FOLDS)
+_CELLS = tuple(f"count_if(fold = {fold} AND label = {label}) AS n{fold}_{label}" for fold in _FOLDS for label in (0, 1))
+
+# Shuffled expressions take several times the disk of their text, so a large sample is counted in passes, each over its
+# own share of the words. Every pass splits all texts into words again, which is why there are only a few.
+_TEXT_BYTES_PER_PASS = 2**24
+_MAX_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -55,11 +61,12 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxici
     """
     labelled = labelled.selectExpr("text", "int(toxic) AS label").where("label IN (0, 1) AND text != ''")
     sample = sample_per_label(labelled, training.documents_per_class)
-    sample = for_python(sample, "draw").withColumn("fold", F.expr(f"int(pmod(draw, {len(_FOLDS)}))"))
+    sample = sample.withColumn("fold", F.expr(f"int(pmod(draw, {len(_FOLDS)}))"))
     *partial_models, models = map(ClassModels, _counts_per_view(sample, training))
 
     score_unseen = partial(_unseen_ratios, broadcast_model(sample.sparkSession, partial_models))
-    unseen = sample.mapInArrow(score_unseen, "label int, log_ratio double").toArrow().sort_by("log_ratio")
+    unseen = for_python(sample, "draw").mapInArrow(score_unseen, "label int, log_ratio double")
+    unseen = checkpointed_without_shuffles(unseen).toArrow().sort_by("log_ratio")
     sizes = dict(labelled.groupBy("label").count().collect())
     curve = _calibrate(unseen["log_ratio"].to_numpy(), unseen["label"].to_numpy(), [sizes.get(0, 0), sizes.get(1, 0)])
     return ToxicityModel(broadcast_model(sample.sparkSession, models), *curve)
@@ -80,29 +87,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 
 def _counts_per_view(sample: DataFrame, training: Training) -> Iterator[Counts]:
-    """The counts of each set of folds in ``_VIEWS``, from one pass over the sample."""
-
-    def per_view(template: str) -> str:
-        sums = (" + ".join(f"n{fold}_{label}" for fold in view) for view in _VIEWS for label in (0, 1))
-        return f"array({', '.join(f'int({template.format(total)})' for total in sums)})"
-
-    cells = [F.expr(f"count_if(fold = {f} AND label = {c}) AS n{f}_{c}") for f in _FOLDS for c in (0, 1)]
-    (sizes,) = sample.agg(*cells).selectExpr(per_view("{}")).first()
-    expressions = sample.mapInArrow(_expressions, "fold int, label int, context bigint, word bigint, before bigint")
-    preceding = F.expr("bit_or(shiftleft(1L, int(before & 63))) AS preceding")
-    counted = checkpointed(expressions.groupBy("context", "word").agg(F.count("*").alias("n"), preceding, *cells))
-    words = counted.groupBy("word").agg(
-        F.expr("sum(if(context IS NULL, n, 0)) AS n"),
-        F.expr("sum(if(context IS NULL, 0, n)) AS n_uses"),
-        F.expr(per_view("sum(if(context IS NULL, {}, 0))")).alias("documents"),
-        F.expr(per_view("count_if(context IS NOT NULL AND {} > 0)")).alias("predecessors"),
-    )
-    words = words.where("n > 1").orderBy(F.desc("n"), "word").limit(training.max_words).toArrow()
-    pairs = counted.where("context IS NOT NULL AND n > 1").orderBy(F.desc("n"), "context", "word")
+    """The counts of each set of folds in ``_VIEWS``."""
+    totals = sample.selectExpr(*_CELLS, "coalesce(sum(octet_length(text)), 0) AS n_bytes")
+    sizes, n_bytes = totals.selectExpr(_per_view("{}"), "n_bytes").first()
+    n_passes = min(n_bytes // _TEXT_BYTES_PER_PASS + 1, _MAX_PASSES)
+    shares = (checkpointed_without_shuffles(_repeated(sample, share, n_passes)) for share in range(n_passes))
+    repeated = reduce(DataFrame.union, shares)
+    words = repeated.where("context IS NULL").orderBy(F.desc("n"), "word").limit(training.max_words)
+    words = words.select("word", "n_uses", "documents", "predecessors").toArrow()
+    pairs = repeated.where("context IS NOT NULL").orderBy(F.desc("n"), "context", "word")
     # Linear counting estimates the distinct words before a bigram from the bits that they have set.
     variety = "least(1, -64 * ln(1 - bit_count(preceding) / 64) / n) AS variety"
-    pairs = pairs.limit(training.max_bigrams).selectExpr("context", "word", f"{per_view('{}')} AS documents", variety)
-    pairs = pairs.toArrow()
+    pairs = pairs.limit(training.max_bigrams).selectExpr("context", "word", "documents", variety).toArrow()
 
     for view, folds in enumerate(_VIEWS):
         documents, predecessors, pair_documents = (
@@ -126,6 +122,38 @@ def _counts_per_view(sample: DataFrame, training: Training) -> Iterator[Counts]:
         )
 
 
+def _repeated(sample: DataFrame, share: int, n_shares: int) -> DataFrame:
+    """The counts of one share of the words, and of the bigrams that end in them, if two or more documents hold them.
+
+    Most bigrams occur in one document only. They add to their word's ``n_uses`` and ``predecessors``, and get no row.
+    """
+    schema = "fold int, label int, context bigint, word bigint, before bigint"
+    preceding = "bit_or(shiftleft(1L, int(before & 63))) AS preceding"
+    return (
+        for_python(sample, "draw")
+        .mapInArrow(partial(_expressions, share, n_shares), schema)
+        .groupBy("context", "word")
+        .agg(*map(F.expr, ("count(*) AS n", preceding, *_CELLS)))
+        .selectExpr("*", "explode(if(context IS NOT NULL AND n > 1, array(NULL, context), array(NULL))) AS adds_to")
+        .selectExpr("*", "adds_to <=> context AS own")
+        .groupBy(F.col("adds_to").alias("context"), "word")
+        .agg(
+            F.expr("sum(if(own, n, 0)) AS n"),
+            F.expr("sum(if(own, 0, n)) AS n_uses"),
+            F.expr("bit_or(if(adds_to IS NULL, 0L, preceding)) AS preceding"),
+            F.expr(_per_view("sum(if(own, {}, 0))")).alias("documents"),
+            F.expr(_per_view("count_if(NOT own AND {} > 0)")).alias("predecessors"),
+        )
+        .where("n > 1")
+    )
+
+
+def _per_view(template: str) -> str:
+    """An array with ``template`` filled in with the sum of the ``_CELLS`` of each view and class."""
+    sums = (" + ".join(f"n{fold}_{label}" for fold in view) for view in _VIEWS for label in (0, 1))
+    return f"array({', '.join(f'int({template.format(total)})' for total in sums)})"
+
+
 def _calibrate(ratios: np.ndarray, labels: np.ndarray, class_sizes: Sequence[int]) -> tuple[float, float, float]:
     """Spread, slope and intercept of a logistic curve with softened targets (Platt, 1999), by Newton's method.
 
@@ -150,15 +178,19 @@ def _calibrate(ratios: np.ndarray, labels: np.ndarray, class_sizes: Sequence[int
     return spread, float(slope), float(intercept)
 
 
-def _expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct bigrams, with one word found ``before`` each, and its words, with a null context."""
+def _expressions(share: int, n_shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct bigrams, with one word found ``before`` each, and its words, with a null context.
+
+    Only those are given whose last word belongs to this share.
+    """
     for batch in small_batches(batches):
         words = folded_words(batch["text"])
         hashes, owners = words.hashes().view(np.int64), words.owners
         contexts = words.previous(hashes, 0)
         rows = pa.table({"text": owners, "context": contexts, "word": hashes, "before": words.previous(contexts, 0)})
-        pairs = rows.filter(np.diff(owners, prepend=-1) == 0)
-        singles = rows.set_column(1, "context", pa.nulls(len(rows), pa.int64()))
+        in_share = hashes % n_shares == share
+        pairs = rows.filter(in_share & (np.diff(owners, prepend=-1) == 0))
+        singles = rows.set_column(1, "context", pa.nulls(len(rows), pa.int64())).filter(in_share)
         grouped = pa.concat_tables([pairs, singles]).group_by(["text", "context", "word"], use_threads=False)
         for found in grouped.aggregate([("before", "min")]).to_batches():
             classes = {name: batch[name].take(found["text"]) for name in ("fold", "label")}

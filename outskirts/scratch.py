@@ -44,6 +44,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpointed_without_shuffles(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and free the shuffles that computed it, which would stay until a garbage collection."""
+    copy = checkpointed(df)
+    lineage = df._jdf.queryExecution().toRdd()
+    # Spark cleans only the dependencies that have been looked at.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies(True)
+    return copy
+
+
 def checkpointed_with_totals(df: DataFrame, *terms: str) -> tuple[DataFrame, *tuple[int, ...]]:
     """The checkpointed ``df``, its row count, and the sum of each whole-number SQL term, from one pass."""
     sums = {f"total{index}": f"coalesce(sum(bigint({term})), 0)" for index, term in enumerate(("1", *terms))}

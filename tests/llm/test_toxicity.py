@@ -1,8 +1,13 @@
+from contextlib import suppress
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
-from outskirts.llm import jobs
+from outskirts.llm import jobs, toxicity
 from outskirts.llm.toxicity import fit_toxicity, score_toxicity
+from outskirts.scratch import shared_folder
 from tests.llm.corpus import DOCS, prose, with_clashing_columns
 from tests.support import assert_rows, awkward_data_dir, data_dir, rows_of
 
@@ -55,6 +60,37 @@ def test_without_both_classes_every_text_gets_the_prior(table, rows, score):
     assert_rows(scores.select("score"), [(score,)] * 2)
 
 
+def test_a_fit_leaves_less_on_disk_than_twice_its_text(spark, table):
+    # Random numbers stand in for words, so that nearly every bigram occurs once.
+    texts = [" ".join(map(str, words)) for words in np.random.default_rng(3).integers(10_000, 13_000, (300, 500))]
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [urlparse(shared_folder(spark)).path, *(folder.getPath() for folder in blocks.localDirs())]
+
+    def files() -> set[Path]:
+        return {path for folder in folders for name in ("part-*", "shuffle_*") for path in Path(folder).rglob(name)}
+
+    before = files()
+    fit_toxicity(table([(text, n % 2) for n, text in enumerate(texts)], LABELLED))
+    n_bytes = 0
+    for path in files() - before:
+        with suppress(FileNotFoundError):
+            n_bytes += path.stat().st_size
+    assert n_bytes < 2 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("bytes_per_pass", [1, 1000])
+def test_counts_are_the_same_in_one_pass_or_several(table, monkeypatch, bytes_per_pass):
+    monkeypatch.setattr(toxicity, "_TEXT_BYTES_PER_PASS", bytes_per_pass)
+    rows = [("a b a b", 0, 0), ("c a b", 1, 1), ("d b c", 1, 2), ("b a", 0, 2), ("e b", 0, 0), ("a b", 0, 1)]
+    sample = table(rows, "text string, label int, fold int").selectExpr("*", "xxhash64(text) AS draw")
+    *_, counts = toxicity._counts_per_view(sample, toxicity.Training(max_bigrams=1))
+    # The words are b, a and c. Only "a b" is listed, but "b a" and the bigrams of one document still count for them.
+    assert counts.documents.tolist() == [[4, 2], [3, 1], [0, 2]]
+    assert counts.predecessors.tolist() == [[2, 2], [1, 1], [0, 1]]
+    assert counts.n_uses.tolist() == [5, 3, 1]
+    assert (counts.firsts.tolist(), counts.seconds.tolist(), counts.pair_documents.tolist()) == ([1], [0], [[2, 1]])
+
+
 def test_the_job_finds_held_out_toxic_documents(spark):
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
     found = jobs.toxicity_scores(spark, data_dir("sf0.1")).where("held_out").join(labels, "doc_id").toPandas()
