customer_neighbour_distance: finish the search in each home tile

Symptom: The job shuffled about 30 times the size of its table.
Evidence: On 400,000 customers, 131 of 200 MB written were each point's lists of 20 distances, shuffled once for a window and again for a grouping.
Fix: A visited tile sends its nearer points, once each, to the visitors' home tile, which streams through them for the exact distances. Bounds tighten down the tree, so an isolated point cannot draw from every tile.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 570 -> 532 s, shuffle 1.70 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 202 -> 92 MB; at 6 GB of input CPU 1940 -> 1898 s, shuffle 6.70 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 608 -> 336 MB; with hot keys, at 1 GB of input CPU 642 -> 486 s, shuffle 1.70 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 202 -> 92 MB.

@@ -2,7 +2,8 @@
 
 Distinct points are sorted along a Z-order curve and cut into tiles of equal size, so crowded regions get
 more tiles instead of larger ones. A search within its own tile bounds each point's answer. The points then
-descend a tree of the tiles' boxes, and visit only the tiles that could hold something nearer.
+descend a tree of the tiles' boxes, and visit only the tiles that could hold something nearer. Those send their
+nearer points to the visitors' home tile, which works out the answers. No list of distances is shuffled.
 
 Points travel in batches, as flat arrays of ``probes`` with their ``bounds``. A batch only ever splits, so it
 stays small even for a tile that every point visits.
@@ -11,6 +12,8 @@ stays small even for a tile that every point visits.
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from outskirts import limits
 from outskirts.functions.sql import quoted
-from outskirts.operators.columnwise import complete_rows
+from outskirts.operators.columnwise import complete_rows, finite_columns
 from outskirts.operators.density.space import Space
 from outskirts.operators.joins import attach
 from outskirts.operators.ordering import with_position
@@ -38,6 +41,8 @@ _FAN_OUT = 64
 _BITS_PER_AXIS = 30
 # Probes are searched in blocks, whose distances fit the processor's cache.
 _BLOCK_PROBES = 32
+# A home searches the points of this many tiles at once, however many tiles send it some.
+_TILES_AT_ONCE = 16
 # A Python worker receives, and returns, about this many bytes at once, however large its partition is.
 _TRANSFER_BYTES = 2**20
 # What a field costs as a Python object, besides its numbers.
@@ -61,35 +66,34 @@ def with_neighbour_distance(df: DataFrame, features: Sequence[str], k: int) -> D
 def _distances(rows: DataFrame, space: Space, k: int) -> DataFrame:
     """Each distinct ``_point`` with its ``neighbour_distance``."""
     tiles, n_tiles = _tiles(rows, space, size=max(4 * k, min(_TILE_POINTS, limits.task_rows(rows))))
-
-    def search(batches: DataFrame) -> DataFrame:
-        found = "found array<struct<point: array<double>, nearest: array<double>>>"
-        columns = batches.select("home", "probes", "bounds", "points", "weights")
-        return _map_rows(columns, partial(_search_tile, k), f"home bigint, {found}")
-
-    unbounded = "array_repeat(double('inf'), size(weights)) AS bounds"
-    own = checkpointed(search(tiles.selectExpr("*", "tile AS home", "points AS probes", unbounded)))
-    bounded = own.selectExpr(
-        "home",
-        "flatten(found.point) AS probes",
-        f"transform(found, probe -> coalesce(get(probe.nearest, {k - 1}), double('inf'))) AS bounds",
+    homes = tiles.selectExpr("tile AS home", "points", "weights")
+    bounded = checkpointed(
+        _map_rows(homes, partial(_bound_at_home, k), "home bigint, probes array<double>, bounds array<double>")
     )
-    elsewhere = search(_descend(bounded, tiles, n_tiles, space).join(tiles.hint("merge"), "tile"))
-
-    # Only the k tiles with the nearest points can hold any of the k nearest.
+    visits = _descend(bounded, tiles, n_tiles, space).join(tiles.hint("merge"), "tile")
+    nearer = _map_rows(
+        visits.select("home", "probes", "bounds", "points", "weights"),
+        partial(_nearer_points, k),
+        "home bigint, points array<double>, weights array<bigint>",
+    )
+    candidates = (
+        homes.selectExpr("*", "true AS is_own")
+        .union(nearer.selectExpr("*", "false"))
+        .repartition("home")
+        .sortWithinPartitions("home", F.desc("is_own"))
+        .drop("is_own")
+    )
+    answers = "answers array<struct<point: array<double>, squared: double>>"
     return (
-        own.union(elsewhere)
-        .selectExpr("inline(found)")
-        .selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY nearest[0]) AS place")
-        .where(f"place <= {k}")
-        .groupBy(F.col("point").alias("_point"))
-        .agg(F.expr(f"sqrt(get(sort_array(flatten(collect_list(nearest))), {k - 1})) AS neighbour_distance"))
+        _map_partitions(candidates, partial(_answer_at_home, k), answers)
+        .selectExpr("inline(answers)")
+        .selectExpr("point AS _point", "sqrt(nullif(squared, double('inf'))) AS neighbour_distance")
     )
 
 
 def _tiles(rows: DataFrame, space: Space, size: int) -> tuple[DataFrame, int]:
     """Each ``tile`` with its flat ``points``, their ``weights`` and its ``box``; and the number of tiles."""
-    distinct = rows.groupBy(*space.features).agg(F.expr("count(*) AS _weight"))
+    distinct = finite_columns(rows, space.features).groupBy(*space.features).agg(F.expr("count(*) AS _weight"))
     scaled = scaled_names(space.features)
     points = apply_ranges(distinct, space.features, fit_ranges(rows, space.features)).selectExpr(
         f"{space.point} AS point",
@@ -139,12 +143,17 @@ def _descend(batches: DataFrame, tiles: DataFrame, n_tiles: int, space: Space) -
             "home", "probes", "bounds", "children.child", "flatten(children.low)", "flatten(children.high)"
         )
         schema = "node bigint, home bigint, probes array<double>, bounds array<double>"
-        batches = _map_rows(arrived, _split_batch, schema)
+        batches = _map_rows(arrived, partial(_split_batch, (n_tiles - 1) // span), schema)
     return batches.where("node != home").withColumnRenamed("node", "tile")
 
 
 def _map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Replace each row by the rows that ``function`` makes of its fields, with NumPy arrays for arrays."""
+    return _map_partitions(df, lambda rows: (made for row in rows for made in function(*row)), schema)
+
+
+def _map_partitions(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Like :func:`_map_rows`, for a ``function`` that iterates over the rows of a partition."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def unpack(value: pa.Scalar) -> object:
@@ -156,9 +165,9 @@ def _map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: s
         return _lists(pa.concat_arrays(list(map(pa.array, values))), list(map(len, values)))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in _portions(made for row in zip(*batch.columns) for made in function(*map(unpack, row))):
-                yield pa.record_batch(list(map(pack, zip(*rows), layout)), layout.names)
+        given = (tuple(map(unpack, row)) for batch in batches for row in zip(*batch.columns))
+        for rows in _portions(function(given)):
+            yield pa.record_batch(list(map(pack, zip(*rows), layout)), layout.names)
 
     return df.toDF(*(f"field{i}" for i in range(len(df.columns)))).mapInArrow(apply, schema)
 
@@ -176,40 +185,80 @@ def _portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield portion
 
 
+def _bound_at_home(k: int, home: int, points: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+    """A tile's points as probes, each bounded by its k-th smallest squared distance within the tile."""
+    probes = points.reshape(len(weights), -1)
+    nearest, _ = _search_tile(k, probes, np.full(len(probes), np.inf), probes, weights)
+    yield home, points, nearest.max(axis=1)
+
+
 def _split_batch(
-    home: int, probes: np.ndarray, bounds: np.ndarray, children: np.ndarray, low: np.ndarray, high: np.ndarray
+    last: int,
+    home: int,
+    probes: np.ndarray,
+    bounds: np.ndarray,
+    children: np.ndarray,
+    low: np.ndarray,
+    high: np.ndarray,
 ) -> Iterator[tuple]:
     """For each child, the probes to which its box is nearer than their bound."""
     probes = probes.reshape(len(bounds), -1)
     low, high = low.reshape(len(children), -1), high.reshape(len(children), -1)
     gaps = sum(np.square(x - x.clip(low[:, [axis]], high[:, [axis]])) for axis, x in enumerate(probes.T))
+
+    # Every child but the last of its level holds k points, so its farthest corner is a bound too. Without that, a probe
+    # that is isolated in its own tile would draw points from every tile to its home.
+    full = (children != last) & (gaps < bounds).any(axis=1)
+    low, high = low[full], high[full]
+    farthest = sum(np.square(np.maximum(x - low[:, [axis]], high[:, [axis]] - x)) for axis, x in enumerate(probes.T))
+    bounds = np.minimum(bounds, np.nextafter(farthest.min(axis=0, initial=np.inf), np.inf))
     for child, visits in zip(children, gaps < bounds):
         if visits.any():
             yield child, home, probes[visits].ravel(), bounds[visits]
 
 
-def _search_tile(
+def _nearer_points(
     k: int, home: int, probes: np.ndarray, bounds: np.ndarray, points: np.ndarray, weights: np.ndarray
 ) -> Iterator[tuple]:
-    """The probes that find anything below their bound, with up to k smallest squared distances."""
-    probes = probes.reshape(len(bounds), -1)
-    axes = points.reshape(len(weights), -1).T.repeat(weights.clip(max=k), axis=1)
+    """The points of a visited tile that could improve a probe's answer, each once however many probes it serves."""
+    points = points.reshape(len(weights), -1)
+    _, nearer = _search_tile(k, probes.reshape(len(bounds), -1), bounds, points, weights)
+    if nearer.any():
+        yield home, points[nearer].ravel(), weights[nearer]
+
+
+def _answer_at_home(k: int, candidates: Iterator[tuple]) -> Iterator[tuple]:
+    """Each home's points with their k-th smallest squared distance. A home's rows come together, its own first."""
+    for _, others in groupby(candidates, itemgetter(0)):
+        _, points, weights = own = next(others)
+        probes, rows = points.reshape(len(weights), -1), chain([own], others)
+        nearest = np.full((len(probes), k), np.inf)
+        while portion := [row[1:] for row in islice(rows, _TILES_AT_ONCE)]:
+            points, weights = map(np.concatenate, zip(*portion))
+            found, _ = _search_tile(k, probes, nearest[:, -1], points.reshape(len(weights), -1), weights)
+            nearest = np.sort(np.hstack([nearest, found]))[:, :k]
+        fields = [_lists(probes.flatten(), np.full(len(probes), probes.shape[1])), nearest.max(axis=1)]
+        yield (pa.StructArray.from_arrays(fields, ["point", "squared"]),)
+
+
+def _search_tile(
+    k: int, probes: np.ndarray, bounds: np.ndarray, points: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each probe's k smallest squared distances, exact below its bound; and which points are at such a distance."""
+    copies = np.arange(len(points)).repeat(weights.clip(max=k))
+    axes = points.T.take(copies, axis=1)
     reach = 1.001 * np.sqrt(bounds)[:, None]
-    nearest = np.full((len(probes), k), np.inf)
+    nearest, nearer = np.full((len(probes), k), np.inf), np.full(len(points), False)
     for start in range(0, len(probes), _BLOCK_PROBES):
         block = slice(start, start + _BLOCK_PROBES)
         low, high = (probes[block] - reach[block]).min(axis=0), (probes[block] + reach[block]).max(axis=0)
-        near = axes.compress(((axes >= low[:, None]) & (axes <= high[:, None])).all(axis=0), axis=1)
-        squared = sum(np.square(probes[block, axis, None] - x) for axis, x in enumerate(near))
-        if near.shape[1] > k:
-            squared = np.partition(squared, k - 1)[:, :k]
-        nearest[block, : squared.shape[1]] = np.sort(squared)
-
-    below = nearest < bounds[:, None]
-    finds = below[:, 0]
-    found_points = _lists(probes[finds].ravel(), np.full(finds.sum(), len(axes)))
-    found_nearest = _lists(nearest[below], below.sum(axis=1)[finds])
-    yield home, pa.StructArray.from_arrays([found_points, found_nearest], ["point", "nearest"])
+        near = np.flatnonzero(((axes >= low[:, None]) & (axes <= high[:, None])).all(axis=0))
+        squared = sum(np.square(probes[block, axis, None] - x[near]) for axis, x in enumerate(axes))
+        smallest = np.partition(squared, k - 1)[:, :k] if len(near) > k else squared
+        nearest[block, : smallest.shape[1]] = np.sort(smallest)
+        improves = (squared <= nearest[block, -1:]) & (squared < bounds[block, None])
+        nearer[copies[near[improves.any(axis=0)]]] = True
+    return nearest, nearer
 
 
 def _lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:

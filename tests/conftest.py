@@ -2,7 +2,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from outskirts import limits
 from outskirts.frames import literal_rows
@@ -34,6 +34,20 @@ def raw_tables(table, tmp_path):
     return write
 
 
+@pytest.fixture
+def checkpoints(spark, monkeypatch) -> list[DataFrame]:
+    """The frames that have been checkpointed during the test, whose plans a job's result no longer shows."""
+    frame = type(spark.range(0))
+    stored, checkpoint = [], frame.checkpoint
+
+    def watched(df):
+        stored.append(df)
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    return stored
+
+
 @pytest.fixture
 def tiny_limits(spark) -> Iterator[None]:
     """Makes small test tables count as too large to broadcast or to handle in one task."""

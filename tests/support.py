@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -30,6 +31,14 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_sizes(*executed: DataFrame) -> list[float]:
+    """The uncompressed bytes of each shuffle that the frames ran."""
+    explain = executed[0].sparkSession._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(df._jdf.queryExecution(), "formatted") for df in executed)
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", plans)
+    return [float(number) * 1024 ** ("B", "KiB", "MiB").index(unit) for number, unit in sizes]
+
+
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 

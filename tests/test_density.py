@@ -7,7 +7,7 @@ from outskirts import limits
 from outskirts.operators.density.components import connected_components
 from outskirts.operators.density.dbscan import dbscan
 from outskirts.operators.density.model import DensityModel
-from outskirts.operators.density.neighbours import _map_rows, _z_order, with_neighbour_distance
+from outskirts.operators.density.neighbours import _map_rows, _split_batch, _z_order, with_neighbour_distance
 from outskirts.operators.density.reports import inlier_outlier_profile
 from outskirts.operators.density.space import Space
 from outskirts.operators.density.touching import touching_pairs
@@ -15,7 +15,7 @@ from outskirts.operators.isolation import flag_top_share, with_isolation_score
 from outskirts.session import changed_settings
 from outskirts.sources.store import Store
 from tests import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, shuffle_sizes
 
 
 def points_table(table, points: np.ndarray):
@@ -119,6 +119,37 @@ def test_neighbour_distance_equals_brute_force(spark, table, k, task_rows):
     assert_rows(found, enumerate(np.sort(brute_force.distances(points, points))[:, k - 1]))
 
 
+def test_neighbour_distances_of_incomplete_repeated_and_no_rows(table, either_method):
+    given = [(1, 0.0, 0), (1, -0.0, 0), (None, 3.0, 4), (2, None, 1), (3, np.nan, 1), (4, np.inf, 1), (5, 1.0, None)]
+    rows = table(given, "id int, x double, y int")
+    found = with_neighbour_distance(rows, ["x", "y"], 2).select("id", "neighbour_distance")
+    assert_rows(found, [(1, 0.0), (1, 0.0), (None, 5.0)])
+    assert_rows(with_neighbour_distance(rows.where("id > 1"), ["x", "y"], 2), [])
+
+
+def test_whole_numbers_that_are_one_double_are_one_point(table):
+    rows = table([(2**60,), (2**60 + 1,)], "x bigint")
+    assert_rows(with_neighbour_distance(rows, ["x"], 2), [(2**60, 0.0), (2**60 + 1, 0.0)])
+
+
+def test_the_neighbour_search_shuffles_less_than_k_distances_a_point(table, checkpoints):
+    n, k = 10_000, 50
+    rows, features = points_table(table, np.random.default_rng(16).random((n, 2)))
+    with_neighbour_distance(rows, features, k)
+    assert 0 < sum(shuffle_sizes(*checkpoints)) < n * k * 8
+
+
+def test_an_unbounded_probe_visits_only_the_children_around_it():
+    children, low = np.arange(64), np.arange(64.0)
+
+    def visited(x: float) -> list[int]:
+        return [row[0] for row in _split_batch(63, 0, np.array([x]), np.array([np.inf]), children, low, low + 0.5)]
+
+    assert visited(10.75) == [10, 11]
+    # The last child may hold too few points.
+    assert visited(99) == [62, 63]
+
+
 def test_the_neighbour_search_moves_a_large_partition_in_small_portions(spark, monkeypatch):
     grid = spark.range(100_000).selectExpr("id % 400 AS x", "id DIV 400 AS y")
     map_in_arrow = type(grid).mapInArrow
