customer_neighbour_distance: give each tile two tight boxes

Symptom: Points were shuffled to many tiles that held no neighbour of theirs.
Evidence: On 400,000 customers, those visits were 38 of 77 MB written. Where the curve jumps inside a tile, its one box covers the tiles in between.
Fix: A tile has a box on either side of its longest step, and a point visits it only if one of the two is within reach.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 570 -> 532 s, shuffle 1.70 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 202 -> 92 MB; at 6 GB of input CPU 1940 -> 1898 s, shuffle 6.70 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 608 -> 336 MB; with hot keys, at 1 GB of input CPU 642 -> 486 s, shuffle 1.70 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 202 -> 92 MB.

@@ -67,9 +67,8 @@ def _distances(rows: DataFrame, space: Space, k: int) -> DataFrame:
     """Each distinct ``_point`` with its ``neighbour_distance``."""
     tiles, n_tiles = _tiles(rows, space, size=max(4 * k, min(_TILE_POINTS, limits.task_rows(rows))))
     homes = tiles.selectExpr("tile AS home", "points", "weights")
-    bounded = checkpointed(
-        _map_rows(homes, partial(_bound_at_home, k), "home bigint, probes array<double>, bounds array<double>")
-    )
+    arrays = ", ".join(f"{name} array<double>" for name in ("probes", "bounds", "low", "high"))
+    bounded = checkpointed(_map_rows(homes, partial(_bound_at_home, k), f"home bigint, {arrays}"))
     visits = _descend(bounded, tiles, n_tiles, space).join(tiles.hint("merge"), "tile")
     nearer = _map_rows(
         visits.select("home", "probes", "bounds", "points", "weights"),
@@ -130,14 +129,13 @@ def _descend(batches: DataFrame, tiles: DataFrame, n_tiles: int, space: Space) -
     while spans[-1] * _FAN_OUT < n_tiles:
         spans.append(spans[-1] * _FAN_OUT)
     corners = tiles.selectExpr("tile", "explode(array(box.low, box.high)) AS point")
+    leaves = batches.selectExpr("home AS child", "struct(low, high) AS box")
 
     batches = batches.selectExpr(f"home DIV {spans[-1] * _FAN_OUT} AS node", "home", "probes", "bounds")
     for span in reversed(spans):
-        nodes = (
-            corners.groupBy(F.expr(f"tile DIV {span} AS child"))
-            .agg(space.box())
-            .groupBy(F.expr(f"child DIV {_FAN_OUT} AS node"))
-            .agg(F.expr("collect_list(struct(child, box.low, box.high)) AS children"))
+        boxes = leaves if span == 1 else corners.groupBy(F.expr(f"tile DIV {span} AS child")).agg(space.box())
+        nodes = boxes.groupBy(F.expr(f"child DIV {_FAN_OUT} AS node")).agg(
+            F.expr("collect_list(struct(child, box.low, box.high)) AS children")
         )
         arrived = attach(batches, nodes, ["node"], at_most=n_tiles // span + 1).selectExpr(
             "home", "probes", "bounds", "children.child", "flatten(children.low)", "flatten(children.high)"
@@ -186,10 +184,20 @@ def _portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
 
 
 def _bound_at_home(k: int, home: int, points: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
-    """A tile's points as probes, each bounded by its k-th smallest squared distance within the tile."""
+    """A tile's points as probes, each bounded by its k-th smallest squared distance within the tile; and its boxes."""
     probes = points.reshape(len(weights), -1)
     nearest, _ = _search_tile(k, probes, np.full(len(probes), np.inf), probes, weights)
-    yield home, points, nearest.max(axis=1)
+    yield home, points, nearest.max(axis=1), *_two_boxes(probes)
+
+
+def _two_boxes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat low and high corners around a tile's points before and after its longest step.
+
+    The curve jumps, and one box around both ends of a jump would attract the probes of all tiles in between.
+    """
+    steps = np.abs(np.diff(points, axis=0, prepend=points[:1])).sum(axis=1)
+    starts = [0, steps.argmax()]
+    return np.minimum.reduceat(points, starts).ravel(), np.maximum.reduceat(points, starts).ravel()
 
 
 def _split_batch(
@@ -201,17 +209,19 @@ def _split_batch(
     low: np.ndarray,
     high: np.ndarray,
 ) -> Iterator[tuple]:
-    """For each child, the probes to which its box is nearer than their bound."""
+    """For each child, the probes to which one of its boxes is nearer than their bound."""
     probes = probes.reshape(len(bounds), -1)
-    low, high = low.reshape(len(children), -1), high.reshape(len(children), -1)
-    gaps = sum(np.square(x - x.clip(low[:, [axis]], high[:, [axis]])) for axis, x in enumerate(probes.T))
+    low, high = (corners.reshape(len(children), -1, probes.shape[1]) for corners in (low, high))
+    reach_low, reach_high = _reach(probes, bounds)
+    near = ((low <= reach_high) & (high >= reach_low)).all(axis=2).any(axis=1)
+    children, low, high = children[near], low[near], high[near]
+    axes = [(x, low[..., [axis]], high[..., [axis]]) for axis, x in enumerate(probes.T)]
+    gaps = sum(np.square(x - x.clip(start, end)) for x, start, end in axes).min(axis=1)
 
     # Every child but the last of its level holds k points, so its farthest corner is a bound too. Without that, a probe
     # that is isolated in its own tile would draw points from every tile to its home.
-    full = (children != last) & (gaps < bounds).any(axis=1)
-    low, high = low[full], high[full]
-    farthest = sum(np.square(np.maximum(x - low[:, [axis]], high[:, [axis]] - x)) for axis, x in enumerate(probes.T))
-    bounds = np.minimum(bounds, np.nextafter(farthest.min(axis=0, initial=np.inf), np.inf))
+    farthest = sum(np.square(np.maximum(x - start, end - x)) for x, start, end in axes).max(axis=1)
+    bounds = np.minimum(bounds, np.nextafter(farthest[children != last].min(axis=0, initial=np.inf), np.inf))
     for child, visits in zip(children, gaps < bounds):
         if visits.any():
             yield child, home, probes[visits].ravel(), bounds[visits]
@@ -247,11 +257,10 @@ def _search_tile(
     """Each probe's k smallest squared distances, exact below its bound; and which points are at such a distance."""
     copies = np.arange(len(points)).repeat(weights.clip(max=k))
     axes = points.T.take(copies, axis=1)
-    reach = 1.001 * np.sqrt(bounds)[:, None]
     nearest, nearer = np.full((len(probes), k), np.inf), np.full(len(points), False)
     for start in range(0, len(probes), _BLOCK_PROBES):
         block = slice(start, start + _BLOCK_PROBES)
-        low, high = (probes[block] - reach[block]).min(axis=0), (probes[block] + reach[block]).max(axis=0)
+        low, high = _reach(probes[block], bounds[block])
         near = np.flatnonzero(((axes >= low[:, None]) & (axes <= high[:, None])).all(axis=0))
         squared = sum(np.square(probes[block, axis, None] - x[near]) for axis, x in enumerate(axes))
         smallest = np.partition(squared, k - 1)[:, :k] if len(near) > k else squared
@@ -261,5 +270,11 @@ def _search_tile(
     return nearest, nearer
 
 
+def _reach(probes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The corners of a box around all that is within any probe's bound."""
+    reach = 1.001 * np.sqrt(bounds)[:, None]
+    return (probes - reach).min(axis=0), (probes + reach).max(axis=0)
+
+
 def _lists(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)

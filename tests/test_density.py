@@ -139,6 +139,14 @@ def test_the_neighbour_search_shuffles_less_than_k_distances_a_point(table, chec
     assert 0 < sum(shuffle_sizes(*checkpoints)) < n * k * 8
 
 
+def test_a_jump_of_the_curve_attracts_no_probes(table, checkpoints):
+    n = 50_000
+    rows, features = points_table(table, np.random.default_rng(17).lognormal(size=(n, 2)))
+    with_neighbour_distance(rows, features, 5)
+    # A point takes 24 bytes. It moves twice with its tile, once per visit, and once per home that it is sent to.
+    assert 0 < sum(shuffle_sizes(checkpoints[-1])) < 5 * n * 24
+
+
 def test_an_unbounded_probe_visits_only_the_children_around_it():
     children, low = np.arange(64), np.arange(64.0)
 
