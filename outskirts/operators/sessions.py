visit_outliers: shuffle an ordinary user's hits only once

Symptom: The job shuffled about six times the size of its table, and broadcast a list of time slots that grew with the log.
Evidence: On 3 million hits, two distinct counts expanded every hit threefold and shuffled the result twice: 154 of 182 MB. Numbering the slots took the other 28 MB.
Fix: Hits are counted per user first. Ordinary users' visits are cut and counted after one shuffle by user. Only users with too many hits for one task take the slots and the spread distinct counts.
Effect: at 1 GB of input CPU 602 -> 449 s, shuffle 3.03 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.49 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 755 -> 268 MB; at 6 GB of input CPU 2591 -> 1380 s, shuffle 18.76 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.92 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 755 -> 268 MB; with hot keys, at 1 GB of input CPU 597 -> 485 s, shuffle 2.99 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 755 -> 235 MB.

@@ -2,7 +2,8 @@
 
 A window over the events themselves would sort a busy actor's whole history in one task. Here time is cut into slots no
 longer than the gap, so that a session can only start at a slot's first event. The window then sees one row per
-occupied slot: their number is bounded by the calendar, however many events there are.
+occupied slot: their number is bounded by the calendar, however many events there are. That takes a join back to the
+events, which actors known to have few events can do without.
 """
 
 from collections.abc import Sequence
@@ -15,16 +16,25 @@ from outskirts.functions.times import wall_clock_seconds
 from outskirts.operators.joins import attach
 
 
-def with_sessions(events: DataFrame, by: Sequence[str], time: str, gap_seconds: int, name: str) -> DataFrame:
+def with_sessions(
+    events: DataFrame, by: Sequence[str], time: str, gap_seconds: int, name: str, sortable: bool = False
+) -> DataFrame:
     """Number each ``by`` group's sessions from 1. An event over ``gap_seconds`` after the previous one starts the next.
 
     ``time`` is a timestamp without a zone, and counts in whole seconds. Events that lack it or a key are left out.
+    If every group is ``sortable`` by one task, the events are shuffled once and stay partitioned by group.
     """
     if gap_seconds < 0:
         raise ValueError(f"gap_seconds must not be negative: {gap_seconds}")
+    events, seconds = events.dropna(subset=[*by, time]), wall_clock_seconds(time)
+    if sortable:
+        previous, in_order = unused_name("_previous", events), Window.partitionBy(*by).orderBy(time)
+        follows_a_gap = seconds - wall_clock_seconds(previous) > gap_seconds
+        paired = events.withColumn(previous, F.lag(time).over(in_order))
+        return paired.withColumn(name, 1 + F.count_if(follows_a_gap).over(in_order)).drop(previous)
+
     slot, first, last = (unused_name(wish, events) for wish in ("_slot", "_first", "_last"))
-    seconds = wall_clock_seconds(time)
-    slotted = events.dropna(subset=[*by, time]).withColumn(slot, F.floor(seconds / max(gap_seconds, 1)))
+    slotted = events.withColumn(slot, F.floor(seconds / max(gap_seconds, 1)))
     slots = slotted.groupBy(*by, slot).agg(F.min(seconds).alias(first), F.max(seconds).alias(last))
     in_order = Window.partitionBy(*by).orderBy(slot)
     follows_a_gap = F.col(first) - F.lag(last).over(in_order) > gap_seconds

@@ -1,35 +1,36 @@
 """Visits that open far more different pages than is usual, as scraping does."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts import limits
+from outskirts.frames import most_tasks
 from outskirts.operators.fences import OUTER, iqr_bounds
-from outskirts.operators.joins import with_statistics
+from outskirts.operators.joins import attach, with_statistics
 from outskirts.operators.sessions import with_sessions
 from outskirts.plans.activity.log import timed_hits
-from outskirts.scratch import checkpointed
+from outskirts.scratch import checkpointed, checkpointed_with_totals
 from outskirts.sources.tables import fetch_once
 
 IDLE_SECONDS = 1800
 
 
 def visits_of(hits: DataFrame, gap_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """One row per visit in raw hits. Hits without a user or a readable time belong to none."""
+    """One row per visit in raw hits. Hits without a user or a readable time belong to none.
+
+    An ordinary user's hits are shuffled once, to a task that cuts and counts their visits. A busy user's hits, and the
+    distinct values of each of their visits, are spread over all tasks, which takes several shuffles.
+    """
     timed = timed_hits(hits).select("user_id", "datetime", "endpoint", "ip")
-    return (
-        with_sessions(timed, ["user_id"], "datetime", gap_seconds, "visit")
-        .groupBy("user_id", "visit")
-        .agg(
-            F.expr("min(datetime) AS visit_start"),
-            F.expr("max(datetime) AS visit_end"),
-            F.expr("count(*) AS hits"),
-            F.expr("count(DISTINCT endpoint) AS distinct_endpoints"),
-            F.expr("count(DISTINCT ip) AS distinct_ips"),
-        )
-        .drop("visit")
-    )
+    busy, n_busy = _busy_users(hits)
+    if not n_busy:
+        return _visits(timed, gap_seconds, sortable=True)
+    ordinary_hits = attach(timed, busy, ["user_id"], "anti", at_most=n_busy)
+    busy_hits = checkpointed(attach(timed, busy, ["user_id"], "semi", at_most=n_busy))
+    return _visits(ordinary_hits, gap_seconds, sortable=True).union(_visits(busy_hits, gap_seconds, sortable=False))
 
 
 def visit_outliers(
@@ -47,3 +48,27 @@ def visit_outliers(
     visits = checkpointed(visits_of(fetch_once(spark, source, "page_hits", properties), gap_seconds))
     fence = iqr_bounds(visits, ["distinct_endpoints"], k).select("upper_bound")
     return with_statistics(visits, fence).withColumn("is_outlier", F.expr("distinct_endpoints > upper_bound"))
+
+
+def _busy_users(hits: DataFrame) -> tuple[DataFrame, int]:
+    """The users with more hits than one task may be given, or than its even share of all hits; and their number."""
+    counts, _, n_hits = checkpointed_with_totals(hits.dropna(subset=["user_id"]).groupBy("user_id").count(), "count")
+    most_hits = min(limits.task_rows(hits), math.ceil(n_hits / most_tasks(hits)))
+    return checkpointed_with_totals(counts.where(f"count > {most_hits}").select("user_id"))
+
+
+def _visits(timed: DataFrame, gap_seconds: int, sortable: bool) -> DataFrame:
+    # Two count(DISTINCT) triple the rows and shuffle them twice. Sets need no shuffle, but must fit one task.
+    n_distinct = "bigint(size(collect_set({})))" if sortable else "count(DISTINCT {})"
+    return (
+        with_sessions(timed, ["user_id"], "datetime", gap_seconds, "visit", sortable)
+        .groupBy("user_id", "visit")
+        .agg(
+            F.expr("min(datetime) AS visit_start"),
+            F.expr("max(datetime) AS visit_end"),
+            F.expr("count(*) AS hits"),
+            F.expr(f"{n_distinct.format('endpoint')} AS distinct_endpoints"),
+            F.expr(f"{n_distinct.format('ip')} AS distinct_ips"),
+        )
+        .drop("visit")
+    )

@@ -1,15 +1,18 @@
 """Visits, rarity, case files, quarantine and audits, with results worked out by hand. All rows are made up."""
 
 import math
+import random
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from outskirts import cli
+from outskirts.definitions import sql_definition
 from outskirts.operators.rarity import rarity_scores
+from outskirts.operators.sessions import with_sessions
 from outskirts.plans.activity.log import activity_log_extract
-from outskirts.plans.activity.visits import visit_outliers
+from outskirts.plans.activity.visits import visit_outliers, visits_of
 from outskirts.plans.audits.extracts import ReconciliationError, extract_reconciliation
 from outskirts.plans.audits.gaps import missing_value_audit
 from outskirts.plans.measurements.quarantine import csv_outlier_quarantine
@@ -17,7 +20,7 @@ from outskirts.plans.pages.cases import stored_case_file, user_case_files
 from outskirts.sources.store import Store
 from outskirts.sources.tables import SCHEMAS
 from tests.samples import cohort, hit, page_line
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_matches_sql, assert_rows, physical_plan, shuffle_sizes
 
 
 def test_a_copy_that_fails_its_trial_is_not_published(spark, table, tmp_path):
@@ -52,6 +55,37 @@ def test_only_a_pause_beyond_the_gap_ends_a_visit(spark, raw_tables, tiny_limits
     assert_rows(visit_outliers(spark, raw_tables(page_hits=hits), k=1).drop("visit_end"), expected)
 
 
+def test_visits_of_busy_and_ordinary_users_with_odd_hits_match_their_definition(spark, raw_tables, either_method):
+    pick, hits = random.Random(0).choice, []
+    for user, n_hits in [(None, 50), (0, 300), *((user, 10) for user in range(1, 40))]:
+        moment = datetime(2024, 3, 9, 23)
+        for _ in range(n_hits):
+            moment += timedelta(seconds=pick([0, 1, 900, 1800, 1801]))
+            day, time = str(moment).split()
+            values = {"endpoint": pick([None, "", "a", "A", "a "]), "ip": pick([None, "", "b"])}
+            hits.append(hit(len(hits), day, pick([*[time] * 18, None, "25:00:00"]), user=user, **values))
+    folder = raw_tables(page_hits=[*hits, *hits[::5]], cohorts=[])
+    assert_matches_sql(visit_outliers(spark, folder), sql_definition("visit_outliers"), folder)
+
+
+@pytest.mark.parametrize("sortable", [False, True])
+def test_without_a_gap_a_session_is_one_whole_second(table, sortable):
+    times = [datetime(2024, 1, 1) + timedelta(seconds=seconds) for seconds in (0, 0.9, 1, 1)]
+    events = table([*((1, time) for time in times), (1, None), (None, times[0])], "actor int, at timestamp_ntz")
+    assert_rows(with_sessions(events, ["actor"], "at", 0, "session", sortable).drop("actor"), zip(times, [1, 1, 2, 2]))
+
+
+def test_the_hits_of_ordinary_users_are_shuffled_once(table):
+    plan = physical_plan(visits_of(table([hit(n, user=n) for n in range(100)], SCHEMAS["page_hits"])))
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
+
+
+def test_the_hits_of_a_busy_user_are_not_gathered_in_one_task(table):
+    visits = visits_of(table([hit(n, user=n if n < 20 else 0) for n in range(5000)], SCHEMAS["page_hits"]))
+    assert max(visit.hits for visit in visits.collect()) == 4981
+    assert 0 < sum(shuffle_sizes(visits)) < 5000 * 8
+
+
 def test_rarity_counts_null_as_a_value_and_prefers_the_first_field(table, tiny_limits):
     rows = table([(None, 1), (None, 1), (None, None), ("", 2)], "host string, code int")
     common = (None, 1, math.log(4 / 3 * 2), "code", 2, False)
