@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.frames import literal_rows, on_all_cores
 from outskirts.operators.columnwise import finite_columns
 from outskirts.plans.activity.log import with_cohorts
 from outskirts.plans.properties.sales import EXTRACTED_LAND_USES, extract_sales
-from outskirts.scratch import checkpointed, scratch_folder
+from outskirts.scratch import checkpointed_with_totals, scratch_folder
 from outskirts.sources.store import named_store
 from outskirts.sources.tables import fetch_once
 
@@ -39,23 +39,37 @@ def extract_reconciliation(
     hits, cohorts, parcels, transactions, codes = (fetch_once(spark, source, name, properties) for name in _TABLES)
     activity = named_store(spark, output_dir, "activity_log_extract", "csv")
     homes = named_store(spark, output_dir, "property_extract", "csv")
+    read, joined = Observation(), Observation()
+    counts = (F.expr(f"count_if({condition}) AS {outcome}") for outcome, condition in _HIT_OUTCOMES.items())
+    counted_hits = on_all_cores(hits, "row_id").observe(read, F.expr("count(*) AS n_hits"))
     with (
-        activity.on_trial(with_cohorts(on_all_cores(hits, "row_id"), cohorts)) as saved_hits,
+        activity.on_trial(with_cohorts(counted_hits, cohorts).observe(joined, *counts)) as saved_hits,
         homes.on_trial(extract_sales(parcels, transactions, codes)) as saved_sales,
     ):
-        sales = checkpointed(_sale_outcomes(transactions, parcels, saved_sales))
-        accounts = [*_hit_accounts(hits, cohorts, saved_hits), *_sale_accounts(sales)]
+        hit_accounts = _hit_accounts(_source_hits(hits, cohorts, read, joined), saved_hits)
+        sales, sale_accounts = _sale_accounts(_sale_outcomes(transactions, parcels, saved_sales))
+        accounts = [*hit_accounts, *sale_accounts]
         dropped = sales.where("outcome != 'extracted'").withColumn("n_merged", F.expr("n_source - 1"))
         named_store(spark, output_dir, "dropped_sales").publish(dropped.drop("n_source", "n_saved"))
     return literal_rows(spark, accounts, "source_table string, outcome string, n_source bigint, n_saved bigint")
 
 
-def _hit_accounts(hits: DataFrame, cohorts: DataFrame, saved: DataFrame) -> list[tuple]:
-    # A repeated cohort multiplies its hits in the copy. Counting the source against distinct ids brings that to light.
-    source = with_cohorts(hits.groupBy("cohort_id").count(), cohorts.select("id").distinct())
-    totals = [f"coalesce(sum(if({condition}, count, 0)), 0)" for condition in _HIT_OUTCOMES.values()]
-    n_source, n_saved = (rows.selectExpr(*totals).first() for rows in (source, saved.withColumn("count", F.lit(1))))
-    accounts = list(zip(_HIT_OUTCOMES, n_source, n_saved))
+def _source_hits(hits: DataFrame, cohorts: DataFrame, read: Observation, joined: Observation) -> list[int]:
+    """The source's hits per outcome. They are read again only if their counts before and after the join disagree."""
+    counts = joined.get
+    if not counts["matched"] or sum(counts.values()) == read.get["n_hits"]:
+        return [counts[outcome] for outcome in _HIT_OUTCOMES]
+    # A repeated cohort multiplies its matched hits. Counting the source against distinct ids brings that to light.
+    return _hits_per_outcome(with_cohorts(hits.groupBy("cohort_id").count(), cohorts.select("id").distinct()), "count")
+
+
+def _hits_per_outcome(rows: DataFrame, weight: str = "1") -> list[int]:
+    totals = (f"coalesce(sum(if({condition}, {weight}, 0)), 0)" for condition in _HIT_OUTCOMES.values())
+    return list(rows.selectExpr(*totals).first())
+
+
+def _hit_accounts(n_source: list[int], saved: DataFrame) -> list[tuple]:
+    accounts = list(zip(_HIT_OUTCOMES, n_source, _hits_per_outcome(saved)))
     if wrong := [f"{found} {outcome} hits instead of {n}" for outcome, n, found in accounts if n != found]:
         raise ReconciliationError(f"The activity extract holds {', '.join(wrong)}, so neither copy was published")
     return [("page_hits", *account) for account in accounts]
@@ -85,20 +99,18 @@ def _sale_outcomes(transactions: DataFrame, parcels: DataFrame, saved: DataFrame
     return sales.join(outcomes, "parcelid", "left").fillna("unknown_parcel", ["outcome"])
 
 
-def _sale_accounts(sales: DataFrame) -> list[tuple]:
+def _sale_accounts(sales: DataFrame) -> tuple[DataFrame, list[tuple]]:
+    """The checkpointed sales and their accounts, from one pass."""
     # Of a sale's rows, the first has its outcome and all others are merged.
     shares = {outcome: f"int(outcome = '{outcome}' AND {{}} > 0)" for outcome in _SALE_OUTCOMES}
     shares["merged"] = "greatest({} - 1, 0)"
-    totals = (
-        f"array(coalesce(sum({share.format('n_source')}), 0), coalesce(sum({share.format('n_saved')}), 0))"
-        for share in shares.values()
-    )
+    terms = (share.format(count) for share in shares.values() for count in ("n_source", "n_saved"))
     is_wrong = "n_saved != int(outcome = 'extracted' AND n_source > 0)"
-    n_wrong, *counts = sales.selectExpr(f"count_if({is_wrong})", *totals).first()
+    sales, _, n_wrong, *totals = checkpointed_with_totals(sales, is_wrong, *terms)
     if n_wrong:
         parcel = sales.where(is_wrong).agg(F.min("parcelid")).first()[0]
         raise ReconciliationError(
             f"{n_wrong} sales, the first of parcel {parcel}, are missing, repeated or out of place in the property "
             "extract, so neither copy was published"
         )
-    return [("parcel_transactions", outcome, *pair) for outcome, pair in zip(shares, counts)]
+    return sales, [("parcel_transactions", *account) for account in zip(shares, totals[::2], totals[1::2])]

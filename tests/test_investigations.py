@@ -13,12 +13,14 @@ from outskirts.operators.rarity import rarity_scores
 from outskirts.operators.sessions import with_sessions
 from outskirts.plans.activity.log import activity_log_extract
 from outskirts.plans.activity.visits import visit_outliers, visits_of
+from outskirts.plans.audits import extracts
 from outskirts.plans.audits.extracts import ReconciliationError, extract_reconciliation
 from outskirts.plans.audits.gaps import missing_value_audit
 from outskirts.plans.measurements.quarantine import csv_outlier_quarantine
 from outskirts.plans.pages.cases import stored_case_file, user_case_files
+from outskirts.session import changed_settings
 from outskirts.sources.store import Store
-from outskirts.sources.tables import SCHEMAS
+from outskirts.sources.tables import SCHEMAS, fetch_once
 from tests.samples import cohort, hit, page_line
 from tests.support import assert_matches_sql, assert_rows, physical_plan, shuffle_sizes
 
@@ -169,6 +171,45 @@ def test_a_copy_with_surplus_rows_stops_the_reconciliation(spark, raw_tables, tm
     assert not any(Store(spark, f"{tmp_path}/{name}_extract").versions() for name in ("activity_log", "property"))
 
 
+def test_the_reconciliation_reads_each_source_hit_once(spark, raw_tables, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def watched(session, source, name, properties):
+        rows = fetch_once(session, source, name, properties)
+        return rows.mapInArrow(counted, rows.schema) if name == "page_hits" else rows
+
+    monkeypatch.setattr(extracts, "fetch_once", watched)
+    extract_reconciliation(spark, raw_tables(**SOURCE))
+    assert n_read.value == len(SOURCE["page_hits"])
+
+
+def test_a_copy_that_lost_a_hit_stops_the_reconciliation(spark, raw_tables, monkeypatch):
+    load = Store._load
+    monkeypatch.setattr(Store, "_load", lambda *arguments: load(*arguments).limit(2))
+    with pytest.raises(ReconciliationError, match="The activity extract holds"):
+        extract_reconciliation(spark, raw_tables(**SOURCE))
+
+
+ODD_SOURCE = SOURCE | {
+    "page_hits": [hit(1), hit(1), hit(2, cohort_id=None), hit(3, None, None, 9, None, None, None)],
+    "cohorts": [cohort(1, None), cohort(None, ""), cohort(2, "Unused"), cohort(2, "Unused")],
+    "parcel_transactions": [(None, 0.5, None), (1, math.nan, None), (1, None, None), (2, math.inf, None)],
+}
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+@pytest.mark.parametrize("source", [ODD_SOURCE, dict.fromkeys(SOURCE, ())], ids=["odd", "empty"])
+def test_odd_and_empty_sources_are_accounted_for(spark, raw_tables, source, broadcast_bytes):
+    folder = raw_tables(**source)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert_matches_sql(extract_reconciliation(spark, folder), sql_definition("extract_reconciliation"), folder)
+
+
 def test_empty_inputs_give_no_rows(spark, table, raw_tables, tmp_path):
     folder = raw_tables(page_hits=[])
     (tmp_path / "in.csv").write_text("id,amount\n")
