@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.operators.columnwise import finite_columns
@@ -142,12 +142,19 @@ def _with_sales(homes: DataFrame, transactions: DataFrame, codes: DataFrame) ->
     )
     # The sales are shuffled afresh for this join, which lets Spark split a parcel with very many of them.
     sales = homes.join(latest, "parcelid")
+    # With the codes of all kinds in one numbering, every join has the same lookup, which Spark reads and sends once.
+    meanings = codes.where(F.col("kind").isin(*CODE_KINDS)).select(_code_number(F.col("kind"), "code"), "description")
     for kind in CODE_KINDS:
-        meanings = codes.where(f"kind = '{kind}'").selectExpr(f"code AS {kind}typeid", f"description AS {kind}desc")
-        sales = sales.join(meanings, f"{kind}typeid", "left")
+        matches = _code_number(F.lit(kind), f"{kind}typeid") == F.col(f"_{kind}_number")
+        sales = sales.join(meanings.toDF(f"_{kind}_number", f"{kind}desc"), matches, "left")
     return sales.selectExpr(*homes.columns, *_JOINED_COLUMNS)
 
 
+def _code_number(kind: Column, code: str) -> Column:
+    """A number that no other kind and code share; null without a code."""
+    return F.col(code).cast("bigint") * len(CODE_KINDS) + F.array_position(F.lit(list(CODE_KINDS)), kind)
+
+
 def _complete(homes: DataFrame, gaps: Gaps, columns: Sequence[str], max_square_feet: float | None) -> DataFrame:
     """Only the wanted features and the gaps are checkpointed, before the gaps decide which rows stay."""
     within_caps = F.col("tax_value") < MAX_TAX_VALUE

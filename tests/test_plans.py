@@ -7,10 +7,10 @@ import pytest
 from outskirts.cli import find_jobs
 from outskirts.operators.profile import describe_numbers
 from outskirts.operators.sigma import sigma_clip
-from outskirts.plans.properties.sales import extract_sales, live_property_features
+from outskirts.plans.properties.sales import CODE_KINDS, extract_sales, live_property_features, live_sales
 from outskirts.session import changed_settings
-from outskirts.sources.tables import read_table
-from tests.support import data_dir, physical_plan
+from outskirts.sources.tables import SCHEMAS, read_table
+from tests.support import assert_rows, data_dir, physical_plan
 
 
 def plan_of(spark, job: str) -> str:
@@ -36,6 +36,32 @@ def test_the_land_use_filter_reaches_the_scan(spark):
     assert re.search(r"PushedFilters: \[In\(propertylandusetypeid", plan_of(spark, "live_sales"))
 
 
+def test_the_codes_are_read_once_for_all_kinds(spark):
+    extract = live_sales(spark, data_dir("sf0.001"))
+    extract.collect()
+    plan = physical_plan(extract).partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet [kind") == 1
+
+
+def test_the_shared_lookup_keeps_kinds_apart_and_null_codes_unmatched(table):
+    type_ids = ", ".join(f"{kind}typeid int" for kind in CODE_KINDS)
+    home = (1, 0.0, 0.0, 1, 1, None, -1, 261, 2**31 - 1, 0)
+    parcels = table([home], f"parcelid bigint, latitude double, longitude double, {type_ids}")
+    codes = [
+        ("airconditioning", 1, "Central"),
+        ("buildingclass", None, "No code"),
+        ("heatingorsystem", -1, "Negative"),
+        *[("propertylanduse", 261, "House")] * 2,
+        ("story", 2**31 - 1, "Largest"),
+        ("unlisted", 1, "Other kind"),
+        (None, 1, "No kind"),
+    ]
+    sold = table([(1, None, None)], SCHEMAS["parcel_transactions"])
+    extract = extract_sales(parcels, sold, table(codes, SCHEMAS["property_codes"]))
+    expected = ("Central", None, None, "Negative", "House", "Largest", None)
+    assert_rows(extract.select(*(f"{kind}desc" for kind in CODE_KINDS)), [expected] * 2)
+
+
 def test_a_time_is_parsed_once_and_only_if_it_is_used(spark):
     assert plan_of(spark, "segment_hourly_activity").count("RLIKE") == 1
     assert "gettimestamp" not in plan_of(spark, "approx_size_quantiles")
